@@ -1,3 +1,11 @@
 """Subway ridership on Spark: from raw CSV deliveries to tables, analyses and map records."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers travel with their tasks, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,6 +14,8 @@ from faregate.schema import BANDS, STATION_DAY
 
 # 2 ** 14 registers take at most 16 kB a day and give a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# A KLL sketch of this size takes about 200 kB, and its ranks are off by less than 0.05%.
+QUANTILE_SKETCH_SIZE = 8192
 
 
 def daily_station_sketches(ridership: DataFrame) -> DataFrame:
@@ -33,22 +35,18 @@ def active_stations(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def band_quantiles(
-    ridership: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), accuracy: int = 2000
-) -> DataFrame:
-    """Estimate quantiles of the counts per year, direction and band.
-
-    Each answer is a real count, whose rank is off by at most ``1 / accuracy`` of the readings.
-    """
+def band_quantiles(ridership: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+    """Estimate quantiles of the counts per year, direction and band. Each answer is a real count."""
     keys = ("file_year", "direction")
-    fractions = ", ".join(str(percent / 100) for percent in percents)
     sketches = ridership.groupBy(*keys).agg(
-        *per_band(f"percentile_approx({{band}}, array({fractions}), {accuracy})"),
+        *per_band(f"kll_sketch_agg_bigint({{band}}, {QUANTILE_SKETCH_SIZE})"),
         *per_band("count({band})", prefix="readings_"),
     )
-    by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles"))
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percents]))
+    by_percent = F.explode_outer(F.map_from_arrays(F.lit(list(percents)), quantiles))
     return (
-        unpivot_bands(sketches, keys, readings="readings_{band}", quantiles="{band}")
+        unpivot_bands(sketches, keys, readings="readings_{band}", sketch="{band}")
+        .where("readings > 0")
         .select("*", by_percent.alias("pct", "passengers"))
         .select(*keys, "band", "pct", "readings", "passengers")
     )

@@ -31,7 +31,8 @@ def distance_m(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
         f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a})) "
         f"* cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
     )
-    return F.expr(f"2 * {EARTH_RADIUS_M}D * asin(sqrt(least({haversine}, 1)))")
+    # Rounding can lift the sine just above 1 for antipodes.
+    return F.expr(f"2 * {EARTH_RADIUS_M}D * nanvl(asin(sqrt({haversine})), pi() / 2)")
 
 
 def cartesian(lat: str = "lat", lng: str = "lng") -> dict[str, Column]:

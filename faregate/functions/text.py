@@ -1,7 +1,8 @@
 """Cleaning delivered text and reading numbers from it.
 
-The parsers are stricter than a cast, which would overlook tabs and accept ``NaN`` or ``1d``.
-What they cannot read becomes null, so that it never passes for a real value.
+The parsers allow outer spaces but are otherwise stricter than a cast, which would overlook tabs
+and accept ``NaN`` or ``1d``. What they cannot read becomes null, so that it never passes for a
+real value.
 """
 
 from collections.abc import Mapping
@@ -9,9 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER = r"\A[+-]?[0-9]+\z"
-DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-BOOLEAN = r"\A(?i:true|false)\z"
+INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+BOOLEAN = r"\A *+(?i:true|false) *+\z"
 NON_ZERO_PREFIX = r"\A\s*+[+-]?0*+(?:\.0*+)?[1-9]"
 WHITE_SPACE = r"\p{IsWhite_Space}"
 

@@ -5,58 +5,79 @@ may look ordinary. Curves are compared as square roots of shares, the Hellinger
 counting noise is equally large in quiet and in busy bands.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.analytics.totals import having, with_known_direction
-from faregate.functions.bands import band_array, band_label, band_total, per_band
-from faregate.functions.dates import day_type
-from faregate.schema import BANDS, REPORT_KEY, STATION_DAY
-from faregate.scratch import checkpoint
+from faregate.functions.bands import band_array, band_label
+from faregate.functions.dates import is_weekend
+from faregate.schema import BANDS, BOARDING, REPORT_KEY, STATION_DAY
 
 # Keeps a station whose days are all but identical from turning trifles into high scores.
 MIN_USUAL_DISTANCE = 0.01
 
+# Curves are compared within their kind: two directions, each on weekdays and on weekends.
+_KINDS = 4
+
 
 def unusual_day_shapes(ridership: DataFrame) -> DataFrame:
     """Score every station day, by the more unusual of its boarding and alighting curves.
 
-    The normal curve is the mean of the station's other days of the same type, with the network's
-    curve counting as one more day. ``distance`` runs from 0 to 1, and ``score`` divides it by the
-    station's median distance, so that about 1 is ordinary. ``band`` is the one that is furthest
-    off, with its ``share`` of the day and its ``normal_share``.
+    The normal curve is the mean of the station's other curves of that kind, with the network's
+    counting as one more. ``distance`` runs from 0 to 1, and ``score`` divides it by the station's
+    median distance, so that about 1 is ordinary. ``band`` is the one that is furthest off, with
+    its ``share`` of the day and its ``normal_share``. Missing and negative counts are taken as 0.
     """
-    peers = ["station_no", "direction", "day_type"]
-    curves = checkpoint(
-        with_known_direction(having(ridership, *STATION_DAY))
-        .groupBy(*REPORT_KEY)
-        .agg(*per_band("sum(greatest({band}, 0))"))
-        .withColumns({"counted": band_total(), "day_type": day_type("service_date")})
-        .select(*peers, "service_date", *per_band("sqrt({band} / greatest(counted, 1))"))
-    )
-    own = curves.groupBy(*peers).agg(F.count("*").alias("days"), *per_band("sum({band})", "own_"))
-    two_by_two = curves.groupBy("direction", "day_type").agg(*per_band("avg({band})", "network_"))
-    normal = per_band("(own_{band} - {band} + network_{band}) / days", prefix="normal_")
-    squares = " + ".join(f"pow({band} - normal_{band}, 2)" for band in BANDS)
-    gaps = band_array("abs({band} - normal_{band})")
-    worst = F.col("worst")
-    usual_distance = F.median("distance").over(Window.partitionBy(*peers))
-    verdict = ["score", "direction", "distance", "band", "share", "normal_share"]
-    return (
-        curves.join(own, peers)
-        .join(F.broadcast(two_by_two), ["direction", "day_type"])
-        .select(*curves.columns, *normal)
-        .withColumn("worst", F.array_position(gaps, F.array_max(gaps)).cast("int") - 1)
-        .select(
-            *peers,
-            "service_date",
-            F.expr(f"sqrt(({squares}) / 2) AS distance"),
-            band_label(worst).alias("band"),
-            F.pow(band_array()[worst], 2).alias("share"),
-            F.pow(band_array("normal_{band}")[worst], 2).alias("normal_share"),
+    kind = 2 * (F.col("direction") == BOARDING).cast("int") + is_weekend("service_date").cast("int")
+    rows = with_known_direction(having(ridership, *STATION_DAY)).withColumn("kind", kind)
+    counts = band_array("sum(greatest({band}, 0))").alias("counts")
+
+    network = np.zeros((_KINDS, len(BANDS)))
+    for row in rows.groupBy("kind").agg(counts).collect():
+        network[row.kind] = row.counts
+
+    # After the aggregation a station has at most two rows per date.
+    scored = (
+        rows.groupBy(*REPORT_KEY, "kind")
+        .agg(counts)
+        .groupBy("station_no")
+        .applyInArrow(
+            lambda station: _score_station(station, _root_shares(network)),
+            "station_no bigint, service_date date, direction string, score double, "
+            "distance double, band int, share double, normal_share double",
         )
-        .withColumn("score", F.col("distance") / F.greatest(usual_distance, F.lit(MIN_USUAL_DISTANCE)))
-        .groupBy(*STATION_DAY)
-        .agg(F.max(F.struct(*verdict)).alias("verdict"))
-        .select(*STATION_DAY, "verdict.*")
     )
+    return scored.withColumn("band", band_label("band"))
+
+
+def _root_shares(counts: np.ndarray) -> np.ndarray:
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+
+
+def _score_station(station: pa.Table, network: np.ndarray) -> pa.Table:
+    station = station.sort_by([("service_date", "ascending"), ("kind", "ascending")])
+    counts = station["counts"].combine_chunks().flatten().to_numpy()
+    curves, kinds = _root_shares(counts.reshape(len(station), -1)), station["kind"].to_numpy()
+
+    totals = network.copy()
+    np.add.at(totals, kinds, curves)
+    normal = (totals[kinds] - curves) / np.bincount(kinds)[kinds, None]
+    distance = np.linalg.norm(curves - normal, axis=1) / np.sqrt(2)
+    score = distance.copy()
+    for kind in np.unique(kinds):
+        score[kinds == kind] /= max(np.median(distance[kinds == kind]), MIN_USUAL_DISTANCE)
+
+    by_score = np.argsort(-score, kind="stable")
+    _, first_of_date = np.unique(station["service_date"].to_numpy()[by_score], return_index=True)
+    day = by_score[first_of_date]
+    band = np.abs(curves - normal)[day].argmax(axis=1)
+    figures = {
+        "score": score[day],
+        "distance": distance[day],
+        "band": band.astype("int32"),
+        "share": curves[day, band] ** 2,
+        "normal_share": normal[day, band] ** 2,
+    }
+    return pa.table({name: station[name].take(day) for name in REPORT_KEY} | figures)

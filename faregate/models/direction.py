@@ -1,19 +1,21 @@
 """Telling boarding rows from alighting rows by their hourly counts alone.
 
 People alight some time after they board, so the two curves of any station are shifted against
-each other. A linear discriminant on the curve's shape picks that up. It is fitted as a regression
-on the labels -1 and 1, whose normal equations take a single pass over the table.
+each other. A linear discriminant on the curve's shape picks that up. It is fitted as a ridge
+regression on the labels -1 and 1. Its normal equations are sums over rows, so training is a single
+pass over the table, in which each task contributes one small matrix.
 """
 
 import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregate.functions.bands import band_array, band_total
+from faregate.functions.bands import band_total
 from faregate.schema import ALIGHTING, BANDS, BOARDING, DIRECTIONS, REPORT_KEY
 from faregate.scratch import checkpoint
 
@@ -22,10 +24,12 @@ logger = logging.getLogger(__name__)
 # Labelled rows are held out for testing if their day of the month is a multiple of this.
 TEST_DAY_STEP = 5
 
+_FEATURES = 1 + 3 * len(BANDS)
+
 
 @dataclass(frozen=True)
 class Recovery:
-    """Test rows and unlabelled rows with ``predicted``, and the share of test rows it gets right."""
+    """Test rows and unlabelled rows with ``predicted``, and the accuracy on the test rows."""
 
     rows: DataFrame
     accuracy: float | None
@@ -33,36 +37,54 @@ class Recovery:
 
 def recover_directions(ridership: DataFrame) -> Recovery:
     """Learn from the labelled rows, and label the held-out ones and those without a direction."""
-    direction = F.col("direction")
-    is_labelled = direction.isin(*DIRECTIONS).eqNullSafe(True)
+    is_labelled = F.col("direction").isin(*DIRECTIONS).eqNullSafe(True)
     is_test_day = (F.dayofmonth("service_date") % TEST_DAY_STEP).eqNullSafe(0)
-    training = ridership.where(is_labelled & ~is_test_day)
-    asked = ridership.where(~is_labelled | is_test_day)
-
-    if training.isEmpty():
-        scored = asked.withColumn("prediction", F.lit(0.0))
-    else:
-        label = F.when(direction == BOARDING, 1.0).otherwise(-1.0)
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        model = regression.fit(_with_features(training).withColumn("label", label))
-        scored = model.transform(_with_features(asked))
-
-    predicted = F.when(F.col("prediction") >= 0, BOARDING).otherwise(ALIGHTING)
-    rows = checkpoint(
-        scored.select(*REPORT_KEY, band_total().alias("passengers"), predicted.alias("predicted"))
-    )
+    weights = fit_discriminant(ridership.where(is_labelled & ~is_test_day))
+    answered = predict_direction(ridership.where(~is_labelled | is_test_day), weights)
+    rows = checkpoint(answered.select(*REPORT_KEY, band_total().alias("passengers"), "predicted"))
     accuracy = rows.where(is_labelled).selectExpr("avg(int(predicted = direction))").first()[0]
     logger.info("Accuracy on the test rows: %s", accuracy)
     return Recovery(rows, accuracy)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Describe each band by its share of the row, on two scales, and by whether it is missing."""
-    counted = " + ".join(f"greatest({band}, 0)" for band in BANDS)
-    features = F.concat(
-        band_array("sqrt(greatest({band}, 0) / counted)"),
-        band_array("ln((greatest({band}, 0) + 1) / counted)"),
-        band_array("double({band} IS NULL)"),
+def fit_discriminant(labelled: DataFrame, penalty: float = 0.01) -> np.ndarray:
+    """Return feature weights under which boardings score above 0 and alightings below."""
+    label = F.when(F.col("direction") == BOARDING, 1.0).otherwise(-1.0).alias("label")
+    sums = (
+        labelled.select(label, *BANDS)
+        .mapInArrow(_normal_equations, "entry bigint, amount double")
+        .groupBy("entry")
+        .sum("amount")
     )
-    sized = rows.withColumn("counted", F.expr(f"double(greatest({counted}, 1))"))
-    return sized.withColumn("features", array_to_vector(features))
+    equations = np.zeros((_FEATURES, _FEATURES + 1))
+    for entry, amount in sums.collect():
+        equations.flat[entry] = amount
+    return np.linalg.solve(equations[:, :-1] + penalty * np.eye(_FEATURES), equations[:, -1])
+
+
+def predict_direction(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add ``predicted``, which depends on the weights and a row's 20 counts only."""
+
+    @F.arrow_udf("boolean")
+    def is_boarding(*counts: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("f,fr->r", weights, _features(counts)) >= 0)
+
+    return rows.withColumn("predicted", F.when(is_boarding(*BANDS), BOARDING).otherwise(ALIGHTING))
+
+
+def _normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    equations = np.zeros((_FEATURES, _FEATURES + 1))
+    for batch in batches:
+        label, *counts = batch.columns
+        features = _features(counts)
+        equations += features @ np.vstack([features, label.to_numpy()]).T
+    yield pa.record_batch([np.arange(equations.size), equations.ravel()], ["entry", "amount"])
+
+
+def _features(counts: Sequence[pa.Array]) -> np.ndarray:
+    """Describe each band by its share of the row, on two scales, and by whether it is missing."""
+    raw = np.array([band.to_numpy(zero_copy_only=False) for band in counts], dtype=float)
+    counted = np.fmax(raw, 0)
+    total = np.maximum(counted.sum(axis=0), 1)
+    shapes = np.sqrt(counted / total), np.log((counted + 1) / total)
+    return np.vstack([np.ones_like(total), *shapes, np.isnan(raw)])

@@ -44,24 +44,6 @@ def trip_factors(ridership: DataFrame, coordinates: DataFrame, iterations: int =
     an origin's and a destination's factor, and an iteration is linear in the stations. A task
     holds one route's month, the square root of what that adds to the matrix.
     """
-
-    def fit(route: pa.Table) -> pa.Table:
-        # Beside a large hub the factors drift apart by many orders of magnitude. So they are kept
-        # as logarithms, and "all but one" is summed from both ends instead of subtracted.
-        def sum_of_others(logs: np.ndarray) -> np.ndarray:
-            before = np.logaddexp.accumulate(np.concatenate(([-np.inf], logs[:-1])))
-            after = np.logaddexp.accumulate(np.concatenate(([-np.inf], logs[:0:-1])))
-            return np.logaddexp(before, after[::-1])
-
-        route = route.sort_by("station_no")
-        boardings, alightings = (np.log(route[name].to_numpy()) for name in ("boardings", "alightings"))
-        log_out = log_in = np.zeros(len(route))
-        for _ in range(iterations):
-            log_in = alightings - sum_of_others(log_out)
-            log_out = boardings - sum_of_others(log_in)
-        keys = {name: route[name] for name in ("route_no", "month_start", "station_no")}
-        return pa.table({**keys, "log_out": log_out, "log_in": log_in})
-
     routes = having(coordinates, "station_no", "route_no").groupBy("station_no")
     return (
         with_known_direction(having(ridership, *STATION_DAY))
@@ -73,15 +55,39 @@ def trip_factors(ridership: DataFrame, coordinates: DataFrame, iterations: int =
         )
         .where("boardings > 0 AND alightings > 0")
         .join(routes.agg(F.max_by("route_no", "point_id").alias("route_no")), "station_no")
+        .repartition(shuffle_partitions(ridership.sparkSession), *_ROUTE_MONTH)
         .withColumn("stations", F.count("*").over(Window.partitionBy(*_ROUTE_MONTH)))
         .where(F.col("stations") >= MIN_STATIONS_ON_ROUTE)
         .groupBy(*_ROUTE_MONTH)
         .applyInArrow(
-            fit, "route_no bigint, month_start date, station_no bigint, log_out double, log_in double"
+            lambda route: _fit_route(route, iterations),
+            "route_no bigint, month_start date, station_no bigint, log_out double, log_in double",
         )
     )
 
 
+def _fit_route(route: pa.Table, iterations: int) -> pa.Table:
+    """Scale to the alightings and then to the boardings, in turn.
+
+    Beside a large hub the factors drift apart by many orders of magnitude. So they are kept as
+    logarithms, and "all but one" is summed from both ends instead of subtracted from a total.
+    """
+
+    def sum_of_others(logs: np.ndarray) -> np.ndarray:
+        before = np.logaddexp.accumulate(np.concatenate(([-np.inf], logs[:-1])))
+        after = np.logaddexp.accumulate(np.concatenate(([-np.inf], logs[:0:-1])))
+        return np.logaddexp(before, after[::-1])
+
+    route = route.sort_by("station_no")
+    boardings, alightings = np.log([route["boardings"].to_numpy(), route["alightings"].to_numpy()])
+    log_out = log_in = np.zeros(len(route))
+    for _ in range(iterations):
+        log_in = alightings - sum_of_others(log_out)
+        log_out = boardings - sum_of_others(log_in)
+    keys = {name: route[name] for name in (*_ROUTE_MONTH, "station_no")}
+    return pa.table({**keys, "log_out": log_out, "log_in": log_in})
+
+
 def closure_diversion(
     ridership: DataFrame, coordinates: DataFrame, metres: float = 2000, closed_below: float = 0.1
 ) -> DataFrame:

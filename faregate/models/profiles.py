@@ -24,11 +24,11 @@ PROFILE_LENGTH = len(DIRECTIONS) * len(BANDS)
 def station_profiles(ridership: DataFrame) -> DataFrame:
     """Return ``station_no`` and the profile as ``vector``, for stations with a positive total."""
     sums = directed_band_sums(having(ridership, "station_no"), "station_no")
-    parts = sums.columns[1:]
     return (
-        sums.withColumn("total", F.expr(" + ".join(parts)))
+        sums.select("station_no", F.array(*sums.columns[1:]).alias("sums"))
+        .withColumn("total", F.expr("aggregate(sums, 0L, (a, b) -> a + b)"))
         .where("total > 0")
-        .selectExpr("station_no", f"array({', '.join(f'{part} / total' for part in parts)}) AS vector")
+        .selectExpr("station_no", "transform(sums, part -> part / total) AS vector")
     )
 
 

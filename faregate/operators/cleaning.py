@@ -1,10 +1,12 @@
 """Cleaning and typing delivered ridership fields, and naming what is wrong with them."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregate.functions.dates import detect_date_format, parse_date, parse_service_date
-from faregate.functions.delimited import split_fields, unquote
+from faregate.functions.delimited import split_fields
 from faregate.functions.text import (
     empty_to_null,
     is_blank,
@@ -15,7 +17,7 @@ from faregate.functions.text import (
     trim_text,
 )
 from faregate.operators.skew import spread_join
-from faregate.schema import BANDS, EXPORT_FIELDS, REPORT_KEY
+from faregate.schema import BANDS, EXPORT_FIELDS, RAW_EXPORT_FIELDS, REPORT_KEY
 
 MAX_TEXT_LENGTH = 255
 
@@ -30,11 +32,14 @@ _PARSERS = {
 
 
 def tidy_fields(raw: DataFrame) -> DataFrame:
-    """Remove double quotes, commas from counts, then outer spaces. The fields stay text."""
+    """Remove double quotes, then commas from counts and outer spaces from the other fields.
+
+    The fields stay text. Spaces around a count are left for its parser to skip.
+    """
 
     def tidy(name: str) -> Column:
         text = strip_quotes(name)
-        return trim_text(strip_thousands(text) if name in _COUNTS else text)
+        return strip_thousands(text) if name in _COUNTS else trim_text(text)
 
     return raw.withColumns({name: tidy(name) for name in raw.columns if name in _PARSERS})
 
@@ -77,45 +82,36 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Headers and blank lines are skipped. ``surplus`` is the number of fields that a line has
     beyond those of its file's header, negative for a short line.
     """
-    fields = split_fields("line_text")
-    widths = lines.where("line_no = 1").select("file_name", F.size(fields).alias("width"))
+    width = F.size(split_fields("line_text"))
+    headers = lines.where("line_no = 1").select("file_name", width.alias("header_width"))
     records = lines.where((F.col("line_no") != 1) & ~is_blank("line_text"))
-    surplus = F.size("fields") - F.coalesce("width", F.lit(len(EXPORT_FIELDS)))
+    surplus = width - F.coalesce("header_width", F.lit(len(EXPORT_FIELDS)))
+    fields = F.from_csv("line_text", RAW_EXPORT_FIELDS, {"escape": '"'})
     return (
-        spread_join(records, widths, ["file_name"], "left")
-        .withColumn("fields", fields)
-        .select(
-            *lines.columns,
-            surplus.alias("surplus"),
-            *(unquote(F.get("fields", i)).alias(name) for i, name in enumerate(EXPORT_FIELDS)),
-        )
+        spread_join(records, headers, ["file_name"], "left")
+        .select(*lines.columns, surplus.alias("surplus"), fields.alias("fields"))
+        .select(*lines.columns, "surplus", *(f"fields.{name}" for name in EXPORT_FIELDS))
     )
 
 
 def line_warnings(records: DataFrame) -> DataFrame:
     """Return one row per line of :func:`split_lines` and kind of fault, with the fields it hits."""
 
-    def unreadable(*names: str) -> Column:
-        misfits = ((F.col(name) != "") & _PARSERS[name](F.col(name)).isNull() for name in names)
-        return _count_true(*misfits)
+    def count(names: Sequence[str], at_fault: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(F.array(*names), at_fault))
+
+    def unreadable(parse: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        return lambda text: parse(text).isNull() & ~is_blank(text)
 
-    too_long = (F.length(name) > MAX_TEXT_LENGTH for name in ("station_name", "direction"))
     field_counts = {
         "short": -F.col("surplus"),
         "long": F.col("surplus"),
-        "bad_date": unreadable("service_date"),
-        "bad_station": unreadable("station_no"),
-        "bad_count": unreadable(*BANDS),
-        "long_text": _count_true(*too_long),
+        "bad_date": count(["service_date"], unreadable(parse_date)),
+        "bad_station": count(["station_no"], unreadable(parse_integer)),
+        "bad_count": count(BANDS, unreadable(parse_integer)),
+        "long_text": count(["station_name", "direction"], lambda t: F.length(t) > MAX_TEXT_LENGTH),
     }
-    line = ["file_name", "line_no", "line_text"]
-    return (
-        tidy_fields(records)
-        .withColumns(field_counts)
-        .unpivot(line, list(field_counts), "warning", "field_count")
-        .where("field_count > 0")
-    )
-
-
-def _count_true(*conditions: Column) -> Column:
-    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+    by_warning = F.map_from_arrays(F.lit(list(field_counts)), F.array(*field_counts.values()))
+    warnings = F.explode_outer(by_warning).alias("warning", "field_count")
+    counted = tidy_fields(records).select("file_name", "line_no", "line_text", warnings)
+    return counted.where("field_count > 0")

@@ -47,23 +47,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _local_components(edges: DataFrame, seed: int) -> DataFrame:
     """Return ``node`` and its lowest connected node ``root``, within each partition of edges."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not blocks:
-            return
-        nodes, ends = np.unique(np.hstack(blocks), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
-
     # Rebalancing splits a partition that a hub's edges would overfill, and merges small ones.
     home = F.least(F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
     placed = edges.withColumn("home", home).hint("rebalance", "home").select("a", "b")
-    return placed.mapInArrow(label, "node bigint, root bigint")
+    return placed.mapInArrow(_merge_edges, "node bigint, root bigint")
+
+
+def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each edge's higher root under its lower one, and flatten, until no edge is left."""
+    blocks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    if not blocks:
+        return
+    nodes, ends = np.unique(np.hstack(blocks), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])

@@ -164,7 +164,7 @@ def coerce_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COERCE_INT_SQL = f"""
-SELECT row_id, {each(("station_no", *BANDS), as_integer("{0}") + " AS {0}")}
+SELECT row_id, {each(("station_no", *BANDS), as_integer("trim({0}, ' ')") + " AS {0}")}
 FROM ridership_staging"""
 
 

@@ -14,7 +14,12 @@ _SETTINGS_LOCK = threading.RLock()
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the web page off. Sizing is left to ``settings`` and the cluster."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        # Noting a call site for every expression doubles the time it takes to build wide plans.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName("faregate")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -47,10 +47,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Return the names of the folders directly inside a folder."""
+    """Return the names of the folders directly inside a folder, but for hidden ones."""
     filesystem, resolved = resolve(spark, folder)
     entries = filesystem.listStatus(resolved)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -139,7 +139,8 @@ class StoredTable:
             folder = f"{self._describe()['location']}/{unique_name('swap')}"
             stored_form = rows.to(self.spark.table(self._sql_name).schema)
             stored_form.write.partitionBy(self.partition_column).parquet(folder)
-            if strays := set(self._staged(folder)) - set(partitions):
+            expected = {f"{self.partition_column}={value}" for value in partitions}
+            if strays := set(files.subfolders(self.spark, folder)) - expected:
                 raise ValueError(f"Rows would move into other partitions: {sorted(strays)}")
             commit[_TO_DROP] = json.dumps(list(partitions))
             commit[_TO_ADOPT] = json.dumps({"folder": folder, "partitions": list(partitions)})
@@ -171,7 +172,7 @@ class StoredTable:
 
     def _staged(self, folder: str) -> dict[int, str]:
         names = files.subfolders(self.spark, folder)
-        return {int(n.partition("=")[2]): f"{folder}/{n}" for n in names if "=" in n}
+        return {int(n.partition("=")[2]): f"{folder}/{n}" for n in names}
 
     def _alter(self, action: str, args: Mapping[str, str] | None = None) -> None:
         self.spark.sql(f"ALTER TABLE {self._sql_name} {action}", args=args)

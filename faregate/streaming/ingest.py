@@ -8,7 +8,6 @@ from faregate.functions.bands import band_labels
 from faregate.functions.dates import month_number
 from faregate.jobs.maintenance import is_delete, is_set, usable_edits
 from faregate.operators.cleaning import clean_fields
-from faregate.operators.columns import same_keys
 from faregate.schema import REPORT_KEY
 from faregate.sources.exports import watch_exports
 from faregate.sources.tables import StoredTable
@@ -41,9 +40,13 @@ def remove_repeats(ridership: DataFrame, sink: Sink) -> StreamingQuery:
     table = sink.table().create(rows.schema)
 
     def write(batch: DataFrame, _: int) -> None:
-        stored = table.read(table.partitions_of(batch))
-        candidates = batch.distinct()
-        unseen = candidates.join(stored, same_keys(candidates, stored, batch.columns), "left_anti")
+        stored = table.read(table.partitions_of(batch)).withColumn("is_new", F.lit(False))
+        unseen = (
+            stored.unionByName(batch.withColumn("is_new", F.lit(True)))
+            .groupBy(*batch.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+        )
         table.append(unseen.hint("rebalance", PART))
 
     return sink.start(rows, write)

@@ -9,7 +9,7 @@ from faregate.operators.ordering import cut_into_slices, with_preceding
 from faregate.operators.skew import spread_join
 from faregate.schema import STATION_DAY
 from faregate.scratch import checkpoint
-from faregate.streaming.sink import PART, Sink, has_batch, id_block
+from faregate.streaming.sink import PART, Sink, cached, has_batch, id_block
 
 _LOAD = ["station_no", "loaded_at"]
 
@@ -29,6 +29,7 @@ def report_late_rows(ridership: DataFrame, sink: Sink) -> StreamingQuery:
         f"station_no bigint, loaded_at timestamp_ntz, within date, before date, {PART} int"
     )
 
+    @cached
     def write(batch: DataFrame, batch_id: int) -> None:
         if has_batch(last_loads, batch_id):
             return

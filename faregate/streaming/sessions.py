@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faregate.analytics.visitors import ACTION_ORDER, is_click, is_press
 from faregate.operators.skew import spread_join
-from faregate.streaming.sink import PART, Sink, fold_batch, id_block
+from faregate.streaming.sink import PART, Sink, cached, fold_batch, id_block
 
 _MOMENT = "struct<acted_at: timestamp_ntz, action_id: bigint>"
 
@@ -26,6 +26,7 @@ def track_map_state(actions: DataFrame, sink: Sink) -> StreamingQuery:
         f"last_acted_at timestamp_ntz, _place_changed {_MOMENT}, {PART} int"
     )
 
+    @cached
     def write(batch: DataFrame, batch_id: int) -> None:
         moment = F.struct(*ACTION_ORDER)
         presses = batch.where(is_press()).select("session_id", "category", moment.alias("moment"), PART)

@@ -21,6 +21,8 @@ PART = "part"
 IDS_PER_BLOCK = 1 << 20
 MAX_BLOCKS = 1024
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
@@ -58,17 +60,10 @@ class Sink:
         rows = self.table().read()
         return rows.select(*(c for c in rows.columns if c != PART and not c.startswith("_")))
 
-    def start(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def start(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Hand the new or changed rows of every batch, and the batch's id, to ``write``."""
-
-        def write_cached(batch: DataFrame, batch_id: int) -> None:
-            try:
-                write(batch.persist(), batch_id)
-            finally:
-                batch.unpersist()
-
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(write_cached).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
         with session_settings(self.spark, _STATE_SETTINGS):
             return writer.start(checkpointLocation=self.checkpoint_folder)
 
@@ -78,7 +73,19 @@ class Sink:
         """Mirror a streaming aggregation in the table, holding only the rows that ``keep`` passes."""
         divided = changes.withColumn(PART, part)
         table = self.table().create(divided.schema)
-        return self.start(divided, lambda batch, _: table.upsert(batch, keys, keep))
+        return self.start(divided, cached(lambda batch, _: table.upsert(batch, keys, keep)))
+
+
+def cached(write: BatchWriter) -> BatchWriter:
+    """Wrap a writer that reads its batch several times, so that the batch is computed once."""
+
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            write(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return write_cached
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:

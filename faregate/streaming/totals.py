@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faregate.analytics.totals import day_totals, having, with_known_direction
+from faregate.analytics.totals import having, with_known_direction
 from faregate.functions.bands import band_sums, band_total, per_band
 from faregate.functions.dates import month_number
 from faregate.functions.geo import is_valid_point
 from faregate.operators.columns import unpivot_bands
 from faregate.operators.skew import spread_join
 from faregate.schema import ALIGHTING, BOARDING, STATION_DAY
+from faregate.scratch import checkpoint
 from faregate.streaming.sink import PART, Sink, fold_batch, id_block
 
 WEEK = 7
@@ -82,6 +83,7 @@ def marker_totals(ridership: DataFrame, sink: Sink, coordinates: DataFrame) -> S
     """
     point = ["point_id", "station_no", "lat", "lng", PART]
     points = coordinates.where(is_valid_point()).withColumn(PART, id_block("station_no")).select(*point)
+    passengers = F.sum("passengers").alias("passengers")
     table = sink.table().create(
         "point_id bigint, station_no bigint, lat double, lng double, latest_date date, "
         f"passengers bigint, {PART} int"
@@ -92,15 +94,15 @@ def marker_totals(ridership: DataFrame, sink: Sink, coordinates: DataFrame) -> S
         return days.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age")
 
     def fold(rows: DataFrame) -> DataFrame:
-        newest = latest_only(rows, "point_id").groupBy(*point, "latest_date")
-        return newest.agg(F.sum("passengers").alias("passengers"))
+        return latest_only(rows, "point_id").groupBy(*point, "latest_date").agg(passengers)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = day_totals(batch).withColumnRenamed("service_date", "latest_date")
-        located = spread_join(points, latest_only(days, "station_no"), ["station_no"])
-        fold_batch(table, located, batch_id, fold)
+        days = batch.groupBy("station_no", "latest_date").agg(passengers)
+        latest = checkpoint(latest_only(days, "station_no"))
+        fold_batch(table, spread_join(points, latest, ["station_no"]), batch_id, fold)
 
-    return sink.start(ridership, write)
+    rows = _sized(ridership).selectExpr("station_no", "service_date AS latest_date", "passengers")
+    return sink.start(rows, write)
 
 
 def _sized(ridership: DataFrame) -> DataFrame:

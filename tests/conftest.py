@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from faregate.session import build_session
+from faregate.session import build_session, session_settings
+from faregate.sources.tables import scratch_table_name
+from tests.awkward import write_awkward_data_set
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +37,30 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_data_set(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def any_dir(request):
+    """Each of the sample data set and the hand-made one."""
+    return request.getfixturevalue("data_dir" if request.param == "sample" else "awkward_dir")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make small inputs take the paths of large ones: nothing broadcast, no partitions merged."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture
+def table_name(spark):
+    return scratch_table_name(spark, "ridership")
