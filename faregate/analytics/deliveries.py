@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.analytics.totals import having
@@ -14,11 +14,17 @@ from faregate.operators.skew import spread_join
 from faregate.schema import BANDS, EXPORT_FIELDS, ID_FIELDS, REPORT_KEY
 
 
-def column_profile(staging: DataFrame, columns: Sequence[str] = (*EXPORT_FIELDS, "total")) -> DataFrame:
+def column_profile(
+    staging: DataFrame, columns: Sequence[str] = (*EXPORT_FIELDS, "total")
+) -> DataFrame:
     """Count per year and raw text column the nulls, blanks, quotes, commas and distinct values.
 
     Equal values are counted first, so each is inspected only once.
     """
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     value = F.col("value")
     traits = {
         "row_count": F.lit(True),
@@ -33,7 +39,7 @@ def column_profile(staging: DataFrame, columns: Sequence[str] = (*EXPORT_FIELDS,
         .count()
         .groupBy("file_year", "column_name")
         .agg(
-            *(F.sum(F.when(has, F.col("count")).otherwise(0)).alias(n) for n, has in traits.items()),
+            *(rows_where(has_trait).alias(name) for name, has_trait in traits.items()),
             F.count(value).alias("distinct_count"),
             F.max(F.length(value)).alias("max_length"),
         )
@@ -53,14 +59,18 @@ def delivery_diff(ridership: DataFrame, staging: DataFrame) -> DataFrame:
     staged = having(clean_fields(staging), *REPORT_KEY)
     resent = spread_join(ridership, staged.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
     changed_bands = F.expr("size(filter(staged, (amount, i) -> amount != stored[i]))")
-    status = F.when(F.col("changed_bands") == 0, "unchanged").when(F.col("changed_bands") > 0, "changed")
+    status = (
+        F.when(F.col("stored").isNull(), "new")
+        .when(F.col("changed_bands") == 0, "unchanged")
+        .otherwise("changed")
+    )
     return (
         band_sums(staged, "staged")
         .join(band_sums(resent, "stored"), list(REPORT_KEY), "left")
         .withColumn("changed_bands", F.when(F.col("stored").isNotNull(), changed_bands))
         .select(
             *REPORT_KEY,
-            status.otherwise("new").alias("status"),
+            status.alias("status"),
             F.expr("aggregate(stored, 0L, (a, b) -> a + b) AS stored_passengers"),
             F.expr("aggregate(staged, 0L, (a, b) -> a + b) AS staged_passengers"),
             "changed_bands",

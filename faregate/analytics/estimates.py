@@ -35,8 +35,10 @@ def active_stations(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def band_quantiles(ridership: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
-    """Estimate quantiles of the counts per year, direction and band. Each answer is a real count."""
+def band_quantiles(
+    ridership: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
+    """Estimate quantiles per year, direction and band. Each answer is one of the counts."""
     keys = ("file_year", "direction")
     sketches = ridership.groupBy(*keys).agg(
         *per_band(f"kll_sketch_agg_bigint({{band}}, {QUANTILE_SKETCH_SIZE})"),
@@ -74,7 +76,9 @@ def place_in_file() -> Column:
     return F.struct("_metadata.file_name", "_metadata.row_index")
 
 
-def sample_rows(rows: DataFrame, row_identity: Column, one_in: int = 10, seed: int = 0) -> DataFrame:
+def sample_rows(
+    rows: DataFrame, row_identity: Column, one_in: int = 10, seed: int = 0
+) -> DataFrame:
     """Draw each row with a chance of one in ``one_in``, by a hash of its content and identity.
 
     Unlike ``DataFrame.sample``, the draw does not depend on how the input is split into tasks.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faregate.analytics.timebands import long_form
 from faregate.analytics.totals import having, station_points, station_totals
 from faregate.functions.bands import band_sums
-from faregate.functions.geo import finite_or_null
+from faregate.functions.geo import finite_degrees
 from faregate.functions.text import first_non_empty, prefixed_id, recode_with_default
 from faregate.operators.ordering import with_row_index
 from faregate.operators.skew import spread_join
@@ -41,7 +41,7 @@ def to_markers(locations: DataFrame, prefix: str = STATION_PREFIX) -> DataFrame:
     Ids count from 0 along title, point and the other columns, so the same rows get the same ids
     in whatever order they come. NaN and infinite degrees become null, since JSON has neither.
     """
-    markers = locations.withColumns({name: finite_or_null(F.col(name)) for name in ("lat", "lng")})
+    markers = locations.withColumns(finite_degrees())
     if "title" not in markers.columns:
         markers = markers.withColumn("title", F.col("station_name"))
     others = [name for name in markers.columns if name not in ("id", "lat", "lng", "title")]
@@ -94,7 +94,9 @@ def category_markers(places: DataFrame, selected: str) -> DataFrame:
     )
 
 
-def viewport_markers(coordinates: DataFrame, ridership: DataFrame, bounds: Sequence[float]) -> DataFrame:
+def viewport_markers(
+    coordinates: DataFrame, ridership: DataFrame, bounds: Sequence[float]
+) -> DataFrame:
     """List the station points within ``(south, west, north, east)``, each once, with passengers."""
     spots = filter_viewport(coordinates, *bounds).select("station_no", "lat", "lng").distinct()
     return spread_join(spots, station_totals(ridership), ["station_no"])
@@ -118,10 +120,14 @@ def tile_totals(
     return long_form(cells, [*cell, "stations"]).select(*cell, "band", "stations", "passengers")
 
 
-def thin_markers(coordinates: DataFrame, ridership: DataFrame, spacing_m: float = 1500) -> DataFrame:
-    """Choose station markers that keep their distance. Busier stations win, hidden ones hide none."""
+def thin_markers(
+    coordinates: DataFrame, ridership: DataFrame, spacing_m: float = 1500
+) -> DataFrame:
+    """Choose station markers that keep their distance. Busier stations win."""
     stations = station_points(coordinates).join(station_totals(ridership), "station_no", "left")
-    points = stations.selectExpr("station_no AS id", "coalesce(passengers, 0) AS weight", "lat", "lng")
+    points = stations.selectExpr(
+        "station_no AS id", "coalesce(passengers, 0) AS weight", "lat", "lng"
+    )
     return thin_points(points, spacing_m).selectExpr(
         "id AS station_no", "weight AS passengers", "id = shown_as AS shown", "shown_as"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from faregate.analytics.totals import day_totals, station_points, station_spots
 from faregate.functions.geo import is_valid_point
 from faregate.operators.boxes import nearest_candidates
+from faregate.operators.catchment import count_around
 from faregate.operators.density import density_clusters
 from faregate.operators.proximity import pairs_within
 from faregate.operators.skew import spread_join
@@ -20,7 +21,9 @@ def nearest_station(places: DataFrame, coordinates: DataFrame) -> DataFrame:
     A place without a valid point keeps its row, with nulls.
     """
     stations = (
-        station_spots(coordinates).groupBy("lat", "lng").agg(F.min("station_no").alias("station_no"))
+        station_spots(coordinates)
+        .groupBy("lat", "lng")
+        .agg(F.min("station_no").alias("station_no"))
     )
     spots = places.where(is_valid_point()).select("lat", "lng").distinct()
     nearest = (
@@ -33,27 +36,15 @@ def nearest_station(places: DataFrame, coordinates: DataFrame) -> DataFrame:
     )
 
 
-def places_around(stations: DataFrame, places: DataFrame, metres: float) -> DataFrame:
-    """Count per station and category the places near any of the station's points, each once."""
-    spots = (
-        places.where(is_valid_point())
-        .groupBy("category", "lat", "lng")
-        .agg(F.count("*").alias("places"))
-    )
-    return (
-        pairs_within(spots, stations.select("station_no", "lat", "lng"), metres)
-        .groupBy(F.col("near_station_no").alias("station_no"), *spots.columns)
-        .agg(F.min("distance_m").alias("distance_m"))
-        .groupBy("station_no", "category")
-        .agg(F.sum("places").alias("place_count"), F.min("distance_m").alias("nearest_m"))
-    )
-
-
 def station_catchment(
     places: DataFrame, coordinates: DataFrame, metres: float = WALKING_DISTANCE_M
 ) -> DataFrame:
-    """Count the places of each category within walking distance of every station."""
-    return places_around(station_spots(coordinates), places, metres)
+    """Count the places of each category within walking distance of any point of every station."""
+    centres = station_spots(coordinates).withColumnRenamed("station_no", "id")
+    points = places.where(is_valid_point()).withColumnRenamed("category", "kind")
+    return count_around(centres, points, [metres]).selectExpr(
+        "id AS station_no", "kind AS category", "counts[0] AS place_count", "nearest_m"
+    )
 
 
 def neighbour_correlation(

@@ -63,7 +63,7 @@ def rolling_day_means(ridership: DataFrame, spans: Sequence[int] = (7, 28)) -> D
 
 
 def ridership_concentration(ridership: DataFrame) -> DataFrame:
-    """Rank all stations per year, with the share that each carries together with the busier ones."""
+    """Rank all stations per year, with the share that each and the busier ones carry."""
     totals = (
         having(ridership, *STATION_DAY)
         .groupBy(F.year("service_date").alias("service_year"), "station_no")

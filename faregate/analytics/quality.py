@@ -11,7 +11,7 @@ from faregate.scratch import checkpoint
 
 
 def without_repeated_loads(ridership: DataFrame) -> DataFrame:
-    """Merge rows that differ in ``loaded_at`` alone, keeping the earliest and counting ``copies``."""
+    """Merge rows that differ in ``loaded_at`` alone into the earliest, and count ``copies``."""
     content = [name for name in ridership.columns if name != "loaded_at"]
     return ridership.groupBy(*content).agg(
         F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies")
@@ -21,7 +21,10 @@ def without_repeated_loads(ridership: DataFrame) -> DataFrame:
 def check_totals(ridership: DataFrame) -> DataFrame:
     """Compute every row's total from its bands, and how far a stated total is off."""
     return ridership.select(
-        "file_year", *REPORT_KEY, F.col("total").alias("stated_total"), band_total().alias("band_total")
+        "file_year",
+        *REPORT_KEY,
+        F.col("total").alias("stated_total"),
+        band_total().alias("band_total"),
     ).withColumn("difference", F.col("stated_total") - F.col("band_total"))
 
 
@@ -94,6 +97,7 @@ def missing_band_fill(ridership: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times"))
     )
     group = Window.partitionBy(*peers, "band_no")
+    # The filter keeps the one or two values on which the middle of the donors falls.
     medians = (
         histogram.withColumn("through", F.sum("times").over(group.orderBy("value")))
         .withColumn("donors", F.sum("times").over(group))
@@ -105,7 +109,9 @@ def missing_band_fill(ridership: DataFrame) -> DataFrame:
         _marked_bands(incomplete_days)
         .join(medians, [*peers, "band_no"], "left")
         .fillna({"donors": 0})
-        .select(*STATION_DAY, "direction", band_label("band_no").alias("band"), "donors", "estimate")
+        .select(
+            *STATION_DAY, "direction", band_label("band_no").alias("band"), "donors", "estimate"
+        )
     )
 
 
@@ -119,7 +125,8 @@ def daily_anomalies(ridership: DataFrame, tolerance: float = 6, min_days: int =
     return (
         day_totals(ridership)
         .withColumn("weekday", F.weekday("service_date"))
-        .withColumns({"usual": F.median("passengers").over(peers), "days": F.count("*").over(peers)})
+        .withColumn("usual", F.median("passengers").over(peers))
+        .withColumn("days", F.count("*").over(peers))
         .where(F.col("days") >= min_days)
         .withColumn("spread", F.median(deviation).over(peers))
         .where((F.col("spread") > 0) & (deviation > tolerance * F.col("spread")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.analytics.totals import having, station_spots, station_totals
+from faregate.analytics.totals import having, station_points, station_spots, station_totals
 from faregate.functions.geo import is_valid_point
 from faregate.functions.names import canonical_name, matching_name
 from faregate.functions.text import empty_to_null
@@ -40,7 +40,7 @@ def name_history(ridership: DataFrame) -> DataFrame:
 
 
 def coordinate_coverage(ridership: DataFrame, coordinates: DataFrame) -> DataFrame:
-    """Tell for every station whether joining it to its points would drop, misplace or multiply it."""
+    """Tell for every station whether the join to its points would drop, misplace or multiply it."""
     reported = having(ridership, "station_no").groupBy("station_no")
     located = having(coordinates, "station_no").groupBy("station_no")
     valid_points = F.count_distinct(F.when(is_valid_point(), F.col("lat")), "lng")
@@ -61,6 +61,32 @@ def coordinate_coverage(ridership: DataFrame, coordinates: DataFrame) -> DataFra
     )
 
 
+def repair_points(coordinates: DataFrame) -> DataFrame:
+    """Give the points that the map cannot draw a usable position, and say how in ``repair``.
+
+    A point that is valid only with its degrees exchanged is ``swapped`` back. Any other bad point
+    is ``borrowed`` from its station's newest valid one or, failing that, ``lost`` and left null.
+    """
+    repair = (
+        F.when(is_valid_point(), "none")
+        .when(is_valid_point(lat="lng", lng="lat"), "swapped")
+        .when(F.col("station_lat").isNotNull(), "borrowed")
+        .otherwise("lost")
+    )
+    newest = station_points(coordinates).toDF("station_no", "station_lat", "station_lng")
+    return (
+        spread_join(coordinates, newest, ["station_no"], "left")
+        .withColumn("repair", repair)
+        .selectExpr(
+            "point_id",
+            "station_no",
+            "decode(repair, 'none', lat, 'swapped', lng, station_lat) AS lat",
+            "decode(repair, 'none', lng, 'swapped', lat, station_lng) AS lng",
+            "repair",
+        )
+    )
+
+
 def match_points_by_name(coordinates: DataFrame, ridership: DataFrame) -> DataFrame:
     """Find a station number for each point without one, from a name at most one edit away.
 
@@ -116,8 +142,10 @@ def identity_chains(ridership: DataFrame) -> DataFrame:
     return _with_group_totals(groups, owned, "lasting_no", size="numbers", total="names")
 
 
-def station_complexes(coordinates: DataFrame, ridership: DataFrame, walk_m: float = 300) -> DataFrame:
-    """Merge stations that a chain of short walks connects, with the complex's size and passengers."""
+def station_complexes(
+    coordinates: DataFrame, ridership: DataFrame, walk_m: float = 300
+) -> DataFrame:
+    """Merge stations that a chain of short walks connects, and total each complex."""
     spots = station_spots(coordinates).withColumnRenamed("station_no", "id")
     groups = connected_components(chain_links(spots, walk_m)).toDF("station_no", "complex_no")
     passengers = station_totals(ridership)

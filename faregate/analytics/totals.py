@@ -43,7 +43,7 @@ def rows_and_passengers(ridership: DataFrame, *keys: str) -> DataFrame:
 
 
 def directed_band_sums(ridership: DataFrame, *keys: str) -> DataFrame:
-    """Return per group the boardings ``on_h05`` ... and the alightings ``off_h05`` ..., never null."""
+    """Sum each band per group, as ``on_h05`` for boardings and ``off_h05`` for alightings."""
     one_direction = "coalesce(sum(if(direction = '{}', {{band}}, NULL)), 0)"
     return (
         with_known_direction(ridership)

@@ -10,7 +10,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from faregate.analytics.totals import rows_and_passengers
-from faregate.jobs import coordinate_upload, maintenance, map_build, statements, summaries, yearly_load
+from faregate.jobs import (
+    coordinate_upload,
+    maintenance,
+    map_build,
+    statements,
+    summaries,
+    yearly_load,
+)
 from faregate.jobs.database_copy import copy_from_database
 from faregate.plans.catalog import all_queries
 from faregate.schema import TABLE_SCHEMAS
@@ -58,7 +65,8 @@ def drop_year(spark: SparkSession, args: Arguments) -> None:
 
 def watch_exports(spark: SparkSession, args: Arguments) -> None:
     """Append the yearly files that arrive in a folder to a table."""
-    ingest_exports(args.folder, Sink(spark, args.table, args.checkpoint, args.every)).awaitTermination()
+    sink = Sink(spark, args.table, args.checkpoint, args.every)
+    ingest_exports(args.folder, sink).awaitTermination()
 
 
 def merge_delivery(spark: SparkSession, args: Arguments) -> None:
@@ -85,11 +93,13 @@ def summarize(spark: SparkSession, args: Arguments) -> None:
 
 def upload_coordinates(spark: SparkSession, args: Arguments) -> None:
     """Load the coordinate files that a manifest names into a database table."""
-    job = coordinate_upload.append_coordinates if args.append else coordinate_upload.upload_coordinates
-    report = job(args.folder, _manifest(spark, args), _database(spark, args), args.table)
+    job = coordinate_upload.upload_coordinates
+    if args.append:
+        job = coordinate_upload.append_coordinates
+    report = job(args.folder, _manifest(spark, args), _database(spark, args), args.target)
     if not report.loaded:
         raise SystemExit("None of the manifest's files can be loaded.")
-    print(f"{args.table} has {report.table_rows} rows.", *report.preview, sep="\n")
+    print(f"{args.target} has {report.table_rows} rows.", *report.preview, sep="\n")
 
 
 def copy_table(spark: SparkSession, args: Arguments) -> None:
@@ -119,8 +129,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("faregate").setLevel(logging.INFO)
-    # Tables must outlive the command, which takes a metastore.
-    args.run(build_session({"spark.sql.catalogImplementation": "hive", **dict(args.conf)}), args)
+    # A stored table must outlive the command, which takes a metastore.
+    catalog = "hive" if "table" in args else "in-memory"
+    args.run(build_session({"spark.sql.catalogImplementation": catalog, **dict(args.conf)}), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -154,10 +165,12 @@ def _parser() -> argparse.ArgumentParser:
     command(summarize, "table").add_argument("--summary", default=summaries.TIMEBAND_SUMMARY)
 
     upload = command(upload_coordinates, "folder", "manifest", "jdbc_url")
-    upload.add_argument("--table", default="coordinate")
+    upload.add_argument("--table", dest="target", default="coordinate")
     upload.add_argument("--append", action="store_true", help="keep the table's rows")
     for sub in (upload, command(copy_table, "jdbc_url", "source", "table")):
-        sub.add_argument("--options", type=Path, help="a JSON file of JDBC options, such as the login")
+        sub.add_argument(
+            "--options", type=Path, help="a JSON file of JDBC options, such as the login"
+        )
     command(build_map, "exports", "uploads", "manifest", "output")
 
     statement = command(sql, "data_dir", "statement")
@@ -183,7 +196,8 @@ def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
-    return Database(spark, args.jdbc_url, json.loads(args.options.read_bytes()) if args.options else {})
+    options = json.loads(args.options.read_bytes()) if args.options else {}
+    return Database(spark, args.jdbc_url, options)
 
 
 def _show_years(ridership: DataFrame) -> None:

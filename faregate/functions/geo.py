@@ -25,6 +25,11 @@ def finite_or_null(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def finite_degrees() -> dict[str, Column]:
+    """Return ``lat`` and ``lng`` with NaN and infinities as null."""
+    return {name: finite_or_null(F.col(name)) for name in ("lat", "lng")}
+
+
 def distance_m(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """Return the great-circle distance in metres, by the haversine formula."""
     haversine = (
@@ -48,6 +53,11 @@ def cartesian(lat: str = "lat", lng: str = "lng") -> dict[str, Column]:
     }
 
 
+def cube(side_m: float) -> Column:
+    """Name the cube of a grid in :func:`cartesian` space that holds a row's point."""
+    return F.concat_ws(" ", *(F.floor(value / side_m) for value in cartesian().values()))
+
+
 def chord_m(metres: float) -> float:
     """Return the straight line through the Earth between points this far apart on its surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)

@@ -77,7 +77,7 @@ def prefixed_id(prefix: str, number: Column) -> Column:
     return F.concat(F.lit(prefix), number.cast("string"))
 
 
-def recode_with_default(code: Column, mapping: Mapping[str, object], default: object) -> Column:
+def recode_with_default(code: Column, mapping: Mapping, default: object) -> Column:
     """Look a code up exactly. Unknown and null codes get ``default``."""
     if not mapping:
         return F.lit(default)

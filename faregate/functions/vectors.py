@@ -3,6 +3,8 @@
 import json
 
 import numpy as np
+import pyarrow as pa
+from pyarrow.compute import list_flatten
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def array_literal(values: np.ndarray) -> Column:
     return F.from_json(F.lit(json.dumps(values.astype(float).tolist())), data_type)
 
 
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Inside a task, view a non-empty Arrow column of equally long vectors as one row each."""
+    return list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
 def dot(a: Column | str, b: Column | str) -> Column:
     """Return the dot product."""
     return _sum(F.zip_with(a, b, lambda x, y: x * y))

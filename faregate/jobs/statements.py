@@ -1,6 +1,6 @@
 """Running a caller's own SQL over the tables of a data set."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +18,13 @@ def register_tables(spark: SparkSession, data_dir: str, names: Iterable[str] | N
 
 
 def run_statement(
-    spark: SparkSession, statement: str, parameters: Mapping[str, object] | Sequence[object] = ()
+    spark: SparkSession, statement: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run a statement with ``:name`` or ``?`` markers. A faulty statement raises.
+    """Run a statement with ``:name`` markers. A faulty statement raises.
 
-    Parameters are bound as values, so none can change what the statement says.
+    Parameters are bound as values, so none can change what the statement says. Positional ones
+    are refused, because PySpark 4.1 binds more than four of them in the wrong order.
     """
-    arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    return spark.sql(statement, args=arguments)
+    if parameters is not None and not isinstance(parameters, Mapping):
+        raise TypeError("Pass parameters by name, for markers such as :first_day.")
+    return spark.sql(statement, args=dict(parameters or {}))

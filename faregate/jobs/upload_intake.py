@@ -28,7 +28,9 @@ def manifest_report(manifest: DataFrame, headers: DataFrame, lines: DataFrame) -
         uploads.check_manifest(manifest, headers)
         .join(sizes, "file_name", "left")
         .fillna({"data_lines": 0})
-        .select("file_name", "status", F.array_size("mappings").alias("mapped_columns"), "data_lines")
+        .select(
+            "file_name", "status", F.array_size("mappings").alias("mapped_columns"), "data_lines"
+        )
     )
 
 
@@ -48,6 +50,7 @@ def transcode(lines: DataFrame, text_folder: str, quarantine_folder: str) -> Dat
 
 def column_types(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Infer the type of every column of every file from all its values, in one pass."""
+    column_key = ["file_name", "position"]
     values = (
         uploads.parse_lines(lines)
         .select("file_name", F.posexplode_outer("fields").alias("position", "field"))
@@ -56,7 +59,7 @@ def column_types(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         uploads.parse_headers(headers)
         .select("file_name", F.posexplode("columns").alias("position", "column_name"))
-        .join(summarize_values(values, ["file_name", "position"]), ["file_name", "position"], "left")
+        .join(summarize_values(values, column_key), column_key, "left")
         .fillna({"inferred_type": "string", "value_count": 0})
         .withColumn("column_no", F.col("position") + 1)
         .select("file_name", "column_no", "column_name", "inferred_type", "value_count")
@@ -64,7 +67,7 @@ def column_types(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def store_typed_files(headers: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """Write each file as a Parquet table with its inferred types, and return :func:`column_types`."""
+    """Write each file as a Parquet table with its inferred types, and return those types."""
     types = checkpoint(column_types(headers, lines))
 
     @inheritable_thread_target(lines.sparkSession)

@@ -25,7 +25,7 @@ YEARLY_COLUMNS = ("file_year", *EXPORT_FIELDS)
 
 def load_years(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """Drop and create a table, fill it from all files in a folder, and return it."""
-    rows = clean_fields(read_exports(spark, [folder])).select(*YEARLY_COLUMNS)
+    rows = clean_fields(read_exports(spark, folder)).select(*YEARLY_COLUMNS)
     return StoredTable(spark, table_name).replace(rows).read().select(*YEARLY_COLUMNS)
 
 
@@ -37,17 +37,26 @@ def load_years_with_totals(spark: SparkSession, folder: str, table_name: str) ->
 
 def append_year(table: StoredTable, folder: str, year: int) -> None:
     """Add the rows of one year's files to that year. Loading a file twice stores its rows twice."""
-    raw = read_exports(table.spark, [folder]).where(F.col("file_year") == year)
-    table.append(clean_fields(raw))
+    table.append(_rows_of_year(table, folder, year))
 
 
 def reload_year(table: StoredTable, folder: str, year: int) -> DataFrame:
-    """Empty one year, load it again from its files, and return the table. Other years stay put."""
-    if not files.exists(table.spark, folder):
-        raise FileNotFoundError(folder)
+    """Empty one year, load it again from its files, and return the table. Other years stay put.
+
+    A missing folder, or a column that the files cannot fill, is noticed before the year is emptied.
+    """
+    rows = _rows_of_year(table, folder, year)
     table.truncate_partition(year)
-    append_year(table, folder, year)
-    return table.read().select(*YEARLY_COLUMNS)
+    table.append(rows)
+    return table.read()
+
+
+def _rows_of_year(table: StoredTable, folder: str, year: int) -> DataFrame:
+    """Clean one year's files into a table's columns. Those of other years are not scanned."""
+    columns = table.columns()
+    read = read_exports_by_layout if "total" in columns else read_exports
+    raw = read(table.spark, folder).where(F.col("file_year") == year)
+    return clean_fields(raw).withColumn("loaded_at", F.localtimestamp()).select(*columns)
 
 
 def load_with_warnings(lines: DataFrame, table_name: str, warnings_name: str) -> DataFrame:
@@ -91,7 +100,7 @@ class ResumableLoad:
     def write(self, parts: Mapping[str, Sequence[str]]) -> None:
         """Store some files' rows, in place of any earlier attempt at the same files."""
         paths = [path for file_parts in parts.values() for path in file_parts]
-        self.table().append_once(clean_fields(read_exports(self.spark, paths)))
+        self.table().append_once(clean_fields(read_exports(self.spark, self.folder, paths)))
 
     def record(self, names: Iterable[str]) -> None:
         """Note in the ledger that some files are finished."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from faregate.analytics.totals import having, with_known_direction
 from faregate.functions.bands import band_array, band_label
 from faregate.functions.dates import is_weekend
+from faregate.functions.vectors import to_matrix
 from faregate.schema import BANDS, BOARDING, REPORT_KEY, STATION_DAY
 
 # Keeps a station whose days are all but identical from turning trifles into high scores.
@@ -58,8 +59,7 @@ def _root_shares(counts: np.ndarray) -> np.ndarray:
 
 def _score_station(station: pa.Table, network: np.ndarray) -> pa.Table:
     station = station.sort_by([("service_date", "ascending"), ("kind", "ascending")])
-    counts = station["counts"].combine_chunks().flatten().to_numpy()
-    curves, kinds = _root_shares(counts.reshape(len(station), -1)), station["kind"].to_numpy()
+    curves, kinds = _root_shares(to_matrix(station["counts"])), station["kind"].to_numpy()
 
     totals = network.copy()
     np.add.at(totals, kinds, curves)

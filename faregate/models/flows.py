@@ -10,17 +10,18 @@ from faregate.functions.bands import band_total
 from faregate.functions.dates import is_weekend
 from faregate.operators.columns import with_prefix
 from faregate.operators.proximity import NEAR, pairs_within
-from faregate.operators.skew import spread_join
+from faregate.operators.skew import scatter, spread_join
 from faregate.schema import ALIGHTING, BOARDING, STATION_DAY
 from faregate.scratch import checkpoint
-from faregate.session import shuffle_partitions
 
 MIN_STATIONS_ON_ROUTE = 3
 
 _ROUTE_MONTH = ["route_no", "month_start"]
 
 
-def route_trip_matrix(ridership: DataFrame, coordinates: DataFrame, iterations: int = 20) -> DataFrame:
+def route_trip_matrix(
+    ridership: DataFrame, coordinates: DataFrame, iterations: int = 20
+) -> DataFrame:
     """Estimate monthly trips between the stations of each route by proportional fitting.
 
     The fit itself never forms a pair: see :func:`trip_factors`. Pairs appear only as the answer,
@@ -29,9 +30,8 @@ def route_trip_matrix(ridership: DataFrame, coordinates: DataFrame, iterations:
     factors = checkpoint(trip_factors(ridership, coordinates, iterations))
     origins = factors.selectExpr(*_ROUTE_MONTH, "station_no AS origin_no", "log_out")
     destinations = factors.selectExpr(*_ROUTE_MONTH, "station_no AS destination_no", "log_in")
-    scattered = origins.repartition(shuffle_partitions(ridership.sparkSession), "origin_no")
     return (
-        spread_join(scattered, destinations, _ROUTE_MONTH)
+        spread_join(scatter(origins, "origin_no"), destinations, _ROUTE_MONTH)
         .where("origin_no != destination_no")
         .selectExpr(*_ROUTE_MONTH, "origin_no", "destination_no", "exp(log_out + log_in) AS trips")
     )
@@ -45,7 +45,7 @@ def trip_factors(ridership: DataFrame, coordinates: DataFrame, iterations: int =
     holds one route's month, the square root of what that adds to the matrix.
     """
     routes = having(coordinates, "station_no", "route_no").groupBy("station_no")
-    return (
+    stops = (
         with_known_direction(having(ridership, *STATION_DAY))
         .withColumn("passengers", band_total())
         .groupBy("station_no", F.trunc("service_date", "month").alias("month_start"))
@@ -55,7 +55,9 @@ def trip_factors(ridership: DataFrame, coordinates: DataFrame, iterations: int =
         )
         .where("boardings > 0 AND alightings > 0")
         .join(routes.agg(F.max_by("route_no", "point_id").alias("route_no")), "station_no")
-        .repartition(shuffle_partitions(ridership.sparkSession), *_ROUTE_MONTH)
+    )
+    return (
+        scatter(stops, *_ROUTE_MONTH)
         .withColumn("stations", F.count("*").over(Window.partitionBy(*_ROUTE_MONTH)))
         .where(F.col("stations") >= MIN_STATIONS_ON_ROUTE)
         .groupBy(*_ROUTE_MONTH)
@@ -97,9 +99,11 @@ def closure_diversion(
     A day without a report is unknown and not a closure. For each closed station and open
     neighbour, the neighbour's excess over its own expectation is set against the passengers lost.
     Closures on the same day share a neighbour's excess in proportion to their losses.
-    ``diverted_share`` is not clipped, so noise shows as values around 0.
+    An excess counts only up to what was lost, which tames absurd counts. Negative shares are
+    kept, so that noise averages out to 0.
     """
-    days = _with_expectation(day_totals(ridership)).withColumn("excess", F.expr("passengers - expected"))
+    excess = F.col("passengers") - F.col("expected")
+    days = _with_expectation(day_totals(ridership)).withColumn("excess", excess)
     is_closed = F.col("passengers") < closed_below * F.col("expected")
     points = station_points(coordinates)
     closures = days.where(is_closed).join(points, "station_no")
@@ -108,7 +112,8 @@ def closure_diversion(
     return (
         pairs_within(closures, points, metres)
         .join(open_days, ["near_station_no", "service_date"])
-        .withColumn("part", F.col("excess") / F.sum("excess").over(same_neighbour_day))
+        .withColumn("lost_nearby", F.sum(-F.col("excess")).over(same_neighbour_day))
+        .withColumn("share", F.expr("greatest(least(near_excess / lost_nearby, 1), -1)"))
         .groupBy(
             F.col("station_no").alias("closed_no"),
             F.col("near_station_no").alias("neighbour_no"),
@@ -117,7 +122,7 @@ def closure_diversion(
         .agg(
             F.count("*").alias("closure_days"),
             F.avg(-F.col("excess")).alias("lost_per_day"),
-            F.avg(F.col("part") * F.col("near_excess")).alias("diverted_per_day"),
+            F.avg(-F.col("excess") * F.col("share")).alias("diverted_per_day"),
         )
         .withColumn("diverted_share", F.col("diverted_per_day") / F.col("lost_per_day"))
     )
@@ -129,7 +134,9 @@ def _with_expectation(totals: DataFrame) -> DataFrame:
     The mood is the typical station's ratio to its median on that date, which takes out holidays
     and weather.
     """
-    like_days = Window.partitionBy("station_no", F.trunc("service_date", "month"), is_weekend("service_date"))
+    like_days = Window.partitionBy(
+        "station_no", F.trunc("service_date", "month"), is_weekend("service_date")
+    )
     days = checkpoint(
         totals.withColumns(
             {"usual": F.median("passengers").over(like_days), "peers": F.count("*").over(like_days)}

@@ -35,16 +35,17 @@ def forecast(history: DataFrame, targets: DataFrame, min_history: int = 28) -> D
     left out.
     """
     weekday = F.weekday("service_date")
-    station = Window.partitionBy("station_no")
-    is_recent = F.row_number().over(station.orderBy(F.desc("service_date"))) <= RECENT_DAYS
+    latest_first = Window.partitionBy("station_no").orderBy(F.desc("service_date"))
+    same_weekday = Window.partitionBy("station_no", "weekday")
     model = (
-        history.withColumns({"weekday": weekday, "is_recent": is_recent})
-        .withColumn("usual", F.median("passengers").over(Window.partitionBy("station_no", "weekday")))
-        .withColumn("mean", F.avg("passengers").over(Window.partitionBy("station_no", "weekday")))
+        history.withColumn("weekday", weekday)
+        .withColumn("is_recent", F.row_number().over(latest_first) <= RECENT_DAYS)
+        .withColumn("usual", F.median("passengers").over(same_weekday))
+        .withColumn("mean", F.avg("passengers").over(same_weekday))
         .groupBy("station_no")
         .agg(
             F.count("*").alias("days"),
-            F.map_from_entries(F.collect_set(F.struct("weekday", F.struct("usual", "mean")))).alias("week"),
+            F.expr("map_from_entries(collect_set(struct(weekday, struct(usual, mean)))) AS week"),
             F.expr("struct(median(passengers) AS usual, avg(passengers) AS mean) AS any_day"),
             F.expr("median(try_divide(passengers, usual)) FILTER (WHERE is_recent) AS level"),
         )
@@ -69,7 +70,9 @@ def forecast_ahead(ridership: DataFrame, horizon: int = 14) -> DataFrame:
         totals.where(F.col("days_left") < horizon)
         .select("station_no", last_date.alias("last_date"))
         .distinct()
-        .selectExpr("station_no", f"explode(sequence(last_date + 1, last_date + {horizon})) AS service_date")
+        .selectExpr(
+            "station_no", f"explode(sequence(last_date + 1, last_date + {horizon})) AS service_date"
+        )
     )
     return forecast(totals, targets).drop("baseline")
 

@@ -35,7 +35,7 @@ def station_profiles(ridership: DataFrame) -> DataFrame:
 def profile_clusters(ridership: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Group stations into kinds, such as home and office areas, by k-means on their profiles.
 
-    Clusters are numbered from 0 by their lowest station. ``distance`` is that to the cluster's mean.
+    Clusters are numbered from 0 by their lowest station. ``distance`` is to the cluster's mean.
     """
     spark = ridership.sparkSession
     profiles = checkpoint(station_profiles(ridership))
@@ -43,7 +43,9 @@ def profile_clusters(ridership: DataFrame, clusters: int = 4, seed: int = 0) ->
     if not len(centres):
         return small_frame(spark, [], "station_no bigint, cluster_no int, distance double")
     assigned = assign_clusters(profiles, centres)
-    found = assigned.groupBy("cluster").agg(F.min("station_no"), mean_vector("vector", PROFILE_LENGTH))
+    found = assigned.groupBy("cluster").agg(
+        F.min("station_no"), mean_vector("vector", PROFILE_LENGTH)
+    )
     by_lowest_station = sorted(found.collect(), key=lambda row: row[1])
     numbered = small_frame(
         spark,
@@ -51,7 +53,8 @@ def profile_clusters(ridership: DataFrame, clusters: int = 4, seed: int = 0) ->
         "cluster bigint, cluster_no int, mean array<double>",
     )
     distance = F.sqrt(squared_distance("vector", "mean")).alias("distance")
-    return assigned.join(F.broadcast(numbered), "cluster").select("station_no", "cluster_no", distance)
+    with_means = assigned.join(F.broadcast(numbered), "cluster")
+    return with_means.select("station_no", "cluster_no", distance)
 
 
 def profile_components(ridership: DataFrame, components: int = 2) -> DataFrame:

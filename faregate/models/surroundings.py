@@ -14,7 +14,7 @@ from faregate.analytics.neighbourhood import WALKING_DISTANCE_M
 from faregate.analytics.totals import day_totals, station_points
 from faregate.functions.geo import is_valid_point
 from faregate.functions.vectors import array_literal, dot
-from faregate.operators.proximity import pairs_within
+from faregate.operators.catchment import count_around
 from faregate.scratch import checkpoint
 
 RINGS_M = (WALKING_DISTANCE_M // 4, WALKING_DISTANCE_M // 2, WALKING_DISTANCE_M)
@@ -25,29 +25,25 @@ def ridership_from_surroundings(
     ridership: DataFrame, coordinates: DataFrame, places: DataFrame, penalty: float = 1.0
 ) -> DataFrame:
     """Estimate the mean day total of every station with a point, also if it reports none."""
-    points = station_points(coordinates)
-    spots = places.where(is_valid_point()).groupBy("lat", "lng").agg(F.count("*").alias("places"))
-    rings = (
-        pairs_within(spots, points, max(RINGS_M))
-        .groupBy(F.col("near_station_no").alias("station_no"))
-        .agg(*(F.expr(f"sum(if(distance_m <= {m}, places, 0)) AS within_{m}") for m in RINGS_M))
-    )
+    points = checkpoint(station_points(coordinates))
+    of_any_kind = places.where(is_valid_point()).withColumn("kind", F.lit("place"))
+    rings = count_around(points.withColumnRenamed("station_no", "id"), of_any_kind, RINGS_M)
     means = day_totals(ridership).groupBy("station_no").agg(F.avg("passengers").alias("mean_daily"))
-    counts = [f"within_{metres}" for metres in RINGS_M]
+    counts = [F.expr(f"coalesce(counts[{ring}], 0)") for ring in range(len(RINGS_M))]
     stations = checkpoint(
-        points.join(rings, "station_no", "left")
+        points.join(rings.withColumnRenamed("id", "station_no"), "station_no", "left")
         .join(means, "station_no", "left")
-        .fillna(0, counts)
         .select(
             "station_no",
-            F.col(counts[-1]).alias("nearby_places"),
+            counts[-1].alias("nearby_places"),
             "mean_daily",
             F.array(F.lit(1.0), *map(F.log1p, counts)).alias("x"),
             F.pmod(F.xxhash64("station_no"), FOLDS).alias("fold"),
         )
     )
     weights = array_literal(_fit_without_each_fold(stations, 1 + len(counts), penalty))
-    return stations.withColumn("predicted", F.exp(dot("x", weights[F.col("fold")]))).drop("x", "fold")
+    predicted = F.exp(dot("x", weights[F.col("fold")]))
+    return stations.withColumn("predicted", predicted).drop("x", "fold")
 
 
 def _fit_without_each_fold(stations: DataFrame, width: int, penalty: float) -> np.ndarray:

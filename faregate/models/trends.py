@@ -26,6 +26,7 @@ def station_trend(ridership: DataFrame, min_days: int = 28) -> DataFrame:
 
     day = F.unix_date("service_date")
     mean = F.struct("day", "total")
+    base_level = level_on_first_day("weekdays")
     return (
         day_totals(ridership)
         .groupBy("station_no", is_weekend("service_date").alias("weekend"))
@@ -50,9 +51,9 @@ def station_trend(ridership: DataFrame, min_days: int = 28) -> DataFrame:
         .select(
             "station_no",
             "days",
-            level_on_first_day("weekdays").alias("base_level"),
+            base_level.alias("base_level"),
             "daily_growth",
-            (level_on_first_day("weekends") - level_on_first_day("weekdays")).alias("weekend_effect"),
+            (level_on_first_day("weekends") - base_level).alias("weekend_effect"),
         )
     )
 
@@ -109,7 +110,10 @@ def network_demand_index(ridership: DataFrame, iterations: int = 15) -> DataFram
     cohorts = checkpoint(
         totals.join(F.broadcast(calendar), "service_date")
         .groupBy("station_no")
-        .agg(F.sort_array(F.collect_list("position")).alias("days"), F.sum("passengers").alias("total"))
+        .agg(
+            F.sort_array(F.collect_list("position")).alias("days"),
+            F.sum("passengers").alias("total"),
+        )
         .groupBy("days")
         .agg(F.sum("total").alias("total"))
     )
@@ -125,5 +129,7 @@ def network_demand_index(ridership: DataFrame, iterations: int = 15) -> DataFram
         )
         index = demand / [level for _, level in sorted(levels.collect())]
     scaled = index * len(index) / index.sum()
-    rows = [(date, stations, value) for (date, stations, _), value in zip(dates, scaled, strict=True)]
+    rows = [
+        (date, stations, value) for (date, stations, _), value in zip(dates, scaled, strict=True)
+    ]
     return small_frame(spark, rows, "service_date date, stations bigint, demand_index double")

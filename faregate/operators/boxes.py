@@ -1,11 +1,12 @@
-"""Searches whose reach is not known in advance: map views of any size, and nearest points.
+"""Searches that no one grid suits: map views of any size, nearest points, and discs in a crowd.
 
-No one grid suits these, since a cell that is fine for a suburb holds half a city centre. So the
-points are sorted along a space-filling curve, and summarized in bounding boxes of 16, 256, 4096
-and so on. A search joins its way from the coarsest boxes down to the points, and drops or accepts
-whole boxes as early as it can. Boxes hold equal numbers of points however crowded a place is.
+A cell that is fine for a suburb holds half a city centre. So the points are sorted along a
+space-filling curve, and summarized in bounding boxes of 16, 256, 4096 and so on. A search joins
+its way from the coarsest boxes down to the points, and drops or accepts whole boxes as early as
+it can. Boxes hold equal numbers of points however crowded a place is.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,27 +18,41 @@ from faregate.functions.geo import AXES, MARGIN_M, cartesian, chord_m, distance_
 from faregate.operators.columns import with_prefix
 from faregate.operators.ordering import with_row_index
 from faregate.operators.proximity import NEAR
+from faregate.operators.skew import scatter, spread_join
 from faregate.schema import BOUNDS
-from faregate.session import shuffle_partitions
+from faregate.scratch import checkpoint
 
 FANOUT = 16
 BROADCAST_BOXES = 100_000
 
 Aggregate = Callable[[str], Column]
 
+_DEGREES = ("lat", "lng")
+_NEAR_DEGREES = tuple(NEAR + name for name in _DEGREES)
+_NEAR_AXES = tuple(NEAR + axis for axis in AXES)
+
+_MEETS_VIEW = "_low_lat <= north AND _high_lat >= south AND _low_lng <= east AND _high_lng >= west"
+_INSIDE_VIEW = "_low_lat >= south AND _high_lat <= north AND _low_lng >= west AND _high_lng <= east"
+
+# Offsets along one axis from a searching point to a box, and to the one point that a box names.
+_TO_NEAREST_EDGE = "greatest(_low_{near} - {own}, {own} - _high_{near}, 0)"
+_TO_FARTHEST_EDGE = "greatest({own} - _low_{near}, _high_{near} - {own})"
+_TO_NAMED_POINT = "{own} - {near}"
+
 
 @dataclass(frozen=True)
 class _Level:
-    """All boxes of one size. On the finest level each box is a single point."""
+    """All boxes of ``size`` points, numbered below ``span``. Size 1 holds the points themselves."""
 
     boxes: DataFrame
+    size: int
     span: int
     groups: int
     group_by: tuple[str, ...]
 
     def enter(self, searches: DataFrame) -> DataFrame:
         """Pair each search with the boxes inside its ``_box``, or with all if it has none yet."""
-        boxes = self.boxes
+        boxes = self.boxes.withColumn("_parent", F.expr(f"_box div {FANOUT}"))
         # Groups are sorted apart, so each adds at most one box to those that span the points.
         if self.span + self.groups <= BROADCAST_BOXES:
             boxes = F.broadcast(boxes)
@@ -54,10 +69,10 @@ def points_in_views(views: DataFrame, points: DataFrame, on: Sequence[str] = ())
     ``views`` has ``south``, ``west``, ``north`` and ``east``. Edges are inside. Bounds that hold a
     null or NaN, or are upside down, contain nothing.
     """
-    found = _usable_views(views)
-    for level in _levels(points, ("lat", "lng"), on):
-        kept = [name for name in found.columns if name in (*views.columns, "_box")]
-        found = level.enter(found.select(*kept)).where(_OVERLAPS_VIEW)
+    searches = _usable_views(views)
+    for level in _levels(points, _DEGREES, _DEGREES, on):
+        found = level.enter(searches).where(_MEETS_VIEW)
+        searches = found.select(*views.columns, "_box")
     return found.select(*views.columns, *(name for name in points.columns if name not in on))
 
 
@@ -71,18 +86,16 @@ def summaries_in_views(
     """
     searches = _usable_views(views)
     pieces = []
-    *coarse_levels, single_points = _levels(points, ("lat", "lng"), measures=measures)
-    for level in coarse_levels:
-        found = level.enter(searches).where(_OVERLAPS_VIEW)
-        settled = F.expr(_INSIDE_VIEW) & sufficient
-        pieces.append(found.where(settled))
+    for level in _levels(points, _DEGREES, _DEGREES, measures=measures):
+        found = level.enter(searches).where(_MEETS_VIEW)
+        settled = F.expr(_INSIDE_VIEW) & sufficient if level.size > 1 else F.lit(True)
+        pieces.append(found.where(settled).select(*views.columns, *measures))
         searches = found.where(~settled).select(*views.columns, "_box")
-    pieces.append(single_points.enter(searches).where(_OVERLAPS_VIEW))
-    return reduce(DataFrame.union, (piece.select(*views.columns, *measures) for piece in pieces))
+    return reduce(DataFrame.union, pieces)
 
 
 def nearest_candidates(
-    points: DataFrame, others: DataFrame, on: Sequence[str] = (), metres: float = float("inf")
+    points: DataFrame, others: DataFrame, on: Sequence[str] = (), metres: float = math.inf
 ) -> DataFrame:
     """Pair each of the distinct ``points`` with the nearest of ``others``, however far away.
 
@@ -90,72 +103,129 @@ def nearest_candidates(
     that agree in the columns ``on`` and are at most ``metres`` away count. The result has the
     columns of ``points``, those of ``others`` with the prefix ``near_``, and ``distance_m``.
     """
-    near_axes = [NEAR + axis for axis in AXES]
     targets = with_prefix(others.withColumns(cartesian()), NEAR, keep=on)
-    one_point = dict.fromkeys(near_axes, lambda name: F.min_by(name, "_position"))
-
-    gaps = (f"greatest(_low_{NEAR}{a} - {a}, {a} - _high_{NEAR}{a}, 0)" for a in AXES)
-    at_least = F.expr(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)}) - {MARGIN_M}D")
-    at_most = F.expr(f"sqrt({' + '.join(f'pow({a} - {NEAR}{a}, 2)' for a in AXES)})")
-    in_reach = F.col("_at_least") <= F.col("_reach")
-
-    found = (
-        points.repartition(shuffle_partitions(points.sparkSession), *points.columns)
-        .withColumns(cartesian())
-        .withColumn("_reach", F.lit(chord_m(metres)))
-    )
-    carried = (*found.columns, "_box")
-    for level in _levels(targets, near_axes, on, one_point, (f"{NEAR}lat", f"{NEAR}lng")):
-        # Each box names one of its points. No box that is farther than such a point matters.
-        best_so_far = F.min(at_most).over(Window.partitionBy(*points.columns))
+    one_point = dict.fromkeys(_NEAR_AXES, lambda name: F.min_by(name, "_position"))
+    # Each box names one of its points. No box that is farther than such a point matters.
+    best_so_far = F.min(_length(_TO_NAMED_POINT)).over(Window.partitionBy(*points.columns))
+    in_reach = F.col("_at_least") <= F.col("_reach") + MARGIN_M
+
+    searches = scatter(points).withColumns(cartesian() | {"_reach": F.lit(chord_m(metres))})
+    carried = [*searches.columns, "_box"]
+    for level in _levels(targets, _NEAR_DEGREES, _NEAR_AXES, on, one_point):
         found = (
-            level.enter(found.select(*(name for name in found.columns if name in carried)))
-            .withColumn("_at_least", at_least)
+            level.enter(searches)
+            .withColumn("_at_least", _length(_TO_NEAREST_EDGE))
             .where(in_reach)
             .withColumn("_reach", F.least("_reach", best_so_far))
             .where(in_reach)
         )
+        searches = found.select(*carried)
     near_columns = (NEAR + name for name in others.columns if name not in on)
-    distance = distance_m("lat", "lng", f"{NEAR}lat", f"{NEAR}lng").alias("distance_m")
-    return found.select(*points.columns, *near_columns, distance).where(F.col("distance_m") <= metres)
+    distance = distance_m(*_DEGREES, *_NEAR_DEGREES)
+    close_enough = found.where(distance <= metres)
+    return close_enough.select(*points.columns, *near_columns, distance.alias("distance_m"))
 
 
-_OVERLAPS_VIEW = "_low_lat <= north AND _high_lat >= south AND _low_lng <= east AND _high_lng >= west"
-_INSIDE_VIEW = "_low_lat >= south AND _high_lat <= north AND _low_lng >= west AND _high_lng <= east"
+def weight_in_discs(
+    centres: DataFrame, points: DataFrame, radii: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Sum the ``weight`` of the points near any centre of each ``id``, per ``metres`` and group.
+
+    Boxes that lie wholly inside a disc are taken as a whole. Two boxes are either apart or one
+    holds the other, so dropping the inner ones counts a point once however an id's discs overlap.
+    """
+    targets = with_prefix(points.withColumns(cartesian()), NEAR, keep=[*by, "weight"])
+    levels = _levels(targets, _NEAR_DEGREES, _NEAR_AXES)
+    per_id = centres.groupBy("id").agg((F.count("*") > 1).alias("may_overlap"))
+    taken = _boxes_in_discs(spread_join(centres, per_id, ["id"]), radii, levels)
+    apart = taken.where("NOT may_overlap").select("id", "metres", "box")
+    nested = checkpoint(taken.where("may_overlap").select(*apart.columns).distinct())
+
+    def boxes_around(position: str) -> Column:
+        sizes = (f"{level.size}L" for level in levels)
+        boxes = (f"struct({n} AS size, {position} div {n} * {n} AS start)" for n in sizes)
+        return F.expr(f"explode(array({', '.join(boxes)}))")
+
+    inner = (
+        nested.withColumn("outer", boxes_around("box.start"))
+        .where(F.col("outer.size") > F.col("box.size"))
+        .join(nested.withColumnRenamed("box", "outer"), ["id", "metres", "outer"], "left_semi")
+    )
+    contents = (
+        levels[-1]
+        .boxes.withColumn("box", boxes_around("_box"))
+        .groupBy("box", *by)
+        .agg(F.sum("weight").alias("weight"))
+    )
+    return (
+        spread_join(apart.union(nested.join(inner, nested.columns, "left_anti")), contents, ["box"])
+        .groupBy("id", "metres", *by)
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _boxes_in_discs(centres: DataFrame, radii: Sequence[float], levels: list[_Level]) -> DataFrame:
+    """Pair each centre and radius ``metres`` with the largest boxes wholly inside that disc."""
+    discs = ", ".join(f"{float(metres)}D, {chord_m(metres)}D" for metres in radii)
+    searches = (
+        scatter(centres)
+        .withColumns(cartesian())
+        .selectExpr("*", f"stack({len(radii)}, {discs}) AS (metres, _reach)")
+    )
+    carried = [*searches.columns, "_box"]
+    meets_disc = _length(_TO_NEAREST_EDGE) <= F.col("_reach") + MARGIN_M
+    is_inside = _length(_TO_FARTHEST_EDGE) <= F.col("_reach") - MARGIN_M
+
+    pieces = []
+    for level in levels:
+        found = level.enter(searches).where(meets_disc)
+        if level.size == 1:
+            inside = found.where(distance_m(*_DEGREES, *_NEAR_DEGREES) <= F.col("metres"))
+        else:
+            found = checkpoint(found.select(*carried, is_inside.alias("is_inside")))
+            inside = found.where("is_inside")
+            searches = found.where("NOT is_inside").select(*carried)
+        box = f"struct({level.size}L AS size, _box * {level.size}L AS start) AS box"
+        pieces.append(inside.selectExpr(*centres.columns, "metres", box))
+    return reduce(DataFrame.union, pieces)
+
+
+def _length(offset: str) -> Column:
+    """Return the straight-line length of an offset that is given per axis."""
+    squares = (f"pow({offset.format(own=axis, near=NEAR + axis)}, 2)" for axis in AXES)
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
 def _usable_views(views: DataFrame) -> DataFrame:
-    upright = views.dropna(subset=BOUNDS).where("south <= north AND west <= east")
-    return upright.repartition(shuffle_partitions(views.sparkSession), *views.columns)
+    return scatter(views.dropna(subset=BOUNDS).where("south <= north AND west <= east"))
 
 
 def _levels(
     points: DataFrame,
+    degrees: Sequence[str],
     axes: Sequence[str],
     group_by: Sequence[str] = (),
     measures: Mapping[str, Aggregate] | None = None,
-    degrees: tuple[str, str] = ("lat", "lng"),
 ) -> list[_Level]:
     """Return the boxes around ``points`` along ``axes``, from the coarsest level to the finest."""
     on_curve = points.withColumn("_curve", _z_order(*degrees))
     ordered = with_row_index(on_curve, [*group_by, "_curve"], "_position").drop("_curve")
-    distinct_groups = F.count_distinct(*group_by) if group_by else F.lit(1)
-    size, groups = ordered.agg(F.count("*"), distinct_groups).first()
+    distinct_groups = F.count_distinct(F.struct(*group_by)) if group_by else F.lit(1)
+    count, groups = ordered.agg(F.count("*"), distinct_groups).first()
 
-    def level(boxes: DataFrame, span: int) -> _Level:
-        with_parent = boxes.withColumn("_parent", F.expr(f"_box div {FANOUT}"))
-        return _Level(with_parent, span, groups, tuple(group_by))
+    def level(boxes: DataFrame, size: int) -> _Level:
+        return _Level(boxes, size, max(math.ceil(count / size), 1), groups, tuple(group_by))
 
     corners = {f"_{side}_{axis}": F.col(axis) for axis in axes for side in ("low", "high")}
-    levels = [level(ordered.withColumns(corners).withColumnRenamed("_position", "_box"), size or 1)]
+    levels = [level(ordered.withColumns(corners).withColumnRenamed("_position", "_box"), 1)]
     while levels[-1].span > FANOUT:
-        points_per_box = FANOUT ** len(levels)
-        boxes = ordered.groupBy(*group_by, F.expr(f"_position div {points_per_box} AS _box")).agg(
+        size = FANOUT * levels[-1].size
+        boxes = ordered.groupBy(*group_by, F.expr(f"_position div {size} AS _box")).agg(
             *(F.min(axis).alias(f"_low_{axis}") for axis in axes),
             *(F.max(axis).alias(f"_high_{axis}") for axis in axes),
             *(aggregate(name).alias(name) for name, aggregate in (measures or {}).items()),
         )
-        levels.append(level(boxes, -(-size // points_per_box)))
+        levels.append(level(boxes, size))
     return levels[::-1]
 
 

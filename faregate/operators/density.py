@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.geo import AXES, MARGIN_M, cartesian, chord_m
+from faregate.functions.geo import AXES, MARGIN_M, chord_m, cube
 from faregate.operators.boxes import nearest_candidates
 from faregate.operators.components import connected_components
 from faregate.operators.proximity import pairs_within
@@ -36,7 +36,9 @@ def chain_links(points: DataFrame, metres: float, scouts: int = SCOUTS_PER_CELL)
     # A few spots of each cell look for other cells. They find every link of a cell that has no
     # further spots, and nearly every link of a crowded one.
     draw = Window.partitionBy("cell").orderBy(F.xxhash64(*_SPOT), *_SPOT)
-    drawn = checkpoint(spots.withColumn("turn", F.row_number().over(draw)).where(f"turn <= {scouts}"))
+    drawn = checkpoint(
+        spots.withColumn("turn", F.row_number().over(draw)).where(f"turn <= {scouts}")
+    )
     found = checkpoint(
         pairs_within(spots, drawn.drop("turn"), metres)
         .where("cell != near_cell")
@@ -106,5 +108,4 @@ def density_clusters(points: DataFrame, metres: float, min_neighbours: int) -> D
 
 def _cell(metres: float) -> Column:
     """Name the cube that a point lies in. Its diagonal is just short of ``metres``."""
-    side = (chord_m(metres) - MARGIN_M) / math.sqrt(len(AXES))
-    return F.concat_ws(" ", *(F.floor(value / side) for value in cartesian().values()))
+    return cube((chord_m(metres) - MARGIN_M) / math.sqrt(len(AXES)))

@@ -1,7 +1,7 @@
 """K-means over the column ``vector``, with results that do not depend on partitioning.
 
-MLlib draws its starting centres per partition, so its clusters change with the size of the
-cluster that it runs on. Here they come from a bounded sample that is drawn by content.
+MLlib draws its starting centres per partition, so its result changes with the number of
+tasks. Here they come from a bounded sample that is drawn by content.
 """
 
 import numpy as np
@@ -46,15 +46,25 @@ def assign_clusters(
         )
         found = sorted(clusters.collect())
         means = np.array([cluster.mean for cluster in found])
+        allowed_moves = [tolerance * cluster.radius + 1e-12 for cluster in found]
         if emptied := len(centres) - len(found):
-            outliers = assigned.select("squared", "vector").distinct().orderBy(F.desc("squared"), "vector")
-            means = np.vstack([means, *(row.vector for row in outliers.take(emptied))])
-        elif all(np.linalg.norm(means - centres, axis=1) <= [tolerance * c.radius + 1e-12 for c in found]):
+            means = np.vstack([means, *_worst_fitting(assigned, emptied)])
+        elif all(np.linalg.norm(means - centres, axis=1) <= allowed_moves):
             break
         centres = means
     return assigned.drop("squared")
 
 
+def remoteness(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Return each row's squared distances to the centres, less a constant per row."""
+    return (centres**2).sum(axis=1) - 2 * matrix @ centres.T
+
+
+def _worst_fitting(assigned: DataFrame, count: int) -> list[list[float]]:
+    distinct = assigned.select("squared", "vector").distinct()
+    return [row.vector for row in distinct.orderBy(F.desc("squared"), "vector").take(count)]
+
+
 def _with_nearest_centre(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
     to_each = F.transform(array_literal(centres), lambda centre: squared_distance("vector", centre))
     return (
@@ -76,7 +86,7 @@ def _fit_sample(
         squared = np.minimum(squared, ((sample - centres[number]) ** 2).sum(axis=1))
         chance = weights * squared
     for _ in range(_SAMPLE_STEPS):
-        nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
+        nearest = remoteness(sample, centres).argmin(axis=1)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample * weights[:, None])
         sizes = np.bincount(nearest, weights, minlength=k)[:, None]

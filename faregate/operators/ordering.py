@@ -8,7 +8,7 @@ before it amount to.
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faregate.scratch import checkpoint
@@ -62,37 +62,32 @@ def with_preceding(
     ``order_by``. Each aggregate is ``name: (F.sum or F.max, value)``.
     """
 
-    def before(partition_by: Sequence[str], order: Sequence[Column | str]) -> Window:
+    def before(partition_by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
         window = Window.partitionBy(*partition_by).orderBy(*order)
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     earlier_slices = before(keys, [SLICE])
     earlier_rows = before([*keys, SLICE], order_by)
+    per_slice, before_slice, before_row = [], [], {}
+    for name, (fold, value) in aggregates.items():
+        per_slice.append(fold(value).alias(name))
+        before_slice.append(fold(name).over(earlier_slices).alias(name))
+        before_row[name] = _COMBINE[fold](F.col("_carried")[name], fold(value).over(earlier_rows))
+
     # Only a key that crosses into a slice carries anything over: at most one row per slice.
+    crosses_over = F.count("*").over(earlier_slices) > 0
     carried = (
         sliced.groupBy(*keys, SLICE)
-        .agg(*(fold(value).alias(name) for name, (fold, value) in aggregates.items()))
-        .select(
-            *keys,
-            SLICE,
-            F.count("*").over(earlier_slices).alias("earlier_slices"),
-            F.struct(
-                *(fold(name).over(earlier_slices).alias(name) for name, (fold, _) in aggregates.items())
-            ).alias("_carried"),
-        )
-        .where("earlier_slices > 0")
-        .drop("earlier_slices")
+        .agg(*per_slice)
+        .select(*keys, SLICE, F.when(crosses_over, F.struct(*before_slice)).alias("_carried"))
+        .where("_carried IS NOT NULL")
     )
-    combined = {
-        name: _COMBINE[fold](F.col("_carried")[name], fold(value).over(earlier_rows))
-        for name, (fold, value) in aggregates.items()
-    }
     joined = sliced.join(F.broadcast(carried), [*keys, SLICE], "left")
-    return joined.withColumns(combined).drop("_carried")
+    return joined.withColumns(before_row).drop("_carried")
 
 
 def preview(df: DataFrame, order_by: Sequence[Column | str], rows: int = 20) -> DataFrame:
-    """Return the first rows of an order. Each task keeps only its own best, so nothing is sorted."""
+    """Return the first rows of an order. Each task keeps its own best, without a full sort."""
     return df.orderBy(*order_by).limit(rows)
 
 

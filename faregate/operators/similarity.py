@@ -11,11 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.vectors import array_literal, dot
-from faregate.operators.kmeans import starting_centres
+from faregate.functions.vectors import array_literal, dot, to_matrix
+from faregate.operators.kmeans import remoteness, starting_centres
 from faregate.operators.skew import spread_join
 from faregate.scratch import checkpoint
 
@@ -24,6 +24,7 @@ MAX_CELLS = 1024
 
 _SAMPLE_PER_CELL = 16
 _TRIAL_VECTORS = 256
+_HIT_SCHEMA = "key bigint, probe bigint, ids array<bigint>, similarity double"
 
 
 def most_similar(vectors: DataFrame, k: int, recall: float = 0.98, seed: int = 0) -> DataFrame:
@@ -32,14 +33,8 @@ def most_similar(vectors: DataFrame, k: int, recall: float = 0.98, seed: int = 0
     Returns ``id``, ``ranking`` from 1, ``similar_id`` and the true cosine ``similarity``. Ties go
     to the lower id. About ``recall`` of the rows are among the true best.
     """
-    # Equal vectors search once. Only their k + 1 lowest ids can be anybody's answer.
-    among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    distinct = checkpoint(
-        vectors.withColumn("place", among_equals)
-        .where(F.col("place") <= k + 1)
-        .groupBy("vector")
-        .agg(F.min("id").alias("key"), F.collect_list("id").alias("ids"))
-    )
+    with_own = k + 1
+    distinct = checkpoint(_merge_equal(vectors, with_own))
     units = distinct.withColumn("length", F.sqrt(dot("vector", "vector"))).select(
         "key", "ids", F.transform("vector", lambda x: x / F.col("length")).alias("vector")
     )
@@ -48,11 +43,13 @@ def most_similar(vectors: DataFrame, k: int, recall: float = 0.98, seed: int = 0
     members = checkpoint(_visits(units, centres, np.ones(len(centres)), probes=1, at_least=1))
     sizes = _rows_per_cell(members, len(centres))
 
+    def search(seekers: DataFrame, probes: int) -> DataFrame:
+        return _search(_visits(seekers, centres, sizes, probes, with_own), members, sizes, with_own)
+
     trial = units.orderBy(F.xxhash64(F.lit(seed), "key")).limit(_TRIAL_VECTORS)
-    true_best = _search(_visits(trial, centres, sizes, cells, k + 1), members, sizes, k + 1)
-    needed = true_best.where("key != similar_id").agg(F.percentile("probe", recall)).first()[0]
-    visits = _visits(units, centres, sizes, math.ceil(needed or 0) + 1, k + 1)
-    best = _search(visits, members, sizes, k + 1).join(distinct.select("key", "vector"), "key")
+    true_best = search(trial, probes=cells).where("key != similar_id")
+    last_probe = true_best.agg(F.percentile("probe", recall)).first()[0] or 0
+    best = search(units, probes=math.ceil(last_probe) + 1).join(distinct, "key")
 
     ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id")
     return (
@@ -63,6 +60,17 @@ def most_similar(vectors: DataFrame, k: int, recall: float = 0.98, seed: int = 0
     )
 
 
+def _merge_equal(vectors: DataFrame, keep: int) -> DataFrame:
+    """Let equal vectors search once. Only their ``keep`` lowest ``ids`` can be anybody's answer."""
+    among_equals = Window.partitionBy("vector").orderBy("id")
+    return (
+        vectors.withColumn("place", F.row_number().over(among_equals))
+        .where(F.col("place") <= keep)
+        .groupBy("vector")
+        .agg(F.min("id").alias("key"), F.collect_list("id").alias("ids"))
+    )
+
+
 def _visits(
     units: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int, at_least: int
 ) -> DataFrame:
@@ -70,8 +78,7 @@ def _visits(
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-            order = ((centres**2).sum(axis=1) - 2 * matrix @ centres.T).argsort(axis=1)
+            order = remoteness(to_matrix(batch["vector"]), centres).argsort(axis=1)
             met_before = sizes[order].cumsum(axis=1) - sizes[order]
             row, probe = np.nonzero((np.arange(len(centres)) < probes) | (met_before < at_least))
             with_probe = batch.take(row).append_column("probe", pa.array(probe))
@@ -84,52 +91,58 @@ def _visits(
 
 def _search(visits: DataFrame, members: DataFrame, sizes: np.ndarray, keep: int) -> DataFrame:
     """Return for each visiting ``key`` the ``keep`` most similar ids in the cells it visits."""
+    visits = checkpoint(visits.drop("ids"))
+    blocks = {
+        "visitor_block": _blocks_in_cell(_rows_per_cell(visits, len(sizes))),
+        "member_block": _blocks_in_cell(sizes),
+    }
 
-    def best_of_block(visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        hosts = hosts.sort_by("key")
-        scores = np.zeros((len(visitors), len(hosts)))
-        if scores.size:
-            left, right = (
-                table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-                for table in (visitors, hosts)
-            )
-            # Rounding makes equal cosines compare equal, whatever block they were computed in.
-            scores = (left @ right.T).round(12)
-        rows = np.arange(len(visitors))
-        winners = np.empty((min(keep, len(hosts)), len(visitors)), dtype=int)
-        similarity = np.empty(winners.shape)
-        for place in range(len(winners)):
-            winners[place] = scores.argmax(axis=1)
-            similarity[place] = scores[rows, winners[place]]
-            scores[rows, winners[place]] = -np.inf
-        seekers = visitors.select(["key", "probe"]).take(np.tile(rows, len(winners)))
-        with_ids = seekers.append_column("ids", hosts["ids"].take(winners.ravel()))
-        return with_ids.append_column("similarity", pa.array(similarity.ravel()))
-
-    def blocks(rows_per_cell: np.ndarray) -> Column:
-        counts = np.maximum(np.ceil(rows_per_cell / BLOCK_ROWS), 1)
-        return array_literal(counts)[F.col("cell")].cast("bigint")
-
-    def spread(df: DataFrame, own: str, own_rows: np.ndarray, other: str, other_rows: np.ndarray):
+    def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+        """Put each row in one block of its own side, and send it to every block of the other."""
         return (
-            df.withColumn(own, F.pmod(F.xxhash64("key"), blocks(own_rows)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks(other_rows) - 1)))
-            .groupBy("cell", "visitor_block", "host_block")
+            side.withColumn(own, F.pmod(F.xxhash64("key"), blocks[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
+            .groupBy("cell", *blocks)
         )
 
-    visits = checkpoint(visits.drop("ids"))
-    traffic = _rows_per_cell(visits, len(sizes))
     ranking = Window.partitionBy("key").orderBy(F.desc("similarity"), "similar_id")
     return (
-        spread(visits, "visitor_block", traffic, "host_block", sizes)
-        .cogroup(spread(members, "host_block", sizes, "visitor_block", traffic))
-        .applyInArrow(best_of_block, "key bigint, probe bigint, ids array<bigint>, similarity double")
+        in_blocks(visits, "visitor_block", "member_block")
+        .cogroup(in_blocks(members, "member_block", "visitor_block"))
+        .applyInArrow(lambda visitors, hosts: _best_of_block(visitors, hosts, keep), _HIT_SCHEMA)
         .select("key", "probe", F.explode("ids").alias("similar_id"), "similarity")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= keep)
     )
 
 
+def _best_of_block(visitors: pa.Table, hosts: pa.Table, keep: int) -> pa.Table:
+    hosts = hosts.sort_by("key")
+    scores = np.zeros((len(visitors), len(hosts)))
+    if scores.size:
+        # Rounding makes equal cosines compare equal, whatever block they were computed in.
+        scores = (to_matrix(visitors["vector"]) @ to_matrix(hosts["vector"]).T).round(12)
+
+    rows = np.arange(len(visitors))
+    winners = np.empty((min(keep, len(hosts)), len(visitors)), dtype=int)
+    similarity = np.empty(winners.shape)
+    for place in range(len(winners)):
+        winners[place] = scores.argmax(axis=1)
+        similarity[place] = scores[rows, winners[place]]
+        scores[rows, winners[place]] = -np.inf
+    return (
+        visitors.select(["key", "probe"])
+        .take(np.tile(rows, len(winners)))
+        .append_column("ids", hosts["ids"].take(winners.ravel()))
+        .append_column("similarity", pa.array(similarity.ravel()))
+    )
+
+
 def _rows_per_cell(df: DataFrame, cells: int) -> np.ndarray:
     counts = dict(df.groupBy("cell").count().collect())
     return np.array([counts.get(cell, 0) for cell in range(cells)])
+
+
+def _blocks_in_cell(rows_per_cell: np.ndarray) -> Column:
+    blocks = np.maximum(np.ceil(rows_per_cell / BLOCK_ROWS), 1)
+    return array_literal(blocks)[F.col("cell")].cast("bigint")

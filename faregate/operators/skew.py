@@ -19,7 +19,17 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def scatter(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all tasks, by the keys or else by all columns, ahead of heavy work per row.
+
+    Adaptive execution sizes tasks by their input, and would give a small table to a single one.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *(keys or df.columns))
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join like ``rows.join(lookup, on, how)`` without sending a hot key to one task.
 
     A lookup that is small enough is broadcast. Otherwise a frequent-items sketch finds the keys

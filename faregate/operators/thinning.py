@@ -10,7 +10,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.functions.geo import AXES, EARTH_RADIUS_M, MARGIN_M, cartesian, chord_m
@@ -21,6 +21,7 @@ from faregate.scratch import checkpoint
 # one of the chosen points covers them first.
 POINTS_PER_TILE = 1000
 
+_POINT = ["id", "weight", "lat", "lng"]
 _TILE_WIDTH_IN_REACHES = 40
 _GOLDEN_RATIO = (5**0.5 - 1) / 2
 
@@ -31,7 +32,7 @@ def thin_points(points: DataFrame, metres: float, per_tile: int = POINTS_PER_TIL
     ``points`` has a unique ``id``, ``weight``, ``lat`` and ``lng``. More weight ranks higher, and
     among equals the lower id.
     """
-    points = checkpoint(points.select("id", "weight", "lat", "lng"))
+    points = checkpoint(points.select(*_POINT))
     shown = points.limit(0)
     undecided = points
     for sweep in count():
@@ -48,45 +49,54 @@ def thin_points(points: DataFrame, metres: float, per_tile: int = POINTS_PER_TIL
 
 
 def _choose_in_tiles(points: DataFrame, metres: float, sweep: int, per_tile: int) -> DataFrame:
-    """Return those of the undecided points that their own tile proves to be shown."""
-    columns = points.columns
-    radius = EARTH_RADIUS_M
-
-    def walk(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("turn")
-        lat, lng = tile["lat"].to_numpy(), tile["lng"].to_numpy()
-        cos_lat = np.cos(np.radians(lat))
-        # A visitor's fate may depend on points that this tile does not see.
-        in_doubt = np.array(tile["is_visitor"])
-        hidden = np.zeros_like(in_doubt)
-        chosen = np.zeros_like(in_doubt)
-        for i in range(len(tile)):
-            if hidden[i]:
-                continue
-            across = cos_lat[i] * cos_lat * np.sin(np.radians(lng - lng[i]) / 2) ** 2
-            haversine = np.sin(np.radians(lat - lat[i]) / 2) ** 2 + across
-            close = 2 * radius * np.arcsin(np.sqrt(np.minimum(haversine, 1))) <= metres
-            if in_doubt[i]:
-                in_doubt |= close
-            else:
-                chosen[i] = True
-                hidden |= close
-        return tile.filter(chosen).select(columns)
+    """Return those of the undecided points that their own tile proves to be shown.
 
+    A point near a border also goes to the tiles beyond it, as a visitor.
+    """
     reach = chord_m(metres) + MARGIN_M
     width = _TILE_WIDTH_IN_REACHES * reach
     shift = width * (sweep * _GOLDEN_RATIO % 1)
+
+    def tile_at(position: Column) -> Column:
+        return F.floor((position + shift) / width)
+
     tile_key = [f"tile_{axis}" for axis in AXES]
     tiled = points.withColumn("is_visitor", F.lit(False))
     for name, position in zip(tile_key, cartesian().values(), strict=True):
-        first, own, last = (F.floor((position + shift + step) / width) for step in (-reach, 0, reach))
-        tiled = tiled.withColumn(name, F.explode(F.sequence(first, last)))
-        tiled = tiled.withColumn("is_visitor", F.col("is_visitor") | (F.col(name) != own))
+        in_reach = F.sequence(tile_at(position - reach), tile_at(position + reach))
+        is_visitor = F.col("is_visitor") | (F.col(name) != tile_at(position))
+        tiled = tiled.withColumn(name, F.explode(in_reach)).withColumn("is_visitor", is_visitor)
 
     ranking = Window.partitionBy(*tile_key).orderBy(F.desc("weight"), "id")
     return (
         tiled.withColumn("turn", F.row_number().over(ranking))
         .where(F.col("turn") <= per_tile)
         .groupBy(*tile_key)
-        .applyInArrow(walk, points.schema)
+        .applyInArrow(lambda tile: _walk_tile(tile, metres), points.schema)
     )
+
+
+def _walk_tile(tile: pa.Table, metres: float) -> pa.Table:
+    """Walk down a tile's ranking, and return the points that are sure to be shown.
+
+    A visitor's fate may depend on points that this tile does not see. Unless it is hidden here, it
+    stays in doubt, and so do the lower-ranked points close to it.
+    """
+    tile = tile.sort_by("turn")
+    lat, lng = tile["lat"].to_numpy(), tile["lng"].to_numpy()
+    cos_lat = np.cos(np.radians(lat))
+    in_doubt = np.array(tile["is_visitor"])
+    hidden = np.zeros_like(in_doubt)
+    chosen = np.zeros_like(in_doubt)
+    for i in range(len(tile)):
+        if hidden[i]:
+            continue
+        across = cos_lat[i] * cos_lat * np.sin(np.radians(lng - lng[i]) / 2) ** 2
+        haversine = np.sin(np.radians(lat - lat[i]) / 2) ** 2 + across
+        close = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(haversine, 1))) <= metres
+        if in_doubt[i]:
+            in_doubt |= close
+        else:
+            chosen[i] = True
+            hidden |= close
+    return tile.filter(chosen).select(_POINT)

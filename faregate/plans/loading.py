@@ -16,7 +16,7 @@ from faregate.plans.sql_parts import (
 from faregate.schema import BANDS
 from faregate.scratch import scratch_folder
 from faregate.sources.archive import restore_exports
-from faregate.sources.dataset import read_table
+from faregate.sources.dataset import read_table, read_tables
 from faregate.sources.exports import read_exports
 from faregate.sources.tables import scratch_table, scratch_table_name
 
@@ -29,14 +29,14 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
 
 def csv_scan_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the yearly files by position, with every field as the raw text that was sent."""
-    return read_exports(spark, [export_folder(spark, data_dir)])
+    return read_exports(spark, export_folder(spark, data_dir))
 
 
 CSV_SCAN_POSITIONAL_SQL = f"SELECT file_name, file_year, {FIELDS} FROM {RAW_EXPORTS}"
 
 
 def csv_scan_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type every line however ragged it is, with the number of fields it has too many or too few."""
+    """Type every line, however ragged, with the number of fields it has too many or too few."""
     records = split_lines(read_table(spark, data_dir, "export_lines"))
     return clean_fields(records.drop("line_text"))
 
@@ -71,7 +71,8 @@ YEARLY_LOAD_WARNINGS_SQL = f"""
 SELECT file_name, line_no, warning, field_count::INT AS field_count
 FROM (
     SELECT file_name, line_no,
-           unnest(['short', 'long', 'bad_date', 'bad_station', 'bad_count', 'long_text']) AS warning,
+           unnest(['short', 'long', 'bad_date', 'bad_station', 'bad_count', 'long_text'])
+               AS warning,
            unnest([coalesce(len(header), 24) - width, width - coalesce(len(header), 24),
                    {_misfits("service_date")}, {_misfits("station_no")}, {_misfits(*BANDS)},
                    if(length({tidied("station_name")}) > 255, 1, 0)
@@ -82,10 +83,10 @@ WHERE field_count > 0"""
 
 def year_reload(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
     """Empty one year of the stored table and load it again from its files."""
-    table = scratch_table(read_table(spark, data_dir, "ridership").select(*yearly_load.YEARLY_COLUMNS))
-    lines = read_table(spark, data_dir, "export_lines")
+    ridership, lines = read_tables(spark, data_dir, "ridership", "export_lines")
+    table = scratch_table(ridership.select(*yearly_load.YEARLY_COLUMNS))
     folder = restore_exports(lines.where(lines.file_year == year), scratch_folder(spark, "exports"))
-    return yearly_load.reload_year(table, folder, year)
+    return yearly_load.reload_year(table, folder, year).select(*yearly_load.YEARLY_COLUMNS)
 
 
 YEAR_RELOAD_SQL = f"""

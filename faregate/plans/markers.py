@@ -26,7 +26,8 @@ def station_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATION_LOCATIONS_SQL = f"""
-SELECT s.station_name, lat, lng FROM ({TIMEBAND_SUMMARY_SQL}) s JOIN coordinates USING (station_no)"""
+SELECT s.station_name, lat, lng
+FROM ({TIMEBAND_SUMMARY_SQL}) s JOIN coordinates USING (station_no)"""
 
 
 def station_marker_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,9 @@ FROM (SELECT * REPLACE ({FINITE_POINT}) FROM coordinates)"""
 def marker_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pop-up fields of every place that was ever clicked."""
     places, actions = read_tables(spark, data_dir, "places", "map_actions")
-    return markers.lookup_markers(markers.place_details(places), actions.where(is_click()), "place_id")
+    return markers.lookup_markers(
+        markers.place_details(places), actions.where(is_click()), "place_id"
+    )
 
 
 MARKER_LOOKUP_SQL = f"""
@@ -156,7 +159,8 @@ RECODE_WITH_DEFAULT_SQL = f"SELECT place_id, {_ICON_ORDER} AS icon_order FROM pl
 
 def first_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every place its road address or, where that is empty, its plain address."""
-    return markers.place_details(read_table(spark, data_dir, "places")).select("place_id", "address")
+    details = markers.place_details(read_table(spark, data_dir, "places"))
+    return details.select("place_id", "address")
 
 
 FIRST_NON_EMPTY_SQL = f"SELECT place_id, {ADDRESS} AS address FROM places"

@@ -81,4 +81,5 @@ SELECT place_id,
             WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END AS role,
        cluster_id
 FROM {VALID_PLACES}
-LEFT JOIN (SELECT a AS place_id, min(origin) AS cluster_id FROM reach GROUP BY a) USING (place_id)"""
+LEFT JOIN (SELECT a AS place_id, min(origin) AS cluster_id FROM reach GROUP BY a)
+  USING (place_id)"""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregate.analytics import quality
+from faregate.analytics import edits, quality
 from faregate.plans.sql_parts import COUNTS, DATED, DAY_TOTALS, KEYED, ROW_TOTAL
-from faregate.sources.dataset import read_table
+from faregate.schema import BAND_LABELS
+from faregate.sources.dataset import read_table, read_tables
 
 
 def band_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,25 @@ FROM (SELECT *, median(passengers) OVER (PARTITION BY station_no, isodow(service
       FROM {DAY_TOTALS})
 WINDOW peers AS (PARTITION BY station_no, isodow(service_date))
 QUALIFY count(*) OVER peers >= 6 AND spread > 0 AND abs(passengers - usual) > 6 * spread"""
+
+
+def edit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which corrections of a batch would have no effect, and why, before it is applied."""
+    return edits.edit_outcomes(*read_tables(spark, data_dir, "ridership", "ridership_edits"))
+
+
+_SAME_KEY = """o.service_date = e.service_date AND o.station_no = e.station_no
+    AND o.direction = e.direction"""
+
+EDIT_OUTCOMES_SQL = f"""
+SELECT edit_id,
+       CASE WHEN usable IS NOT TRUE THEN 'unusable' WHEN hits = 0 THEN 'unmatched'
+            WHEN outdone THEN 'overridden' ELSE 'effective' END AS outcome,
+       if(usable, hits, 0) AS rows_matched
+FROM (SELECT edit_id, {KEYED} AND (op = 'delete' OR op = 'set' AND band IN {BAND_LABELS}) AS usable,
+             (SELECT count(*) FROM ridership o WHERE {_SAME_KEY}) AS hits,
+             EXISTS (SELECT 1 FROM ridership_edits o WHERE {_SAME_KEY} AND if(
+                 o.op = 'delete', e.op = 'set' OR o.edit_id < e.edit_id,
+                 o.op = 'set' AND e.op = 'set' AND o.band = e.band AND o.edit_id > e.edit_id)
+             ) AS outdone
+      FROM ridership_edits e)"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faregate.analytics import stations
 from faregate.plans.sql_parts import (
     DATED,
+    STATION_POINTS,
     STATION_SPOTS,
     STATION_TOTALS,
     VALID_POINT,
@@ -31,7 +32,8 @@ WITH daily AS (
     GROUP BY ALL),
 changes AS (
     SELECT * FROM daily
-    QUALIFY called IS DISTINCT FROM lag(called) OVER (PARTITION BY station_no ORDER BY service_date))
+    QUALIFY lag(called) OVER (PARTITION BY station_no ORDER BY service_date)
+        IS DISTINCT FROM called)
 SELECT station_no, (row_number() OVER by_date)::INT AS version, called AS station_name,
        service_date AS valid_from, lead(service_date) OVER by_date - 1 AS valid_to
 FROM changes WINDOW by_date AS (PARTITION BY station_no ORDER BY service_date)"""
@@ -44,7 +46,8 @@ def coordinate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COORDINATE_COVERAGE_SQL = f"""
 SELECT *, CASE WHEN ridership_rows = 0 THEN 'no_ridership' WHEN point_rows = 0 THEN 'no_point'
-               WHEN valid_points = 0 THEN 'no_valid_point' WHEN valid_points > 1 THEN 'several_points'
+               WHEN valid_points = 0 THEN 'no_valid_point'
+               WHEN valid_points > 1 THEN 'several_points'
                WHEN point_rows > 1 THEN 'extra_rows' ELSE 'ok' END AS status
 FROM (SELECT station_no, count(file_year) AS ridership_rows, count(point_id) AS point_rows,
              count(DISTINCT (lat, lng)) FILTER {VALID_POINT} AS valid_points
@@ -52,6 +55,22 @@ FROM (SELECT station_no, count(file_year) AS ridership_rows, count(point_id) AS
       WHERE station_no IS NOT NULL GROUP BY ALL)"""
 
 
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swap exchanged degrees back, and fill other bad points from their station's newest one."""
+    return stations.repair_points(read_table(spark, data_dir, "coordinates"))
+
+
+COORDINATE_REPAIR_SQL = f"""
+SELECT point_id, station_no, lat, lng, ['none', 'swapped', 'borrowed', 'lost'][choice] AS repair
+FROM (SELECT point_id, station_no, lat, lng, 1 AS choice FROM coordinates
+      UNION ALL SELECT point_id, station_no, lng, lat, 2 FROM coordinates
+      UNION ALL SELECT point_id, station_no, s.lat, s.lng, 3
+                FROM coordinates JOIN {STATION_POINTS} s USING (station_no)
+      UNION ALL SELECT point_id, station_no, NULL, NULL, 4 FROM coordinates)
+WHERE {VALID_POINT} OR choice = 4
+QUALIFY choice = min(choice) OVER (PARTITION BY point_id)"""
+
+
 def coordinate_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the missing station numbers of points from their names, despite misspellings."""
     return stations.match_points_by_name(*read_tables(spark, data_dir, "coordinates", "ridership"))

@@ -29,7 +29,11 @@ from faregate.streaming import ingest, lateness, sessions, totals
 from faregate.streaming.replay import DELIVERIES, deliver, replay_table
 from faregate.streaming.sink import Sink
 
-_ARRIVAL = {"ridership": "loaded_at", "ridership_edits": "received_at", "map_actions": "received_at"}
+_ARRIVAL = {
+    "ridership": "loaded_at",
+    "ridership_edits": "received_at",
+    "map_actions": "received_at",
+}
 
 
 def _scratch_sink(spark: SparkSession) -> Sink:
@@ -143,7 +147,8 @@ STREAM_LATE_ROWS_SQL = f"""
 SELECT *, (newest_date - service_date)::INT AS days_behind
 FROM (SELECT station_no, service_date, direction, loaded_at,
              max(service_date) OVER (PARTITION BY station_no ORDER BY epoch_us(loaded_at)
-                                     RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_date
+                                     RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 AS newest_date
       FROM ridership WHERE {DATED})
 WHERE newest_date > service_date"""
 

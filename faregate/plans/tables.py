@@ -1,5 +1,8 @@
 """Queries that store a table, change it and read it back."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,13 @@ from faregate.sources.tables import StoredTable, scratch_table, scratch_table_na
 from faregate.streaming.replay import arrival_cuts
 
 
+def _after(change: Callable[[StoredTable], object], rows: DataFrame) -> DataFrame:
+    """Store rows as a table divided by year, change that table, and read it back."""
+    table = scratch_table(rows)
+    change(table)
+    return table.read().select(*rows.columns)
+
+
 def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the ridership table, divided by year, and count what each year then holds."""
     table = scratch_table(read_table(spark, data_dir, "ridership"))
@@ -41,20 +51,20 @@ SELECT file_year, count(*) AS row_count, {PASSENGERS} AS passengers FROM ridersh
 def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the rows of the yearly files to the years that are already stored."""
     table = scratch_table(read_table(spark, data_dir, "ridership").select(*YEARLY_COLUMNS))
-    table.append(clean_fields(read_exports(spark, [export_folder(spark, data_dir)])))
+    table.append(clean_fields(read_exports(spark, export_folder(spark, data_dir))))
     return table.read().select(*YEARLY_COLUMNS)
 
 
 TABLE_LOAD_SQL = f"""
-SELECT file_year, {FIELDS} FROM ridership UNION ALL SELECT file_year, {FIELDS} FROM {CLEAN_EXPORTS}"""
+SELECT file_year, {FIELDS} FROM ridership
+UNION ALL
+SELECT file_year, {FIELDS} FROM {CLEAN_EXPORTS}"""
 
 
 def table_truncate(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Empty one year of the stored table, keeping it ready for a new load."""
     ridership = read_table(spark, data_dir, "ridership")
-    table = scratch_table(ridership)
-    table.truncate_partition(year)
-    return table.read().select(*ridership.columns)
+    return _after(lambda table: table.truncate_partition(year), ridership)
 
 
 TABLE_TRUNCATE_SQL = "SELECT * FROM ridership WHERE file_year <> 2016"
@@ -63,9 +73,7 @@ TABLE_TRUNCATE_SQL = "SELECT * FROM ridership WHERE file_year <> 2016"
 def table_drop(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
     """Remove one year and its data from the stored table, and return the rows that are left."""
     ridership = read_table(spark, data_dir, "ridership")
-    table = scratch_table(ridership)
-    table.drop_partition(year)
-    return table.read().select(*ridership.columns)
+    return _after(lambda table: table.drop_partition(year), ridership)
 
 
 TABLE_DROP_SQL = "SELECT * FROM ridership WHERE file_year <> 2015"
@@ -82,9 +90,8 @@ YEAR_DROP_SQL = f"SELECT * FROM ({TABLE_CREATE_SQL}) WHERE file_year <> 2015"
 def table_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in, in place, the total of every stored row that was sent without one."""
     ridership = read_table(spark, data_dir, "ridership")
-    table = scratch_table(ridership)
-    table.update({"total": band_total()}, where=F.col("total").isNull())
-    return table.read().select(*ridership.columns)
+    lacks_total = F.col("total").isNull()
+    return _after(lambda table: table.update({"total": band_total()}, lacks_total), ridership)
 
 
 TABLE_UPDATE_SQL = f"SELECT * REPLACE (coalesce(total, {ROW_TOTAL}) AS total) FROM ridership"
@@ -93,9 +100,7 @@ TABLE_UPDATE_SQL = f"SELECT * REPLACE (coalesce(total, {ROW_TOTAL}) AS total) FR
 def band_quote_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove, in place, leftover double quotes from the bands of a stored text table."""
     staging = read_table(spark, data_dir, "ridership_staging")
-    table = scratch_table(staging, "ridership_staging")
-    maintenance.remove_band_quotes(table)
-    return table.read().select(*staging.columns)
+    return _after(maintenance.remove_band_quotes, staging)
 
 
 BAND_QUOTE_UPDATE_SQL = f"""
@@ -103,7 +108,7 @@ SELECT * REPLACE ({each(BANDS, "replace({0}, chr(34), '') AS {0}")}) FROM riders
 
 
 def table_mutate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert a cleaned delivery into the stored table, then delete all rows with a negative count."""
+    """Insert a cleaned delivery into the stored table, then delete rows with a negative count."""
     ridership, staging = read_tables(spark, data_dir, "ridership", "ridership_staging")
     table = scratch_table(ridership.select(*YEARLY_COLUMNS))
     table.append(clean_fields(staging))
@@ -120,22 +125,31 @@ WHERE ({each(BANDS, "{0} < 0", " OR ")}) IS NOT TRUE"""
 def table_conditional_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the stored rows whose stated total contradicts their bands."""
     ridership = read_table(spark, data_dir, "ridership")
-    table = scratch_table(ridership)
-    maintenance.delete_wrong_totals(table)
-    return table.read().select(*ridership.columns)
+    return _after(maintenance.delete_wrong_totals, ridership)
 
 
 TABLE_CONDITIONAL_DELETE_SQL = f"""
 SELECT * FROM ridership WHERE (total <> {" + ".join(BANDS)}) IS NOT TRUE"""
 
 
+def misfiled_year_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored rows that were filed under another year to the year of their date."""
+    ridership = read_table(spark, data_dir, "ridership")
+    return _after(maintenance.refile_by_date, ridership)
+
+
+MISFILED_YEAR_REPAIR_SQL = """
+SELECT * REPLACE (coalesce(year(service_date)::INT, file_year) AS file_year) FROM ridership"""
+
+
 def batch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each stored station the name on its newest named point, as one keyed batch update."""
     ridership, coordinates = read_tables(spark, data_dir, "ridership", "coordinates")
-    table = scratch_table(ridership)
     names = having(coordinates, "station_name").select("point_id", "station_no", "station_name")
-    maintenance.update_by_key(table, names, keys=["station_no"], sequence="point_id")
-    return table.read().select(*ridership.columns)
+    rename = partial(
+        maintenance.update_by_key, parameters=names, keys=["station_no"], sequence="point_id"
+    )
+    return _after(rename, ridership)
 
 
 BATCH_APPLY_SQL = """
@@ -148,9 +162,7 @@ LEFT JOIN (SELECT station_no, arg_max(station_name, point_id) AS new_name
 def batch_edit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a batch of corrections and deletions to the stored table in one commit."""
     ridership, edits = read_tables(spark, data_dir, "ridership", "ridership_edits")
-    table = scratch_table(ridership)
-    maintenance.apply_edits(table, edits)
-    return table.read().select(*ridership.columns)
+    return _after(lambda table: maintenance.apply_edits(table, edits), ridership)
 
 
 _EDITS_OF_ROW = """FROM ridership_edits e WHERE e.service_date = r.service_date
@@ -171,10 +183,10 @@ def insert_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = f"record_id bigint, {ridership.schema.toDDL()}"
     table = StoredTable(spark, scratch_table_name(spark, "ridership")).create(schema)
     order = ["service_date", "station_no", "direction", "loaded_at"]
-    first_ids = {
-        year: maintenance.insert_with_keys(table, ridership.where(ridership.file_year == year), order)
-        for year in sorted(table.partitions_of(ridership))
-    }
+    first_ids = {}
+    for year in sorted(table.partitions_of(ridership)):
+        batch = ridership.where(ridership.file_year == year)
+        first_ids[year] = maintenance.insert_with_keys(table, batch, order)
     first_id = recode_with_default(F.col("file_year"), first_ids, None).cast("bigint")
     return table.read().select("record_id", first_id.alias("first_id"), "file_year", *order)
 

@@ -15,7 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Return this application's own folder inside the shared checkpoint folder."""
+    """Return this application's folder inside the shared checkpoint folder."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
@@ -24,10 +24,7 @@ def scratch_root(spark: SparkSession) -> str:
     elif not current:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        own_folder = tempfile.mkdtemp(prefix="faregate-")
-        filesystem, path = files.resolve(spark, f"file:{own_folder}")
-        filesystem.deleteOnExit(path)
-        context.setCheckpointDir(path.toString())
+        context.setCheckpointDir(_own_folder(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
@@ -37,14 +34,14 @@ def unique_name(label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Return the path of a folder that does not exist yet."""
-    return f"{scratch_root(spark)}/{unique_name(label)}"
+    """Return the path of a folder that does not exist yet, and that lasts as long as the JVM."""
+    return f"{_own_folder(spark, scratch_root(spark))}/{label}"
 
 
 def scratch_database(spark: SparkSession) -> str:
     """Create an empty catalog database in scratch space and return its name."""
     name = unique_name("faregate")
-    location = f"{scratch_root(spark)}/{name}"
+    location = scratch_folder(spark, "database")
     spark.sql(f"CREATE DATABASE {name} LOCATION :location", args={"location": location})
     return name
 
@@ -53,3 +50,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and return it without its lineage."""
     scratch_root(df.sparkSession)
     return df.checkpoint()
+
+
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new, uniquely named folder. It alone is removed again when the JVM exits."""
+    filesystem, folder = files.resolve(spark, f"{parent}/{unique_name('faregate')}")
+    if filesystem.exists(folder) or not filesystem.mkdirs(folder):
+        raise OSError(f"Could not create a new folder {folder}")
+    filesystem.deleteOnExit(folder)
+    return folder.toString()

@@ -17,6 +17,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Noting a call site for every expression doubles the time it takes to build wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -44,6 +45,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs all its tasks in its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle before adaptive execution adjusts it."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -23,34 +23,35 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveF
 
 
 def _file_year() -> Column:
-    path = F.col("_metadata.file_path")
-    from_folder = F.substring_index(F.substring_index(path, "/file_year=", -1), "/", 1)
     from_name = F.regexp_extract("_metadata.file_name", r"\A[0-9]{4}", 0)
-    year = F.when(path.contains("/file_year="), from_folder).otherwise(from_name)
-    unknown = F.raise_error(F.concat(F.lit("Cannot tell which year this file is for: "), path))
-    return F.coalesce(year.try_cast("int"), unknown)
+    year = F.coalesce(files.folder_value("file_year"), from_name).try_cast("int")
+    complaint = F.concat(F.lit("Cannot tell which year this file is for: "), "_metadata.file_path")
+    return F.coalesce(year, F.raise_error(complaint))
 
 
-def _with_origin(scan: DataFrame, fields: Sequence[str | Column]) -> DataFrame:
-    origin = files.delivered_name().alias("file_name"), _file_year().alias("file_year")
-    return scan.select(*origin, *fields)
+def _with_origin(scan: DataFrame, folder: str, fields: Sequence[str | Column]) -> DataFrame:
+    name = files.delivered_name(scan.sparkSession, folder)
+    return scan.select(name.alias("file_name"), _file_year().alias("file_year"), *fields)
 
 
-def read_exports(spark: SparkSession, paths: Sequence[str], with_total: bool = False) -> DataFrame:
-    """Read files or folders into ``file_name``, ``file_year`` and the fields as raw text.
+def read_exports(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None, with_total: bool = False
+) -> DataFrame:
+    """Read a folder into ``file_name``, ``file_year`` and the fields as raw text.
 
-    The header is skipped whatever its wording, and so are blank lines.
+    ``only`` narrows it to some paths. The header is skipped whatever its wording, and so are
+    blank lines.
     """
     reader = spark.read.schema(RAW_EXPORT_FIELDS).options(**_CSV_OPTIONS)
-    fields = (*EXPORT_FIELDS, "total") if with_total else EXPORT_FIELDS
-    return _with_origin(reader.csv(files.literal_paths(paths)), fields)
+    scan = reader.csv(files.literal_paths([folder] if only is None else only))
+    return _with_origin(scan, folder, (*EXPORT_FIELDS, "total") if with_total else EXPORT_FIELDS)
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a folder like :func:`read_exports`, as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(RAW_EXPORT_FIELDS).options(**_CSV_OPTIONS)
     scan = reader.option("maxFilesPerTrigger", files_per_batch).csv(folder)
-    return _with_origin(scan, EXPORT_FIELDS)
+    return _with_origin(scan, folder, EXPORT_FIELDS)
 
 
 def states_total(header: str) -> bool:
@@ -65,7 +66,9 @@ def read_exports_by_layout(spark: SparkSession, folder: str) -> DataFrame:
     layouts: dict[bool, list[str]] = {True: [], False: []}
     for path, header in zip(paths, files.first_lines(spark, paths), strict=True):
         layouts[states_total(header.decode("utf-8-sig", "replace"))].append(path)
-    return union_layouts(read_exports(spark, group, total) for total, group in layouts.items())
+    return union_layouts(
+        read_exports(spark, folder, group, with_total) for with_total, group in layouts.items()
+    )
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +84,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    lines = checkpoint(_with_origin(scan, fields))
+    lines = checkpoint(_with_origin(scan, folder, fields))
     through_split = Window.partitionBy("path").orderBy("split")
     shifts = (
         lines.groupBy("path", "split")

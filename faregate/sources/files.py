@@ -1,7 +1,8 @@
 """File-level chores on whichever file system Spark reads: listing, headers and renames.
 
-A delivered file is either one file, or a ``file_name=<name>`` folder of parts that each start
-with the header. The second form lets many tasks write one large file.
+A delivered file is either one file, named by its path below the delivery folder, or a
+``file_name=<name>`` folder of parts that each start with the header. The second form lets many
+tasks write one large file.
 """
 
 import re
@@ -68,26 +69,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def delivered_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Map the name of every delivered file below a folder to the paths of its parts."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    folder_prefix = _prefix_pattern(spark, folder)
     parts: dict[str, list[str]] = {}
     for uri in sorted(listing.load(literal_paths([folder])).inputFiles()):
         path = unquote(uri)
         name_folder = re.match(_NAME_FOLDER, path)
-        name = unquote(name_folder[1]) if name_folder else path.rpartition("/")[2]
+        name = unquote(name_folder[1]) if name_folder else re.sub(folder_prefix, "", path)
         parts.setdefault(name, []).append(path)
     return parts
 
 
-def delivered_name() -> Column:
-    """Return, for each row of a file scan, the name under which its file was delivered."""
+def delivered_name(spark: SparkSession, folder: str) -> Column:
+    """Return, for each row of a scan of files below a folder, its file's delivered name."""
 
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+    below_folder = F.regexp_replace("_metadata.file_path", _prefix_pattern(spark, folder), "")
+    return F.coalesce(unescape(unescape(folder_value("file_name"))), unescape(below_folder))
+
+
+def folder_value(key: str) -> Column:
+    """Return, for each row of a file scan, the value of a ``key=value`` folder on its path."""
     path = F.col("_metadata.file_path")
-    name_folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
-    return F.when(path.contains("/file_name="), unescape(unescape(name_folder))).otherwise(
-        unescape(F.col("_metadata.file_name"))
-    )
+    value = F.substring_index(F.substring_index(path, f"/{key}=", -1), "/", 1)
+    return F.when(path.contains(f"/{key}="), value)
 
 
 def literal_paths(paths: Iterable[str]) -> list[str]:
@@ -110,3 +116,9 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[bytes]:
 
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         return list(pool.map(first_line, paths))
+
+
+def _prefix_pattern(spark: SparkSession, folder: str) -> str:
+    """Match a folder at the start of a path below it, however either is spelt or escaped."""
+    depth = len(re.findall("/[^/]+", qualified(spark, folder)))
+    return f"^[^/]+/+(?:[^/]+/){{{depth}}}"

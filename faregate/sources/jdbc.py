@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType
 
 from faregate.functions.geo import finite_or_null
 from faregate.operators.columns import quoted
+from faregate.session import is_local
 
 URL_SETTING = "spark.faregate.jdbc.url"
 
@@ -89,6 +90,6 @@ def session_database(spark: SparkSession) -> Database:
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Executors cannot see an in-process database. Set {URL_SETTING}.")
     return Database(spark, _EMBEDDED_URL, {"pushDownPredicate": "false"})

@@ -69,6 +69,10 @@ class StoredTable:
             rows = rows.where(~self._within(swap["partitions"])).unionByName(staged)
         return rows if partitions is None else rows.where(self._within(partitions))
 
+    def columns(self) -> list[str]:
+        """Return the names of the table's columns, those that divide it last."""
+        return self.spark.table(self._sql_name).columns
+
     def progress(self) -> str | None:
         """Return the note that an incremental job last committed together with its rows."""
         return self._properties().get(_PROGRESS)
@@ -100,12 +104,15 @@ class StoredTable:
 
     def update(self, assignments: Mapping[str, Column], where: Column | None = None) -> None:
         """Assign to columns in every row, or in the rows for which ``where`` is true."""
-        hit = F.lit(True) if where is None else where
-        partitions = self.partitions_of(self.read().where(hit))
-        changed = {c: F.when(hit, new).otherwise(F.col(quoted(c))) for c, new in assignments.items()}
-        unknown = {c.lower() for c in assignments} - {c.lower() for c in self._columns()}
+        unknown = set(map(str.lower, assignments)) - set(map(str.lower, self.columns()))
         if unknown:
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}")
+        hit = F.lit(True) if where is None else where
+        changed = {
+            name: F.when(hit, value).otherwise(F.col(quoted(name)))
+            for name, value in assignments.items()
+        }
+        partitions = self.partitions_of(self.read().where(hit))
         self.swap_partitions(partitions, self.read(partitions).withColumns(changed))
 
     def delete(self, where: Column) -> None:
@@ -134,22 +141,29 @@ class StoredTable:
         ``rows`` may read the table itself. A listed partition without rows is removed.
         ``progress`` is committed in the same step.
         """
-        commit = {} if progress is None else {_PROGRESS: progress}
+        properties = {} if progress is None else {_PROGRESS: progress}
         if partitions:
-            folder = f"{self._describe()['location']}/{unique_name('swap')}"
-            stored_form = rows.to(self.spark.table(self._sql_name).schema)
-            stored_form.write.partitionBy(self.partition_column).parquet(folder)
-            expected = {f"{self.partition_column}={value}" for value in partitions}
-            if strays := set(files.subfolders(self.spark, folder)) - expected:
-                raise ValueError(f"Rows would move into other partitions: {sorted(strays)}")
-            commit[_TO_DROP] = json.dumps(list(partitions))
-            commit[_TO_ADOPT] = json.dumps({"folder": folder, "partitions": list(partitions)})
-        if commit:
-            self._finish_swap()
-            values = {f"value{i}": value for i, value in enumerate(commit.values())}
-            pairs = ", ".join(f"'{key}' = :{name}" for key, name in zip(commit, values, strict=True))
-            self._alter(f"SET TBLPROPERTIES ({pairs})", values)
-            self._finish_swap()
+            folder = self._stage(partitions, rows)
+            properties[_TO_DROP] = json.dumps(list(partitions))
+            properties[_TO_ADOPT] = json.dumps({"folder": folder, "partitions": list(partitions)})
+        if properties:
+            self._commit(properties)
+
+    def _stage(self, partitions: Sequence[int], rows: DataFrame) -> str:
+        """Write rows to a fresh folder that readers of the table do not see, and return it."""
+        folder = f"{self._describe()['location']}/{unique_name('swap')}"
+        stored_form = rows.to(self.spark.table(self._sql_name).schema)
+        stored_form.write.partitionBy(self.partition_column).parquet(folder)
+        expected = {f"{self.partition_column}={value}" for value in partitions}
+        if strays := set(files.subfolders(self.spark, folder)) - expected:
+            raise ValueError(f"Rows would move into other partitions: {sorted(strays)}")
+        return folder
+
+    def _commit(self, properties: Mapping[str, str]) -> None:
+        self._finish_swap()
+        pairs = ", ".join(f"'{key}' = :value{i}" for i, key in enumerate(properties))
+        self._alter(f"SET TBLPROPERTIES ({pairs})", *properties.values())
+        self._finish_swap()
 
     def _finish_swap(self) -> None:
         """Carry out a committed swap. Each step is ticked off, so that it is safe to repeat."""
@@ -161,20 +175,21 @@ class StoredTable:
         if _TO_ADOPT in properties:
             staged = self._staged(json.loads(properties[_TO_ADOPT])["folder"])
             if staged:
-                new = (f"{self._partition(v)} LOCATION :path{i}" for i, v in enumerate(staged))
-                paths = {f"path{i}": path for i, path in enumerate(staged.values())}
-                self._alter(f"ADD IF NOT EXISTS {' '.join(new)}", paths)
+                new = (f"{self._partition(p)} LOCATION :value{i}" for i, p in enumerate(staged))
+                self._alter(f"ADD IF NOT EXISTS {' '.join(new)}", *staged.values())
             self._alter(f"UNSET TBLPROPERTIES ('{_TO_ADOPT}')")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self._finish_swap()
-        rows.select(*map(quoted, self._columns())).write.insertInto(self._sql_name, overwrite)
+        rows.select(*map(quoted, self.columns())).write.insertInto(self._sql_name, overwrite)
 
     def _staged(self, folder: str) -> dict[int, str]:
         names = files.subfolders(self.spark, folder)
         return {int(n.partition("=")[2]): f"{folder}/{n}" for n in names}
 
-    def _alter(self, action: str, args: Mapping[str, str] | None = None) -> None:
+    def _alter(self, action: str, *values: str) -> None:
+        # The markers are named because PySpark 4.1 shuffles more than four positional ones.
+        args = {f"value{i}": value for i, value in enumerate(values)}
         self.spark.sql(f"ALTER TABLE {self._sql_name} {action}", args=args)
 
     def _describe(self) -> dict:
@@ -184,9 +199,6 @@ class StoredTable:
     def _properties(self) -> dict[str, str]:
         return self._describe().get("table_properties", {})
 
-    def _columns(self) -> list[str]:
-        return self.spark.table(self._sql_name).columns
-
     def _partition(self, value: int) -> str:
         return f"PARTITION ({quoted(self.partition_column)} = {int(value)})"
 
@@ -203,9 +215,9 @@ def scratch_table_name(spark: SparkSession, name: str) -> str:
     return f"{scratch_database(spark)}.{name}"
 
 
-def scratch_table(rows: DataFrame, name: str = "ridership") -> StoredTable:
+def scratch_table(rows: DataFrame) -> StoredTable:
     """Store rows as a table divided by year, in a fresh scratch database."""
     spark = rows.sparkSession
-    table = StoredTable(spark, scratch_table_name(spark, name)).create(rows.schema)
+    table = StoredTable(spark, scratch_table_name(spark, "ridership")).create(rows.schema)
     table.append(rows)
     return table

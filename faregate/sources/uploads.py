@@ -52,14 +52,14 @@ def read_headers(spark: SparkSession, parts: Mapping[str, Sequence[str]]) -> Dat
     return small_frame(spark, list(zip(parts, lines, strict=True)), TABLE_SCHEMAS["upload_files"])
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
     """Return ``file_name`` and ``line_bytes`` of every line that is not a header or blank.
 
     ISO-8859-1 maps bytes to characters one to one, and the separator and the quote lie outside
     its range, so each line arrives whole and unchanged.
     """
     scan = spark.read.csv(
-        files.literal_paths(paths),
+        files.literal_paths([folder] if only is None else only),
         schema="line string",
         header=True,
         encoding="ISO-8859-1",
@@ -68,7 +68,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         recursiveFileLookup=True,
     )
     line_bytes = F.encode("line", "ISO-8859-1").alias("line_bytes")
-    return scan.select(files.delivered_name().alias("file_name"), line_bytes)
+    return scan.select(files.delivered_name(spark, folder).alias("file_name"), line_bytes)
 
 
 def decode(df: DataFrame, source: str, target: str, charset: str = UPLOAD_CHARSET) -> DataFrame:
@@ -161,7 +161,7 @@ def read_mapped_files(spark: SparkSession, folder: str, manifest: DataFrame) ->
             positions.setdefault(column, {})[entry.file_name] = entry.columns.index(source)
 
     paths = [path for entry in loadable for path in parts[entry.file_name]]
-    rows = parse_lines(read_lines(spark, paths)).select(
+    rows = parse_lines(read_lines(spark, folder, paths)).select(
         *(field_value(_by_file(by_name)).alias(target) for target, by_name in positions.items())
     )
     return MappedFiles(rows, [entry.file_name for entry in loadable], passed_over)

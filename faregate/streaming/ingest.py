@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from faregate.analytics.edits import is_delete, is_set, usable_edits
 from faregate.functions.bands import band_labels
 from faregate.functions.dates import month_number
-from faregate.jobs.maintenance import is_delete, is_set, usable_edits
 from faregate.operators.cleaning import clean_fields
 from faregate.schema import REPORT_KEY
 from faregate.sources.exports import watch_exports

@@ -42,8 +42,12 @@ def report_late_rows(ridership: DataFrame, sink: Sink) -> StreamingQuery:
             .where("days_behind > 0")
             .withColumn(PART, F.lit(batch_id))
         )
-        latest = (F.max_by(name, "loaded_at").alias(name) for name in ("loaded_at", "within", "before"))
-        last_loads.swap_partitions(parts, loads.groupBy("station_no", PART).agg(*latest), str(batch_id))
+        latest = loads.groupBy("station_no", PART).agg(
+            F.max("loaded_at").alias("loaded_at"),
+            F.max_by("within", "loaded_at").alias("within"),
+            F.max("before").alias("before"),
+        )
+        last_loads.swap_partitions(parts, latest, progress=str(batch_id))
 
     rows = having(ridership, *STATION_DAY).select(*STATION_DAY, "direction", "loaded_at")
     return sink.start(rows.withColumn(PART, id_block("station_no")), write)

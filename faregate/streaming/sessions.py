@@ -17,7 +17,7 @@ _MOMENT = "struct<acted_at: timestamp_ntz, action_id: bigint>"
 
 
 def track_map_state(actions: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep each session's ``selected`` category, ``open_place_id``, action count and last action."""
+    """Keep each session's ``selected`` category, ``open_place_id`` and activity current."""
     final_runs = sink.table("_final_runs").create(
         f"session_id bigint, category string, moment {_MOMENT}, {PART} int"
     )
@@ -29,7 +29,9 @@ def track_map_state(actions: DataFrame, sink: Sink) -> StreamingQuery:
     @cached
     def write(batch: DataFrame, batch_id: int) -> None:
         moment = F.struct(*ACTION_ORDER)
-        presses = batch.where(is_press()).select("session_id", "category", moment.alias("moment"), PART)
+        presses = batch.where(is_press()).select(
+            "session_id", "category", moment.alias("moment"), PART
+        )
         fold_batch(final_runs, presses, batch_id, _final_runs)
 
         selections = _selections(final_runs.read(sessions.partitions_of(batch)))
@@ -55,7 +57,8 @@ def first_seen(stream: DataFrame) -> DataFrame:
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     is_new = F.min("batch_time") == F.max("batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+    seen = stamped.groupBy(*stream.columns).agg(is_new.alias("is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
 def _final_runs(presses: DataFrame) -> DataFrame:

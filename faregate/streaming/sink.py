@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faregate.session import session_settings
+from faregate.session import is_local, session_settings, shuffle_partitions
 from faregate.sources.tables import StoredTable
 
 # The column that divides a stream's table. A batch rewrites only the parts that it touches.
@@ -64,18 +64,26 @@ class Sink:
         """Hand the new or changed rows of every batch, and the batch's id, to ``write``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-        with session_settings(self.spark, _STATE_SETTINGS):
+        with session_settings(self.spark, _STATE_SETTINGS | _local_state_partitions(self.spark)):
             return writer.start(checkpointLocation=self.checkpoint_folder)
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], part: Column, keep: Column | None = None
     ) -> StreamingQuery:
-        """Mirror a streaming aggregation in the table, holding only the rows that ``keep`` passes."""
+        """Mirror a streaming aggregation in the table, or those of its rows that pass ``keep``."""
         divided = changes.withColumn(PART, part)
         table = self.table().create(divided.schema)
         return self.start(divided, cached(lambda batch, _: table.upsert(batch, keys, keep)))
 
 
+def _local_state_partitions(spark: SparkSession) -> dict[str, str]:
+    """On one machine, keep no more state stores than cores. Each costs a commit in every batch."""
+    if not is_local(spark):
+        return {}
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def cached(write: BatchWriter) -> BatchWriter:
     """Wrap a writer that reads its batch several times, so that the batch is computed once."""
 
@@ -89,7 +97,7 @@ def cached(write: BatchWriter) -> BatchWriter:
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:
-    """Tell whether :func:`fold_batch` has committed this batch. Only the latest is ever replayed."""
+    """Tell whether :func:`fold_batch` has committed this batch. Only the last is replayed."""
     return table.progress() == str(batch_id)
 
 

@@ -82,7 +82,8 @@ def marker_totals(ridership: DataFrame, sink: Sink, coordinates: DataFrame) -> S
     replaces the stored one, adds to it, or is ignored.
     """
     point = ["point_id", "station_no", "lat", "lng", PART]
-    points = coordinates.where(is_valid_point()).withColumn(PART, id_block("station_no")).select(*point)
+    valid = coordinates.where(is_valid_point())
+    points = valid.withColumn(PART, id_block("station_no")).select(*point)
     passengers = F.sum("passengers").alias("passengers")
     table = sink.table().create(
         "point_id bigint, station_no bigint, lat double, lng double, latest_date date, "

@@ -33,12 +33,12 @@ NAMES = [
 RAW_DATES = [
     *(f' "{day(n)}" ' for n in range(3)),
     *("2017.01.02", "2017/01/03", "20170104", "2016-02-29", "2017-02-29", "2017-1-2", "0000-00-00"),
-    *("0001-01-01", "2017-01-02 00:00", "\t2017-01-02", "2017-01.02", "00-01", "-.5", "0.0.1", "날짜"),
-    *("２０１７-01-02", "", "  ", None),
+    *("0001-01-01", "2017-01-02 00:00", "\t2017-01-02", "2017-01.02", "00-01", "-.5", "0.0.1"),
+    *("날짜", "２０１７-01-02", "", "  ", None),
 ]
 RAW_NUMBERS = [
-    *(" 0150 ", "+7", "-3", "1,204", '"1,204"', '1"2', "12x", "7.5", "1e3", "１２", "\t5", "5\t", "1 2"),
-    *("9" * 19, "0" * 30 + "4", "\\N", "-", ",", '""', " , 5", "", " ", None),
+    *(" 0150 ", "+7", "-3", "1,204", '"1,204"', '1"2', "12x", "7.5", "1e3", "１２", "\t5", "5\t"),
+    *("1 2", "9" * 19, "0" * 30 + "4", "\\N", "-", ",", '""', " , 5", "", " ", None),
 ]
 CENTRES = [(37.55, 127.0), (37.55, 127.0), (-12.0, 180.0), (89.998, 10.0)]
 BAD_POINTS = [(None, 127.0), (math.nan, 127.0), (37.5, math.inf), (0.0, 0.0), (127.0, 37.5)]
@@ -96,7 +96,9 @@ def _ridership(rng: random.Random) -> list[dict]:
     for _ in range(len(rows) // 2):
         on = rng.choice([*range(DAYS), None])
         rows.append(row(rng.choice([1] * 9 + [None]), on, rng.choice(directions)))
-    rows += [{**row, "loaded_at": moment(99)} for row in rng.sample(rows, 40) if row["station_no"] != 4]
+    rows += [
+        {**row, "loaded_at": moment(99)} for row in rng.sample(rows, 40) if row["station_no"] != 4
+    ]
     rng.shuffle(rows)
     return [*rows, *[row(8, 0, BOARDING)] * 30, report(9, 0, None, station_name=None)]
 
@@ -216,13 +218,25 @@ def _uploads() -> dict[str, list]:
         "unlisted.csv": ["no,y,x", "9" * 20 + ",2,3"],
     }
     manifest = {
-        "main.csv": [("번호", "station_no"), ("이름", "station_name"), ("a.위도", "lat"), ("경도", "lng")],
-        "swapped 1+1.csv": [("station_no",) * 2, ("lat", "lng"), ("lng", "lat"), ("depth", "깊이.m")],
+        "main.csv": [
+            ("번호", "station_no"),
+            ("이름", "station_name"),
+            ("a.위도", "lat"),
+            ("경도", "lng"),
+        ],
+        "swapped 1+1.csv": [
+            ("station_no",) * 2,
+            ("lat", "lng"),
+            ("lng", "lat"),
+            ("depth", "깊이.m"),
+        ],
         "digits.csv": [("no", "station_no"), ("name", "station_name")],
         "twice.csv": [("y", "lat"), ("x", "LAT")],
         "no target.csv": [("y", None)],
         "no source.csv": [(None, "lat")],
-        **dict.fromkeys(["empty.csv", "same header.csv", "a..b.csv", "/main.csv", "gone.csv"], usual),
+        **dict.fromkeys(
+            ["empty.csv", "same header.csv", "a..b.csv", "/main.csv", "gone.csv"], usual
+        ),
     }
     encoded = {
         name: [line if isinstance(line, bytes) else line.encode("cp949") for line in lines]
@@ -231,6 +245,8 @@ def _uploads() -> dict[str, list]:
     body = [(name, line) for name, lines in encoded.items() for line in lines[1:]]
     return {
         "upload_files": [(name, lines[0]) for name, lines in encoded.items()],
-        "upload_lines": [(n * 10**12, *line) for n, line in enumerate([*body, ("gone.csv", b"1")], -3)],
+        "upload_lines": [
+            (n * 10**12, *line) for n, line in enumerate([*body, ("gone.csv", b"1")], -3)
+        ],
         "upload_manifest": list(manifest.items()),
     }

@@ -29,7 +29,9 @@ def profiles(data_dir: str) -> tuple[list[int], np.ndarray]:
     sums = defaultdict(lambda: np.zeros((len(DIRECTIONS), len(BANDS))))
     for row in read_rows(data_dir, "ridership"):
         if row["station_no"] is not None and row["direction"] in DIRECTIONS:
-            sums[row["station_no"]][DIRECTIONS.index(row["direction"])] += [row[b] or 0 for b in BANDS]
+            sums[row["station_no"]][DIRECTIONS.index(row["direction"])] += [
+                row[b] or 0 for b in BANDS
+            ]
     stations = sorted(station for station in sums if sums[station].sum() > 0)
     return stations, np.array([sums[station].ravel() / sums[station].sum() for station in stations])
 

@@ -26,7 +26,9 @@ def moment(minutes: float) -> datetime:
     return datetime(2017, 6, 1) + timedelta(minutes=minutes)
 
 
-def report(station: int | None = 1, on: int | None = 0, counts: object = 1, **fields: object) -> dict:
+def report(
+    station: int | None = 1, on: int | None = 0, counts: object = 1, **fields: object
+) -> dict:
     """A ridership row. ``counts`` is one value for all bands, or the first few with the rest 0."""
     values = [*counts, *[0] * len(BANDS)] if isinstance(counts, list) else [counts] * len(BANDS)
     return {
@@ -49,7 +51,9 @@ def export_line(*fields: str, width: int = 24) -> str:
 def arrow_table(name: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """One of the data set's tables. Columns that a row leaves out are null."""
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
-    records = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=False)) for r in rows]
+    records = [
+        r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=False)) for r in rows
+    ]
     return pa.Table.from_pylist(records, schema)
 
 

@@ -34,7 +34,9 @@ def test_a_table_is_loaded_changed_and_summarized(run, spark, tmp_path, table_na
 
 def test_an_upload_reports_its_rows_or_fails_without_any(run, spark, tmp_path):
     manifest = tmp_path / "manifest.json"
-    manifest.write_text(json.dumps({"file": {"a.csv": [{"source_col": "위도", "target_col": "lat"}]}}))
+    manifest.write_text(
+        json.dumps({"file": {"a.csv": [{"source_col": "위도", "target_col": "lat"}]}})
+    )
     arguments = tmp_path, manifest, session_database(spark).url, "--table", unique_name("points")
     with pytest.raises(SystemExit, match="None of the manifest's files"):
         run("upload-coordinates", *arguments)

@@ -42,8 +42,13 @@ def test_a_year_without_totals_gets_nulls(spark):
 
 
 def test_types_are_inferred_from_all_values(spark):
-    rows = [("1,234", "37.5", "a,b", "1", "True", None, "1"), ("7", "1,000", "1", "", None, "", "9" * 20)]
-    typed = inference.infer_types(small_frame(spark, rows, ", ".join(f"{c} string" for c in "abcdefg")))
+    rows = [
+        ("1,234", "37.5", "a,b", "1", "True", None, "1"),
+        ("7", "1,000", "1", "", None, "", "9" * 20),
+    ]
+    typed = inference.infer_types(
+        small_frame(spark, rows, ", ".join(f"{c} string" for c in "abcdefg"))
+    )
     kinds = [kind for _, kind in typed.dtypes]
     assert kinds == ["bigint", "double", "string", "bigint", "boolean", "string", "double"]
     assert tuple(typed.first()) == (1234, 37.5, "a,b", 1, True, None, 1.0)
@@ -53,8 +58,12 @@ def test_markers_keep_their_own_title_and_number_equal_rows(spark):
     rows = [("b", "x", 1.0, 2.0), ("a", "y", math.nan, 2.0), ("b", "x", 1.0, 2.0)]
     located = small_frame(spark, rows, "title string, station_name string, lat double, lng double")
     drawn = markers.to_markers(located).select("id", "title", "lat")
-    assert_same_rows(drawn, [("subway-0", "a", None), ("subway-1", "b", 1.0), ("subway-2", "b", 1.0)])
-    assert_same_rows(markers.lookup_markers(drawn, ["subway-0", "other"]), [("subway-0", "a", None)])
+    assert_same_rows(
+        drawn, [("subway-0", "a", None), ("subway-1", "b", 1.0), ("subway-2", "b", 1.0)]
+    )
+    assert_same_rows(
+        markers.lookup_markers(drawn, ["subway-0", "other"]), [("subway-0", "a", None)]
+    )
 
 
 def test_published_records_name_every_field_and_replace_nothing(spark, tmp_path):

@@ -20,7 +20,9 @@ def source(spark):
     return name, rows.collect()
 
 
-@pytest.mark.parametrize(("column", "connections"), [("station_no", 8), ("service_date", 8), ("total", 1)])
+@pytest.mark.parametrize(
+    ("column", "connections"), [("station_no", 8), ("service_date", 8), ("total", 1)]
+)
 def test_a_divided_scan_reads_every_row_once(spark, source, column, connections):
     name, rows = source
     scan = session_database(spark).scan(name, split_by=column)
@@ -36,9 +38,17 @@ def test_a_copy_that_lacks_rows_is_an_error(spark, source, table_name, monkeypat
 
 def test_a_parameter_is_a_value_and_never_statement_text(spark, awkward_dir):
     register_tables(spark, awkward_dir)
-    statement = "SELECT * FROM places WHERE category = ?"
-    assert not run_statement(spark, statement, ["CE7"]).isEmpty()
-    assert run_statement(spark, statement, ["CE7' OR '1' = '1"]).isEmpty()
+    statement = "SELECT * FROM places WHERE category = :code"
+    assert not run_statement(spark, statement, {"code": "CE7"}).isEmpty()
+    assert run_statement(spark, statement, {"code": "CE7' OR '1' = '1"}).isEmpty()
+
+
+def test_many_parameters_reach_their_markers_and_positional_ones_are_refused(spark):
+    parameters = {f"p{number}": number for number in range(12)}
+    statement = "SELECT " + ", ".join(f":{name}" for name in parameters)
+    assert list(run_statement(spark, statement, parameters).first()) == list(range(12))
+    with pytest.raises(TypeError, match="by name"):
+        run_statement(spark, "SELECT ?", [1])
 
 
 @pytest.mark.parametrize("statement", ["SELEC 1", "SELECT * FROM nowhere", "SELECT :unbound"])

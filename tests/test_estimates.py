@@ -17,7 +17,8 @@ def check_active_stations(spark, data_dir):
     for row in read_rows(data_dir, "ridership"):
         station, on = row["station_no"], row["service_date"]
         if station is not None and on and any((row[band] or 0) > 0 for band in BANDS):
-            for period in ("day", on), ("month", on.replace(day=1)), ("year", on.replace(month=1, day=1)):
+            starts = {"day": on, "month": on.replace(day=1), "year": on.replace(month=1, day=1)}
+            for period in starts.items():
                 active[period].add(station)
     found = estimates.approx_active_stations(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted(active)
@@ -43,7 +44,9 @@ def test_band_quantiles(spark, any_dir):
                 groups[row["file_year"], row["direction"], label].append(row[band])
     found = estimates.approx_band_quantiles(spark, any_dir).collect()
     percents = (25, 50, 75, 90, 99)
-    assert_same_rows((row[:4] for row in found), ((*key, pct) for key in groups for pct in percents))
+    assert_same_rows(
+        (row[:4] for row in found), ((*key, pct) for key in groups for pct in percents)
+    )
     for *key, pct, readings, passengers in found:
         counts = sorted(groups[tuple(key)])
         first, last = bisect_left(counts, passengers) + 1, bisect_right(counts, passengers)
@@ -56,7 +59,9 @@ def test_band_quantiles(spark, any_dir):
 def check_popular_markers(spark, data_dir):
     marked = (row for row in read_rows(data_dir, "map_actions") if row["kind"] == "marker")
     clicks = Counter(row["place_id"] for row in marked if row["place_id"] is not None)
-    expected = [(place, n, clicks.total()) for place, n in clicks.items() if n * 200 >= clicks.total()]
+    expected = [
+        (place, n, clicks.total()) for place, n in clicks.items() if n * 200 >= clicks.total()
+    ]
     assert_same_rows(estimates.approx_popular_markers(spark, data_dir), expected)
 
 
@@ -74,7 +79,9 @@ def check_sampled_totals(spark, data_dir):
     for row in read_rows(data_dir, "ridership"):
         groups[row["file_year"], row["direction"]].append(size(row))
     found = estimates.sampled_year_totals(spark, data_dir).collect()
-    assert_same_rows((row[:3] for row in found), ((*key, len(sizes)) for key, sizes in groups.items()))
+    assert_same_rows(
+        (row[:3] for row in found), ((*key, len(sizes)) for key, sizes in groups.items())
+    )
     for year, direction, rows, sample_rows, estimate in found:
         sizes = groups[year, direction]
         assert abs(sample_rows - rows / 10) <= 1.5 * math.sqrt(rows) + 2

@@ -24,7 +24,9 @@ CASES = {
     "integers": (
         text.parse_integer,
         {" 150 ": 150, "0150": 150, "+7": 7, str(-(2**63)): -(2**63)}
-        | dict.fromkeys(["", "12x", "12.5", "1e3", "\t5", "5\n", "１２", "1,204", str(2**63), None]),
+        | dict.fromkeys(
+            ["", "12x", "12.5", "1e3", "\t5", "5\n", "１２", "1,204", str(2**63), None]
+        ),
     ),
     "decimals": (
         text.parse_decimal,
@@ -35,21 +37,42 @@ CASES = {
     "truthiness": (
         text.is_truthy,
         dict.fromkeys(["2015-01-01", " 7x", "0.5", "-1", "\t007", "+.01"], True)
-        | dict.fromkeys(["0000-00-00", "00-01", "", "날짜", '"2015"', "0.0.1", "0e5", "--1"], False),
+        | dict.fromkeys(
+            ["0000-00-00", "00-01", "", "날짜", '"2015"', "0.0.1", "0e5", "--1"], False
+        ),
     ),
     "icons": (icon_order, {"CS2": 5, "MT1": 1, "BK9": 0, "SW8": 0, "cs2": 0, "": 0, None: 0}),
-    "fallbacks": (lambda c: text.first_non_empty(c, F.lit("a")), {"r": "r", " ": " ", "": "a", None: "a"}),
+    "fallbacks": (
+        lambda c: text.first_non_empty(c, F.lit("a")),
+        {"r": "r", " ": " ", "": "a", None: "a"},
+    ),
     "dates": (
         dates.parse_service_date,
         dict.fromkeys(["2016-02-29", "2016.02.29", "2016/02/29", "20160229"], date(2016, 2, 29))
-        | dict.fromkeys(["2015-02-29", "2015-2-3", "2015-01.02", "0000-01-01", "2015-01-01 0", "x"]),
+        | dict.fromkeys(
+            ["2015-02-29", "2015-2-3", "2015-01.02", "0000-01-01", "2015-01-01 0", "x"]
+        ),
+    ),
+    "own date format": (
+        lambda c: dates.parse_date(c, "dd.MM.yyyy"),
+        {"02.01.2017": date(2017, 1, 2)},
+    ),
+    "csv fields": (
+        fields_of,
+        {'1,"a,b","c""d",': ["1", "a,b", 'c"d', ""], " a , b": [" a ", " b"]},
+    ),
+    "csv fields after spaces": (
+        lambda c: fields_of(c, True),
+        {'1, \t가 , "1,2"': ["1", "\t가 ", "1,2"]},
     ),
-    "own date format": (lambda c: dates.parse_date(c, "dd.MM.yyyy"), {"02.01.2017": date(2017, 1, 2)}),
-    "csv fields": (fields_of, {'1,"a,b","c""d",': ["1", "a,b", 'c"d', ""], " a , b": [" a ", " b"]}),
-    "csv fields after spaces": (lambda c: fields_of(c, True), {'1, \t가 , "1,2"': ["1", "\t가 ", "1,2"]}),
     "matching names": (
         names.matching_name,
-        {unicodedata.normalize("NFD", "가람역"): "가람", " Ab 나(임시)역": "ab나", "역역": "역", None: None},
+        {
+            unicodedata.normalize("NFD", "가람역"): "가람",
+            " Ab 나(임시)역": "ab나",
+            "역역": "역",
+            None: None,
+        },
     ),
 }
 

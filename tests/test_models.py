@@ -24,7 +24,9 @@ def test_station_trend(spark, any_dir):
     for station, days in brute_force.day_totals(any_dir).items():
         weekend = [on.weekday() >= 5 for on in days]
         if len(days) >= 28 and 2 <= sum(weekend) <= len(days) - 2:
-            design = np.column_stack([np.ones(len(days)), [(on - min(days)).days for on in days], weekend])
+            design = np.column_stack(
+                [np.ones(len(days)), [(on - min(days)).days for on in days], weekend]
+            )
             fit = np.linalg.lstsq(design, list(days.values()))[0]
             expected.append((station, len(days), *fit.tolist()))
     assert_same_rows(models.station_trend(spark, any_dir), expected)
@@ -59,7 +61,11 @@ def test_network_demand_index(spark, any_dir):
 
 def test_route_trip_matrix(spark, any_dir):
     points = sorted(read_rows(any_dir, "coordinates"), key=lambda row: row["point_id"])
-    routes = {p["station_no"]: p["route_no"] for p in points if None not in (p["station_no"], p["route_no"])}
+    routes = {
+        p["station_no"]: p["route_no"]
+        for p in points
+        if None not in (p["station_no"], p["route_no"])
+    }
     months = defaultdict(lambda: defaultdict(Counter))
     for row in read_rows(any_dir, "ridership"):
         if row["station_no"] in routes and row["service_date"]:
@@ -76,7 +82,9 @@ def test_route_trip_matrix(spark, any_dir):
                 trips *= alightings / trips.sum(axis=0)
                 trips *= (boardings / trips.sum(axis=1))[:, None]
             cells = np.ndenumerate(trips)
-            expected += [(*route_month, kept[i], kept[j], float(n)) for (i, j), n in cells if i != j]
+            expected += [
+                (*route_month, kept[i], kept[j], float(n)) for (i, j), n in cells if i != j
+            ]
     assert_same_rows(models.route_trip_matrix(spark, any_dir), expected)
 
 
@@ -165,7 +173,9 @@ def test_forecast_is_no_worse_than_the_weekday_mean(spark, any_dir):
     assert_same_rows((row[:3] for row in found), expected)
     assert min(row.predicted for row in found) >= 0
     assert result.baseline_error == pytest.approx(baseline_error)
-    assert result.model_error == pytest.approx(sum(abs(row.predicted - row.actual) for row in found))
+    assert result.model_error == pytest.approx(
+        sum(abs(row.predicted - row.actual) for row in found)
+    )
     assert result.model_error <= 1.05 * baseline_error
 
 
@@ -187,7 +197,9 @@ def test_direction_recovery_answers_test_rows_and_unlabelled_rows(spark, any_dir
     expected = [
         (row["service_date"], row["station_no"], row["direction"], brute_force.size(row))
         for row in read_rows(any_dir, "ridership")
-        if row["direction"] not in DIRECTIONS or (row["service_date"] and row["service_date"].day % 5 == 0)
+        if row["direction"] not in DIRECTIONS or (
+            row["service_date"] and row["service_date"].day % 5 == 0
+        )
     ]
     found = models.direction_recovery(spark, any_dir).collect()
     assert_same_rows((row[:4] for row in found), expected)
@@ -197,7 +209,9 @@ def test_direction_recovery_answers_test_rows_and_unlabelled_rows(spark, any_dir
 def test_direction_recovery_is_accurate_on_held_out_days(spark, data_dir):
     recovery = direction.recover_directions(*read_tables(spark, data_dir, "ridership"))
     held_out = [row for row in recovery.rows.collect() if row.direction in DIRECTIONS]
-    assert recovery.accuracy == pytest.approx(mean(row.predicted == row.direction for row in held_out))
+    assert recovery.accuracy == pytest.approx(
+        mean(row.predicted == row.direction for row in held_out)
+    )
     assert recovery.accuracy >= 0.88
 
 
@@ -205,7 +219,11 @@ def test_surroundings_figures(spark, any_dir):
     places = list(filter(None, map(brute_force.valid_point, read_rows(any_dir, "places"))))
     means = {s: float(mean(days.values())) for s, days in brute_force.day_totals(any_dir).items()}
     expected = [
-        (station, sum(brute_force.metres(point, place) <= 500 for place in places), means.get(station))
+        (
+            station,
+            sum(brute_force.metres(point, place) <= 500 for place in places),
+            means.get(station),
+        )
         for station, point in brute_force.station_points(any_dir).items()
     ]
     found = models.ridership_from_surroundings(spark, any_dir).collect()
@@ -215,7 +233,8 @@ def test_surroundings_figures(spark, any_dir):
 
 def test_surroundings_predict_well_without_seeing_the_station(spark, data_dir):
     ridership, *others = read_tables(spark, data_dir, "ridership", "coordinates", "places")
-    known = surroundings.ridership_from_surroundings(ridership, *others).where("mean_daily > 0").collect()
+    stations = surroundings.ridership_from_surroundings(ridership, *others)
+    known = stations.where("mean_daily > 0").collect()
     actual, predicted = np.log([(row.mean_daily, row.predicted) for row in known]).T
     assert np.mean((actual - predicted) ** 2) < actual.var()
 
@@ -231,26 +250,35 @@ def test_an_event_and_a_dead_counter_stand_out_but_a_busy_day_does_not(spark):
     curves[8][:6] = [None, -1, 0, 0, 0, 0]
     curves[10] = [3 * count for count in curves[10]]
     rows = [report(1, on, curve) for on, curve in enumerate(curves)]
-    odd_rows = [report(1, 3, 100, direction=ALIGHTING), report(1, None), report(1, 99, direction=None)]
+    odd_rows = [
+        report(1, 3, 100, direction=ALIGHTING),
+        report(1, None),
+        report(1, 99, direction=None),
+    ]
     scored = day_shapes.unusual_day_shapes(frame(spark, "ridership", rows + odd_rows)).collect()
     assert len(scored) == 42
     unusual = {row.service_date: row for row in scored if row.score > 3}
     assert unusual.keys() == {day(3), day(8)}
     event = unusual[day(3)]
     assert (event.direction, event.band) == (BOARDING, "21~22")
-    assert (event.share, event.normal_share) == pytest.approx((1500 / sum(curves[3]), 0.05), abs=0.01)
+    assert (event.share, event.normal_share) == pytest.approx(
+        (1500 / sum(curves[3]), 0.05), abs=0.01
+    )
 
 
 def test_closure_diversion_finds_the_planted_shares(spark):
     east_m = {1: 0, 2: 600, 3: -1500, **{station: 9000 * station for station in range(4, 12)}}
-    closure = {1: 0, 2: 1500, 3: 1200}
-    rows = [
-        report(station, on, [(closure.get(station, 1000) if on in (8, 16) else 1000) // (1 + (on == 16))])
-        for station in east_m
-        for on in range(28)
-        if (station, on) != (3, 2)
-    ]
+    closure_days, holiday = (8, 16), 16
+
+    def passengers(station, on):
+        during_closure = {1: 0, 2: 1500, 3: 1200} if on in closure_days else {}
+        return during_closure.get(station, 1000) // (2 if on == holiday else 1)
+
+    reported = [(station, on) for station in east_m for on in range(28) if (station, on) != (3, 2)]
+    rows = [report(station, on, [passengers(station, on)]) for station, on in reported]
+    ridership = frame(spark, "ridership", [*rows, report(None, 8)])
     points = [(s, s, "가", 1, 0.0, 10 + east * METRE) for s, east in east_m.items()]
-    tables = frame(spark, "ridership", [*rows, report(None, 8)]), frame(spark, "coordinates", points)
-    expected = [(1, 2, 600.0, 2, 750.0, 375.0, 0.5), (1, 3, 1500.0, 2, 750.0, 150.0, 0.2)]
-    assert_same_rows(flows.closure_diversion(*tables), expected)
+    assert_same_rows(
+        flows.closure_diversion(ridership, frame(spark, "coordinates", points)),
+        [(1, 2, 600.0, 2, 750.0, 375.0, 0.5), (1, 3, 1500.0, 2, 750.0, 150.0, 0.2)],
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from faregate.operators import boxes, density, kmeans, ordering, similarity, thinning
+from faregate.operators.catchment import count_around
 from faregate.operators.components import connected_components
 from faregate.operators.proximity import pairs_within
 from faregate.operators.skew import spread_join
@@ -48,7 +49,9 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, skewed, how):
     lookup = spark.range(400).selectExpr("int(id % 300) AS key", "id AS value")
-    assert_same_rows(spread_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how).collect())
+    assert_same_rows(
+        spread_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how).collect()
+    )
 
 
 def test_spread_join_splits_a_hot_key_of_exact_copies(spark, skewed):
@@ -58,7 +61,9 @@ def test_spread_join_splits_a_hot_key_of_exact_copies(spark, skewed):
 
 
 def test_row_index_is_gapless_and_splits_ties(skewed):
-    numbered = sorted(ordering.with_row_index(skewed, ["key"], start=5).select("row_index", "key").collect())
+    numbered = sorted(
+        ordering.with_row_index(skewed, ["key"], start=5).select("row_index", "key").collect()
+    )
     assert [number for number, _ in numbered] == list(range(5, 8005))
     keys = [-1 if key is None else key for _, key in numbered]
     assert keys == sorted(keys)
@@ -95,7 +100,9 @@ def test_pairs_within_all_over_the_globe(spark, reach):
     edges_of_the_map = [(5.0, 180.0), (5.0, -179.9999), (90.0, 0.0), (89.9999, 120.0)]
     points = worldwide(rng, 100) + scattered(rng, 100, width_m=600) + edges_of_the_map
     frame = points_frame(spark, points)
-    distances = ((i, j, brute_force.metres(a, b)) for i, a in enumerate(points) for j, b in enumerate(points))
+    distances = (
+        (i, j, brute_force.metres(a, b)) for i, a in enumerate(points) for j, b in enumerate(points)
+    )
     actual = pairs_within(frame, frame, reach).select("id", "near_id", "distance_m")
     assert_same_rows(actual, (row for row in distances if row[2] <= reach))
 
@@ -109,6 +116,32 @@ def test_nearest_among_a_crowd_and_across_oceans(spark):
     assert_same_rows(found.select("id", "distance_m"), expected)
 
 
+@pytest.mark.parametrize("crowd", [10, 1000])
+def test_counts_around_overlapping_centres_in_and_outside_a_crowd(spark, crowd):
+    rng = random.Random(7)
+    centres = [(rng.randrange(40), *point) for point in scattered(rng, 80, width_m=150)]
+    centres += [(key, *point) for key, point in enumerate(scattered(rng, 30, width_m=2000), 38)]
+    spots = scattered(rng, 900, width_m=120) + scattered(rng, 300, width_m=2000)
+    points = [(rng.choice(["a", "b", None]), *spot) for spot in spots + spots[:50]]
+
+    expected = []
+    for key in {key for key, *_ in centres}:
+        own = [centre for other, *centre in centres if other == key]
+        for kind in ("a", "b", None):
+            spots_of_kind = (spot for other, *spot in points if other == kind)
+            away = [min(brute_force.metres(c, spot) for c in own) for spot in spots_of_kind]
+            if min(away) <= 100:
+                counts = [sum(metres <= radius for metres in away) for radius in (30, 100)]
+                expected.append((key, kind, counts, min(away)))
+    actual = count_around(
+        small_frame(spark, centres, "id bigint, lat double, lng double"),
+        small_frame(spark, points, "kind string, lat double, lng double"),
+        (30, 100),
+        crowd,
+    )
+    assert_same_rows(actual, expected)
+
+
 @pytest.mark.parametrize("scouts", [1, 16])
 def test_chains_find_the_one_close_pair_between_crowds(spark, scouts):
     rng = random.Random(4)

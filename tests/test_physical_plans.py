@@ -37,7 +37,7 @@ def shuffles(plan):
 
 
 def test_a_load_is_one_compiled_pass(spark, awkward_dir, explain):
-    rows = clean_fields(read_exports(spark, [export_folder(spark, awkward_dir)], with_total=True))
+    rows = clean_fields(read_exports(spark, export_folder(spark, awkward_dir), with_total=True))
     assert shuffles(explain(rows)) == 0
     code = explain(rows.sortWithinPartitions("file_year"), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT_BYTES
@@ -84,4 +84,6 @@ def test_work_is_pushed_towards_the_scan(plan, name, expected):
     ],
 )
 def test_no_cross_join_and_no_single_task(plan, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan(name))
+    assert not re.search(
+        "CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan(name)
+    )

@@ -85,7 +85,9 @@ def test_the_latest_day_adds_up_and_older_days_are_ignored(spark, send):
     points = frame(spark, "coordinates", [(9, 1, "가", 1, 37.5, 127.0)])
     feed = partial(send, partial(totals.marker_totals, coordinates=points), "ridership")
     feed([report(1, 3, [5])])
-    assert_same_rows(feed([report(1, 3, [2]), report(1, 2, [90])]), [(9, 1, 37.5, 127.0, day(3), 7)])
+    assert_same_rows(
+        feed([report(1, 3, [2]), report(1, 2, [90])]), [(9, 1, 37.5, 127.0, day(3), 7)]
+    )
 
 
 def test_a_load_that_is_cut_in_two_batches_makes_none_of_its_rows_late(send):
@@ -98,10 +100,18 @@ def test_a_load_that_is_cut_in_two_batches_makes_none_of_its_rows_late(send):
 
 def test_a_late_press_cuts_a_run_and_changes_the_selection(send):
     def action(number, kind, **fields):
-        return {"action_id": number, "session_id": 1, "acted_at": moment(number), "kind": kind, **fields}
+        return {
+            "action_id": number,
+            "session_id": 1,
+            "acted_at": moment(number),
+            "kind": kind,
+            **fields,
+        }
 
     feed = partial(send, sessions.track_map_state, "map_actions")
     on_and_off = [action(1, "category", category="CE7"), action(3, "category", category="CE7")]
-    assert_same_rows(feed([*on_and_off, action(4, "marker", place_id=8)]), [(1, "", 8, 3, moment(4))])
+    assert_same_rows(
+        feed([*on_and_off, action(4, "marker", place_id=8)]), [(1, "", 8, 3, moment(4))]
+    )
     late = action(2, "category", category="CS2")
     assert_same_rows(feed([late, *on_and_off]), [(1, "CE7", 8, 4, moment(4))])

@@ -68,6 +68,13 @@ def test_a_stop_anywhere_in_a_swap_leaves_all_or_nothing(spark, table, monkeypat
     assert_same_rows(spark.table(table.name), [*expected, (9, 2016)])
 
 
+def test_a_swap_of_many_partitions_keeps_every_row_in_its_own(spark):
+    years = range(2000, 2013)
+    many = scratch_table(small_frame(spark, [(y, y) for y in years], "n int, file_year int"))
+    many.update({"n": -F.col("n")})
+    assert_same_rows(many.read(), [(-year, year) for year in years])
+
+
 def test_truncating_keeps_a_year_and_dropping_removes_it(spark, table):
     table.truncate_partition(2015)
     table.drop_partition(2016)
@@ -79,7 +86,9 @@ def test_truncating_keeps_a_year_and_dropping_removes_it(spark, table):
 
 def test_generated_keys_go_on_from_the_highest(spark, table_name):
     keyed = StoredTable(spark, table_name).create("record_id bigint, n int, file_year int")
-    batches = (small_frame(spark, rows, "n int, file_year int") for rows in (ROWS[2:], [], ROWS[:2]))
+    batches = (
+        small_frame(spark, rows, "n int, file_year int") for rows in (ROWS[2:], [], ROWS[:2])
+    )
     assert [maintenance.insert_with_keys(keyed, batch, ["n"]) for batch in batches] == [1, 4, 4]
     assert_same_rows(keyed.read().drop("file_year"), [(1, None), (2, 3), (3, 5), (4, 1), (5, 2)])
 
@@ -108,8 +117,12 @@ def test_a_stopped_merge_can_be_run_again(spark, monkeypatch):
         stop_at_statement(patch, 3)
         maintenance.merge_delivery(*arguments)
     maintenance.merge_delivery(*arguments)
-    assert_same_rows(ridership.read().select("file_year", "station_no", "h05"), [(2018, 1, 7), (2017, 2, 1)])
-    assert_same_rows(spark.table(arguments[2]).select("service_date", "fault"), [("someday", "service_date")])
+    assert_same_rows(
+        ridership.read().select("file_year", "station_no", "h05"), [(2018, 1, 7), (2017, 2, 1)]
+    )
+    assert_same_rows(
+        spark.table(arguments[2]).select("service_date", "fault"), [("someday", "service_date")]
+    )
 
 
 def test_merging_into_a_table_with_load_times_stamps_the_new_rows(spark):
@@ -125,7 +138,9 @@ def test_a_delivery_is_split_into_typed_and_raw_rows(spark, tmp_path):
     typed, quarantine = str(tmp_path / "typed"), str(tmp_path / "quarantine")
     maintenance.split_delivery(frame(spark, "ridership_staging", delivery), typed, quarantine)
     assert_same_rows(spark.read.parquet(typed).select("row_id", "station_no"), [(1, 7)])
-    assert_same_rows(spark.read.parquet(quarantine).select("station_no", "fault"), [(" 7x", "station_no")])
+    assert_same_rows(
+        spark.read.parquet(quarantine).select("station_no", "fault"), [(" 7x", "station_no")]
+    )
 
 
 @pytest.mark.parametrize("statement", [0, 2])

@@ -97,14 +97,15 @@ class Upload:
         ]
 
     def stacked(self) -> list[dict]:
-        return [
-            {
-                column if column and column not in header[:i] else f"{column or 'column'}_{i + 1}": line[i] or None
+        records = []
+        for name, header in self.headers.items():
+            columns = [
+                column if column and column not in header[:i] else f"{column or 'column'}_{i + 1}"
                 for i, column in enumerate(header)
-            }
-            for name, header in self.headers.items()
-            for line in self.lines[name]
-        ]
+            ]
+            for line in self.lines[name]:
+                records.append({column: line[i] or None for i, column in enumerate(columns)})
+        return records
 
     def coordinates(self) -> list[tuple]:
         return [
@@ -232,7 +233,13 @@ def folder(tmp_path):
 
 
 def manifest_for(spark, *names):
-    pairs = {"번호": "station_no", "이름": "station_name", "위도": "LAT", "경도": "lng", "깊이": "depth"}
+    pairs = {
+        "번호": "station_no",
+        "이름": "station_name",
+        "위도": "LAT",
+        "경도": "lng",
+        "깊이": "depth",
+    }
     mappings = [{"source_col": source, "target_col": target} for source, target in pairs.items()]
     return uploads.manifest_from_request(spark, {"file": dict.fromkeys(names, mappings)})
 
@@ -259,16 +266,24 @@ def test_a_failed_write_fails_the_upload(spark, folder):
 
 
 def test_map_build_goes_on_from_the_last_finished_table(spark, folder, tmp_path, monkeypatch):
-    write_lines(tmp_path / "exports" / "2015.csv", [HEADER, export_line("2015-01-01", "1", "가", "승차")])
+    write_lines(
+        tmp_path / "exports" / "2015.csv", [HEADER, export_line("2015-01-01", "1", "가", "승차")]
+    )
     manifest, output = manifest_for(spark, "역 [1].csv"), tmp_path / "map"
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(map_build, "timeband_summary", lambda df: df.selectExpr("int(raise_error('stopped'))"))
+        patch.setattr(
+            map_build, "timeband_summary", lambda df: df.selectExpr("int(raise_error('stopped'))")
+        )
         map_build.build_map(str(tmp_path / "exports"), folder, manifest, str(output))
     assert {path.name for path in output.glob("[!_]*")} == {"ridership", "coordinate"}
 
     unreadable = str(tmp_path / "nowhere")
     for _ in range(2):
         assert map_build.build_map(unreadable, unreadable, manifest, str(output)).count() == 20
-    lines = [line for path in output.glob("map_records/*.json") for line in path.read_bytes().splitlines()]
+    lines = [
+        line
+        for path in output.glob("map_records/*.json")
+        for line in path.read_bytes().splitlines()
+    ]
     place = {"station_no": 1, "title": "가", "lat": 37.5, "lng": 127.0}
     assert place | {"direction": "승차", "band": "24~", "passengers": 1} in map(json.loads, lines)

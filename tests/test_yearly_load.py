@@ -60,11 +60,27 @@ def test_reloading_a_year_leaves_the_files_of_the_others(spark, folder, table_na
         assert stations(yearly_load.reload_year(table, str(folder), 2015)) == [(2015, 9), (2017, 8)]
     assert before & set(table.read().inputFiles()) == {p for p in before if "file_year=2017" in p}
 
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         yearly_load.reload_year(table, str(folder / "mistyped"), 2015)
     assert table.read().count() == 2
 
 
+def test_reloading_keeps_totals_and_does_not_open_other_years(spark, folder, table_name):
+    yearly_load.load_years_with_totals(spark, str(folder), table_name)
+    (folder / "2016.csv.gz").write_bytes(b"not an archive")
+    reloaded = yearly_load.reload_year(StoredTable(spark, table_name), str(folder), 2015)
+    assert dict(reloaded.select("station_no", "total").collect()) == {150: 1, 7: None, 8: None}
+
+
+def test_files_of_one_name_in_two_folders_are_two_files(spark, tmp_path, table_name):
+    load = yearly_load.ResumableLoad(spark, str(tmp_path), table_name)
+    for year in (2015, 2016):
+        write_lines(tmp_path / f"file_year={year}" / "all.csv", [HEADER, export_line("", "1")])
+        assert load.run() == [f"file_year={year}/all.csv"]
+    stored = load.table().read().select("file_name", "file_year")
+    assert_same_rows(stored, [(f"file_year={year}/all.csv", year) for year in (2015, 2016)])
+
+
 def test_resumed_load_rereads_only_unrecorded_files(spark, folder, table_name):
     stopped = yearly_load.ResumableLoad(spark, str(folder), table_name)
     stopped.write(stopped.pending_files())
@@ -83,7 +99,9 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
         write_lines(tmp_path / f"{year}.csv", [str(number) for number in range(1, 1001)])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         lines = read_numbered_lines(spark, str(tmp_path)).collect()
-    assert_same_rows(lines, [(f"{y}.csv", y, n, str(n)) for y in (2015, 2016) for n in range(1, 1001)])
+    assert_same_rows(
+        lines, [(f"{y}.csv", y, n, str(n)) for y in (2015, 2016) for n in range(1, 1001)]
+    )
 
 
 def test_a_long_file_is_restored_in_ordered_parts_with_headers(spark, tmp_path):
