@@ -10,8 +10,8 @@ from faregate.analytics.totals import having, station_points, station_totals
 from faregate.functions.bands import band_sums
 from faregate.functions.geo import finite_degrees
 from faregate.functions.text import first_non_empty, prefixed_id, recode_with_default
-from faregate.operators.ordering import with_row_index
-from faregate.operators.skew import spread_join
+from faregate.operators.ordering import number_copies
+from faregate.operators.skew import scatter, spread_join
 from faregate.operators.thinning import thin_points
 
 # The row of the icon sheet for each place category. Other categories take the first row.
@@ -26,7 +26,7 @@ def locate(summary: DataFrame, coordinates: DataFrame) -> DataFrame:
 
     Repeated points repeat rows, and stations without a point drop out.
     """
-    points = having(coordinates, "station_no").select("station_no", "lat", "lng")
+    points = scatter(having(coordinates, "station_no").select("station_no", "lat", "lng"))
     return spread_join(points, summary, ["station_no"]).select(*summary.columns, "lat", "lng")
 
 
@@ -46,7 +46,7 @@ def to_markers(locations: DataFrame, prefix: str = STATION_PREFIX) -> DataFrame:
         markers = markers.withColumn("title", F.col("station_name"))
     others = [name for name in markers.columns if name not in ("id", "lat", "lng", "title")]
     if "id" not in markers.columns:
-        markers = with_row_index(markers, ["title", "lat", "lng", *others], "id")
+        markers = number_copies(markers, ["title", "lat", "lng", *others], "id")
         markers = markers.withColumn("id", prefixed_id(prefix, F.col("id")))
     return markers.select("id", "lat", "lng", "title", *others)
 

@@ -13,12 +13,13 @@ from faregate.functions.text import WHITE_SPACE, strip_white_space
 STATION_SUFFIX = "역"
 
 
-def compose_unicode(text: Column | str) -> Column:
+def compose_unicode(text: Column | str, lower_case: bool = False) -> Column:
     """Return text in Unicode NFC, in which a Hangul syllable is a single code point."""
 
     @F.pandas_udf("string")
     def nfc(values: pd.Series) -> pd.Series:
-        return values.astype("string").str.normalize("NFC")
+        composed = values.astype("string[python]").str.normalize("NFC")
+        return composed.str.lower() if lower_case else composed
 
     return nfc(text)
 
@@ -30,6 +31,6 @@ def canonical_name(name: Column | str) -> Column:
 
 def matching_name(name: Column | str) -> Column:
     """Also remove case, inner white space, remarks in brackets and the word for "station"."""
-    compact = F.regexp_replace(F.lower(compose_unicode(name)), WHITE_SPACE, "")
+    compact = F.regexp_replace(compose_unicode(name, lower_case=True), WHITE_SPACE, "")
     without_remarks = F.regexp_replace(compact, r"\([^)]*+\)", "")
     return F.regexp_replace(without_remarks, rf"{STATION_SUFFIX}\z", "")

@@ -42,6 +42,12 @@ def is_blank(text: Column | str) -> Column:
     return trim_text(text) == ""
 
 
+def equals_ignoring_case(a: Column, b: Column) -> Column:
+    """Compare short names regardless of case, without ``lower``, which takes seconds to load."""
+    literal = F.regexp_replace(b, r"\p{Punct}", r"\\$0")
+    return F.rlike(a, F.concat(F.lit(r"(?iu)\A"), literal, F.lit(r"\z")))
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Turn empty text into null."""
     return F.nullif(text, F.lit(""))

@@ -109,7 +109,8 @@ def nearest_candidates(
     best_so_far = F.min(_length(_TO_NAMED_POINT)).over(Window.partitionBy(*points.columns))
     in_reach = F.col("_at_least") <= F.col("_reach") + MARGIN_M
 
-    searches = scatter(points).withColumns(cartesian() | {"_reach": F.lit(chord_m(metres))})
+    start = cartesian() | {"_reach": F.lit(chord_m(metres))}
+    searches = scatter(points, *points.columns).withColumns(start)
     carried = [*searches.columns, "_box"]
     for level in _levels(targets, _NEAR_DEGREES, _NEAR_AXES, on, one_point):
         found = (
@@ -197,7 +198,8 @@ def _length(offset: str) -> Column:
 
 
 def _usable_views(views: DataFrame) -> DataFrame:
-    return scatter(views.dropna(subset=BOUNDS).where("south <= north AND west <= east"))
+    upright = views.dropna(subset=BOUNDS).where("south <= north AND west <= east")
+    return scatter(upright, *views.columns)
 
 
 def _levels(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faregate.functions.geo import AXES, MARGIN_M, chord_m, cube
 from faregate.operators.boxes import nearest_candidates
 from faregate.operators.components import connected_components
-from faregate.operators.proximity import pairs_within
+from faregate.operators.proximity import NEAR, pairs_within
 from faregate.operators.skew import spread_join
 from faregate.scratch import checkpoint
 
@@ -87,21 +87,21 @@ def density_clusters(points: DataFrame, metres: float, min_neighbours: int) -> D
     sparse = spots.where("NOT is_full").select("id", *_SPOT)
     counted = (
         pairs_within(spots.select("weight", *_SPOT), sparse, metres)
-        .groupBy("near_id", "near_lat", "near_lng")
-        .agg(F.sum("weight") >= min_neighbours)
+        .groupBy(*(F.col(NEAR + name).alias(name) for name in sparse.columns))
+        .agg((F.sum("weight") >= min_neighbours).alias("is_core"))
     )
     full = spots.where("is_full").selectExpr("id", *_SPOT, "true AS is_core")
-    graded = checkpoint(full.union(counted))
+    graded = checkpoint(full.unionByName(counted))
 
     core = graded.where("is_core").drop("is_core")
     clusters = connected_components(chain_links(core, metres)).toDF("id", "cluster_id")
-    core = checkpoint(core.join(clusters, "id").select(*_SPOT, "cluster_id"))
+    core = checkpoint(core.join(clusters, "id").selectExpr(*_SPOT, "cluster_id", "'core' AS role"))
     border = (
         pairs_within(core, graded.where("NOT is_core").select(*_SPOT), metres)
-        .groupBy("near_lat", "near_lng")
-        .agg(F.min("cluster_id"))
+        .groupBy(*(F.col(NEAR + name).alias(name) for name in _SPOT))
+        .agg(F.min("cluster_id").alias("cluster_id"), F.lit("border").alias("role"))
     )
-    roles = core.withColumn("role", F.lit("core")).union(border.withColumn("role", F.lit("border")))
+    roles = core.unionByName(border)
     labelled = spread_join(points, roles, _SPOT, "left").fillna({"role": "noise"})
     return labelled.select("id", "role", "cluster_id")
 

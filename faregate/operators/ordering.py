@@ -6,14 +6,15 @@ before it amount to.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from faregate.operators.skew import scatter
 from faregate.scratch import checkpoint
 
 SLICE = "_slice"
+COPIES_PER_RUN = 1000
 
 _SERIAL = "_serial"
 _ORIGIN = "_origin"
@@ -41,13 +42,37 @@ def with_row_index(
 ) -> DataFrame:
     """Number all rows consecutively along an order. Tied rows take their numbers in any order."""
     sliced = cut_into_slices(df, order_by)
-    slices = sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.min(_SERIAL)).collect())
-    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
-    first_numbers = accumulate((size for _, size, _ in slices), initial=start)
-    for (number, _, first_serial), first_number in zip(slices, first_numbers, strict=False):
-        shifts[number] = first_number - first_serial
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[{SLICE}]"
-    return sliced.withColumn(name, F.expr(f"{_SERIAL} + {shift}")).drop(SLICE, _SERIAL)
+    sizes = sliced.groupBy(SLICE).agg(F.count("*"), F.min(_SERIAL))
+    return sliced.withColumn(name, F.col(_SERIAL) + _shift(sizes, start)).drop(SLICE, _SERIAL)
+
+
+def number_copies(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Number rows from 0 like :func:`with_row_index`, for a table that is mostly exact copies.
+
+    Only the distinct rows are sorted. Each is then repeated under its range of numbers, a long
+    range by several tasks.
+    """
+    sliced = cut_into_slices(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), order_by)
+    sizes = sliced.groupBy(SLICE).agg(F.sum("_copies"), F.lit(0))
+    so_far = F.sum("_copies").over(Window.partitionBy(SLICE).orderBy(_SERIAL))
+    runs = sliced.withColumn("_end", so_far + _shift(sizes, 0)).selectExpr(
+        "*", f"explode(sequence(_end - _copies, _end - 1, {COPIES_PER_RUN})) AS _first"
+    )
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_RUN}, _end) - 1))")
+    return scatter(runs, "_first").select(*df.columns, numbers.alias(name))
+
+
+def _shift(sizes: DataFrame, start: int) -> Column:
+    """Return what to add to a slice's own numbers so that they follow those of the earlier slices.
+
+    ``sizes`` has one row per slice: the slice, its number of rows, and its first own number.
+    """
+    shifts = {}
+    for number, rows, first_own in sorted(sizes.collect()):
+        shifts[number] = start - first_own
+        start += rows
+    listed = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
+    return F.expr(f"array({listed})[{SLICE}]")
 
 
 def with_preceding(

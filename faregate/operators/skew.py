@@ -20,11 +20,11 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def scatter(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all tasks, by the keys or else by all columns, ahead of heavy work per row.
+    """Deal rows out to all tasks, by the keys or else in turn, ahead of heavy work per row.
 
     Adaptive execution sizes tasks by their input, and would give a small table to a single one.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *(keys or df.columns))
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
 def spread_join(
@@ -47,20 +47,23 @@ def spread_join(
         return rows.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salts = _salts_per_key(rows, key_hash)
+    hot_keys = {} if fits_broadcast(rows) else _hot_keys(rows, key_hash)
+    if not hot_keys:
+        return rows.join(lookup, keys, how)
+
+    entries = ", ".join(f"{key}L, {tasks}" for key, tasks in hot_keys.items())
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
     salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _salts_per_key(rows: DataFrame, key_hash: Column) -> Column:
-    """Return an expression for the number of tasks that a key's rows should go to."""
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Map the hash of each key that overfills a task to the number of tasks it would fill."""
     frequent, total = (
         rows.select(key_hash.alias("key"))
         .selectExpr(f"approx_top_k(key, {_HOT_KEYS}, {_TRACKED_KEYS})", "count(*)")
         .first()
     )
-    tasks = shuffle_partitions(rows.sparkSession)
-    entries = [f"{key}L, {math.ceil(count / total * tasks)}" for key, count in frequent]
-    salts = F.expr(f"map({', '.join(entries)})").cast("map<bigint, int>")
-    return F.coalesce(F.try_element_at(salts, key_hash), F.lit(1))
+    rows_per_task = total / shuffle_partitions(rows.sparkSession)
+    return {key: math.ceil(n / rows_per_task) for key, n in frequent if n > rows_per_task}

@@ -15,6 +15,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,16 @@ _TO_ADOPT = "faregate.swap.adopt"
 _PROGRESS = "faregate.progress"
 
 
+class _Values(dict[str, str]):
+    """The values of one statement, by name. PySpark 4.1 shuffles more than four positional ones."""
+
+    def bind(self, value: str) -> str:
+        """Add a value and return its marker."""
+        name = f"value{len(self)}"
+        self[name] = value
+        return f":{name}"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A managed table divided by one integer column, which is never null."""
@@ -93,9 +104,11 @@ class StoredTable:
         self._insert(rows, overwrite=True)
 
     def truncate_partition(self, value: int) -> None:
-        """Empty a partition and keep it in the table."""
-        self.drop_partition(value)
-        self._alter(f"ADD {self._partition(value)}")
+        """Empty a partition and keep it in the table. An absent one changes nothing."""
+        self._finish_swap()
+        partition = f"{self._sql_name} {self._partition(value)}"
+        if self.spark.sql(f"SHOW PARTITIONS {partition}").collect():
+            self.spark.sql(f"TRUNCATE TABLE {partition}")
 
     def drop_partition(self, value: int) -> None:
         """Remove a partition with its data. An absent one changes nothing."""
@@ -151,9 +164,10 @@ class StoredTable:
 
     def _stage(self, partitions: Sequence[int], rows: DataFrame) -> str:
         """Write rows to a fresh folder that readers of the table do not see, and return it."""
-        folder = f"{self._describe()['location']}/{unique_name('swap')}"
+        description = self._describe()
+        folder = f"{description['location']}/{unique_name('swap')}"
         stored_form = rows.to(self.spark.table(self._sql_name).schema)
-        stored_form.write.partitionBy(self.partition_column).parquet(folder)
+        stored_form.write.partitionBy(*description["partition_columns"]).parquet(folder)
         expected = {f"{self.partition_column}={value}" for value in partitions}
         if strays := set(files.subfolders(self.spark, folder)) - expected:
             raise ValueError(f"Rows would move into other partitions: {sorted(strays)}")
@@ -161,8 +175,9 @@ class StoredTable:
 
     def _commit(self, properties: Mapping[str, str]) -> None:
         self._finish_swap()
-        pairs = ", ".join(f"'{key}' = :value{i}" for i, key in enumerate(properties))
-        self._alter(f"SET TBLPROPERTIES ({pairs})", *properties.values())
+        values = _Values()
+        pairs = ", ".join(f"'{key}' = {values.bind(value)}" for key, value in properties.items())
+        self._alter(f"SET TBLPROPERTIES ({pairs})", values)
         self._finish_swap()
 
     def _finish_swap(self) -> None:
@@ -173,24 +188,29 @@ class StoredTable:
             self._alter(f"DROP IF EXISTS {old}")
             self._alter(f"UNSET TBLPROPERTIES ('{_TO_DROP}')")
         if _TO_ADOPT in properties:
-            staged = self._staged(json.loads(properties[_TO_ADOPT])["folder"])
-            if staged:
-                new = (f"{self._partition(p)} LOCATION :value{i}" for i, p in enumerate(staged))
-                self._alter(f"ADD IF NOT EXISTS {' '.join(new)}", *staged.values())
+            self._adopt(json.loads(properties[_TO_ADOPT])["folder"])
             self._alter(f"UNSET TBLPROPERTIES ('{_TO_ADOPT}')")
 
+    def _adopt(self, folder: str) -> None:
+        """Register the lowest-level partitions of a staged folder where they lie."""
+        levels = self._describe()["partition_columns"]
+        paths = [folder]
+        for _ in levels:
+            paths = [f"{p}/{name}" for p in paths for name in files.subfolders(self.spark, p)]
+        values, partitions = _Values(), []
+        for path in paths:
+            names = (name.partition("=") for name in path.split("/")[-len(levels) :])
+            spec = ", ".join(f"{quoted(key)} = {values.bind(unquote(v))}" for key, _, v in names)
+            partitions.append(f"PARTITION ({spec}) LOCATION {values.bind(path)}")
+        if partitions:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(partitions)}", values)
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self._finish_swap()
         rows.select(*map(quoted, self.columns())).write.insertInto(self._sql_name, overwrite)
 
-    def _staged(self, folder: str) -> dict[int, str]:
-        names = files.subfolders(self.spark, folder)
-        return {int(n.partition("=")[2]): f"{folder}/{n}" for n in names}
-
-    def _alter(self, action: str, *values: str) -> None:
-        # The markers are named because PySpark 4.1 shuffles more than four positional ones.
-        args = {f"value{i}": value for i, value in enumerate(values)}
-        self.spark.sql(f"ALTER TABLE {self._sql_name} {action}", args=args)
+    def _alter(self, action: str, values: _Values | None = None) -> None:
+        self.spark.sql(f"ALTER TABLE {self._sql_name} {action}", args=values)
 
     def _describe(self) -> dict:
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name} AS JSON")

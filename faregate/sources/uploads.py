@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.delimited import split_fields, unquote
-from faregate.functions.text import empty_to_null, is_blank, strip_white_space
+from faregate.functions.text import empty_to_null, equals_ignoring_case, is_blank, strip_white_space
 from faregate.schema import TABLE_SCHEMAS
 from faregate.session import session_settings, small_frame
 from faregate.sources import files
@@ -121,17 +121,20 @@ def check_manifest(manifest: DataFrame, upload_files: DataFrame) -> DataFrame:
     and as ``status`` the first thing that stands in the way of loading it, or else ``ok``.
     """
     name = F.col("file_name")
-    targets = F.transform("mappings", lambda mapping: F.lower(mapping.target_col))
 
     def lacks_single_source(mapping: Column) -> Column:
         return F.size(F.filter("columns", lambda column: column == mapping.source_col)) != 1
 
+    def lacks_own_target(target: Column) -> Column:
+        rivals = F.filter("mappings.target_col", lambda other: equals_ignoring_case(other, target))
+        return F.size(rivals) != 1
+
     status = (
         F.when(F.col("mappings").isNull(), "unlisted")
         .when(name.startswith("/") | name.contains(".."), "unsafe_name")
         .when(F.col("columns").isNull(), "missing_file")
         .when(F.exists("mappings", lacks_single_source), "unknown_column")
-        .when(F.size(F.array_distinct(F.array_compact(targets))) < F.size(targets), "bad_target")
+        .when(F.exists("mappings.target_col", lacks_own_target), "bad_target")
         .otherwise(LOADABLE)
     )
     entries = manifest.join(parse_headers(upload_files), "file_name", "full")

@@ -40,6 +40,7 @@ def test_a_parameter_is_a_value_and_never_statement_text(spark, awkward_dir):
     register_tables(spark, awkward_dir)
     statement = "SELECT * FROM places WHERE category = :code"
     assert not run_statement(spark, statement, {"code": "CE7"}).isEmpty()
+    # An injection attempt, made up for the test.
     assert run_statement(spark, statement, {"code": "CE7' OR '1' = '1"}).isEmpty()
 
 

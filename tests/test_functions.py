@@ -21,6 +21,10 @@ CASES = {
     "spaces": (text.trim_text, {" 가 나 ": "가 나", " \t가": "\t가", "  ": ""}),
     "commas": (text.strip_thousands, {"1,234,567": "1234567", ",": ""}),
     "white space": (text.strip_white_space, {"\t가 나\N{IDEOGRAPHIC SPACE}\n": "가 나"}),
+    "case": (
+        lambda c: text.equals_ignoring_case(c, F.lit("É.lat(")),
+        {"é.LAT(": True, "Éxlat(": False, "É.lat(s": False, None: None},
+    ),
     "integers": (
         text.parse_integer,
         {" 150 ": 150, "0150": 150, "+7": 7, str(-(2**63)): -(2**63)}

@@ -71,6 +71,14 @@ def test_row_index_is_gapless_and_splits_ties(skewed):
     assert max(size for _, size in slices.collect()) < 2000
 
 
+def test_copies_get_the_same_numbers_and_are_written_by_several_tasks(skewed):
+    keys = skewed.select("key")
+    numbered = ordering.number_copies(keys, ["key"], "n")
+    assert_same_rows(numbered, ordering.with_row_index(keys, ["key"], "n").collect())
+    placed = numbered.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == 0}) > 1
+
+
 def test_preceding_aggregates_equal_a_window(skewed):
     rows = skewed.dropna()
     value = F.when(F.col("id") % 7 > 2, F.col("id") * 37 % 1001)

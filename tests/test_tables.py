@@ -79,6 +79,7 @@ def test_truncating_keeps_a_year_and_dropping_removes_it(spark, table):
     table.truncate_partition(2015)
     table.drop_partition(2016)
     table.drop_partition(1999)
+    table.truncate_partition(1999)
     assert_same_rows(table.read(), [(5, 2017)])
     partitions = spark.sql(f"SHOW PARTITIONS {table.name}")
     assert_same_rows(partitions, [("file_year=2015",), ("file_year=2017",)])

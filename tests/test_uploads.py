@@ -170,6 +170,7 @@ def test_upload_transcode(spark, any_dir):
 
 
 def test_transcoding_every_pair_of_bytes(spark, tmp_path):
+    # Made-up lines, about half of them deliberately damaged.
     pairs = [bytes([lead, trail]) for lead in range(127, 256) for trail in range(32, 256)]
     lines = [(number, "all.csv", line) for number, line in enumerate([*pairs, b"cut \xb0"])]
     text, quarantine = tmp_path / "text", str(tmp_path / "quarantine")

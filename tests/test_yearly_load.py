@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from faregate.jobs import yearly_load
 from faregate.session import session_settings
@@ -67,6 +68,7 @@ def test_reloading_a_year_leaves_the_files_of_the_others(spark, folder, table_na
 
 def test_reloading_keeps_totals_and_does_not_open_other_years(spark, folder, table_name):
     yearly_load.load_years_with_totals(spark, str(folder), table_name)
+    # A made-up corrupt file, which would fail the reload if it were scanned.
     (folder / "2016.csv.gz").write_bytes(b"not an archive")
     reloaded = yearly_load.reload_year(StoredTable(spark, table_name), str(folder), 2015)
     assert dict(reloaded.select("station_no", "total").collect()) == {150: 1, 7: None, 8: None}
@@ -94,6 +96,16 @@ def test_resumed_load_rereads_only_unrecorded_files(spark, folder, table_name):
     assert stations(resumed.table().read()) == [(2015, 7), (2015, 150), (2016, 5), (2017, 8)]
 
 
+def test_a_table_divided_by_file_can_be_changed_and_reloaded(spark, folder, table_name):
+    write_lines(folder / "late" / "2015 = 100%.csv", [HEADER, export_line("2015-03-01", "4")])
+    load = yearly_load.ResumableLoad(spark, str(folder), table_name)
+    load.run()
+    before = load.table().read().collect()
+    load.table().delete(F.col("station_no") == 7)
+    assert_same_rows(spark.table(table_name), [row for row in before if row.station_no != 7])
+    assert_same_rows(yearly_load.reload_year(load.table(), str(folder), 2015), before)
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path):
     for year in (2015, 2016):
         write_lines(tmp_path / f"{year}.csv", [str(number) for number in range(1, 1001)])
