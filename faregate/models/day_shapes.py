@@ -61,13 +61,14 @@ def _score_station(station: pa.Table, network: np.ndarray) -> pa.Table:
     station = station.sort_by([("service_date", "ascending"), ("kind", "ascending")])
     curves, kinds = _root_shares(to_matrix(station["counts"])), station["kind"].to_numpy()
 
-    totals = network.copy()
-    np.add.at(totals, kinds, curves)
-    normal = (totals[kinds] - curves) / np.bincount(kinds)[kinds, None]
-    distance = np.linalg.norm(curves - normal, axis=1) / np.sqrt(2)
-    score = distance.copy()
+    normal = np.empty_like(curves)
+    distance, score = np.empty((2, len(curves)))
     for kind in np.unique(kinds):
-        score[kinds == kind] /= max(np.median(distance[kinds == kind]), MIN_USUAL_DISTANCE)
+        peers = kinds == kind
+        own = curves[peers]
+        normal[peers] = (own.sum(axis=0) - own + network[kind]) / len(own)
+        distance[peers] = np.linalg.norm(own - normal[peers], axis=1) / np.sqrt(2)
+        score[peers] = distance[peers] / max(np.median(distance[peers]), MIN_USUAL_DISTANCE)
 
     by_score = np.argsort(-score, kind="stable")
     _, first_of_date = np.unique(station["service_date"].to_numpy()[by_score], return_index=True)

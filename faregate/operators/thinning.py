@@ -33,7 +33,7 @@ def thin_points(points: DataFrame, metres: float, per_tile: int = POINTS_PER_TIL
     among equals the lower id.
     """
     points = checkpoint(points.select(*_POINT))
-    shown = points.limit(0)
+    shown = points.where(F.lit(False))
     undecided = points
     for sweep in count():
         if undecided.isEmpty():

@@ -50,7 +50,7 @@ def read_exports(
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a folder like :func:`read_exports`, as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(RAW_EXPORT_FIELDS).options(**_CSV_OPTIONS)
-    scan = reader.option("maxFilesPerTrigger", files_per_batch).csv(folder)
+    scan = reader.option("maxFilesPerTrigger", files_per_batch).csv(*files.literal_paths([folder]))
     return _with_origin(scan, folder, EXPORT_FIELDS)
 
 

@@ -8,6 +8,7 @@ tasks write one large file.
 import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -102,17 +103,19 @@ def literal_paths(paths: Iterable[str]) -> list[str]:
 
 
 def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[bytes]:
-    """Return the first line of each uncompressed file, without reading the rest of it."""
+    """Return the first line of each file, compressed or not, without reading the rest of it."""
     stream_reader = getattr(spark._jvm, "java.io.InputStreamReader")
     line_reader = getattr(spark._jvm, "java.io.BufferedReader")
+    codec_factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codecs = codec_factory(spark._jsc.hadoopConfiguration())
 
     def first_line(path: str) -> bytes:
         filesystem, resolved = resolve(spark, path)
-        lines = line_reader(stream_reader(filesystem.open(resolved), "ISO-8859-1"))
-        try:
+        stream = filesystem.open(resolved)
+        if (codec := codecs.getCodec(resolved)) is not None:
+            stream = codec.createInputStream(stream)
+        with closing(line_reader(stream_reader(stream, "ISO-8859-1"))) as lines:
             return (lines.readLine() or "").encode("ISO-8859-1")
-        finally:
-            lines.close()
 
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         return list(pool.map(first_line, paths))

@@ -1,6 +1,7 @@
 """Reading from and writing to a SQL database over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from faregate.functions.geo import finite_or_null
 from faregate.operators.columns import quoted
+from faregate.scratch import unique_name
 from faregate.session import is_local
 
 URL_SETTING = "spark.faregate.jdbc.url"
@@ -65,6 +67,14 @@ class Database:
         """Have the database count a table."""
         return int(self.query(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0])
 
+    def drop(self, table: str) -> None:
+        """Remove a table from the database."""
+        properties = getattr(self.spark._jvm, "java.util.Properties")()
+        properties.putAll(dict(self.options))
+        connect = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection
+        with closing(connect(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(f"DROP TABLE {table}")
+
     def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True, **self.options}
         return self.spark.read.format("jdbc").options(**options)
@@ -93,3 +103,14 @@ def session_database(spark: SparkSession) -> Database:
     if not is_local(spark):
         raise RuntimeError(f"Executors cannot see an in-process database. Set {URL_SETTING}.")
     return Database(spark, _EMBEDDED_URL, {"pushDownPredicate": "false"})
+
+
+@contextmanager
+def scratch_database_table(rows: DataFrame) -> Iterator[tuple[Database, str]]:
+    """Keep rows in a new table of the session's database for the length of a ``with`` block."""
+    database, table = session_database(rows.sparkSession), unique_name("faregate")
+    database.overwrite(rows, table)
+    try:
+        yield database, table
+    finally:
+        database.drop(table)

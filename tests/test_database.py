@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from faregate.jobs.database_copy import copy_from_database
 from faregate.jobs.statements import register_tables, run_statement
 from faregate.scratch import unique_name
-from faregate.sources.jdbc import Database, session_database
+from faregate.sources.jdbc import Database, scratch_database_table, session_database
 from faregate.sources.tables import StoredTable
 from tests.building import frame, report
 from tests.comparing import assert_same_rows
@@ -36,6 +36,13 @@ def test_a_copy_that_lacks_rows_is_an_error(spark, source, table_name, monkeypat
         copy_from_database(session_database(spark), source[0], StoredTable(spark, table_name))
 
 
+def test_a_scratch_table_is_gone_after_its_block(spark):
+    with scratch_database_table(spark.range(3)) as (database, table):
+        assert database.row_count(table) == 3
+    with pytest.raises(Exception, match=f"(?i){table}"):
+        database.row_count(table)
+
+
 def test_a_parameter_is_a_value_and_never_statement_text(spark, awkward_dir):
     register_tables(spark, awkward_dir)
     statement = "SELECT * FROM places WHERE category = :code"

@@ -12,7 +12,7 @@ import pytest
 from faregate.models import day_shapes, direction, flows, forecast, profiles, surroundings
 from faregate.plans import models
 from faregate.plans.markers import marker_thinning
-from faregate.schema import ALIGHTING, BOARDING, DIRECTIONS
+from faregate.schema import ALIGHTING, BANDS, BOARDING, DIRECTIONS
 from faregate.sources.dataset import read_tables
 from tests import brute_force
 from tests.building import METRE, day, frame, read_rows, report
@@ -193,6 +193,16 @@ def test_outlook_continues_the_weekly_pattern_of_active_stations(spark):
     assert_same_rows(outlook, [(1, day(on), 10.0 + on % 7) for on in range(70, 84)])
 
 
+def test_outlook_covers_two_weeks_of_every_active_station(spark, any_dir):
+    totals = brute_force.day_totals(any_dir)
+    last = max(max(days) for days in totals.values())
+    active = [s for s, days in totals.items() if len(days) >= 28 and (last - max(days)).days < 14]
+    expected = [(station, last + timedelta(days=n)) for station in active for n in range(1, 15)]
+    found = models.ridership_outlook(spark, any_dir).collect()
+    assert_same_rows((row[:2] for row in found), expected)
+    assert all(0 <= row.predicted < np.inf for row in found)
+
+
 def test_direction_recovery_answers_test_rows_and_unlabelled_rows(spark, any_dir):
     expected = [
         (row["service_date"], row["station_no"], row["direction"], brute_force.size(row))
@@ -243,6 +253,33 @@ def test_surroundings_predict_well_without_seeing_the_station(spark, data_dir):
     assert unseen.where(own).first().predicted == pytest.approx(known[0].predicted, rel=1e-12)
 
 
+def test_day_shape_scores(spark, any_dir):
+    def curve(counts):
+        return np.sqrt(counts / max(counts.sum(), 1))
+
+    network, reports = Counter(), defaultdict(Counter)
+    for row in read_rows(any_dir, "ridership"):
+        station, on = row["station_no"], row["service_date"]
+        if station is not None and on and row["direction"] in DIRECTIONS:
+            kind = row["direction"], on.weekday() >= 5
+            counts = np.array([max(row[band] or 0, 0) for band in BANDS])
+            network[kind] += counts
+            reports[station, kind][on] += counts
+
+    scores = Counter()
+    for (station, kind), days in reports.items():
+        curves = np.array([*map(curve, days.values()), curve(network[kind])])
+        distances = [
+            np.linalg.norm(curves[i] - np.delete(curves, i, axis=0).mean(axis=0)) / np.sqrt(2)
+            for i in range(len(days))
+        ]
+        usual = max(np.median(distances), day_shapes.MIN_USUAL_DISTANCE)
+        for on, distance in zip(days, distances, strict=True):
+            scores[station, on] = max(scores[station, on], distance / usual)
+    found = models.unusual_day_shapes(spark, any_dir).select("station_no", "service_date", "score")
+    assert_same_rows(found, ((*key, float(score)) for key, score in scores.items()))
+
+
 def test_an_event_and_a_dead_counter_stand_out_but_a_busy_day_does_not(spark):
     rng = random.Random(1)
     curves = [[rng.randrange(90, 110) for _ in range(20)] for _ in range(42)]
@@ -266,6 +303,19 @@ def test_an_event_and_a_dead_counter_stand_out_but_a_busy_day_does_not(spark):
     )
 
 
+def test_diversions_go_from_closed_stations_to_their_neighbours(spark, any_dir):
+    totals, points = brute_force.day_totals(any_dir), brute_force.station_points(any_dir)
+    found = models.closure_diversion(spark, any_dir).collect()
+    assert len({row[:2] for row in found}) == len(found) > 0
+    for row in found:
+        days = totals[row.closed_no].values()
+        apart = brute_force.metres(points[row.closed_no], points[row.neighbour_no])
+        assert min(days) < 0.1 * max(days)
+        assert row.closed_no != row.neighbour_no
+        assert pytest.approx(apart) == row.distance_m <= 2000
+        assert abs(row.diverted_per_day) <= row.lost_per_day
+
+
 def test_closure_diversion_finds_the_planted_shares(spark):
     east_m = {1: 0, 2: 600, 3: -1500, **{station: 9000 * station for station in range(4, 12)}}
     closure_days, holiday = (8, 16), 16

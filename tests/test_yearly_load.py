@@ -1,5 +1,6 @@
 """Loading real files from a folder. The faulty lines are made up for the tests."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -66,12 +67,20 @@ def test_reloading_a_year_leaves_the_files_of_the_others(spark, folder, table_na
     assert table.read().count() == 2
 
 
-def test_reloading_keeps_totals_and_does_not_open_other_years(spark, folder, table_name):
+def test_reloading_keeps_totals_also_of_compressed_files(spark, folder, table_name):
     yearly_load.load_years_with_totals(spark, str(folder), table_name)
+    lines = f"{HEADER},합계\r\n{export_line('2015-05-05', '9', width=25)}\r\n"
+    (folder / "2015 more.csv.gz").write_bytes(gzip.compress(lines.encode()))
+    reloaded = yearly_load.reload_year(StoredTable(spark, table_name), str(folder), 2015)
+    totals = dict(reloaded.select("station_no", "total").collect())
+    assert totals == {150: 1, 7: None, 8: None, 9: 1}
+
+
+def test_reloading_does_not_scan_the_files_of_other_years(spark, folder, table_name):
+    yearly_load.load_years(spark, str(folder), table_name)
     # A made-up corrupt file, which would fail the reload if it were scanned.
     (folder / "2016.csv.gz").write_bytes(b"not an archive")
-    reloaded = yearly_load.reload_year(StoredTable(spark, table_name), str(folder), 2015)
-    assert dict(reloaded.select("station_no", "total").collect()) == {150: 1, 7: None, 8: None}
+    assert yearly_load.reload_year(StoredTable(spark, table_name), str(folder), 2015).count() == 3
 
 
 def test_files_of_one_name_in_two_folders_are_two_files(spark, tmp_path, table_name):
