@@ -9,6 +9,7 @@ from faregate.analytics.timebands import timeband_summary
 from faregate.functions.bands import band_total
 from faregate.functions.dates import local_time
 from faregate.scratch import checkpoint
+from faregate.sources.dataset import where_skipping_files
 from faregate.sources.tables import StoredTable
 
 TIMEBAND_SUMMARY = "station_timeband_summary"
@@ -41,10 +42,11 @@ def refresh_monthly_summary(
     out a load that may still be running.
     """
     fresh = ridership
-    if mark := summary.progress():
-        fresh = fresh.where(F.col("loaded_at") > local_time(datetime.fromisoformat(mark)))
     if loaded_until:
         fresh = fresh.where(F.col("loaded_at") <= local_time(loaded_until))
+    if mark := summary.progress():
+        after_mark = F.col("loaded_at") > local_time(datetime.fromisoformat(mark))
+        fresh = where_skipping_files(fresh, after_mark)
     as_summary_rows = {
         "month_start": F.trunc("service_date", "month"),
         "service_year": F.coalesce(F.year("service_date"), F.lit(0)),

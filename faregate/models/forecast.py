@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.analytics.totals import day_totals
+from faregate.functions.dates import is_weekend
 from faregate.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -36,12 +37,10 @@ def forecast(history: DataFrame, targets: DataFrame, min_history: int = 28) -> D
     """
     weekday = F.weekday("service_date")
     latest_first = Window.partitionBy("station_no").orderBy(F.desc("service_date"))
-    same_weekday = Window.partitionBy("station_no", "weekday")
     model = (
         history.withColumn("weekday", weekday)
         .withColumn("is_recent", F.row_number().over(latest_first) <= RECENT_DAYS)
-        .withColumn("usual", F.median("passengers").over(same_weekday))
-        .withColumn("mean", F.avg("passengers").over(same_weekday))
+        .transform(_with_usual_totals)
         .groupBy("station_no")
         .agg(
             F.count("*").alias("days"),
@@ -90,6 +89,30 @@ def backtest(ridership: DataFrame, horizon: int = 14) -> Backtest:
     return Backtest(forecasts.drop("baseline"), model_error, baseline_error)
 
 
+def _with_usual_totals(history: DataFrame) -> DataFrame:
+    """Add the ``usual`` and the ``mean`` total of each row's station and ``weekday``.
+
+    The median of a few noisy days is unsure. So its gap to the median of all weekdays, or of all
+    weekends, is believed only as far as it stands out from two standard errors.
+    """
+    like_days = Window.partitionBy("station_no", "weekend")
+    same_weekday = Window.partitionBy("station_no", "weekend", "weekday")
+    return (
+        history.withColumn("weekend", is_weekend("service_date"))
+        .select(
+            "*",
+            F.median("passengers").over(like_days).alias("pooled"),
+            F.median("passengers").over(same_weekday).alias("own"),
+            F.avg("passengers").over(same_weekday).alias("mean"),
+            F.variance("passengers").over(same_weekday).alias("variance"),
+            F.count("*").over(same_weekday).alias("samples"),
+        )
+        .withColumn("gap", F.col("own") - F.col("pooled"))
+        .withColumn("belief", F.expr("try_divide(gap * gap, gap * gap + 4 * variance / samples)"))
+        .selectExpr(*history.columns, "pooled + gap * coalesce(belief, 0) AS usual", "mean")
+    )
+
+
 def _with_days_left(totals: DataFrame) -> DataFrame:
     """Add how many days each date lies before the last one in the data."""
     totals = checkpoint(totals)

@@ -1,6 +1,7 @@
 """Reading a data set: a folder with one Parquet file or folder per table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from faregate.schema import TABLE_SCHEMAS
 
@@ -20,6 +21,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def where_skipping_files(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter by a condition that Parquet statistics cannot serve, as on a ``timestamp_ntz``.
+
+    A first pass reads only the condition's columns, to find the files that have a match. The
+    other columns are then read from those files alone.
+    """
+    matching = rows.where(condition)
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return matching
+    file_key = "xxhash64(_metadata.file_path)"
+    keys = [f"{row[0]}L" for row in matching.selectExpr(file_key).distinct().collect()]
+    return matching.where(f"{file_key} IN ({', '.join(keys)})" if keys else "false")
+
+
 def write_parquet(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet folder and return it as read back, in the column order of ``df``."""
     df.write.partitionBy(*partition_by).parquet(folder)

@@ -1,8 +1,8 @@
 """Writing a stream to stored tables so that a replayed batch changes nothing.
 
 None of the jobs sets a watermark, because rows come months late and must still count. State is
-therefore kept in RocksDB rather than on the heap. It is keyed like the result, and partial
-aggregation shrinks a hot key before the shuffle.
+therefore kept in RocksDB rather than on the heap. All of it belongs to aggregations, so a hot key
+shrinks before the shuffle.
 """
 
 from collections.abc import Callable, Sequence

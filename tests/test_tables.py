@@ -2,15 +2,16 @@
 
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from faregate.jobs import maintenance, summaries
 from faregate.jobs.yearly_load import YEARLY_COLUMNS
-from faregate.schema import BOARDING
+from faregate.schema import BOARDING, TABLE_SCHEMAS
 from faregate.session import small_frame
 from faregate.sources.tables import StoredTable, scratch_table
-from tests.building import day, frame, moment, report
+from tests.building import arrow_table, day, frame, moment, report
 from tests.comparing import assert_same_rows
 
 ROWS = [(1, 2015), (2, 2015), (3, 2016), (None, 2016), (5, 2017)]
@@ -156,3 +157,20 @@ def test_a_restarted_refresh_counts_nothing_twice(spark, table_name, monkeypatch
         summaries.refresh_monthly_summary(summary, ridership)
         figures = summary.read().select("row_count", "passengers", "last_loaded_at")
         assert_same_rows(figures, [(3, 60, moment(5))])
+
+
+def test_a_refresh_reads_no_counts_from_files_that_it_has_summarized(spark, table_name, tmp_path):
+    def refresh():
+        ridership = spark.read.schema(TABLE_SCHEMAS["ridership"]).parquet(str(tmp_path))
+        summaries.refresh_monthly_summary(summary, ridership)
+
+    summary = summaries.monthly_summary_table(spark, table_name)
+    old, new = (arrow_table("ridership", [report(loaded_at=moment(n))]) for n in (0, 5))
+    pq.write_table(old, tmp_path / "old.parquet")
+    refresh()
+    # Made-up damage: reading the old file's counts again would now fail.
+    unreadable = old.drop_columns("h05").append_column("h05", [["text"]])
+    pq.write_table(unreadable, tmp_path / "old.parquet")
+    pq.write_table(new, tmp_path / "new.parquet")
+    refresh()
+    assert_same_rows(summary.read().select("row_count", "passengers"), [(2, 40)])
