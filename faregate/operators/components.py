@@ -7,7 +7,7 @@ a fixed share of its nodes each time, and the number of levels is logarithmic.
 """
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from faregate.operators.skew import spread_join
 from faregate.scratch import checkpoint
 
+# Arrow batches have 10,000 rows unless the session says otherwise.
+_BATCHES_AT_ONCE = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of a graph, given as two bigint columns without nulls.
@@ -27,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     levels = []
     for seed in count():
-        # A node has at most one row per partition here, so this window cannot grow with the data.
+        # A node has one row per group of batches here, so even a hub's window stays small.
         lowest_root = F.min("root").over(Window.partitionBy("node"))
         members = checkpoint(_local_components(edges, seed).withColumn("component", lowest_root))
         levels.append(members.where("root = component").select("node", "component"))
@@ -54,17 +57,23 @@ def _local_components(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each edge's higher root under its lower one, and flatten, until no edge is left."""
-    blocks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not blocks:
-        return
-    nodes, ends = np.unique(np.hstack(blocks), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while ends.size:
+    """Label the nodes of a partition, holding a bounded number of its edges at a time."""
+    for group in batched(batches, _BATCHES_AT_ONCE):
+        blocks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in group]
+        nodes, ends = np.unique(np.hstack(blocks), return_inverse=True)
+        root = merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))
+        yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+
+
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Given the lowest connected node of each, return it after adding edges as two rows of ends.
+
+    Each edge's higher root is hooked under its lower one, and all is flattened, until none is left.
+    """
+    root, ends = root.copy(), root[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, jumped := root[root]):
             root = jumped
         ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+    return root

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from faregate.operators.skew import scatter
 from faregate.scratch import checkpoint
+from faregate.session import spare_name
 
 SLICE = "_slice"
 COPIES_PER_RUN = 1000
 
 _SERIAL = "_serial"
-_ORIGIN = "_origin"
 # How the aggregate of earlier slices combines with that of a row's own slice.
 _COMBINE = {F.sum: lambda a, b: F.coalesce(a + b, a, b), F.max: F.greatest}
 
@@ -28,12 +28,17 @@ def cut_into_slices(df: DataFrame, order_by: Sequence[Column | str]) -> DataFram
     The slice boundaries are sampled, so the result is checkpointed: every reader and every
     retried task then sees the same ones.
     """
+    return _cut(df, order_by, SLICE, _SERIAL)
+
+
+def _cut(df: DataFrame, order_by: Sequence[Column | str], number: str, serial: str) -> DataFrame:
+    origin = spare_name(df, "_origin")
     return checkpoint(
-        df.withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(*order_by, _ORIGIN)
+        df.withColumn(origin, F.spark_partition_id())
+        .repartitionByRange(*order_by, origin)
         .sortWithinPartitions(*order_by)
-        .withColumns({SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()})
-        .drop(_ORIGIN)
+        .withColumns({number: F.spark_partition_id(), serial: F.monotonically_increasing_id()})
+        .drop(origin)
     )
 
 
@@ -41,9 +46,10 @@ def with_row_index(
     df: DataFrame, order_by: Sequence[Column | str], name: str = "row_index", start: int = 0
 ) -> DataFrame:
     """Number all rows consecutively along an order. Tied rows take their numbers in any order."""
-    sliced = cut_into_slices(df, order_by)
-    sizes = sliced.groupBy(SLICE).agg(F.count("*"), F.min(_SERIAL))
-    return sliced.withColumn(name, F.col(_SERIAL) + _shift(sizes, start)).drop(SLICE, _SERIAL)
+    number, serial = spare_name(df, SLICE), spare_name(df, _SERIAL)
+    sliced = _cut(df, order_by, number, serial)
+    sizes = sliced.groupBy(number).agg(F.count("*"), F.min(serial))
+    return sliced.withColumn(name, F.col(serial) + _shift(sizes, start)).drop(number, serial)
 
 
 def number_copies(df: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -72,7 +78,7 @@ def _shift(sizes: DataFrame, start: int) -> Column:
         shifts[number] = start - first_own
         start += rows
     listed = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
-    return F.expr(f"array({listed})[{SLICE}]")
+    return F.expr(f"array({listed})[{sizes.columns[0]}]")
 
 
 def with_preceding(

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregate.session import shuffle_partitions
+from faregate.session import shuffle_partitions, spare_name
 
-_SALT = "_salt"
-_HOT_KEYS = 200
-_TRACKED_KEYS = 10_000
+# The sketch tracks this many keys per task, up to the most that Spark allows.
+_TRACKED_PER_TASK = 50
+_MOST_TRACKED = 1_000_000
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -53,17 +53,23 @@ def spread_join(
 
     entries = ", ".join(f"{key}L, {tasks}" for key, tasks in hot_keys.items())
     salts = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salt = spare_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Map the hash of each key that overfills a task to the number of tasks it would fill."""
+    """Map the hash of each key that overfills a task to the number of tasks it would fill.
+
+    There are fewer such keys than tasks, so the sketch is asked for all of them.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    tracked = min(_TRACKED_PER_TASK * tasks, _MOST_TRACKED)
     frequent, total = (
         rows.select(key_hash.alias("key"))
-        .selectExpr(f"approx_top_k(key, {_HOT_KEYS}, {_TRACKED_KEYS})", "count(*)")
+        .selectExpr(f"approx_top_k(key, {tasks}, {tracked})", "count(*)")
         .first()
     )
-    rows_per_task = total / shuffle_partitions(rows.sparkSession)
+    rows_per_task = total / tasks
     return {key: math.ceil(n / rows_per_task) for key, n in frequent if n > rows_per_task}

@@ -9,10 +9,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faregate.session import session_settings
 from faregate.sources import files
+from faregate.sources.dataset import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """Return this application's folder inside the shared checkpoint folder."""
@@ -47,9 +51,19 @@ def scratch_database(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage and return it without its lineage."""
+    """Compute ``df`` once into shared storage and return it without its lineage.
+
+    Nothing can need its shuffles again, so Spark is told to release them at once.
+    """
     scratch_root(df.sparkSession)
-    return df.checkpoint()
+    with session_settings(df.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        own_execution = df.select("*")
+    return own_execution.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that joins know its size and scans prune it."""
+    return write_parquet(df, scratch_folder(df.sparkSession, "table"))
 
 
 def _own_folder(spark: SparkSession, parent: str) -> str:

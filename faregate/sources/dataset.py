@@ -41,4 +41,5 @@ def write_parquet(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet folder and return it as read back, in the column order of ``df``."""
     df.write.partitionBy(*partition_by).parquet(folder)
     stored = df.sparkSession.read.schema(df.schema).parquet(folder)
-    return stored.select(*df.columns) if partition_by else stored
+    in_order = (f"`{name.replace('`', '``')}`" for name in df.columns)
+    return stored.select(*in_order) if partition_by else stored
