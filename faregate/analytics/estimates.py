@@ -10,6 +10,8 @@ from faregate.analytics.visitors import is_click
 from faregate.functions.bands import per_band
 from faregate.functions.dates import calendar_periods
 from faregate.operators.columns import same_keys, unpivot_bands
+from faregate.operators.ordering import COPIES_PER_RUN
+from faregate.operators.skew import scatter
 from faregate.schema import BANDS, STATION_DAY
 
 # 2 ** 14 registers take at most 16 kB a day and give a standard error of 0.8%.
@@ -71,20 +73,23 @@ def popular_markers(actions: DataFrame, one_in: int = 200) -> DataFrame:
     )
 
 
-def place_in_file() -> Column:
-    """Identify a row of a Parquet scan by its file's name and its index there."""
-    return F.struct("_metadata.file_name", "_metadata.row_index")
+def sample_rows(rows: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
+    """Draw each row with a chance of one in ``one_in``, by a hash of its content and copy number.
 
+    Unlike ``DataFrame.sample``, the draw does not depend on files, their names or their tasks.
+    Equal rows are counted, so that each copy has its own chance, and many are drawn by many tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {COPIES_PER_RUN}))"))
+    last = F.least(F.col("_first") + COPIES_PER_RUN - 1, "_copies")
 
-def sample_rows(
-    rows: DataFrame, row_identity: Column, one_in: int = 10, seed: int = 0
-) -> DataFrame:
-    """Draw each row with a chance of one in ``one_in``, by a hash of its content and identity.
+    def is_drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), copy, *rows.columns), one_in) == 0
 
-    Unlike ``DataFrame.sample``, the draw does not depend on how the input is split into tasks.
-    ``row_identity`` must differ between exact copies, so that each has its own chance.
-    """
-    return rows.where(F.pmod(F.xxhash64(F.lit(seed), row_identity, *rows.columns), one_in) == 0)
+    # A run of one is decided on the spot, so that only what may be drawn is shuffled again.
+    undecided = scatter(runs.where((last > F.col("_first")) | is_drawn(F.col("_first"))))
+    copies = undecided.withColumn("_copy", F.explode(F.sequence("_first", last)))
+    return copies.where(is_drawn(F.col("_copy"))).select(*rows.columns)
 
 
 def year_estimates(ridership: DataFrame, sample: DataFrame, one_in: int = 10) -> DataFrame:

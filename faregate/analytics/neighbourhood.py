@@ -52,26 +52,36 @@ def neighbour_correlation(
 ) -> DataFrame:
     """Correlate the day totals of nearby stations over their common dates.
 
-    The correlation is null where either station's totals are constant.
+    The correlation is null where either station's totals are constant. A station's days travel as
+    one array, which the calendar bounds, so no row is made per pair and day.
     """
-    totals = checkpoint(day_totals(ridership))
-    long_enough = totals.groupBy("station_no").count().where(F.col("count") >= min_days)
-    points = checkpoint(station_points(coordinates).join(long_enough, "station_no", "left_semi"))
-    pairs = (
+    day = F.struct("service_date", F.col("passengers").cast("double"))
+    series = day_totals(ridership).groupBy("station_no").agg(F.collect_list(day).alias("series"))
+    long_enough = series.where(F.size("series") >= min_days)
+    points = checkpoint(station_points(coordinates).join(long_enough, "station_no"))
+
+    both = """map_values(map_zip_with(
+        map_from_entries(series), map_from_entries(near_series), (day, x, y) -> struct(x, y)))"""
+    # Sums are taken from the first common day, so that constant totals give exactly 0.
+    sums = """aggregate(
+        transform(common, d -> named_struct('x', d.x - common[0].x, 'y', d.y - common[0].y)),
+        named_struct('days', 0L, 'x', 0D, 'y', 0D, 'xx', 0D, 'yy', 0D, 'xy', 0D),
+        (s, d) -> struct(s.days + 1, s.x + d.x, s.y + d.y,
+                         s.xx + d.x * d.x, s.yy + d.y * d.y, s.xy + d.x * d.y))"""
+    spread = "sqrt((xx - x * x / days) * (yy - y * y / days))"
+    return (
         pairs_within(points, points, metres)
         .where("station_no < near_station_no")
-        .selectExpr("station_no AS station_a", "near_station_no AS station_b", "distance_m")
-    )
-    spread = F.stddev_pop("total_a") * F.stddev_pop("total_b")
-    return (
-        pairs.join(totals.toDF("station_a", "service_date", "total_a"), "station_a")
-        .join(totals.toDF("station_b", "service_date", "total_b"), ["station_b", "service_date"])
-        .groupBy("station_a", "station_b", "distance_m")
-        .agg(
-            F.count("*").alias("days"),
-            F.try_divide(F.covar_pop("total_a", "total_b"), spread).alias("correlation"),
-        )
+        .withColumn("common", F.expr(f"filter({both}, d -> d.x + d.y IS NOT NULL)"))
+        .selectExpr("station_no", "near_station_no", "distance_m", f"inline_outer(array({sums}))")
         .where(F.col("days") >= min_days)
+        .selectExpr(
+            "station_no AS station_a",
+            "near_station_no AS station_b",
+            "distance_m",
+            "days",
+            f"try_divide(xy - x * y / days, {spread}) AS correlation",
+        )
     )
 
 

@@ -29,6 +29,12 @@ def day_totals(ridership: DataFrame) -> DataFrame:
     return dated.groupBy(*STATION_DAY).agg(F.sum(band_total()).alias("passengers"))
 
 
+def gate_day_totals(gate_days: DataFrame) -> DataFrame:
+    """Like :func:`day_totals`, from daily gate counts. A row that came twice counts once."""
+    counted = having(gate_days, *STATION_DAY, "passengers").distinct()
+    return counted.groupBy(*STATION_DAY).agg(F.sum("passengers").alias("passengers"))
+
+
 def station_totals(ridership: DataFrame) -> DataFrame:
     """Return ``passengers`` per station, over all its rows."""
     numbered = having(ridership, "station_no")

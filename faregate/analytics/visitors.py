@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faregate.analytics.markers import place_details
 from faregate.analytics.totals import having
 from faregate.functions.geo import is_valid_point
-from faregate.operators.boxes import points_in_views, summaries_in_views
+from faregate.operators.boxes import points_in_views, sums_in_views
 from faregate.operators.ordering import cut_into_slices, with_preceding
 from faregate.operators.skew import spread_join
 from faregate.schema import BOUNDS
@@ -44,35 +44,36 @@ def click_details(actions: DataFrame, places: DataFrame) -> DataFrame:
 def viewport_counts(actions: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Count the valid ``points`` and the distinct ``stations`` inside the bounds of every move.
 
-    Points, and stations that have a single spot, can be added up box by box. Only a station with
-    several spots has to be named, so that it is not counted twice.
+    A station is one rectangle around its spots, and whole boxes of those are added up. Only where a
+    view's edge cuts a station are its own spots searched.
     """
-    spots = (
+    spots = checkpoint(
         coordinates.where(is_valid_point())
         .groupBy("station_no", "lat", "lng")
         .agg(F.count("*").alias("points"))
     )
-    spots_per_station = spots.groupBy("station_no").agg(F.count("*").alias("spots"))
-    counted = spread_join(spots, spots_per_station, ["station_no"], "left").selectExpr(
-        "lat",
-        "lng",
-        "points",
-        "if(spots = 1, 1L, 0L) AS single",
-        "if(spots > 1, station_no, NULL) AS lowest_named",
-        "if(spots > 1, station_no, NULL) AS highest_named",
+    unnumbered_spot = F.when(F.col("station_no").isNull(), F.struct("lat", "lng")).alias("spot")
+    rectangles = spots.groupBy("station_no", unnumbered_spot).agg(
+        *(F.min(axis).alias(axis) for axis in ("lat", "lng")),
+        *(F.max(axis).alias(f"far_{axis}") for axis in ("lat", "lng")),
+        F.sum("points").alias("points"),
+        F.least(F.count("station_no"), F.lit(1)).alias("stations"),
     )
-    measures = {"points": F.sum, "single": F.sum, "lowest_named": F.min, "highest_named": F.max}
-    names_one_at_most = F.col("lowest_named").eqNullSafe(F.col("highest_named"))
 
     moves = actions.where(is_move()).select("action_id", *BOUNDS)
-    counts = (
-        summaries_in_views(moves.select(*BOUNDS).distinct(), counted, measures, names_one_at_most)
-        .groupBy(*BOUNDS)
-        .agg(
-            F.sum("points").alias("points"),
-            (F.sum("single") + F.count_distinct("lowest_named")).alias("stations"),
-        )
+    sums = [F.sum(name).alias(name) for name in ("points", "stations")]
+    met = checkpoint(
+        sums_in_views(moves.select(*BOUNDS).distinct(), rectangles, ["points", "stations"])
+        .groupBy(*BOUNDS, F.expr("if(inside, NULL, station_no) AS station_no"))
+        .agg(*sums)
     )
+    cut = met.where("station_no IS NOT NULL").select(*BOUNDS, "station_no")
+    partly_inside = (
+        sums_in_views(cut, spots, ["points"], on=["station_no"])
+        .groupBy(*cut.columns)
+        .agg(sums[0], F.lit(1).alias("stations"))
+    )
+    counts = met.where("station_no IS NULL").union(partly_inside).groupBy(*BOUNDS).agg(*sums)
     return spread_join(moves.distinct(), counts, BOUNDS, "left").drop(*BOUNDS).fillna(0)
 
 

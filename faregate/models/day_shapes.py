@@ -5,80 +5,84 @@ may look ordinary. Curves are compared as square roots of shares, the Hellinger
 counting noise is equally large in quiet and in busy bands.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.analytics.totals import having, with_known_direction
+from faregate.analytics.totals import having
 from faregate.functions.bands import band_array, band_label
 from faregate.functions.dates import is_weekend
-from faregate.functions.vectors import to_matrix
-from faregate.schema import BANDS, BOARDING, REPORT_KEY, STATION_DAY
+from faregate.schema import BANDS, DIRECTIONS, REPORT_KEY, STATION_DAY
+from faregate.scratch import checkpoint
 
 # Keeps a station whose days are all but identical from turning trifles into high scores.
 MIN_USUAL_DISTANCE = 0.01
-
-# Curves are compared within their kind: two directions, each on weekdays and on weekends.
-_KINDS = 4
+# The network's usual distance weighs as much as this many of a station's own other days.
+NETWORK_DAYS = 3
 
 
 def unusual_day_shapes(ridership: DataFrame) -> DataFrame:
-    """Score every station day, by the more unusual of its boarding and alighting curves.
+    """Score every station day, by the most unusual of its curves.
+
+    Curves are compared within their kind: boarding, alighting or any other direction, which is
+    shown as null, each on weekdays and on weekends. The normal curve is the mean of the station's
+    other curves of that kind, with the network's counting as one more.
 
-    The normal curve is the mean of the station's other curves of that kind, with the network's
-    counting as one more. ``distance`` runs from 0 to 1, and ``score`` divides it by the station's
-    median distance, so that about 1 is ordinary. ``band`` is the one that is furthest off, with
-    its ``share`` of the day and its ``normal_share``. Missing and negative counts are taken as 0.
+    ``distance`` runs from 0 to 1. ``score`` divides it by the station's median distance, shrunk
+    towards the network's, so that about 1 is ordinary. ``band`` is the one that is furthest off,
+    with its ``share`` of the day and its ``normal_share``. Missing and negative counts are 0.
     """
-    kind = 2 * (F.col("direction") == BOARDING).cast("int") + is_weekend("service_date").cast("int")
-    rows = with_known_direction(having(ridership, *STATION_DAY)).withColumn("kind", kind)
+    known = F.when(F.col("direction").isin(*DIRECTIONS), F.col("direction"))
+    kind = F.concat_ws("/", known, is_weekend("service_date"))
+    rows = having(ridership, *STATION_DAY).withColumns({"direction": known, "kind": kind})
     counts = band_array("sum(greatest({band}, 0))").alias("counts")
+    one_row_per_kind = rows.groupBy("kind").agg(counts).transform(_as_curve, "network")
 
-    network = np.zeros((_KINDS, len(BANDS)))
-    for row in rows.groupBy("kind").agg(counts).collect():
-        network[row.kind] = row.counts
-
-    # After the aggregation a station has at most two rows per date.
-    scored = (
+    # After the aggregation a station has one row per date and kind.
+    peers = Window.partitionBy("station_no", "kind")
+    summed = F.array(*(F.sum(F.col("curve")[band]).over(peers) for band in range(len(BANDS))))
+    curves = checkpoint(
         rows.groupBy(*REPORT_KEY, "kind")
         .agg(counts)
-        .groupBy("station_no")
-        .applyInArrow(
-            lambda station: _score_station(station, _root_shares(network)),
-            "station_no bigint, service_date date, direction string, score double, "
-            "distance double, band int, share double, normal_share double",
+        .transform(_as_curve, "curve")
+        .withColumns({"summed": summed, "days": F.count("*").over(peers)})
+        .join(F.broadcast(one_row_per_kind), "kind")
+        .withColumn("normal", _per_band("(summed[{0}] - curve[{0}] + network[{0}]) / days"))
+        .withColumn("gaps", _per_band("pow(curve[{0}] - normal[{0}], 2)"))
+        .withColumn("band", F.expr("int(array_position(gaps, array_max(gaps))) - 1"))
+        .selectExpr(
+            *REPORT_KEY,
+            "kind",
+            "days",
+            f"sqrt(({_total('gaps')}) / 2) AS distance",
+            "band",
+            "pow(curve[band], 2) AS share",
+            "pow(normal[band], 2) AS normal_share",
         )
+        .withColumn("own", F.greatest(F.median("distance").over(peers), F.lit(MIN_USUAL_DISTANCE)))
     )
-    return scored.withColumn("band", band_label("band"))
-
-
-def _root_shares(counts: np.ndarray) -> np.ndarray:
-    return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-
-
-def _score_station(station: pa.Table, network: np.ndarray) -> pa.Table:
-    station = station.sort_by([("service_date", "ascending"), ("kind", "ascending")])
-    curves, kinds = _root_shares(to_matrix(station["counts"])), station["kind"].to_numpy()
-
-    normal = np.empty_like(curves)
-    distance, score = np.empty((2, len(curves)))
-    for kind in np.unique(kinds):
-        peers = kinds == kind
-        own = curves[peers]
-        normal[peers] = (own.sum(axis=0) - own + network[kind]) / len(own)
-        distance[peers] = np.linalg.norm(own - normal[peers], axis=1) / np.sqrt(2)
-        score[peers] = distance[peers] / max(np.median(distance[peers]), MIN_USUAL_DISTANCE)
-
-    by_score = np.argsort(-score, kind="stable")
-    _, first_of_date = np.unique(station["service_date"].to_numpy()[by_score], return_index=True)
-    day = by_score[first_of_date]
-    band = np.abs(curves - normal)[day].argmax(axis=1)
-    figures = {
-        "score": score[day],
-        "distance": distance[day],
-        "band": band.astype("int32"),
-        "share": curves[day, band] ** 2,
-        "normal_share": normal[day, band] ** 2,
-    }
-    return pa.table({name: station[name].take(day) for name in REPORT_KEY} | figures)
+
+    typical = curves.groupBy("kind").agg(F.avg(F.log("own")).alias("typical"))
+    belief = (F.col("days") - 1) / (F.col("days") - 1 + NETWORK_DAYS)
+    usual = F.exp(belief * F.log("own") + (1 - belief) * F.col("typical"))
+    worst_first = Window.partitionBy(*STATION_DAY).orderBy(F.desc("score"), "direction")
+    return (
+        curves.join(F.broadcast(typical), "kind")
+        .withColumns({"score": F.col("distance") / usual, "band": band_label("band")})
+        .withColumn("place", F.row_number().over(worst_first))
+        .where("place = 1")
+        .select(*STATION_DAY, "direction", "score", "distance", "band", "share", "normal_share")
+    )
+
+
+def _as_curve(rows: DataFrame, name: str) -> DataFrame:
+    """Turn ``counts`` into the square roots of their shares."""
+    totalled = rows.selectExpr("*", f"greatest({_total('counts')}, 1) AS total")
+    return totalled.withColumn(name, _per_band("sqrt(counts[{0}] / total)")).drop("counts", "total")
+
+
+def _per_band(template: str) -> Column:
+    return F.expr(f"array({', '.join(map(template.format, range(len(BANDS))))})")
+
+
+def _total(array: str) -> str:
+    return " + ".join(f"{array}[{band}]" for band in range(len(BANDS)))

@@ -1,19 +1,20 @@
-"""Where passengers go: trips along a route, and diversions while a station is closed."""
+"""Where passengers go: trips between the stations of a route, and the sections that they ride."""
+
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.analytics.totals import day_totals, having, station_points, with_known_direction
+from faregate.analytics.totals import having, with_known_direction
 from faregate.functions.bands import band_total
-from faregate.functions.dates import is_weekend
-from faregate.operators.columns import with_prefix
-from faregate.operators.proximity import NEAR, pairs_within
+from faregate.operators.ordering import cut_into_slices, with_preceding
 from faregate.operators.skew import scatter, spread_join
 from faregate.schema import ALIGHTING, BOARDING, STATION_DAY
 from faregate.scratch import checkpoint
 
+ORIGINS_PER_TASK = 256
 MIN_STATIONS_ON_ROUTE = 3
 
 _ROUTE_MONTH = ["route_no", "month_start"]
@@ -90,63 +91,73 @@ def _fit_route(route: pa.Table, iterations: int) -> pa.Table:
     return pa.table({**keys, "log_out": log_out, "log_in": log_in})
 
 
-def closure_diversion(
-    ridership: DataFrame, coordinates: DataFrame, metres: float = 2000, closed_below: float = 0.1
-) -> DataFrame:
-    """Estimate how many passengers move to each nearby station while a station is closed.
-
-    A station is closed on a day if it reports under ``closed_below`` of what it is expected to.
-    A day without a report is unknown and not a closure. For each closed station and open
-    neighbour, the neighbour's excess over its own expectation is set against the passengers lost.
-    Closures on the same day share a neighbour's excess in proportion to their losses.
-    An excess counts only up to what was lost, which tames absurd counts. Negative shares are
-    kept, so that noise averages out to 0.
-    """
-    excess = F.col("passengers") - F.col("expected")
-    days = _with_expectation(day_totals(ridership)).withColumn("excess", excess)
-    is_closed = F.col("passengers") < closed_below * F.col("expected")
-    points = station_points(coordinates)
-    closures = days.where(is_closed).join(points, "station_no")
-    open_days = with_prefix(days.where(~is_closed), NEAR, keep=["service_date"])
-    same_neighbour_day = Window.partitionBy("near_station_no", "service_date")
+def route_sections(route_stops: DataFrame) -> DataFrame:
+    """Return each stretch between two stops of a route once per direction: ``from_no, to_no``."""
+    sliced = cut_into_slices(route_stops, ["route_no", "stop_no"])
+    earlier = {"previous": (F.max, F.struct("stop_no", "station_no"))}
+    both_ways = "stack(2, previous.station_no, station_no, station_no, previous.station_no)"
     return (
-        pairs_within(closures, points, metres)
-        .join(open_days, ["near_station_no", "service_date"])
-        .withColumn("lost_nearby", F.sum(-F.col("excess")).over(same_neighbour_day))
-        .withColumn("share", F.expr("greatest(least(near_excess / lost_nearby, 1), -1)"))
-        .groupBy(
-            F.col("station_no").alias("closed_no"),
-            F.col("near_station_no").alias("neighbour_no"),
-            "distance_m",
-        )
-        .agg(
-            F.count("*").alias("closure_days"),
-            F.avg(-F.col("excess")).alias("lost_per_day"),
-            F.avg(-F.col("excess") * F.col("share")).alias("diverted_per_day"),
-        )
-        .withColumn("diverted_share", F.col("diverted_per_day") / F.col("lost_per_day"))
+        with_preceding(sliced, ["route_no"], ["stop_no"], earlier)
+        .selectExpr("route_no", f"{both_ways} AS (from_no, to_no)")
+        .where("from_no != to_no")
+        .distinct()
     )
 
 
-def _with_expectation(totals: DataFrame) -> DataFrame:
-    """Add ``expected``: a station's median on like days of the month, times the network's mood.
+def section_loads(ridership: DataFrame, coordinates: DataFrame, stops: DataFrame) -> DataFrame:
+    """Sum the monthly trips that ride each section of a route, in each direction.
 
-    The mood is the typical station's ratio to its median on that date, which takes out holidays
-    and weather.
+    Trips take the paths with the fewest sections and divide equally among them. Trips without a
+    path are left out. No pair of stations is formed: a task holds a route's sections and trip
+    factors, and follows the trips of a block of its origins, so a long route takes many tasks.
     """
-    like_days = Window.partitionBy(
-        "station_no", F.trunc("service_date", "month"), is_weekend("service_date")
-    )
-    days = checkpoint(
-        totals.withColumns(
-            {"usual": F.median("passengers").over(like_days), "peers": F.count("*").over(like_days)}
-        ).where("usual > 0 AND peers >= 3")
-    )
-    one_row_per_date = days.groupBy("service_date").agg(
-        F.expr("if(count(*) >= 5, percentile_approx(passengers / usual, 0.5), 1) AS mood")
+    factors = checkpoint(trip_factors(ridership, coordinates))
+    tasks = checkpoint(
+        factors.groupBy(*_ROUTE_MONTH)
+        .agg(F.ceil(F.count("*") / ORIGINS_PER_TASK).alias("blocks"))
+        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
     )
+    task = [*_ROUTE_MONTH, "block"]
+    sections = spread_join(route_sections(stops), tasks, ["route_no"])
+    stations = spread_join(factors, tasks, _ROUTE_MONTH)
     return (
-        days.join(F.broadcast(one_row_per_date), "service_date")
-        .selectExpr(*totals.columns, "usual * mood AS expected")
-        .where("expected > 0")
+        sections.toDF(*sections.columns)
+        .groupBy(*task)
+        .cogroup(stations.toDF(*stations.columns).groupBy(*task))
+        .applyInArrow(
+            _load_sections,
+            "route_no bigint, month_start date, from_no bigint, to_no bigint, passengers double",
+        )
+        .groupBy(*_ROUTE_MONTH, "from_no", "to_no")
+        .agg(F.sum("passengers").alias("passengers"))
     )
+
+
+def _load_sections(sections: pa.Table, stations: pa.Table) -> pa.Table:
+    """Search outwards from each origin, then hand the trips back along the shortest paths."""
+    ends = list(zip(sections["from_no"].to_pylist(), sections["to_no"].to_pylist(), strict=True))
+    following, loads = defaultdict(list), Counter()
+    for stop, next_stop in ends:
+        following[stop].append(next_stop)
+    rows = stations.sort_by("station_no").to_pylist()
+    log_in = {row["station_no"]: row["log_in"] for row in rows}
+
+    for origin in rows[rows[0]["block"] :: rows[0]["blocks"]]:
+        start = origin["station_no"]
+        reached, depth, paths, steps = [start], {start: 0}, Counter([start]), []
+        for stop in reached:
+            for next_stop in following[stop]:
+                if next_stop not in depth:
+                    depth[next_stop] = depth[stop] + 1
+                    reached.append(next_stop)
+                if depth[next_stop] > depth[stop]:
+                    paths[next_stop] += paths[stop]
+                    steps.append((stop, next_stop))
+        riding = {stop: np.exp(origin["log_out"] + log_in.get(stop, -np.inf)) for stop in reached}
+        for stop, next_stop in reversed(steps):
+            share = riding[next_stop] * (paths[stop] / paths[next_stop])
+            loads[stop, next_stop] += share
+            riding[stop] += share
+    passengers = pa.array([loads[section] for section in ends], pa.float64())
+    keys = sections.select([*_ROUTE_MONTH, "from_no", "to_no"])
+    return keys.append_column("passengers", passengers)

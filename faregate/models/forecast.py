@@ -29,11 +29,11 @@ class Backtest:
     baseline_error: float
 
 
-def forecast(history: DataFrame, targets: DataFrame, min_history: int = 28) -> DataFrame:
+def forecast(history: DataFrame, targets: DataFrame, min_history: int = 1) -> DataFrame:
     """Add ``predicted`` to station days, from the day totals in ``history``.
 
-    ``baseline`` is the plain mean for the day of the week. Stations with too short a history are
-    left out.
+    ``baseline`` is the plain mean for the day of the week. A station needs ``min_history`` days
+    of history.
     """
     weekday = F.weekday("service_date")
     latest_first = Window.partitionBy("station_no").orderBy(F.desc("service_date"))
@@ -76,12 +76,16 @@ def forecast_ahead(ridership: DataFrame, horizon: int = 14) -> DataFrame:
     return forecast(totals, targets).drop("baseline")
 
 
-def backtest(ridership: DataFrame, horizon: int = 14) -> Backtest:
-    """Hold back the last ``horizon`` calendar days, and forecast them from the earlier ones."""
+def backtest(ridership: DataFrame, horizon: int = 14, min_history: int = 28) -> Backtest:
+    """Hold back the last ``horizon`` calendar days, and forecast them from the earlier ones.
+
+    The model is judged on the stations with at least ``min_history`` earlier days.
+    """
     totals = _with_days_left(day_totals(ridership))
     held_back = totals.where(F.col("days_left") < horizon)
     targets = held_back.selectExpr("station_no", "service_date", "passengers AS actual")
-    forecasts = checkpoint(forecast(totals.where(F.col("days_left") >= horizon), targets))
+    history = totals.where(F.col("days_left") >= horizon)
+    forecasts = checkpoint(forecast(history, targets, min_history))
     model_error, baseline_error = forecasts.selectExpr(
         *(f"coalesce(sum(abs({name} - actual)), 0)" for name in ("predicted", "baseline"))
     ).first()

@@ -39,7 +39,7 @@ def profile_clusters(ridership: DataFrame, clusters: int = 4, seed: int = 0) ->
     """
     spark = ridership.sparkSession
     profiles = checkpoint(station_profiles(ridership))
-    centres = starting_centres(profiles, clusters, 128 * clusters, seed, attempts=20)
+    centres = starting_centres(profiles, clusters, seed)
     if not len(centres):
         return small_frame(spark, [], "station_no bigint, cluster_no int, distance double")
     assigned = assign_clusters(profiles, centres)

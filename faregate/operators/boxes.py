@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.functions.geo import AXES, MARGIN_M, cartesian, chord_m, distance_m
-from faregate.operators.columns import with_prefix
+from faregate.operators.columns import union_layouts, with_prefix
 from faregate.operators.ordering import with_row_index
 from faregate.operators.proximity import NEAR
 from faregate.operators.skew import scatter, spread_join
@@ -27,6 +27,7 @@ BROADCAST_BOXES = 100_000
 
 Aggregate = Callable[[str], Column]
 
+_SMALL_DEGREES = 0.001
 _DEGREES = ("lat", "lng")
 _NEAR_DEGREES = tuple(NEAR + name for name in _DEGREES)
 _NEAR_AXES = tuple(NEAR + axis for axis in AXES)
@@ -76,22 +77,26 @@ def points_in_views(views: DataFrame, points: DataFrame, on: Sequence[str] = ())
     return found.select(*views.columns, *(name for name in points.columns if name not in on))
 
 
-def summaries_in_views(
-    views: DataFrame, points: DataFrame, measures: Mapping[str, Aggregate], sufficient: Column
+def sums_in_views(
+    views: DataFrame, items: DataFrame, measures: Sequence[str], on: Sequence[str] = ()
 ) -> DataFrame:
-    """Cover each view's points exactly once with a few rows that carry their ``measures``.
+    """Cover the items that meet each view exactly once, in a few rows that sum their ``measures``.
 
-    A box that lies wholly inside a view stands for all its points, provided that its aggregated
-    measures are ``sufficient``. The work then grows with a view's edge and not with its area.
+    An item is a point, or a rectangle from it to ``far_lat`` and ``far_lng``. A box that lies
+    wholly inside a view stands for all its items, so the work grows with a view's edge and not its
+    area. Such rows are ``inside``. The others are single rectangles that an edge cuts.
     """
     searches = _usable_views(views)
     pieces = []
-    for level in _levels(points, _DEGREES, _DEGREES, measures=measures):
-        found = level.enter(searches).where(_MEETS_VIEW)
-        settled = F.expr(_INSIDE_VIEW) & sufficient if level.size > 1 else F.lit(True)
-        pieces.append(found.where(settled).select(*views.columns, *measures))
-        searches = found.where(~settled).select(*views.columns, "_box")
-    return reduce(DataFrame.union, pieces)
+    for level in _levels(items, _DEGREES, _DEGREES, on, dict.fromkeys(measures, F.sum)):
+        found = level.enter(searches).where(_MEETS_VIEW).withColumn("inside", F.expr(_INSIDE_VIEW))
+        if level.size == 1:
+            own = (name for name in items.columns if name not in on)
+            pieces.append(found.select(*views.columns, "inside", *own))
+        else:
+            pieces.append(found.where("inside").select(*views.columns, "inside", *measures))
+            searches = found.where("NOT inside").select(*views.columns, "_box")
+    return union_layouts(pieces)
 
 
 def nearest_candidates(
@@ -210,21 +215,26 @@ def _levels(
     measures: Mapping[str, Aggregate] | None = None,
 ) -> list[_Level]:
     """Return the boxes around ``points`` along ``axes``, from the coarsest level to the finest."""
-    on_curve = points.withColumn("_curve", _z_order(*degrees))
-    ordered = with_row_index(on_curve, [*group_by, "_curve"], "_position").drop("_curve")
+    far = {axis: f"far_{axis}" if f"far_{axis}" in points.columns else axis for axis in axes}
+    corners = {f"_low_{a}": F.col(a) for a in axes} | {f"_high_{a}": F.col(far[a]) for a in axes}
+    # Rectangles of like size stay together, so that a few huge ones do not swell every box.
+    extent = F.greatest(*(F.col(far[axis]) - F.col(axis) for axis in axes))
+    size_class = F.floor(F.log(float(FANOUT), F.greatest(extent / _SMALL_DEGREES, F.lit(1))))
+    on_curve = points.withColumns({"_size": size_class, "_curve": _z_order(*degrees)})
+    numbered = with_row_index(on_curve, [*group_by, "_size", "_curve"], "_position")
+    ordered = numbered.drop("_size", "_curve").withColumns(corners)
     distinct_groups = F.count_distinct(F.struct(*group_by)) if group_by else F.lit(1)
     count, groups = ordered.agg(F.count("*"), distinct_groups).first()
 
     def level(boxes: DataFrame, size: int) -> _Level:
         return _Level(boxes, size, max(math.ceil(count / size), 1), groups, tuple(group_by))
 
-    corners = {f"_{side}_{axis}": F.col(axis) for axis in axes for side in ("low", "high")}
-    levels = [level(ordered.withColumns(corners).withColumnRenamed("_position", "_box"), 1)]
+    levels = [level(ordered.withColumnRenamed("_position", "_box"), 1)]
     while levels[-1].span > FANOUT:
         size = FANOUT * levels[-1].size
         boxes = ordered.groupBy(*group_by, F.expr(f"_position div {size} AS _box")).agg(
             *(F.min(axis).alias(f"_low_{axis}") for axis in axes),
-            *(F.max(axis).alias(f"_high_{axis}") for axis in axes),
+            *(F.max(far[axis]).alias(f"_high_{axis}") for axis in axes),
             *(aggregate(name).alias(name) for name, aggregate in (measures or {}).items()),
         )
         levels.append(level(boxes, size))

@@ -1,94 +1,109 @@
-"""K-means over the column ``vector``, with results that do not depend on partitioning.
+"""K-means over the column ``vector``, on all rows, with results that ignore the partitioning.
 
-MLlib draws its starting centres per partition, so its result changes with the number of
-tasks. Here they come from a bounded sample that is drawn by content.
+MLlib draws its starting centres per partition, so its result changes with the number of tasks.
+Here every draw goes by a hash of the row, and all starts share each pass over the data.
 """
 
+import logging
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregate.functions.vectors import array_literal, mean_vector, squared_distance
+from faregate.functions.vectors import array_literal, squared_distance, to_matrix
 
-_SAMPLE_STEPS = 20
+logger = logging.getLogger(__name__)
 
+# Every start takes this many steps before the best one is chosen to go on.
+_TRIAL_STEPS = 4
 
-def starting_centres(
-    vectors: DataFrame, k: int, sample_size: int, seed: int = 0, attempts: int = 1
-) -> np.ndarray:
-    """Return the best of several k-means++ starts on a sample of the distinct vectors.
+
+def starting_centres(vectors: DataFrame, k: int, seed: int = 0, attempts: int = 10) -> np.ndarray:
+    """Return the best of several k-means++ starts, by their squared distances over all rows.
 
     There are fewer than ``k`` centres only if there are fewer distinct vectors.
     """
-    drawn = vectors.groupBy("vector").count().orderBy(F.xxhash64(F.lit(seed), "vector"), "vector")
-    rows = drawn.take(sample_size)
-    sample = np.array([vector for vector, _ in rows])
-    if len(rows) <= k:
-        return sample
-    weights = np.array([copies for _, copies in rows], dtype=float)
-    random = np.random.default_rng(seed)
-    fits = (_fit_sample(sample, weights, k, random) for _ in range(attempts))
-    return min(fits, key=lambda fit: fit[0])[1]
+    starts = None
+    for number in range(k):
+        drawn = _draw_by_squared_distance(vectors, starts, attempts, F.lit([seed, number]))
+        if not len(drawn):
+            break
+        starts = drawn[:, None] if starts is None else np.hstack([starts, drawn[:, None]])
+    if starts is None:
+        return np.zeros((0, 0))
+    for _ in range(_TRIAL_STEPS):
+        starts, _, squares = _lloyd_step(vectors, starts)
+    return starts[squares.sum(axis=1).round(12).argmin()]
 
 
 def assign_clusters(
-    vectors: DataFrame, centres: np.ndarray, max_steps: int = 50, tolerance: float = 0.002
+    vectors: DataFrame, centres: np.ndarray, max_steps: int = 300, tolerance: float = 0.002
 ) -> DataFrame:
     """Run Lloyd's algorithm on all rows, one aggregation per step, and add each row's ``cluster``.
 
-    It stops once no centre moves by more than ``tolerance`` times its cluster's radius.
+    It stops once no centre moves by more than ``tolerance`` times its cluster's radius, and warns
+    if it has to stop before that.
     """
     for _ in range(max_steps):
-        assigned = _with_nearest_centre(vectors, centres)
-        clusters = assigned.groupBy("cluster").agg(
-            mean_vector("vector", centres.shape[1]).alias("mean"),
-            F.sqrt(F.avg("squared")).alias("radius"),
-        )
-        found = sorted(clusters.collect())
-        means = np.array([cluster.mean for cluster in found])
-        allowed_moves = [tolerance * cluster.radius + 1e-12 for cluster in found]
-        if emptied := len(centres) - len(found):
-            means = np.vstack([means, *_worst_fitting(assigned, emptied)])
-        elif all(np.linalg.norm(means - centres, axis=1) <= allowed_moves):
+        means, sizes, squares = (result[0] for result in _lloyd_step(vectors, centres[None]))
+        moves = np.linalg.norm(means - centres, axis=1)
+        if emptied := np.count_nonzero(sizes == 0):
+            means = np.vstack([means[sizes > 0], *_worst_fitting(vectors, centres, int(emptied))])
+        elif all(moves <= tolerance * np.sqrt(squares / sizes) + 1e-12):
             break
         centres = means
-    return assigned.drop("squared")
-
+    else:
+        logger.warning("K-means has not converged after %d steps", max_steps)
+    to_each = _to_each(array_literal(centres))
+    return vectors.withColumn("cluster", F.array_position(to_each, F.array_min(to_each)))
 
-def remoteness(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Return each row's squared distances to the centres, less a constant per row."""
-    return (centres**2).sum(axis=1) - 2 * matrix @ centres.T
 
+def _to_each(centres: Column) -> Column:
+    return F.transform(centres, lambda centre: squared_distance("vector", centre))
 
-def _worst_fitting(assigned: DataFrame, count: int) -> list[list[float]]:
-    distinct = assigned.select("squared", "vector").distinct()
-    return [row.vector for row in distinct.orderBy(F.desc("squared"), "vector").take(count)]
 
-
-def _with_nearest_centre(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    to_each = F.transform(array_literal(centres), lambda centre: squared_distance("vector", centre))
-    return (
-        vectors.withColumn("to_each", to_each)
-        .withColumn("squared", F.array_min("to_each"))
-        .withColumn("cluster", F.array_position("to_each", F.col("squared")))
-        .drop("to_each")
+def _draw_by_squared_distance(
+    vectors: DataFrame, starts: np.ndarray | None, attempts: int, seed: Column
+) -> np.ndarray:
+    """Draw one more centre for each start: the winner of a race with exponential times."""
+    weight = F.lit(1.0)
+    if starts is not None:
+        weight = F.array_min(_to_each(array_literal(starts)[F.col("attempt")]))
+    draw = F.xxhash64(seed, "attempt", *vectors.columns)
+    uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2**52
+    winners = (
+        vectors.withColumn("attempt", F.explode(F.lit(list(range(attempts)))))
+        .groupBy("attempt")
+        .agg(F.min_by("vector", F.try_divide(-F.log(uniform), weight)).alias("vector"))
+        .where("vector IS NOT NULL")
     )
-
-
-def _fit_sample(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Return the summed squared distances and the centres of one start on the sample."""
-    centres = np.empty((k, sample.shape[1]))
-    chance, squared = weights, np.full(len(sample), np.inf)
-    for number in range(k):
-        centres[number] = random.choice(sample, p=chance / chance.sum())
-        squared = np.minimum(squared, ((sample - centres[number]) ** 2).sum(axis=1))
-        chance = weights * squared
-    for _ in range(_SAMPLE_STEPS):
-        nearest = remoteness(sample, centres).argmin(axis=1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, sample * weights[:, None])
-        sizes = np.bincount(nearest, weights, minlength=k)[:, None]
-        np.divide(sums, sizes, out=centres, where=sizes > 0)
-    return weights @ ((sample - centres[nearest]) ** 2).sum(axis=1), centres
+    return np.array([row.vector for row in sorted(winners.collect())])
+
+
+def _lloyd_step(vectors: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Return the mean, the size and the summed squared distance of each cluster of each start."""
+    attempts, k, dimensions = starts.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((attempts, k, dimensions + 2))
+        for matrix in (to_matrix(batch["vector"]) for batch in batches):
+            for centres, sums in zip(starts, totals, strict=True):
+                squared = np.stack([((matrix - centre) ** 2).sum(axis=1) for centre in centres])
+                figures = np.column_stack([matrix, np.ones(len(matrix)), squared.min(axis=0)])
+                sums += np.eye(k)[:, squared.argmin(axis=0)] @ figures
+        yield pa.record_batch([np.arange(totals.size), totals.ravel()], ["slot", "value"])
+
+    partial_sums = vectors.select("vector").mapInArrow(add_up, "slot bigint, value double")
+    summed = partial_sums.groupBy("slot").sum("value").toArrow().sort_by("slot")
+    totals = summed[1].to_numpy().reshape(attempts, k, -1)
+    sizes = totals[..., -2:-1]
+    means = np.divide(totals[..., :-2], sizes, out=starts.astype(float), where=sizes > 0)
+    return means, totals[..., -2], totals[..., -1]
+
+
+def _worst_fitting(vectors: DataFrame, centres: np.ndarray, count: int) -> list[list[float]]:
+    farthest_first = F.array_min(_to_each(array_literal(centres))).desc()
+    distinct = vectors.select("vector").distinct()
+    return [row.vector for row in distinct.orderBy(farthest_first, "vector").take(count)]

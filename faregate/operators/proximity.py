@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.geo import AXES, MARGIN_M, cartesian, chord_m, distance_m
 from faregate.operators.columns import with_prefix
-from faregate.operators.skew import spread_join
+from faregate.operators.skew import scatter, spread_join
 
 NEAR = "near_"
 
@@ -20,7 +20,8 @@ def pairs_within(points: DataFrame, others: DataFrame, metres: float) -> DataFra
 
     Space is cut into cubes twice as wide as the distance, so whatever is in reach of a point
     lies in one of eight cubes. ``others`` is copied to its eight and should be the smaller side.
-    Crowded cubes are split over tasks. Merge points on the same spot before calling this.
+    ``points`` is dealt out to all tasks, so a crowded cube is split even if the other side is
+    broadcast. Merge points on the same spot before calling this.
     """
     reach = chord_m(metres) + MARGIN_M
     cell = [f"_cell_{axis}" for axis in AXES]
@@ -28,7 +29,7 @@ def pairs_within(points: DataFrame, others: DataFrame, metres: float) -> DataFra
     def located(df: DataFrame) -> DataFrame:
         return df.withColumns({f"_{axis}": value for axis, value in cartesian().items()})
 
-    homes = located(points).selectExpr(
+    homes = located(scatter(points)).selectExpr(
         "*", *(f"floor(_{axis} / {2 * reach}D) AS _cell_{axis}" for axis in AXES)
     )
     steps = ", ".join(f"struct{step}" for step in product((0, 1), repeat=len(AXES)))

@@ -1,59 +1,54 @@
-"""Approximate nearest neighbours by cosine, through an inverted file of k-means cells.
+"""Approximate nearest neighbours by cosine, through a tree of k-means cells.
 
-Every vector lives in the cell of its nearest centre and visits a few cells around it. How many is
-measured rather than guessed: a small sample visits all cells, which shows how far down their
-order the true neighbours lie. A cell meets its visitors in blocks of bounded size, one matrix
-product each, and only the best of a block leave the task.
+All unit vectors start in one cell. A full cell is split by k-means on all its members, level by
+level, until none is full. A vector first searches its own cell, which bounds the distance to its
+neighbours. It then goes down the tree into each cell whose borders are near by that measure.
 """
 
-import math
-from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.vectors import array_literal, dot, to_matrix
-from faregate.operators.kmeans import remoteness, starting_centres
+from faregate.functions.vectors import dot, mean_vector, squared_distance, to_matrix
 from faregate.operators.skew import spread_join
-from faregate.scratch import checkpoint
+from faregate.scratch import checkpoint, stored
 
+# A cell holds at most this many vectors, and meets about as many visitors at a time.
 BLOCK_ROWS = 2048
-MAX_CELLS = 1024
+FANOUT = 16
 
-_SAMPLE_PER_CELL = 16
-_TRIAL_VECTORS = 256
-_HIT_SCHEMA = "key bigint, probe bigint, ids array<bigint>, similarity double"
+_LLOYD_STEPS = 2
+_MEMBER = ("key", "ids", "vector", "cell")
 
 
-def most_similar(vectors: DataFrame, k: int, recall: float = 0.98, seed: int = 0) -> DataFrame:
+def most_similar(vectors: DataFrame, k: int, reach: float = 0.5) -> DataFrame:
     """Find for each ``id`` with a non-zero ``vector`` the ``k`` most similar other ids.
 
     Returns ``id``, ``ranking`` from 1, ``similar_id`` and the true cosine ``similarity``. Ties go
-    to the lower id. About ``recall`` of the rows are among the true best.
+    to the lower id. A cell is searched if its borders are within ``reach`` times the distance to
+    the k-th neighbour at home. With 1 the result is exact. Less loses little, because a neighbour
+    seldom lies straight across a border.
     """
     with_own = k + 1
-    distinct = checkpoint(_merge_equal(vectors, with_own))
-    units = distinct.withColumn("length", F.sqrt(dot("vector", "vector"))).select(
-        "key", "ids", F.transform("vector", lambda x: x / F.col("length")).alias("vector")
-    )
-    cells = min(math.ceil(math.sqrt(distinct.count()) / 2), MAX_CELLS)
-    centres = starting_centres(units, cells, cells * _SAMPLE_PER_CELL, seed)
-    members = checkpoint(_visits(units, centres, np.ones(len(centres)), probes=1, at_least=1))
-    sizes = _rows_per_cell(members, len(centres))
-
-    def search(seekers: DataFrame, probes: int) -> DataFrame:
-        return _search(_visits(seekers, centres, sizes, probes, with_own), members, sizes, with_own)
-
-    trial = units.orderBy(F.xxhash64(F.lit(seed), "key")).limit(_TRIAL_VECTORS)
-    true_best = search(trial, probes=cells).where("key != similar_id")
-    last_probe = true_best.agg(F.percentile("probe", recall)).first()[0] or 0
-    best = search(units, probes=math.ceil(last_probe) + 1).join(distinct, "key")
+    unit = F.transform("vector", lambda x: F.round(x / F.col("length"), 13))
+    units = vectors.withColumn("length", F.sqrt(dot("vector", "vector"))).withColumn("vector", unit)
+    members, levels = _grow_tree(_merge_equal(units, with_own).withColumn("cell", F.lit(0)))
+    best = _search(members, members, with_own)
+
+    if levels:
+        best = checkpoint(best)
+        distance = F.sqrt(F.greatest(2 - 2 * F.min("similarity"), F.lit(0.0)))
+        bound = F.when(F.count("*") == with_own, reach * distance).otherwise(2.0).alias("bound")
+        seekers = members.join(best.groupBy("key").agg(bound), "key")
+        visits = checkpoint(_descend(seekers.withColumnRenamed("cell", "home"), levels))
+        best = best.union(_search(visits, members, with_own))
 
     ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id")
     return (
-        spread_join(vectors, best, ["vector"])
+        spread_join(units, best.join(members.select("key", "vector"), "key"), ["vector"])
         .where("id != similar_id")
         .select("id", F.row_number().over(ranking).alias("ranking"), "similar_id", "similarity")
         .where(F.col("ranking") <= k)
@@ -71,46 +66,85 @@ def _merge_equal(vectors: DataFrame, keep: int) -> DataFrame:
     )
 
 
-def _visits(
-    units: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int, at_least: int
-) -> DataFrame:
-    """Repeat each row for its nearest cells: ``probes`` of them, more if they hold too few."""
+def _grow_tree(members: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Return the members in their last cells, and per level the ``centres`` of the split cells."""
+    levels = []
+    for level in count():
+        members = stored(members.withColumn("cell", F.col("cell").cast("bigint")))
+        full = checkpoint(members.groupBy("cell").count().where(F.col("count") > BLOCK_ROWS))
+        if full.isEmpty():
+            return members, levels
+        crowded = checkpoint(spread_join(members, full, ["cell"]))
+        levels.append(_fit_centres(crowded, level))
+        split = _with_nearest(crowded, levels[-1]).withColumn("cell", _child("nearest"))
+        others = spread_join(members, full, ["cell"], "left_anti")
+        members = others.select(*_MEMBER).union(split.select(*_MEMBER))
+
+
+def _fit_centres(crowded: DataFrame, seed: int) -> DataFrame:
+    """Fit, within each cell, enough centres to leave its children about half full."""
+
+    def listed(centres: DataFrame) -> DataFrame:
+        vectors = F.sort_array(F.collect_list("vector")).alias("centres")
+        return stored(centres.groupBy("cell").agg(vectors))
+
+    drawn = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "key"))
+    centres = listed(
+        crowded.withColumn("place", F.row_number().over(drawn))
+        .where(f"place <= {FANOUT} AND place <= ceil(2 * count / {BLOCK_ROWS})")
+    )
+    mean = mean_vector("vector", len(crowded.first().vector)).alias("vector")
+    for _ in range(_LLOYD_STEPS):
+        centres = listed(_with_nearest(crowded, centres).groupBy("cell", "nearest").agg(mean))
+    return centres
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            order = remoteness(to_matrix(batch["vector"]), centres).argsort(axis=1)
-            met_before = sizes[order].cumsum(axis=1) - sizes[order]
-            row, probe = np.nonzero((np.arange(len(centres)) < probes) | (met_before < at_least))
-            with_probe = batch.take(row).append_column("probe", pa.array(probe))
-            yield with_probe.append_column("cell", pa.array(order[row, probe]))
 
-    return units.mapInArrow(
-        choose, "key bigint, ids array<bigint>, vector array<double>, probe bigint, cell bigint"
+def _with_nearest(rows: DataFrame, centres: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the ``squared`` distance to each centre of a row's cell, and which is ``nearest``."""
+    return (
+        spread_join(rows, centres, ["cell"], how)
+        .withColumn("squared", F.transform("centres", lambda c: squared_distance("vector", c)))
+        .withColumn("nearest", F.expr("int(array_position(squared, array_min(squared))) - 1"))
     )
 
 
-def _search(visits: DataFrame, members: DataFrame, sizes: np.ndarray, keep: int) -> DataFrame:
-    """Return for each visiting ``key`` the ``keep`` most similar ids in the cells it visits."""
-    visits = checkpoint(visits.drop("ids"))
-    blocks = {
-        "visitor_block": _blocks_in_cell(_rows_per_cell(visits, len(sizes))),
-        "member_block": _blocks_in_cell(sizes),
-    }
-
-    def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
-        """Put each row in one block of its own side, and send it to every block of the other."""
-        return (
-            side.withColumn(own, F.pmod(F.xxhash64("key"), blocks[own]))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
-            .groupBy("cell", *blocks)
-        )
+def _child(number: str) -> Column:
+    return F.when(F.col(number).isNull(), F.col("cell")).otherwise(F.xxhash64("cell", number))
+
+
+def _descend(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Repeat each seeker for the other cells that it reaches across borders within its bound."""
+
+    def if_in_reach(centre: Column, number: Column) -> Column:
+        apart = F.sqrt(squared_distance(centre, F.expr("centres[nearest]")))
+        lead = F.col("squared")[number] - F.expr("squared[nearest]")
+        return F.when(lead <= 2 * apart * F.col("bound") + 1e-9, number)
+
+    carried = ("key", "vector", "home", "bound")
+    visits = seekers.select(*carried, F.lit(0).cast("bigint").alias("cell"))
+    for centres in levels:
+        chosen = F.explode_outer(F.array_compact(F.transform("centres", if_in_reach)))
+        entered = _with_nearest(checkpoint(visits), centres, "left").withColumn("chosen", chosen)
+        visits = entered.select(*carried, _child("chosen").alias("cell"))
+    return visits.where("cell != home")
 
+
+def _search(visits: DataFrame, members: DataFrame, keep: int) -> DataFrame:
+    """Return for each visiting ``key`` the ``keep`` most similar ids in the cells it visits."""
+    blocks = checkpoint(visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n")))
+    visitors = spread_join(visits, blocks, ["cell"]).selectExpr(
+        "cell AS visited", "pmod(xxhash64(key), n) AS block", "key AS seeker", "vector AS sought"
+    )
+    hosts = members.join(blocks, "cell").selectExpr("*", "explode(sequence(0L, n - 1)) AS block")
     ranking = Window.partitionBy("key").orderBy(F.desc("similarity"), "similar_id")
     return (
-        in_blocks(visits, "visitor_block", "member_block")
-        .cogroup(in_blocks(members, "member_block", "visitor_block"))
-        .applyInArrow(lambda visitors, hosts: _best_of_block(visitors, hosts, keep), _HIT_SCHEMA)
-        .select("key", "probe", F.explode("ids").alias("similar_id"), "similarity")
+        visitors.groupBy("visited", "block")
+        .cogroup(hosts.groupBy("cell", "block"))
+        .applyInArrow(
+            lambda seekers, residents: _best_of_block(seekers, residents, keep),
+            "key bigint, ids array<bigint>, similarity double",
+        )
+        .select("key", F.explode("ids").alias("similar_id"), "similarity")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= keep)
     )
@@ -121,7 +155,7 @@ def _best_of_block(visitors: pa.Table, hosts: pa.Table, keep: int) -> pa.Table:
     scores = np.zeros((len(visitors), len(hosts)))
     if scores.size:
         # Rounding makes equal cosines compare equal, whatever block they were computed in.
-        scores = (to_matrix(visitors["vector"]) @ to_matrix(hosts["vector"]).T).round(12)
+        scores = (to_matrix(visitors["sought"]) @ to_matrix(hosts["vector"]).T).round(12)
 
     rows = np.arange(len(visitors))
     winners = np.empty((min(keep, len(hosts)), len(visitors)), dtype=int)
@@ -130,19 +164,6 @@ def _best_of_block(visitors: pa.Table, hosts: pa.Table, keep: int) -> pa.Table:
         winners[place] = scores.argmax(axis=1)
         similarity[place] = scores[rows, winners[place]]
         scores[rows, winners[place]] = -np.inf
-    return (
-        visitors.select(["key", "probe"])
-        .take(np.tile(rows, len(winners)))
-        .append_column("ids", hosts["ids"].take(winners.ravel()))
-        .append_column("similarity", pa.array(similarity.ravel()))
-    )
-
-
-def _rows_per_cell(df: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(df.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)])
-
-
-def _blocks_in_cell(rows_per_cell: np.ndarray) -> Column:
-    blocks = np.maximum(np.ceil(rows_per_cell / BLOCK_ROWS), 1)
-    return array_literal(blocks)[F.col("cell")].cast("bigint")
+    keys = visitors["seeker"].take(np.tile(rows, len(winners)))
+    ids = hosts["ids"].take(winners.ravel()).cast(pa.list_(pa.int64()))
+    return pa.table({"key": keys, "ids": ids, "similarity": similarity.ravel()})

@@ -26,6 +26,6 @@ def approx_popular_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_year_totals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Store a repeatable 10% sample of ridership, and estimate yearly passengers from it."""
     ridership = read_table(spark, data_dir, "ridership")
-    sample = estimates.sample_rows(ridership, estimates.place_in_file(), seed=seed)
+    sample = estimates.sample_rows(ridership, seed=seed)
     stored = write_parquet(sample, scratch_folder(spark, "sample"), "file_year")
     return estimates.year_estimates(ridership, stored)

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faregate.models import day_shapes, direction, flows, forecast, profiles, surroundings, trends
+from faregate.analytics.totals import day_totals, gate_day_totals
+from faregate.models import (
+    closures,
+    day_shapes,
+    direction,
+    flows,
+    forecast,
+    profiles,
+    surroundings,
+    trends,
+)
 from faregate.sources.dataset import read_table, read_tables
 
 
@@ -62,9 +72,22 @@ def route_trip_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.route_trip_matrix(*read_tables(spark, data_dir, "ridership", "coordinates"))
 
 
+def route_section_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the monthly passengers on each stretch between two stops, in each direction."""
+    tables = read_tables(spark, data_dir, "ridership", "coordinates", "route_stops")
+    return flows.section_loads(*tables)
+
+
 def closure_diversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many passengers move to each neighbouring station when a station closes."""
-    return flows.closure_diversion(*read_tables(spark, data_dir, "ridership", "coordinates"))
+    ridership, coordinates = read_tables(spark, data_dir, "ridership", "coordinates")
+    return closures.closure_diversion(day_totals(ridership), coordinates)
+
+
+def works_diversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from the daily gate counts where building works sent passengers, also by line."""
+    gate_days, *network = read_tables(spark, data_dir, "gate_days", "coordinates", "route_stops")
+    return closures.closure_diversion(gate_day_totals(gate_days), *network)
 
 
 def unusual_day_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,4 +57,6 @@ TABLE_SCHEMAS = {
         f"{_columns(BOUNDS, 'double')}, category string, place_id bigint, "
         "received_at timestamp_ntz"
     ),
+    "route_stops": "route_no bigint, stop_no bigint, station_no bigint",
+    "gate_days": "service_date date, station_no bigint, gate_id bigint, passengers bigint",
 }

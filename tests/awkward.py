@@ -14,6 +14,8 @@ from tests.building import HEADER, METRE, day, moment, report, write_data_set
 
 DAYS = 70
 STATIONS = [-5, 0, 1, 2, 3, 4, 5, 6, 7, 2**62]
+# A ring with a chord and a tail, a repeated stop and a stop without counts. It misses two stations.
+RING = [0, 1, 2, 2, 3, 60, 4, 0, 3, 5, 2**62, -5]
 NAMES = [
     "가람",
     "가람역",
@@ -64,6 +66,10 @@ def write_awkward_data_set(folder: Path, seed: int = 1) -> str:
             for n in range(600)
         ],
         map_actions=_actions(rng),
+        route_stops=[(1, 3 * n, station) for n, station in enumerate(RING)]
+        + [(2, n, station) for n, station in enumerate(STATIONS)],
+        gate_days=[(day(n // 9), n % 9, 1, None if n % 31 == 0 else n % 13) for n in range(600)]
+        + [(None, 1, 1, 5), (day(0), None, 1, 5)] * 2,
         **_uploads(),
     )
 

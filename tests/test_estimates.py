@@ -97,3 +97,10 @@ def test_sampled_totals_are_close_and_repeatable(spark, any_dir):
 
 def test_exact_copies_are_sampled_one_by_one(spark, tmp_path):
     check_sampled_totals(spark, write_data_set(tmp_path, ridership=[report()] * 5000))
+
+
+def test_the_sample_does_not_depend_on_the_files(spark, data_dir, tmp_path):
+    copy = spark.read.parquet(f"{data_dir}/ridership.parquet").repartition(3)
+    copy.write.parquet(str(tmp_path / "ridership.parquet"))
+    expected = estimates.sampled_year_totals(spark, data_dir).collect()
+    assert_same_rows(estimates.sampled_year_totals(spark, str(tmp_path)), expected)

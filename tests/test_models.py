@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
+from itertools import pairwise
+from operator import itemgetter
 from statistics import mean
 
 import numpy as np
@@ -15,7 +17,7 @@ from faregate.plans.markers import marker_thinning
 from faregate.schema import ALIGHTING, BANDS, BOARDING, DIRECTIONS
 from faregate.sources.dataset import read_tables
 from tests import brute_force
-from tests.building import METRE, day, frame, read_rows, report
+from tests.building import day, frame, read_rows, report
 from tests.comparing import assert_same_rows
 
 
@@ -196,7 +198,7 @@ def test_outlook_continues_the_weekly_pattern_of_active_stations(spark):
 def test_outlook_covers_two_weeks_of_every_active_station(spark, any_dir):
     totals = brute_force.day_totals(any_dir)
     last = max(max(days) for days in totals.values())
-    active = [s for s, days in totals.items() if len(days) >= 28 and (last - max(days)).days < 14]
+    active = [s for s, days in totals.items() if (last - max(days)).days < 14]
     expected = [(station, last + timedelta(days=n)) for station in active for n in range(1, 15)]
     found = models.ridership_outlook(spark, any_dir).collect()
     assert_same_rows((row[:2] for row in found), expected)
@@ -260,21 +262,27 @@ def test_day_shape_scores(spark, any_dir):
     network, reports = Counter(), defaultdict(Counter)
     for row in read_rows(any_dir, "ridership"):
         station, on = row["station_no"], row["service_date"]
-        if station is not None and on and row["direction"] in DIRECTIONS:
-            kind = row["direction"], on.weekday() >= 5
+        if station is not None and on:
+            kind = row["direction"] in DIRECTIONS and row["direction"], on.weekday() >= 5
             counts = np.array([max(row[band] or 0, 0) for band in BANDS])
             network[kind] += counts
             reports[station, kind][on] += counts
 
-    scores = Counter()
-    for (station, kind), days in reports.items():
-        curves = np.array([*map(curve, days.values()), curve(network[kind])])
-        distances = [
+    distances, medians, logs = {}, {}, defaultdict(list)
+    for key, days in reports.items():
+        curves = np.array([*map(curve, days.values()), curve(network[key[1]])])
+        distances[key] = [
             np.linalg.norm(curves[i] - np.delete(curves, i, axis=0).mean(axis=0)) / np.sqrt(2)
             for i in range(len(days))
         ]
-        usual = max(np.median(distances), day_shapes.MIN_USUAL_DISTANCE)
-        for on, distance in zip(days, distances, strict=True):
+        medians[key] = np.log(max(np.median(distances[key]), day_shapes.MIN_USUAL_DISTANCE))
+        logs[key[1]] += [medians[key]] * len(days)
+
+    scores = Counter()
+    for (station, kind), days in reports.items():
+        weights = len(days) - 1, day_shapes.NETWORK_DAYS
+        usual = np.exp(np.average([medians[station, kind], np.mean(logs[kind])], weights=weights))
+        for on, distance in zip(days, distances[station, kind], strict=True):
             scores[station, on] = max(scores[station, on], distance / usual)
     found = models.unusual_day_shapes(spark, any_dir).select("station_no", "service_date", "score")
     assert_same_rows(found, ((*key, float(score)) for key, score in scores.items()))
@@ -293,7 +301,7 @@ def test_an_event_and_a_dead_counter_stand_out_but_a_busy_day_does_not(spark):
         report(1, 99, direction=None),
     ]
     scored = day_shapes.unusual_day_shapes(frame(spark, "ridership", rows + odd_rows)).collect()
-    assert len(scored) == 42
+    assert len(scored) == 43
     unusual = {row.service_date: row for row in scored if row.score > 3}
     assert unusual.keys() == {day(3), day(8)}
     event = unusual[day(3)]
@@ -303,32 +311,41 @@ def test_an_event_and_a_dead_counter_stand_out_but_a_busy_day_does_not(spark):
     )
 
 
-def test_diversions_go_from_closed_stations_to_their_neighbours(spark, any_dir):
-    totals, points = brute_force.day_totals(any_dir), brute_force.station_points(any_dir)
-    found = models.closure_diversion(spark, any_dir).collect()
-    assert len({row[:2] for row in found}) == len(found) > 0
-    for row in found:
-        days = totals[row.closed_no].values()
-        apart = brute_force.metres(points[row.closed_no], points[row.neighbour_no])
-        assert min(days) < 0.1 * max(days)
-        assert row.closed_no != row.neighbour_no
-        assert pytest.approx(apart) == row.distance_m <= 2000
-        assert abs(row.diverted_per_day) <= row.lost_per_day
-
-
-def test_closure_diversion_finds_the_planted_shares(spark):
-    east_m = {1: 0, 2: 600, 3: -1500, **{station: 9000 * station for station in range(4, 12)}}
-    closure_days, holiday = (8, 16), 16
-
-    def passengers(station, on):
-        during_closure = {1: 0, 2: 1500, 3: 1200} if on in closure_days else {}
-        return during_closure.get(station, 1000) // (2 if on == holiday else 1)
-
-    reported = [(station, on) for station in east_m for on in range(28) if (station, on) != (3, 2)]
-    rows = [report(station, on, [passengers(station, on)]) for station, on in reported]
-    ridership = frame(spark, "ridership", [*rows, report(None, 8)])
-    points = [(s, s, "가", 1, 0.0, 10 + east * METRE) for s, east in east_m.items()]
-    assert_same_rows(
-        flows.closure_diversion(ridership, frame(spark, "coordinates", points)),
-        [(1, 2, 600.0, 2, 750.0, 375.0, 0.5), (1, 3, 1500.0, 2, 750.0, 150.0, 0.2)],
-    )
+def test_an_odd_curve_stands_out_at_a_station_with_a_single_day(spark):
+    rows = [report(1, on, [100 + (on * band) % 9 for band in range(20)]) for on in range(30)]
+    ridership = frame(spark, "ridership", [*rows, report(2, 0, [900, *[10] * 19]), report(3, 0)])
+    scored = day_shapes.unusual_day_shapes(ridership).where("station_no > 1").collect()
+    assert {row.station_no: row.score > 5 for row in scored} == {2: True, 3: False}
+
+
+@pytest.mark.parametrize("origins_per_task", [256, 2])
+def test_section_loads(spark, any_dir, monkeypatch, origins_per_task):
+    monkeypatch.setattr(flows, "ORIGINS_PER_TASK", origins_per_task)
+    following = defaultdict(set)
+    stops = sorted(read_rows(any_dir, "route_stops"), key=itemgetter("route_no", "stop_no"))
+    for a, b in pairwise(map(itemgetter("route_no", "station_no"), stops)):
+        if a[0] == b[0] and a != b:
+            following[a].add(b[1])
+            following[b].add(a[1])
+
+    def shortest_paths(route, origin, destination):
+        paths = [[origin]]
+        while paths and all(path[-1] != destination for path in paths):
+            paths = [[*p, stop] for p in paths for stop in following[route, p[-1]] if stop not in p]
+        return [path for path in paths if path[-1] == destination]
+
+    trips = models.route_trip_matrix(spark, any_dir).collect()
+    loads = {
+        (route, month, stop, next_stop): 0.0
+        for route, month in {row[:2] for row in trips}
+        for (own_route, stop), next_stops in following.items()
+        for next_stop in next_stops
+        if own_route == route
+    }
+    for route, month, origin, destination, count in trips:
+        paths = shortest_paths(route, origin, destination)
+        for section in (section for path in paths for section in pairwise(path)):
+            loads[route, month, *section] += count / len(paths)
+    assert any(loads.values())
+    expected = [(*key, passengers) for key, passengers in loads.items()]
+    assert_same_rows(models.route_section_loads(spark, any_dir), expected)

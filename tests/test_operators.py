@@ -14,7 +14,7 @@ from faregate.operators.catchment import count_around
 from faregate.operators.components import connected_components
 from faregate.operators.proximity import pairs_within
 from faregate.operators.skew import spread_join
-from faregate.session import small_frame
+from faregate.session import session_settings, small_frame
 from tests import brute_force
 from tests.building import METRE
 from tests.comparing import assert_same_rows
@@ -204,3 +204,40 @@ def test_k_means_refills_an_emptied_cluster(spark):
         for vector, cluster in kmeans.assign_clusters(frame, np.array([[5.0], [500.0]])).collect()
     )
     assert assigned[0] == assigned[1] != assigned[10] == assigned[11]
+
+
+def test_full_reach_finds_exactly_the_most_similar_vectors(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 100)
+    matrix = np.random.default_rng(7).normal(size=(400, 4))
+    frame = small_frame(spark, list(enumerate(matrix.tolist())), "id bigint, vector array<double>")
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    found = sorted(similarity.most_similar(frame, 3, reach=1).collect())
+    expected = np.argsort(-units @ units.T)[:, 1:4]
+    assert [row.similar_id for row in found] == expected.ravel().tolist()
+
+
+def test_k_means_starts_see_a_handful_of_rows_among_thousands(spark, caplog):
+    values = [*np.random.default_rng(8).normal(size=5000).tolist(), 900.0, -900.0]
+    frame = small_frame(spark, [([x],) for x in values], "vector array<double>")
+    assert sorted(kmeans.starting_centres(frame, 3).ravel().round()) == [-900, 0, 900]
+    kmeans.assign_clusters(frame, np.array([[2.0], [3.0]]), max_steps=1)
+    assert "not converged" in caplog.text
+
+
+def test_the_pairs_of_a_crowd_come_from_many_tasks_also_with_a_broadcast(spark):
+    crowd = points_frame(spark, [(37.5, 127 + n * METRE) for n in range(200)]).coalesce(1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        tasks = pairs_within(crowd, crowd, 2000).groupBy(F.spark_partition_id()).count().collect()
+    assert max(pairs for _, pairs in tasks) <= 200**2 / 4
+
+
+@pytest.mark.parametrize("broadcast_boxes", [0, 100_000])
+def test_a_wide_view_settles_in_large_boxes_of_rectangles(spark, monkeypatch, broadcast_boxes):
+    monkeypatch.setattr(boxes, "BROADCAST_BOXES", broadcast_boxes)
+    items = spark.range(10_000).selectExpr("id % 100 / 100 lat", "id div 100 / 100 lng", "1 n")
+    items = items.selectExpr("*", "lat + 0.002 AS far_lat", "lng + 0.002 AS far_lng")
+    view = spark.sql("SELECT 0.101D south, -1D west, 2D north, 2D east")
+    pieces = boxes.sums_in_views(view, items, ["n"]).collect()
+    assert sum(piece.n for piece in pieces if piece.inside) == 8900
+    assert sum(not piece.inside for piece in pieces) == 100
+    assert len(pieces) < 700
