@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faregate.analytics.totals import rows_and_passengers
 from faregate.jobs import (
     coordinate_upload,
+    database_edits,
+    delivery_intake,
     maintenance,
     map_build,
     statements,
@@ -72,16 +74,22 @@ def watch_exports(spark: SparkSession, args: Arguments) -> None:
 def merge_delivery(spark: SparkSession, args: Arguments) -> None:
     """Merge a staged delivery into a table, and keep unusable rows in <table>_rejected."""
     table = StoredTable(spark, args.table)
-    staging = spark.read.schema(TABLE_SCHEMAS["ridership_staging"]).parquet(args.delivery)
-    maintenance.merge_delivery(table, staging, f"{args.table}_rejected")
+    maintenance.merge_delivery(table, _delivery(spark, args), f"{args.table}_rejected")
     _show_years(table.read())
 
 
 def apply_edits(spark: SparkSession, args: Arguments) -> None:
     """Apply a batch of corrections and deletions to a table in one commit."""
     table = StoredTable(spark, args.table)
-    edits = spark.read.schema(TABLE_SCHEMAS["ridership_edits"]).parquet(args.edits)
-    maintenance.apply_edits(table, edits)
+    maintenance.apply_edits(table, _edits(spark, args))
+    _show_years(table.read())
+
+
+def take_delivery(spark: SparkSession, args: Arguments) -> None:
+    """Merge a delivery, apply its edits, and bring the table <table>_timebands up to date."""
+    table = StoredTable(spark, args.table)
+    summary = delivery_intake.summary_table(table, f"{args.table}_timebands")
+    delivery_intake.take_delivery(_delivery(spark, args), _edits(spark, args), table, summary)
     _show_years(table.read())
 
 
@@ -108,6 +116,19 @@ def copy_table(spark: SparkSession, args: Arguments) -> None:
     print(f"Copied {copied} rows.")
 
 
+def commit_edits(spark: SparkSession, args: Arguments) -> None:
+    """Apply a batch of corrections and deletions to a database table in one commit."""
+    report = database_edits.commit_edits(_database(spark, args), args.target, _edits(spark, args))
+    if not report.committed:
+        raise SystemExit(f"Nothing was changed: {report.error}")
+
+
+def publish_feed(spark: SparkSession, args: Arguments) -> None:
+    """Join a stored summary to the database's coordinates, and write the map's JSON records."""
+    summary = StoredTable(spark, args.table).read()
+    map_build.publish_map_feed(_database(spark, args), summary, args.output, args.points).show()
+
+
 def build_map(spark: SparkSession, args: Arguments) -> None:
     """Go from raw ridership and coordinate files to the map's JSON records."""
     map_build.build_map(args.exports, args.uploads, _manifest(spark, args), args.output).show()
@@ -167,7 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     upload = command(upload_coordinates, "folder", "manifest", "jdbc_url")
     upload.add_argument("--table", dest="target", default="coordinate")
     upload.add_argument("--append", action="store_true", help="keep the table's rows")
-    for sub in (upload, command(copy_table, "jdbc_url", "source", "table")):
+    feed = command(publish_feed, "table", "jdbc_url", "output")
+    feed.add_argument("--points", default="coordinate", help="the database's coordinate table")
+    edit = command(commit_edits, "edits", "jdbc_url", "target")
+    for sub in (upload, feed, edit, command(copy_table, "jdbc_url", "source", "table")):
         sub.add_argument(
             "--options", type=Path, help="a JSON file of JDBC options, such as the login"
         )
@@ -191,6 +215,14 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _delivery(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS["ridership_staging"]).parquet(args.delivery)
+
+
+def _edits(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS["ridership_edits"]).parquet(args.edits)
+
+
 def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
     return manifest_from_request(spark, json.loads(Path(args.manifest).read_bytes()))
 

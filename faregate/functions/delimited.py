@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
+FIELD = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
 _ENCLOSING_QUOTES = r'\A"([^"]*+(?:""[^"]*+)*+)"'
 
 
 def split_fields(line: Column | str, skip_spaces: bool = False) -> Column:
     """Return a line's fields, quotes still on. ``skip_spaces`` drops spaces before a field."""
-    pattern = " *+" + _FIELD if skip_spaces else _FIELD
+    pattern = " *+" + FIELD if skip_spaces else FIELD
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(pattern))
 
 

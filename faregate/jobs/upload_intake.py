@@ -15,8 +15,9 @@ from pyspark.util import inheritable_thread_target
 from faregate.functions.delimited import unquote
 from faregate.operators.columns import distinct_names
 from faregate.operators.inference import apply_types, summarize_values
-from faregate.scratch import checkpoint
+from faregate.scratch import checkpoint, scratch_folder
 from faregate.sources import uploads
+from faregate.sources.dataset import write_parquet
 
 _CONCURRENT_WRITES = 4
 
@@ -69,12 +70,16 @@ def column_types(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def store_typed_files(headers: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Write each file as a Parquet table with its inferred types, and return those types."""
     types = checkpoint(column_types(headers, lines))
+    # The lines are divided once, so that each file's write reads only its own.
+    keyed = lines.select("file_name", "line_bytes", F.xxhash64("file_name").alias("file_key"))
+    divided = write_parquet(keyed, scratch_folder(lines.sparkSession, "lines"), "file_key")
 
     @inheritable_thread_target(lines.sparkSession)
     def store(columns: list[Row]) -> None:
         file_name = columns[0].file_name
         names = distinct_names(column.column_name for column in columns)
-        text = uploads.file_as_text(lines, file_name, names)
+        own = divided.where(F.col("file_key") == F.xxhash64(F.lit(file_name)))
+        text = uploads.file_as_text(own, file_name, names)
         inferred = {name: c.inferred_type for name, c in zip(names, columns, strict=True)}
         apply_types(text, inferred).write.parquet(typed_file_path(folder, file_name))
 

@@ -15,7 +15,7 @@ from faregate.operators.cleaning import clean_fields, line_warnings, split_lines
 from faregate.schema import EXPORT_FIELDS, TYPED_EXPORT_FIELDS
 from faregate.session import small_frame
 from faregate.sources import files
-from faregate.sources.exports import read_exports, read_exports_by_layout
+from faregate.sources.exports import export_paths, read_exports, read_exports_by_layout
 from faregate.sources.tables import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -24,7 +24,10 @@ YEARLY_COLUMNS = ("file_year", *EXPORT_FIELDS)
 
 
 def load_years(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
-    """Drop and create a table, fill it from all files in a folder, and return it."""
+    """Drop and create a table, fill it from all files in a folder, and return it.
+
+    The old table goes only once the new rows are all written.
+    """
     rows = clean_fields(read_exports(spark, folder)).select(*YEARLY_COLUMNS)
     return StoredTable(spark, table_name).replace(rows).read().select(*YEARLY_COLUMNS)
 
@@ -41,13 +44,11 @@ def append_year(table: StoredTable, folder: str, year: int) -> None:
 
 
 def reload_year(table: StoredTable, folder: str, year: int) -> DataFrame:
-    """Empty one year, load it again from its files, and return the table. Other years stay put.
+    """Put the rows of one year's files in the place of that year, and return the table.
 
-    A missing folder, or a column that the files cannot fill, is noticed before the year is emptied.
+    The year is emptied and filled in one commit, so a load that fails leaves it as it was.
     """
-    rows = _rows_of_year(table, folder, year)
-    table.truncate_partition(year)
-    table.append(rows)
+    table.swap_partitions([year], _rows_of_year(table, folder, year))
     return table.read()
 
 
@@ -55,7 +56,7 @@ def _rows_of_year(table: StoredTable, folder: str, year: int) -> DataFrame:
     """Clean one year's files into a table's columns. Those of other years are not scanned."""
     columns = table.columns()
     read = read_exports_by_layout if "total" in columns else read_exports
-    raw = read(table.spark, folder).where(F.col("file_year") == year)
+    raw = read(table.spark, folder, export_paths(table.spark, folder, year))
     return clean_fields(raw).withColumn("loaded_at", F.localtimestamp()).select(*columns)
 
 

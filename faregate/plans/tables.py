@@ -10,7 +10,7 @@ from faregate.analytics.quality import without_repeated_loads
 from faregate.analytics.totals import having, rows_and_passengers
 from faregate.functions.bands import band_total
 from faregate.functions.text import recode_with_default
-from faregate.jobs import maintenance, summaries
+from faregate.jobs import delivery_intake, maintenance, summaries
 from faregate.jobs.yearly_load import YEARLY_COLUMNS
 from faregate.operators.cleaning import clean_fields
 from faregate.plans.loading import export_folder
@@ -21,6 +21,7 @@ from faregate.plans.sql_parts import (
     KEYED,
     PASSENGERS,
     ROW_TOTAL,
+    by_band,
     each,
 )
 from faregate.schema import BAND_LABELS, BANDS
@@ -162,7 +163,9 @@ LEFT JOIN (SELECT station_no, arg_max(station_name, point_id) AS new_name
 def batch_edit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a batch of corrections and deletions to the stored table in one commit."""
     ridership, edits = read_tables(spark, data_dir, "ridership", "ridership_edits")
-    return _after(lambda table: maintenance.apply_edits(table, edits), ridership)
+    table = scratch_table(ridership, monthly=True)
+    maintenance.apply_edits(table, edits)
+    return table.read().select(*ridership.columns)
 
 
 _EDITS_OF_ROW = """FROM ridership_edits e WHERE e.service_date = r.service_date
@@ -202,7 +205,7 @@ FROM ridership"""
 def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a delivery into the stored table: resent days replace old rows, new days are added."""
     ridership, staging = read_tables(spark, data_dir, "ridership", "ridership_staging")
-    table = scratch_table(ridership.select(*YEARLY_COLUMNS))
+    table = scratch_table(ridership.select(*YEARLY_COLUMNS), monthly=True)
     maintenance.merge_delivery(table, staging, f"{table.name}_rejected")
     return table.read().select(*YEARLY_COLUMNS)
 
@@ -214,6 +217,23 @@ UNION ALL
 SELECT * FROM sent"""
 
 
+def delivery_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a delivery and its corrections through the stored table to the map's summary."""
+    tables = read_tables(spark, data_dir, "ridership", "ridership_staging", "ridership_edits")
+    ridership, staging, edits = tables
+    table = scratch_table(ridership.select(*YEARLY_COLUMNS), monthly=True)
+    summary = delivery_intake.summary_table(table, f"{table.name}_summary")
+    delivery_intake.take_delivery(staging, edits, table, summary)
+    return summary.read().drop(summary.partition_column)
+
+
+DELIVERY_TO_SUMMARY_SQL = f"""
+WITH merged AS ({STAGING_UPSERT_SQL}),
+     edited AS ({BATCH_EDIT_APPLY_SQL.replace("FROM ridership r", "FROM merged r")})
+SELECT station_no, station_name, direction, band, sum(n)::BIGINT AS passengers
+FROM {by_band("edited")} GROUP BY ALL"""
+
+
 def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly station summary in several refreshes, each from the newly loaded rows."""
     ridership = read_table(spark, data_dir, "ridership")

@@ -62,7 +62,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that joins know its size and scans prune it."""
+    """Like :func:`checkpoint`, but as Parquet, so that joins know its size and scans prune it.
+
+    Use it for what a loop carries. A checkpoint keeps its estimated size, which each join inflates.
+    """
     return write_parquet(df, scratch_folder(df.sparkSession, "table"))
 
 

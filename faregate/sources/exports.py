@@ -4,34 +4,35 @@ A file belongs to the year of the ``file_year=<year>`` folder that it lies in, o
 year that its name starts with, as in ``2015.csv``.
 """
 
-import csv
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faregate.functions.delimited import FIELD
 from faregate.operators.columns import union_layouts
 from faregate.operators.skew import spread_join
 from faregate.schema import EXPORT_FIELDS, RAW_EXPORT_FIELDS
 from faregate.scratch import checkpoint
-from faregate.sources import files
+from faregate.sources import files, lines
 
 TOTAL_HEADING = "합계"
 
-# Short lines are padded with nulls and long ones cut, so no line can stop a load.
-_CSV_OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
+_YEAR_ON_PATH = r".*/file_year=(-?[0-9]+)/|.*/([0-9]{4})[^/]*$"
 
 
-def _file_year() -> Column:
-    from_name = F.regexp_extract("_metadata.file_name", r"\A[0-9]{4}", 0)
-    year = F.coalesce(files.folder_value("file_year"), from_name).try_cast("int")
-    complaint = F.concat(F.lit("Cannot tell which year this file is for: "), "_metadata.file_path")
-    return F.coalesce(year, F.raise_error(complaint))
+def year_of(path: str) -> int:
+    """Return the year that a file is for."""
+    if match := re.match(_YEAR_ON_PATH, path):
+        return int(match[1] or match[2])
+    raise ValueError(f"Cannot tell which year this file is for: {path}")
 
 
-def _with_origin(scan: DataFrame, folder: str, fields: Sequence[str | Column]) -> DataFrame:
-    name = files.delivered_name(scan.sparkSession, folder)
-    return scan.select(name.alias("file_name"), _file_year().alias("file_year"), *fields)
+def export_paths(spark: SparkSession, folder: str, year: int | None = None) -> list[str]:
+    """List a folder's files, or those of one year. One without a year is an error."""
+    paths = [path for parts in files.delivered_files(spark, folder).values() for path in parts]
+    return [path for path in paths if year in (year_of(path), None)]
 
 
 def read_exports(
@@ -39,32 +40,30 @@ def read_exports(
 ) -> DataFrame:
     """Read a folder into ``file_name``, ``file_year`` and the fields as raw text.
 
-    ``only`` narrows it to some paths. The header is skipped whatever its wording, and so are
-    blank lines.
+    ``only`` narrows it to some paths. Line 1 is skipped whatever it holds, and so are blank lines.
+    Every other line gives one row: short ones are padded with nulls and long ones cut.
     """
-    reader = spark.read.schema(RAW_EXPORT_FIELDS).options(**_CSV_OPTIONS)
-    scan = reader.csv(files.literal_paths([folder] if only is None else only))
-    return _with_origin(scan, folder, (*EXPORT_FIELDS, "total") if with_total else EXPORT_FIELDS)
-
-
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """Read a folder like :func:`read_exports`, as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(RAW_EXPORT_FIELDS).options(**_CSV_OPTIONS)
-    scan = reader.option("maxFilesPerTrigger", files_per_batch).csv(*files.literal_paths([folder]))
-    return _with_origin(scan, folder, EXPORT_FIELDS)
+    paths = export_paths(spark, folder) if only is None else only
+    names = (*EXPORT_FIELDS, "total") if with_total else EXPORT_FIELDS
+    records = lines.scan_records(spark, paths, *_origin(spark, folder))
+    # Unpacking by a generator keeps the code for the cleaning that follows small enough to compile.
+    fields = F.inline_outer(F.array(F.from_csv("line_text", RAW_EXPORT_FIELDS, {"escape": '"'})))
+    return records.select("file_name", "file_year", fields).select("file_name", "file_year", *names)
 
 
 def states_total(header: str) -> bool:
     """Tell from a header line whether the field after the last band is the sender's total."""
-    extra = next(csv.reader([header]), [])[len(EXPORT_FIELDS) :]
+    extra = re.findall(FIELD, f"{header},")[len(EXPORT_FIELDS) :]
     return bool(extra) and extra[0].replace('"', "").strip(" ") == TOTAL_HEADING
 
 
-def read_exports_by_layout(spark: SparkSession, folder: str) -> DataFrame:
+def read_exports_by_layout(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None
+) -> DataFrame:
     """Read a folder with one scan per layout. ``total`` is null where the header lacks it."""
-    paths = [path for parts in files.delivered_files(spark, folder).values() for path in parts]
+    paths = export_paths(spark, folder) if only is None else only
     layouts: dict[bool, list[str]] = {True: [], False: []}
-    for path, header in zip(paths, files.first_lines(spark, paths), strict=True):
+    for path, header in zip(paths, lines.first_lines(spark, paths), strict=True):
         layouts[states_total(header.decode("utf-8-sig", "replace"))].append(path)
     return union_layouts(
         read_exports(spark, folder, group, with_total) for with_total, group in layouts.items()
@@ -77,20 +76,23 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are still read by many tasks: each numbers its own split, and the sizes of the
     earlier splits are added afterwards. The parts of a file are numbered separately.
     """
-    scan = spark.read.text(files.literal_paths([folder]), recursiveFileLookup=True)
-    fields = (
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    lines = checkpoint(_with_origin(scan, folder, fields))
+    origin = (*_origin(spark, folder), F.col("_metadata.file_path").alias("path"))
+    scanned = checkpoint(lines.scan_lines(spark, export_paths(spark, folder), *origin))
     through_split = Window.partitionBy("path").orderBy("split")
     shifts = (
-        lines.groupBy("path", "split")
+        scanned.groupBy("path", "split")
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .withColumn("shift", F.sum("lines").over(through_split) - F.col("last_serial"))
     )
-    return spread_join(lines, shifts, ["path", "split"]).select(
+    return spread_join(scanned, shifts, ["path", "split"]).select(
         "file_name", "file_year", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def _origin(spark: SparkSession, folder: str) -> list[Column]:
+    """Return ``file_name`` and ``file_year`` for each row of a scan of files below a folder."""
+    from_name = F.regexp_extract("_metadata.file_name", r"\A[0-9]{4}", 0).try_cast("int")
+    complaint = F.concat(F.lit("Cannot tell which year this file is for: "), "_metadata.file_path")
+    from_folder = files.folder_value("file_year").try_cast("int")
+    year = F.coalesce(from_folder, from_name, F.raise_error(complaint))
+    return [files.delivered_name(spark, folder).alias("file_name"), year.alias("file_year")]

@@ -6,17 +6,19 @@ tasks write one large file.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NAME_FOLDER = r".*/file_name=([^/]+)/"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _HEADER_READERS = 16
+_OPENING_BYTES = 1 << 16
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -80,6 +82,13 @@ def delivered_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     return parts
 
 
+def watch_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Return a stream of the ``path`` of each file that arrives below a folder, unread."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    watched = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return watched.load(*literal_paths([folder])).select("path")
+
+
 def delivered_name(spark: SparkSession, folder: str) -> Column:
     """Return, for each row of a scan of files below a folder, its file's delivered name."""
 
@@ -102,23 +111,23 @@ def literal_paths(paths: Iterable[str]) -> list[str]:
     return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
 
 
-def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[bytes]:
-    """Return the first line of each file, compressed or not, without reading the rest of it."""
-    stream_reader = getattr(spark._jvm, "java.io.InputStreamReader")
-    line_reader = getattr(spark._jvm, "java.io.BufferedReader")
+def from_openings(
+    spark: SparkSession, paths: Sequence[str], pick: Callable[[bytes], bytes]
+) -> list[bytes]:
+    """Return what ``pick`` makes of the first bytes of each file, compressed or not."""
     codec_factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codecs = codec_factory(spark._jsc.hadoopConfiguration())
 
-    def first_line(path: str) -> bytes:
+    def examine(path: str) -> bytes:
         filesystem, resolved = resolve(spark, path)
         stream = filesystem.open(resolved)
         if (codec := codecs.getCodec(resolved)) is not None:
             stream = codec.createInputStream(stream)
-        with closing(line_reader(stream_reader(stream, "ISO-8859-1"))) as lines:
-            return (lines.readLine() or "").encode("ISO-8859-1")
+        with closing(stream):
+            return pick(bytes(stream.readNBytes(_OPENING_BYTES)))
 
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        return list(pool.map(first_line, paths))
+        return list(pool.map(examine, paths))
 
 
 def _prefix_pattern(spark: SparkSession, folder: str) -> str:

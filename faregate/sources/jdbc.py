@@ -1,9 +1,15 @@
-"""Reading from and writing to a SQL database over JDBC."""
+"""Reading from and writing to a SQL database over JDBC.
 
-from collections.abc import Iterator, Mapping
+Spark commits a write task by task. So rows first go to a staging table and are counted there, and
+the database then publishes them in one commit. A write that fails changes nothing.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -16,7 +22,8 @@ from faregate.session import is_local
 URL_SETTING = "spark.faregate.jdbc.url"
 
 _EMBEDDED_URL = "jdbc:derby:memory:faregate;create=true"
-_BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
+_DERBY = "jdbc:derby:"
+_MYSQL = ("jdbc:mysql:", "jdbc:mariadb:")
 
 
 @dataclass(frozen=True)
@@ -33,12 +40,49 @@ class Database:
     connections: int = 8
 
     def overwrite(self, df: DataFrame, table: str) -> None:
-        """Create or replace a table with the columns and rows of ``df``."""
-        self._write(df, table, "overwrite")
+        """Create or replace a table with the columns and rows of ``df``, all or nothing."""
+        with self.staged(df, table) as staged, self._spare_table(table) as retired:
+            renames = {table: retired, staged: table} if self.exists(table) else {staged: table}
+            self.commit(self._renaming(renames))
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Add rows to a table, matching columns by name."""
-        self._write(df, table, "append")
+        """Add rows to a table, matching columns by name, all or nothing."""
+        with self.staged(df, table) as staged:
+            self.commit([self.copying(df.columns, staged, table)])
+
+    def commit(self, statements: Sequence[str]) -> int:
+        """Run statements in one transaction, and return how many rows they changed."""
+        properties = getattr(self.spark._jvm, "java.util.Properties")()
+        properties.putAll(dict(self.options))
+        connect = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection
+        with closing(connect(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                changed = sum(map(connection.createStatement().executeUpdate, statements))
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+        return changed
+
+    @contextmanager
+    def staged(self, df: DataFrame, beside: str) -> Iterator[str]:
+        """Keep rows in a new table beside another one for the length of a ``with`` block.
+
+        Raises if rows are missing, or if a retried task has written some twice.
+        """
+        with self._spare_table(beside) as table:
+            self.send(df, table)
+            if (arrived := self.row_count(table)) != (sent := df.count()):
+                raise RuntimeError(f"Of {sent} rows for {beside}, {arrived} arrived.")
+            yield table
+
+    def send(self, df: DataFrame, table: str) -> None:
+        """Write a new table task by task. NaN and infinities become null."""
+        doubles = [column.name for column in df.schema if column.dataType == DoubleType()]
+        storable = df.withColumns({name: finite_or_null(F.col(quoted(name))) for name in doubles})
+        options = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
+        storable.write.options(**options).jdbc(self.url, table)
 
     def scan(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a whole table, over several connections if ``split_by`` names a number or date.
@@ -47,7 +91,7 @@ class Database:
         """
         reader = self._reader().option("dbtable", table)
         if split_by:
-            column = self._identifier(split_by)
+            column = self.identifier(split_by)
             bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
             lowest, highest = self.query(bounds).first()
             if lowest is not None:
@@ -67,28 +111,57 @@ class Database:
         """Have the database count a table."""
         return int(self.query(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0])
 
+    def exists(self, table: str) -> bool:
+        """Tell whether the database has a table."""
+        try:
+            self.scan(table)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     def drop(self, table: str) -> None:
         """Remove a table from the database."""
-        properties = getattr(self.spark._jvm, "java.util.Properties")()
-        properties.putAll(dict(self.options))
-        connect = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection
-        with closing(connect(self.url, properties)) as connection:
-            connection.createStatement().executeUpdate(f"DROP TABLE {table}")
+        self.commit([f"DROP TABLE {table}"])
+
+    def identifier(self, name: str) -> str:
+        """Quote a column name."""
+        mark = "`" if self.url.startswith(_MYSQL) else '"'
+        return mark + name.replace(mark, mark * 2) + mark
+
+    def copying(self, columns: Sequence[str], source: str, target: str) -> str:
+        """Return the statement that adds all rows of one table to another."""
+        listed = ", ".join(map(self.identifier, columns))
+        return f"INSERT INTO {target} ({listed}) SELECT {listed} FROM {source}"
+
+    def same_text(self, a: str, b: str) -> str:
+        """Return the condition that two texts are equal, case and trailing spaces included."""
+        if self.url.startswith(_DERBY):
+            plain = "CAST({} AS VARCHAR(32672))".format
+            return f"LENGTH({a}) = LENGTH({b}) AND {plain(a)} = {plain(b)}"
+        return f"BINARY {a} = BINARY {b}" if self.url.startswith(_MYSQL) else f"{a} = {b}"
+
+    def _renaming(self, renames: Mapping[str, str]) -> list[str]:
+        # MySQL and MariaDB commit after each change of a table, but rename several in one.
+        if self.url.startswith(_MYSQL):
+            return ["RENAME TABLE " + ", ".join(map(" TO ".join, renames.items()))]
+        is_derby = self.url.startswith(_DERBY)
+        template = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        return [template.format(old, new.rpartition(".")[2]) for old, new in renames.items()]
+
+    @contextmanager
+    def _spare_table(self, beside: str) -> Iterator[str]:
+        """Lend an unused name in another table's schema, and drop what then bears it."""
+        table = "".join(beside.rpartition(".")[:2]) + unique_name("faregate")
+        try:
+            yield table
+        finally:
+            if self.exists(table):
+                self.drop(table)
 
     def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True, **self.options}
         return self.spark.read.format("jdbc").options(**options)
 
-    def _write(self, df: DataFrame, table: str, mode: str) -> None:
-        doubles = [column.name for column in df.schema if column.dataType == DoubleType()]
-        storable = df.withColumns({name: finite_or_null(F.col(quoted(name))) for name in doubles})
-        options = {"batchsize": 10_000, "numPartitions": self.connections, **self.options}
-        storable.write.options(**options).jdbc(self.url, table, mode)
-
-    def _identifier(self, name: str) -> str:
-        mark = "`" if self.url.startswith(_BACKTICK_DIALECTS) else '"'
-        return mark + name.replace(mark, mark * 2) + mark
-
 
 def session_database(spark: SparkSession) -> Database:
     """Return the database named in ``spark.faregate.jdbc.url``, or else an in-process one.

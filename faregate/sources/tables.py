@@ -9,10 +9,13 @@ Parquet tables have no UPDATE, DELETE or MERGE. A change is therefore a partitio
 
 If a run stops during step 3, :meth:`StoredTable.read` already shows the committed rows, and the
 next write finishes the swap. A table takes one writer at a time.
+
+A monthly table divides each year by the month of ``service_date``, so that a change rewrites only
+the months that it touches. Readers and writers do not see that column.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 from urllib.parse import unquote
@@ -25,6 +28,11 @@ from faregate.operators.columns import quoted, same_keys
 from faregate.scratch import scratch_database, unique_name
 from faregate.sources import files
 
+MONTH = "service_month"
+
+# A whole partition, or one month of it.
+Partition = int | Sequence[int]
+
 _TO_DROP = "faregate.swap.drop"
 _TO_ADOPT = "faregate.swap.adopt"
 _PROGRESS = "faregate.progress"
@@ -39,6 +47,12 @@ class _Values(dict[str, str]):
         self[name] = value
         return f":{name}"
 
+    def bind_leaf(self, path: str) -> str:
+        """Add the values of a partition's path, and return the clause that names it."""
+        levels = (level.partition("=") for level in path.split("/"))
+        pairs = (f"{quoted(key)} = {self.bind(unquote(value))}" for key, _, value in levels)
+        return f"PARTITION ({', '.join(pairs)})"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -59,17 +73,33 @@ class StoredTable:
         )
         return self
 
-    def replace(self, rows: DataFrame) -> Self:
-        """Drop the table and create it anew with the columns and contents of ``rows``."""
+    def create_monthly(self, schema: StructType) -> Self:
+        """Create the table as a monthly one, unless it exists."""
+        return self.create(f"{schema.toDDL()}, {MONTH} int", subdivide_by=[MONTH])
+
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> Self:
+        """Drop the table and create it anew, as a monthly one, with the contents of ``rows``.
+
+        The rows are first stored under another name, and shown to ``check``. If either fails, the
+        old table stays as it was.
+        """
+        successor = StoredTable(self.spark, unique_name(self.name), self.partition_column)
+        try:
+            successor.create_monthly(rows.schema).append(rows)
+            if check:
+                check(successor.read())
+        except Exception:
+            successor.drop()
+            raise
         self.drop()
-        self.create(rows.schema).append(rows)
+        successor._alter(f"RENAME TO {self._sql_name}")
         return self
 
     def drop(self) -> None:
         """Remove the table with its data, if it exists."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Return the committed rows, optionally of some partitions only."""
         self.spark.catalog.refreshTable(self._sql_name)
         rows = self.spark.table(self._sql_name)
@@ -78,11 +108,11 @@ class StoredTable:
             swap = json.loads(properties[_TO_ADOPT])
             staged = self.spark.read.schema(rows.schema).parquet(swap["folder"])
             rows = rows.where(~self._within(swap["partitions"])).unionByName(staged)
-        return rows if partitions is None else rows.where(self._within(partitions))
+        return (rows if partitions is None else rows.where(self._within(partitions))).drop(MONTH)
 
     def columns(self) -> list[str]:
         """Return the names of the table's columns, those that divide it last."""
-        return self.spark.table(self._sql_name).columns
+        return self.spark.table(self._sql_name).drop(MONTH).columns
 
     def progress(self) -> str | None:
         """Return the note that an incremental job last committed together with its rows."""
@@ -92,6 +122,12 @@ class StoredTable:
         """Return the partitions that some rows belong to."""
         return [row[0] for row in rows.select(self.partition_column).distinct().collect()]
 
+    def leaves_of(self, rows: DataFrame) -> list[Partition]:
+        """Like :meth:`partitions_of`, but down to single months if the table is a monthly one."""
+        if MONTH not in self.spark.table(self._sql_name).columns:
+            return self.partitions_of(rows)
+        return list(map(tuple, rows.select(self.partition_column, _month()).distinct().collect()))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Stored rows are not rewritten."""
         self._insert(rows, overwrite=False)
@@ -113,7 +149,7 @@ class StoredTable:
     def drop_partition(self, value: int) -> None:
         """Remove a partition with its data. An absent one changes nothing."""
         self._finish_swap()
-        self._alter(f"DROP IF EXISTS {self._partition(value)}")
+        self._drop([value])
 
     def update(self, assignments: Mapping[str, Column], where: Column | None = None) -> None:
         """Assign to columns in every row, or in the rows for which ``where`` is true."""
@@ -125,12 +161,14 @@ class StoredTable:
             name: F.when(hit, value).otherwise(F.col(quoted(name)))
             for name, value in assignments.items()
         }
-        partitions = self.partitions_of(self.read().where(hit))
+        may_change_month = "service_date" in map(str.lower, assignments)
+        touched = self.partitions_of if may_change_month else self.leaves_of
+        partitions = touched(self.read().where(hit))
         self.swap_partitions(partitions, self.read(partitions).withColumns(changed))
 
     def delete(self, where: Column) -> None:
         """Remove the rows for which ``where`` is true. Rows for which it is null stay."""
-        partitions = self.partitions_of(self.read().where(where))
+        partitions = self.leaves_of(self.read().where(where))
         self.swap_partitions(partitions, self.read(partitions).where(~where.eqNullSafe(True)))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
@@ -147,7 +185,7 @@ class StoredTable:
         self.swap_partitions(partitions, merged.hint("rebalance", self.partition_column))
 
     def swap_partitions(
-        self, partitions: Sequence[int], rows: DataFrame, progress: str | None = None
+        self, partitions: Sequence[Partition], rows: DataFrame, progress: str | None = None
     ) -> None:
         """Make ``rows`` the contents of ``partitions``, all or nothing.
 
@@ -162,14 +200,15 @@ class StoredTable:
         if properties:
             self._commit(properties)
 
-    def _stage(self, partitions: Sequence[int], rows: DataFrame) -> str:
+    def _stage(self, partitions: Sequence[Partition], rows: DataFrame) -> str:
         """Write rows to a fresh folder that readers of the table do not see, and return it."""
         description = self._describe()
         folder = f"{description['location']}/{unique_name('swap')}"
-        stored_form = rows.to(self.spark.table(self._sql_name).schema)
-        stored_form.write.partitionBy(*description["partition_columns"]).parquet(folder)
-        expected = {f"{self.partition_column}={value}" for value in partitions}
-        if strays := set(files.subfolders(self.spark, folder)) - expected:
+        levels = description["partition_columns"]
+        stored_form = self._with_month(rows).to(self.spark.table(self._sql_name).schema)
+        stored_form.write.partitionBy(*levels).parquet(folder)
+        leaves = self._leaves(folder, len(levels))
+        if strays := set(leaves) - set(self._among(leaves, partitions)):
             raise ValueError(f"Rows would move into other partitions: {sorted(strays)}")
         return folder
 
@@ -184,30 +223,49 @@ class StoredTable:
         """Carry out a committed swap. Each step is ticked off, so that it is safe to repeat."""
         properties = self._properties()
         if _TO_DROP in properties:
-            old = ", ".join(map(self._partition, json.loads(properties[_TO_DROP])))
-            self._alter(f"DROP IF EXISTS {old}")
+            self._drop(json.loads(properties[_TO_DROP]))
             self._alter(f"UNSET TBLPROPERTIES ('{_TO_DROP}')")
         if _TO_ADOPT in properties:
             self._adopt(json.loads(properties[_TO_ADOPT])["folder"])
             self._alter(f"UNSET TBLPROPERTIES ('{_TO_ADOPT}')")
 
+    def _drop(self, partitions: Sequence[Partition]) -> None:
+        """Drop partitions by their lowest level, the only one that every catalog can drop."""
+        listed = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect()]
+        values = _Values()
+        if leaves := self._among(listed, partitions):
+            self._alter(f"DROP IF EXISTS {', '.join(map(values.bind_leaf, leaves))}", values)
+
     def _adopt(self, folder: str) -> None:
         """Register the lowest-level partitions of a staged folder where they lie."""
-        levels = self._describe()["partition_columns"]
-        paths = [folder]
-        for _ in levels:
-            paths = [f"{p}/{name}" for p in paths for name in files.subfolders(self.spark, p)]
-        values, partitions = _Values(), []
-        for path in paths:
-            names = (name.partition("=") for name in path.split("/")[-len(levels) :])
-            spec = ", ".join(f"{quoted(key)} = {values.bind(unquote(v))}" for key, _, v in names)
-            partitions.append(f"PARTITION ({spec}) LOCATION {values.bind(path)}")
+        values = _Values()
+        partitions = [
+            f"{values.bind_leaf(leaf)} LOCATION {values.bind(f'{folder}/{leaf}')}"
+            for leaf in self._leaves(folder, len(self._describe()["partition_columns"]))
+        ]
         if partitions:
             self._alter(f"ADD IF NOT EXISTS {' '.join(partitions)}", values)
 
+    def _among(self, leaves: Sequence[str], partitions: Sequence[Partition]) -> list[str]:
+        """Keep the lowest-level partitions, given as paths, that lie in any of ``partitions``."""
+        paths = {"/".join(self._values(partition, "{}={}")) for partition in partitions}
+        return [leaf for leaf in leaves if leaf in paths or leaf.partition("/")[0] in paths]
+
+    def _leaves(self, folder: str, levels: int) -> list[str]:
+        """List the lowest-level partition folders, as paths below a folder."""
+        names = files.subfolders(self.spark, folder)
+        if levels == 1:
+            return names
+        return [f"{n}/{rest}" for n in names for rest in self._leaves(f"{folder}/{n}", levels - 1)]
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        """Return rows with exactly the stored columns, in their order."""
+        names = self.spark.table(self._sql_name).columns
+        return rows.select(*(_month() if name == MONTH else quoted(name) for name in names))
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         self._finish_swap()
-        rows.select(*map(quoted, self.columns())).write.insertInto(self._sql_name, overwrite)
+        self._with_month(rows).write.insertInto(self._sql_name, overwrite)
 
     def _alter(self, action: str, values: _Values | None = None) -> None:
         self.spark.sql(f"ALTER TABLE {self._sql_name} {action}", args=values)
@@ -219,25 +277,47 @@ class StoredTable:
     def _properties(self) -> dict[str, str]:
         return self._describe().get("table_properties", {})
 
-    def _partition(self, value: int) -> str:
-        return f"PARTITION ({quoted(self.partition_column)} = {int(value)})"
+    def _values(self, partition: Partition, template: str) -> list[str]:
+        """Fill a template with each column and value that name a partition."""
+        values = partition if isinstance(partition, Sequence) else [partition]
+        return list(map(template.format, (self.partition_column, MONTH), map(int, values)))
+
+    def _partition(self, partition: Partition) -> str:
+        return f"PARTITION ({', '.join(self._values(partition, '`{}` = {}'))})"
 
-    def _within(self, partitions: Iterable[int]) -> Column:
-        return F.col(self.partition_column).isin(list(partitions))
+    def _within(self, partitions: Iterable[Partition]) -> Column:
+        whole, months = [], []
+        for partition in partitions:
+            (months if isinstance(partition, Sequence) else whole).append(partition)
+        own = F.col(self.partition_column)
+        if not months:
+            return own.isin(whole)
+        in_months = (own.cast("bigint") * 100 + F.col(MONTH)).isin([y * 100 + m for y, m in months])
+        return own.isin(whole) | in_months
 
     @property
     def _sql_name(self) -> str:
         return ".".join(map(quoted, self.name.split(".")))
 
 
+def id_block(column: str, ids: int, blocks: int) -> Column:
+    """Number the blocks of consecutive ids, starting over after ``blocks`` of them."""
+    return F.expr(f"int(pmod(coalesce({column}, 0) div {ids}, {blocks}))")
+
+
+def _month() -> Column:
+    """The month of a row from 1 to 12, and 0 for a missing date."""
+    return F.coalesce(F.month("service_date"), F.lit(0)).alias(MONTH)
+
+
 def scratch_table_name(spark: SparkSession, name: str) -> str:
     """Qualify a table name with a fresh scratch database."""
     return f"{scratch_database(spark)}.{name}"
 
 
-def scratch_table(rows: DataFrame) -> StoredTable:
+def scratch_table(rows: DataFrame, monthly: bool = False) -> StoredTable:
     """Store rows as a table divided by year, in a fresh scratch database."""
     spark = rows.sparkSession
-    table = StoredTable(spark, scratch_table_name(spark, "ridership")).create(rows.schema)
-    table.append(rows)
+    table = StoredTable(spark, scratch_table_name(spark, "ridership"))
+    (table.create_monthly if monthly else table.create)(rows.schema).append(rows)
     return table

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from faregate.functions.delimited import split_fields, unquote
 from faregate.functions.text import empty_to_null, equals_ignoring_case, is_blank, strip_white_space
+from faregate.operators.skew import spread_join
 from faregate.schema import TABLE_SCHEMAS
+from faregate.scratch import checkpoint
 from faregate.session import session_settings, small_frame
 from faregate.sources import files
+from faregate.sources.lines import first_lines, scan_records
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +31,7 @@ _LENIENT_DECODING = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
 }
-# The replacement character, and the private-use block onto which Java maps unassigned codes.
-_UNDECODABLE = r"[\x{FFFD}\p{Co}]"
+_UNDECODABLE = "\ufffd"
 
 
 @dataclass(frozen=True)
@@ -48,38 +50,28 @@ def manifest_from_request(spark: SparkSession, request: Mapping) -> DataFrame:
 
 def read_headers(spark: SparkSession, parts: Mapping[str, Sequence[str]]) -> DataFrame:
     """Return ``file_name`` and ``header_bytes`` of delivered files, given their parts."""
-    lines = files.first_lines(spark, [paths[0] for paths in parts.values()])
+    lines = first_lines(spark, [paths[0] for paths in parts.values()])
     return small_frame(spark, list(zip(parts, lines, strict=True)), TABLE_SCHEMAS["upload_files"])
 
 
-def read_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    """Return ``file_name`` and ``line_bytes`` of every line that is not a header or blank.
-
-    ISO-8859-1 maps bytes to characters one to one, and the separator and the quote lie outside
-    its range, so each line arrives whole and unchanged.
-    """
-    scan = spark.read.csv(
-        files.literal_paths([folder] if only is None else only),
-        schema="line string",
-        header=True,
-        encoding="ISO-8859-1",
-        sep=chr(256),
-        quote=chr(257),
-        recursiveFileLookup=True,
-    )
-    line_bytes = F.encode("line", "ISO-8859-1").alias("line_bytes")
-    return scan.select(files.delivered_name(spark, folder).alias("file_name"), line_bytes)
+def read_lines(spark: SparkSession, folder: str, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Return ``file_name`` and ``line_bytes`` of every line that is not a header or blank."""
+    paths = [path for file_parts in parts.values() for path in file_parts]
+    records = scan_records(spark, paths, files.delivered_name(spark, folder).alias("file_name"))
+    return records.selectExpr("file_name", "binary(line_text) AS line_bytes")
 
 
 def decode(df: DataFrame, source: str, target: str, charset: str = UPLOAD_CHARSET) -> DataFrame:
     """Add the text of a binary column. Undecodable bytes become U+FFFD."""
+    # Java maps the unassigned codes onto the private-use block.
+    text = F.regexp_replace(F.decode(source, charset), r"[\uE000-\uF8FF]", _UNDECODABLE)
     with session_settings(df.sparkSession, _LENIENT_DECODING):
-        return df.withColumn(target, F.decode(source, charset))
+        return df.withColumn(target, text)
 
 
 def is_damaged(decoded: Column) -> Column:
     """Tell whether decoded text came from bytes that are not valid CP949."""
-    return decoded.rlike(_UNDECODABLE)
+    return decoded.contains(_UNDECODABLE)
 
 
 def parse_headers(upload_files: DataFrame) -> DataFrame:
@@ -144,8 +136,8 @@ def check_manifest(manifest: DataFrame, upload_files: DataFrame) -> DataFrame:
 def read_mapped_files(spark: SparkSession, folder: str, manifest: DataFrame) -> MappedFiles:
     """Read the files that a manifest names, keeping the mapped columns under their new names.
 
-    All files are read in one scan, whatever their layouts. Targets that differ only in case are
-    one column, and a target that a file does not map is null in its rows.
+    All files are parsed once, in one scan, into shared storage. Targets that differ only in case
+    are one column, and a target that a file does not map is null in its rows.
     """
     listed = {row.file_name for row in manifest.select("file_name").collect()}
     present = files.delivered_files(spark, folder)
@@ -156,24 +148,31 @@ def read_mapped_files(spark: SparkSession, folder: str, manifest: DataFrame) ->
     for name, reason in passed_over.items():
         logger.warning("Not loading %s: %s", name, reason)
 
-    spellings: dict[str, str] = {}
-    positions: dict[str, dict[str, int]] = {}
-    for entry in loadable:
-        for source, target in entry.mappings:
-            column = spellings.setdefault(target.lower(), target)
-            positions.setdefault(column, {})[entry.file_name] = entry.columns.index(source)
-
-    paths = [path for entry in loadable for path in parts[entry.file_name]]
-    rows = parse_lines(read_lines(spark, folder, paths)).select(
-        *(field_value(_by_file(by_name)).alias(target) for target, by_name in positions.items())
-    )
-    return MappedFiles(rows, [entry.file_name for entry in loadable], passed_over)
+    layouts = {
+        entry.file_name: {target: entry.columns.index(source) for source, target in entry.mappings}
+        for entry in loadable
+    }
+    lines = read_lines(spark, folder, {e.file_name: parts[e.file_name] for e in loadable})
+    rows = checkpoint(stack_files(lines, layouts))
+    return MappedFiles(rows, list(layouts), passed_over)
 
 
-def _by_file(positions: Mapping[str, int]) -> Column:
-    """Look up the position that applies to a row's file, with one branch per position."""
-    names_at: dict[int, list[str]] = {}
-    for name, position in positions.items():
-        names_at.setdefault(position, []).append(name)
-    branches = (F.when(F.col("file_name").isin(names), at) for at, names in names_at.items())
-    return F.coalesce(*branches)
+def stack_files(upload_lines: DataFrame, layouts: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """Stack the lines of some files as text in one scan, given each file's position per column.
+
+    Names that differ only in case are one column, which is null in the files that lack it.
+    """
+    spellings: dict[str, str] = {}
+    positions = {
+        file_name: {spellings.setdefault(name.lower(), name): at for name, at in layout.items()}
+        for file_name, layout in layouts.items()
+    }
+    names = list(spellings.values())
+    lookup = small_frame(
+        upload_lines.sparkSession,
+        [(file_name, [own.get(name) for name in names]) for file_name, own in positions.items()],
+        "file_name string, positions array<int>",
+    )
+    return spread_join(parse_lines(upload_lines), lookup, ["file_name"]).select(
+        *(field_value(F.col("positions")[number]).alias(name) for number, name in enumerate(names))
+    )

@@ -8,45 +8,53 @@ from faregate.analytics.edits import is_delete, is_set, usable_edits
 from faregate.functions.bands import band_labels
 from faregate.functions.dates import month_number
 from faregate.operators.cleaning import clean_fields
-from faregate.schema import REPORT_KEY
-from faregate.sources.exports import watch_exports
+from faregate.operators.columns import same_keys
+from faregate.operators.skew import spread_join
+from faregate.schema import REPORT_KEY, STATION_DAY
+from faregate.sources import files
+from faregate.sources.exports import read_exports
 from faregate.sources.tables import StoredTable
-from faregate.streaming.sink import PART, Sink
+from faregate.streaming.sink import PART, Sink, cached
 
 
-def ingest_exports(folder: str, sink: Sink) -> StreamingQuery:
+def ingest_exports(folder: str, sink: Sink, files_per_batch: int = 1000) -> StreamingQuery:
     """Append the cleaned rows of every export file that arrives in a folder to a yearly table.
 
     Within its year each batch has a partition of its own, which a replay writes over.
     """
-    rows = clean_fields(watch_exports(sink.spark, folder))
-    schema = rows.withColumn(PART, F.lit(0)).schema
+
+    def rows_of(paths: list[str], batch_id: int) -> DataFrame:
+        rows = clean_fields(read_exports(sink.spark, folder, paths))
+        return rows.withColumn(PART, F.lit(batch_id))
+
+    schema = rows_of([], 0).schema
     table = StoredTable(sink.spark, sink.table_name).create(schema, subdivide_by=[PART])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.append_once(batch.withColumn(PART, F.lit(batch_id)))
+        table.append_once(rows_of([row.path for row in batch.collect()], batch_id))
 
-    return sink.start(rows, write)
+    return sink.start(files.watch_paths(sink.spark, folder, files_per_batch), write)
 
 
 def remove_repeats(ridership: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each row when it is first seen. Copies differ in ``loaded_at`` at most.
 
     A copy can come at any time, so stream state would have to hold the whole table a second time.
-    The table itself serves instead: a batch is checked against the months that it has rows for.
-    A replayed batch finds its rows there and adds nothing.
+    The table itself serves instead: a batch is checked against the stored rows of its own stations
+    and dates. A replayed batch finds its rows there and adds nothing.
     """
     rows = ridership.drop("loaded_at").withColumn(PART, month_number("service_date"))
     table = sink.table().create(rows.schema)
 
+    station_day = F.xxhash64(*STATION_DAY).alias("station_day")
+
+    @cached
     def write(batch: DataFrame, _: int) -> None:
-        stored = table.read(table.partitions_of(batch)).withColumn("is_new", F.lit(False))
-        unseen = (
-            stored.unionByName(batch.withColumn("is_new", F.lit(True)))
-            .groupBy(*batch.columns)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .where("is_new")
-        )
+        months = table.read(table.partitions_of(batch)).select("*", station_day)
+        days = batch.select(station_day).distinct()
+        alike = spread_join(months, days, ["station_day"], "left_semi")
+        fresh = batch.distinct()
+        unseen = fresh.join(alike, same_keys(fresh, alike, batch.columns), "left_anti")
         table.append(unseen.hint("rebalance", PART))
 
     return sink.start(rows, write)

@@ -9,7 +9,7 @@ from faregate.operators.ordering import cut_into_slices, with_preceding
 from faregate.operators.skew import spread_join
 from faregate.schema import STATION_DAY
 from faregate.scratch import checkpoint
-from faregate.streaming.sink import PART, Sink, cached, has_batch, id_block
+from faregate.streaming.sink import PART, Sink, cached, has_batch
 
 _LOAD = ["station_no", "loaded_at"]
 
@@ -50,7 +50,7 @@ def report_late_rows(ridership: DataFrame, sink: Sink) -> StreamingQuery:
         last_loads.swap_partitions(parts, latest, progress=str(batch_id))
 
     rows = having(ridership, *STATION_DAY).select(*STATION_DAY, "direction", "loaded_at")
-    return sink.start(rows.withColumn(PART, id_block("station_no")), write)
+    return sink.start(rows.withColumn(PART, sink.part_of("station_no")), write)
 
 
 def _newest_dates(entries: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faregate.analytics.visitors import ACTION_ORDER, is_click, is_press
 from faregate.operators.skew import spread_join
-from faregate.streaming.sink import PART, Sink, cached, fold_batch, id_block
+from faregate.streaming.sink import PART, Sink, cached, fold_batch
 
 _MOMENT = "struct<acted_at: timestamp_ntz, action_id: bigint>"
 
@@ -45,20 +45,9 @@ def track_map_state(actions: DataFrame, sink: Sink) -> StreamingQuery:
         )
         fold_batch(sessions, steps, batch_id, lambda rows: _session_states(rows, selections))
 
-    fresh = first_seen(actions.select("session_id", *ACTION_ORDER, "kind", "category", "place_id"))
-    return sink.start(fresh.withColumn(PART, id_block("session_id")), write)
-
-
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row of a stream on once, in update mode.
-
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle. In a stream the
-    current timestamp is that of the batch, and stays the same when the batch is replayed.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    seen = stamped.groupBy(*stream.columns).agg(is_new.alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    # An action's id is all that the stream's state has to keep of it.
+    fresh = actions.dropDuplicates(["action_id"])
+    return sink.start(fresh.withColumn(PART, sink.part_of("session_id")), write)
 
 
 def _final_runs(presses: DataFrame) -> DataFrame:

@@ -1,26 +1,22 @@
 """Writing a stream to stored tables so that a replayed batch changes nothing.
 
 None of the jobs sets a watermark, because rows come months late and must still count. State is
-therefore kept in RocksDB rather than on the heap. All of it belongs to aggregations, so a hot key
-shrinks before the shuffle.
+therefore kept in RocksDB rather than on the heap. It belongs to aggregations, in which a hot key
+shrinks before the shuffle, or to single actions.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faregate.session import is_local, session_settings, shuffle_partitions
-from faregate.sources.tables import StoredTable
+from faregate.sources.tables import StoredTable, id_block
 
 # The column that divides a stream's table. A batch rewrites only the parts that it touches.
 PART = "part"
 
-IDS_PER_BLOCK = 1 << 20
-MAX_BLOCKS = 1024
-
 BatchWriter = Callable[[DataFrame, int], None]
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -33,23 +29,27 @@ _STATE_SETTINGS = {
 }
 
 
-def id_block(column: str) -> Column:
-    """Divide a table by an id. Ids issued around the same time share a part."""
-    return F.expr(f"int(pmod(coalesce({column}, 0) div {IDS_PER_BLOCK}, {MAX_BLOCKS}))")
-
-
 @dataclass(frozen=True)
 class Sink:
     """Where a streaming job keeps its result and its position. The two belong together.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works off
     what has arrived and stops, and the next start goes on from there.
+
+    A table that is keyed by an id has ``ids_per_part`` consecutive ones in a part, and starts over
+    after ``max_parts``. Neither may change once the table has rows.
     """
 
     spark: SparkSession
     table_name: str
     checkpoint_folder: str
     interval: str | None = None
+    ids_per_part: int = 64
+    max_parts: int = 4096
+
+    def part_of(self, column: str) -> Column:
+        """Divide a table by an id. Ids issued around the same time share a part."""
+        return id_block(column, self.ids_per_part, self.max_parts)
 
     def table(self, suffix: str = "") -> StoredTable:
         """Return the job's table or, given a suffix, a working table beside it."""
@@ -108,4 +108,4 @@ def fold_batch(
     parts = table.partitions_of(rows)
     if not has_batch(table, batch_id):
         folded = fold(table.read(parts).unionByName(rows, allowMissingColumns=True))
-        table.swap_partitions(parts, folded, progress=str(batch_id))
+        table.swap_partitions(parts, folded.hint("rebalance", PART), progress=str(batch_id))

@@ -12,7 +12,7 @@ from faregate.operators.columns import unpivot_bands
 from faregate.operators.skew import spread_join
 from faregate.schema import ALIGHTING, BOARDING, STATION_DAY
 from faregate.scratch import checkpoint
-from faregate.streaming.sink import PART, Sink, fold_batch, id_block
+from faregate.streaming.sink import PART, Sink, fold_batch
 
 WEEK = 7
 
@@ -22,7 +22,7 @@ def timeband_summary(ridership: DataFrame, sink: Sink) -> StreamingQuery:
     keys = ["station_no", "direction"]
     wide = ridership.groupBy(*keys).agg(*band_sums(), *per_band("count({band})", "readings_"))
     summary = unpivot_bands(wide, keys, passengers="{band}", readings="readings_{band}")
-    return sink.upsert(summary.drop("band_no"), [*keys, "band"], id_block("station_no"))
+    return sink.upsert(summary.drop("band_no"), [*keys, "band"], sink.part_of("station_no"))
 
 
 def sliding_week(ridership: DataFrame, sink: Sink) -> StreamingQuery:
@@ -83,7 +83,7 @@ def marker_totals(ridership: DataFrame, sink: Sink, coordinates: DataFrame) -> S
     """
     point = ["point_id", "station_no", "lat", "lng", PART]
     valid = coordinates.where(is_valid_point())
-    points = valid.withColumn(PART, id_block("station_no")).select(*point)
+    points = valid.withColumn(PART, sink.part_of("station_no")).select(*point)
     passengers = F.sum("passengers").alias("passengers")
     table = sink.table().create(
         "point_id bigint, station_no bigint, lat double, lng double, latest_date date, "

@@ -37,8 +37,8 @@ def test_distinct_names():
 
 def test_a_year_without_totals_gets_nulls(spark):
     old = small_frame(spark, [(1, 9)], "h05 int, total int")
-    stacked = columns.union_years({2016: old, 2018: old.drop("total")})
-    assert_same_rows(stacked, [(1, 9, 2016), (1, None, 2018)])
+    stacked = columns.union_layouts([old, old.drop("total")])
+    assert_same_rows(stacked, [(1, 9), (1, None)])
 
 
 def test_types_are_inferred_from_all_values(spark):

@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from faregate.jobs.database_copy import copy_from_database
+from faregate.jobs.database_edits import BatchReport, commit_edits, run_batch
 from faregate.jobs.statements import register_tables, run_statement
 from faregate.scratch import unique_name
 from faregate.sources.jdbc import Database, scratch_database_table, session_database
 from faregate.sources.tables import StoredTable
-from tests.building import frame, report
+from tests.building import day, frame, report
 from tests.comparing import assert_same_rows
 
 
@@ -43,6 +44,33 @@ def test_a_scratch_table_is_gone_after_its_block(spark):
         database.row_count(table)
 
 
+@pytest.mark.parametrize("write", [Database.overwrite, Database.append])
+def test_a_failed_or_doubled_write_leaves_the_table_and_nothing_else(spark, monkeypatch, write):
+    failing = spark.range(40, numPartitions=4).selectExpr("if(id < 35, id, raise_error('lost')) id")
+    send = Database.send
+    with scratch_database_table(spark.range(3)) as (database, table):
+        tables = database.row_count("SYS.SYSTABLES")
+        with pytest.raises(Exception, match="lost"):
+            write(database, failing, table)
+        monkeypatch.setattr(Database, "send", lambda self, df, name: send(self, df.union(df), name))
+        with pytest.raises(RuntimeError, match="10 arrived"):
+            write(database, spark.range(5), table)
+        assert_same_rows(database.scan(table), [(0,), (1,), (2,)])
+        assert database.row_count("SYS.SYSTABLES") == tables
+
+
+def test_a_batch_commits_whole_or_not_at_all(spark):
+    rows = [report(1, direction=direction) for direction in ("in", "IN", "in ", None)]
+    edits = frame(spark, "ridership_edits", [(1, "set", day(0), 1, "in", "05~06", 9)])
+    with scratch_database_table(frame(spark, "ridership", rows)) as (database, table):
+        failed = run_batch(database, [f"DELETE FROM {table}", "DELETE FROM nowhere"])
+        assert not failed.committed and "NOWHERE" in failed.error
+        for _ in range(2):
+            assert commit_edits(database, table, edits) == BatchReport(True, changed_rows=2)
+            stored = database.scan(table).select("direction", "h05")
+            assert_same_rows(stored, [("in", 9), ("IN", 1), ("in ", 1), (None, 1)])
+
+
 def test_a_parameter_is_a_value_and_never_statement_text(spark, awkward_dir):
     register_tables(spark, awkward_dir)
     statement = "SELECT * FROM places WHERE category = :code"

@@ -28,8 +28,21 @@ def explain(spark, capsys):
 
 
 @pytest.fixture
-def plan(spark, awkward_dir, explain):
-    return lambda name: explain(all_queries()[name](spark, awkward_dir))
+def plan(spark, awkward_dir, explain, monkeypatch):
+    """The plans of a query's result and of every checkpoint on the way to it."""
+    stages, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def noting(df):
+        stages.append(explain(df))
+        return checkpoint(df)
+
+    def plans_of(name):
+        result = all_queries()[name](spark, awkward_dir)
+        return "".join([*stages, explain(result)])
+
+    monkeypatch.setattr(frame_type, "checkpoint", noting)
+    return plans_of
 
 
 def shuffles(plan):
@@ -69,6 +82,11 @@ def test_work_is_pushed_towards_the_scan(plan, name, expected):
     assert expected in plan(name)
 
 
+@pytest.mark.parametrize("name", ["trim_headers", "infer_types", "select_mapped", "rename_mapped"])
+def test_all_uploaded_files_share_one_scan(plan, name):
+    assert plan(name).count("FileScan") == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
@@ -81,6 +99,11 @@ def test_work_is_pushed_towards_the_scan(plan, name, expected):
         "coordinate_name_match",
         "ridership_concentration",
         "marker_projection",
+        "place_density_clusters",
+        "approx_similar_stations",
+        "works_diversion",
+        "route_section_loads",
+        "unusual_day_shapes",
     ],
 )
 def test_no_cross_join_and_no_single_task(plan, name):

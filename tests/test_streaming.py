@@ -115,3 +115,10 @@ def test_a_late_press_cuts_a_run_and_changes_the_selection(send):
     )
     late = action(2, "category", category="CS2")
     assert_same_rows(feed([late, *on_and_off]), [(1, "CE7", 8, 4, moment(4))])
+
+
+def test_a_batch_of_one_station_leaves_most_stored_files_untouched(send):
+    feed = partial(send, totals.timeband_summary, "ridership")
+    before = set(feed([report(station) for station in range(600)]).inputFiles())
+    after = set(feed([report(300)]).inputFiles())
+    assert len(before - after) == 1 and len(before) >= 10

@@ -1,12 +1,14 @@
 """Changing stored tables: what a change touches, and what a stop in the middle leaves."""
 
+from contextlib import suppress
 from itertools import count
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from faregate.jobs import maintenance, summaries
+from faregate.jobs import delivery_intake, maintenance, summaries
 from faregate.jobs.yearly_load import YEARLY_COLUMNS
 from faregate.schema import BOARDING, TABLE_SCHEMAS
 from faregate.session import small_frame
@@ -174,3 +176,38 @@ def test_a_refresh_reads_no_counts_from_files_that_it_has_summarized(spark, tabl
     pq.write_table(new, tmp_path / "new.parquet")
     refresh()
     assert_same_rows(summary.read().select("row_count", "passengers"), [(2, 40)])
+
+
+@pytest.mark.parametrize("statement", range(6))
+def test_an_edit_and_a_merge_of_one_day_rewrite_only_its_month(spark, monkeypatch, statement):
+    rows = [report(1, on) for on in (0, 31, 62, None)] + [report(1, 32, file_year=2016)]
+    table = scratch_table(frame(spark, "ridership", rows), monthly=True)
+    others = {p for p in table.read().inputFiles() if "file_year=2017/service_month=2/" not in p}
+    edits = frame(spark, "ridership_edits", [(1, "set", day(31), 1, BOARDING, "05~06", 8)])
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        stop_at_statement(patch, statement)
+        maintenance.apply_edits(table, edits)
+    expected = [(1,)] * 4 + [(8 if statement else 1,)]
+    assert_same_rows(table.read().select("h05"), expected)
+
+    delivery = frame(spark, "ridership_staging", [(1, 2017, str(day(33)), "1", "가", BOARDING, "7")])
+    maintenance.merge_delivery(table, delivery, f"{table.name}_rejected")
+    assert_same_rows(table.read().select("h05"), [*expected, (7,)])
+    assert len(others) == 4 and others < set(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("resent", [True, False])
+def test_a_summary_catches_up_after_a_stop_behind_its_table(spark, monkeypatch, resent):
+    table = scratch_table(frame(spark, "ridership", map(report, (1, 2, 500))), monthly=True)
+    summary = delivery_intake.summary_table(table, f"{table.name}_summary")
+    delivery = frame(spark, "ridership_staging", [(1, 2017, str(day(0)), "1", "가", BOARDING, "7")])
+    edits = frame(spark, "ridership_edits", [(1, "delete", day(0), 500, BOARDING)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(delivery_intake, "timeband_summary", Mock(side_effect=InterruptedError))
+        delivery_intake.take_delivery(delivery, edits, table, summary)
+
+    again = (delivery, edits) if resent else (delivery.limit(0), edits.limit(0))
+    for _ in range(2):
+        delivery_intake.take_delivery(*again, table, summary)
+        first_band = summary.read().where("band = '05~06'").select("station_name", "passengers")
+        assert_same_rows(first_band, [("가", 7), ("역2", 1)])

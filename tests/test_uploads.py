@@ -11,7 +11,7 @@ import pytest
 from faregate.jobs import map_build, upload_intake
 from faregate.jobs.coordinate_upload import append_coordinates, upload_coordinates
 from faregate.plans import uploads as plans
-from faregate.plans.sql_parts import CLEAN_EXPORTS, by_band
+from faregate.plans.sql_parts import CLEAN_EXPORTS, FINITE_POINT, by_band
 from faregate.scratch import unique_name
 from faregate.sources import uploads
 from faregate.sources.dataset import read_tables
@@ -288,3 +288,28 @@ def test_map_build_goes_on_from_the_last_finished_table(spark, folder, tmp_path,
     ]
     place = {"station_no": 1, "title": "가", "lat": 37.5, "lng": 127.0}
     assert place | {"direction": "승차", "band": "24~", "passengers": 1} in map(json.loads, lines)
+
+
+def test_breaks_inside_a_record_and_unassigned_codes(spark, tmp_path):
+    # The bytes C9 A1 are made-up damage: CP949 assigns nothing to them.
+    lines = ["번호,이름,위도,경도,깊이", '2,"P\nQ",37.5,127.0', b"3,\xc9\xa1,37.6", "\t"]
+    write_lines(tmp_path / "a.csv", lines, "cp949")
+    rows = uploads.read_mapped_files(spark, str(tmp_path), manifest_for(spark, "a.csv")).rows
+    assert_same_rows(
+        rows.select("station_no", "station_name", "lat"),
+        [("2", "P\nQ", "37.5"), ("3", "\ufffd", "37.6"), ("\t", None, None)],
+    )
+
+
+def test_the_map_feed_joins_the_summary_to_uploaded_and_appended_points(spark, any_dir):
+    _, appended = run_sql(f"SELECT station_no, {FINITE_POINT} FROM coordinates", any_dir)
+    points = defaultdict(list)
+    uploaded = plans.coordinate_upload(spark, any_dir).drop("station_name").collect()
+    for station, *point in [*uploaded, *appended]:
+        points[station].append(point)
+    groups = "SELECT DISTINCT station_no, station_name, direction FROM ridership"
+    _, groups = run_sql(f"{groups} WHERE station_no IS NOT NULL", any_dir)
+    expected = Counter((name, *point) for station, name, _ in groups for point in points[station])
+    feed = plans.database_map_feed(spark, any_dir)
+    counted = feed.groupBy("station_name", "lat", "lng").count()
+    assert_same_rows(counted, [(*row, 20 * count) for row, count in expected.items()])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faregate.jobs import yearly_load
 from faregate.session import session_settings
 from faregate.sources.archive import restore_exports
-from faregate.sources.exports import read_numbered_lines
+from faregate.sources.exports import read_exports, read_numbered_lines
 from faregate.sources.tables import StoredTable
 from tests.building import HEADER, export_line, frame, write_lines
 from tests.comparing import assert_same_rows
@@ -57,7 +57,7 @@ def test_reloading_a_year_leaves_the_files_of_the_others(spark, folder, table_na
     yearly_load.append_year(table, str(folder), 2015)
     assert table.read().count() == 5
 
-    write_lines(folder / "2015.csv", [HEADER, export_line("2015-01-01", "9")])
+    write_lines(folder / "2015.csv", [HEADER, export_line("2015-06-01", "9")])
     for _ in range(2):
         assert stations(yearly_load.reload_year(table, str(folder), 2015)) == [(2015, 9), (2017, 8)]
     assert before & set(table.read().inputFiles()) == {p for p in before if "file_year=2017" in p}
@@ -130,3 +130,45 @@ def test_a_long_file_is_restored_in_ordered_parts_with_headers(spark, tmp_path):
     restore_exports(frame(spark, "export_lines", lines), str(tmp_path / "out"), lines_per_part=4)
     parts = [path.read_bytes().decode() for path in sorted(tmp_path.rglob("part-*"))]
     assert parts == ["줄1\r\n줄2\r\n줄3\r\n", "줄1\r\n줄4\r\n줄5\r\n줄6\r\n"]
+
+
+@pytest.mark.parametrize(
+    ("content", "names"),
+    [
+        (b'h\r\n,1,"A\nB",x,7\r\n,2,C\rD,x,7\r\n,3,E\nF,x,7\r\n', ["A\nB", "C\rD", "E\nF"]),
+        (b"\r\n,1,A,x,7\r\n  \r\n\r\n,2,B,x,7", ["A", "B"]),
+        (b",0,H,x,7\r\n\t\r\n,0,H,x,7\r\n", [None, "H"]),
+        (b"h\n,1,A,x,7\n,2,B\rC,x,7\n", ["A", "B\rC"]),
+        (b"", []),
+    ],
+    ids=["breaks in fields", "blank line 1", "tab and stray header", "LF only", "no bytes"],
+)
+def test_each_data_line_gives_one_row(spark, tmp_path, table_name, content, names):
+    for number in range(20):
+        (tmp_path / f"2015 {number}.csv").write_bytes(content)
+    loaded = yearly_load.load_years(spark, str(tmp_path), table_name)
+    assert_same_rows(loaded.select("station_name", "h05"), [(n, n and 7) for n in names] * 20)
+
+
+def test_a_large_file_is_read_by_many_tasks_and_loses_only_line_1(spark, tmp_path):
+    write_lines(tmp_path / "2015.csv", [f'"a\nb",{number}' for number in range(3000)])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1001"}):
+        rows = read_exports(spark, str(tmp_path)).select("station_no", F.spark_partition_id())
+        numbers, tasks = zip(*rows.collect(), strict=True)
+    assert sorted(map(int, numbers)) == list(range(1, 3000))
+    assert len(set(tasks)) > 20
+
+
+@pytest.mark.parametrize("stray", ["notes.txt", "2015 damaged.csv.gz"])
+def test_a_failed_load_leaves_the_old_table_and_year(spark, folder, table_name, stray):
+    before = yearly_load.load_years(spark, str(folder), table_name).collect()
+    # A made-up archive that is cut off, so that it fails only in the task that reads it all.
+    (folder / stray).write_bytes(gzip.compress(b"1,2,3\r\n" * 100_000)[:-20])
+    table = StoredTable(spark, table_name)
+    with pytest.raises(Exception, match="which year|FAILED_READ_FILE"):
+        yearly_load.load_years(spark, str(folder), table_name)
+    with pytest.raises(Exception, match="which year|FAILED_READ_FILE"):
+        yearly_load.reload_year(table, str(folder), 2015)
+    assert_same_rows(table.read().select(*yearly_load.YEARLY_COLUMNS), before)
+    tables = spark.sql(f"SHOW TABLES IN {table_name.split('.')[0]}")
+    assert tables.where("!isTemporary").count() == 1
