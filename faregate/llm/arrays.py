@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from faregate.session import spare_name
 
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES = 5 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_computed(
@@ -24,7 +27,12 @@ def with_computed(
     """Add the columns of ``schema``, for each of which ``compute`` returns one value per row.
 
     ``compute`` sees only ``source``, in chunks of whole rows. The other columns stay in the JVM.
+
+    Spark frees a task's batch buffers only when it next collects garbage, so large ones pile up off
+    the heap. A session that does not set the size of its Arrow batches is given a small one.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
