@@ -62,13 +62,14 @@ class PairAcceptor:
         while rows.size:
             facing = self._right_end[left] * self._size + self._left_end[right]
             place = np.searchsorted(self._merge_pairs, facing)
-            across = np.where(self._merge_pairs[place] == facing, self._merge_scores[place], -np.inf)
+            can_merge = self._merge_pairs[place] == facing
+            across = np.where(can_merge, self._merge_scores[place], -np.inf)
             on_left, on_right = self._next_score[left], self._next_score[right]
             crosses = (across > on_left) & (across >= on_right)
             apart[rows[crosses]] = False
             going = ~crosses & (np.maximum(on_left, on_right) > -np.inf)
-            left, right = (left + (on_left >= on_right))[going], (right + (on_left < on_right))[going]
-            rows = rows[going]
+            left, right = left + (on_left >= on_right), right + (on_left < on_right)
+            rows, left, right = rows[going], left[going], right[going]
         return apart
 
 

@@ -1,6 +1,7 @@
 """Ready-made queries of ``(spark, data_dir)``, each applying one operator to a whole table."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from faregate.llm.jaccard import Similarity, jaccard_classes
 from faregate.llm.language import identify_language, learn_languages
 from faregate.llm.mixing import cyclic_weights, plan_mix
 from faregate.llm.multi_index import near_duplicate_vectors
-from faregate.llm.piece_model import PieceModel, read_piece_model
+from faregate.llm.piece_model import PieceModel, parse_piece_model, read_piece_model
 from faregate.llm.pii import KINDS, find_pii
 from faregate.llm.sharding import write_shards
 from faregate.llm.tokenizing import encode_documents
@@ -26,8 +27,10 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def standard_piece_model(spark: SparkSession, folder: str | None = None) -> PieceModel:
-    """Read the standard vocabulary from a folder, by default the one in ``TOKENIZER_DIR``."""
-    return read_piece_model(spark, f"{folder or 'file:' + os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+    """Read the standard vocabulary from a shared folder, or else from the local TOKENIZER_DIR."""
+    if folder:
+        return read_piece_model(spark, f"{folder}/{PIECE_MODEL}")
+    return parse_piece_model(Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL).read_bytes())
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

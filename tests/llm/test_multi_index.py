@@ -52,7 +52,8 @@ def test_a_crowd_is_split_and_each_link_counts_once(spark, as_if_large):
     matrix[300:400] = matrix[1]
     vectors = frame(spark, list(enumerate(matrix.tolist())), EMBEDDINGS)
     settings = IndexSettings(target_recall=1, cell_rows=30, task_rows=64)
-    result = by_id(near_duplicate_vectors(vectors, 0.95, settings), "n_links", "component_id", "kept")
+    found = near_duplicate_vectors(vectors, 0.95, settings)
+    result = by_id(found, "n_links", "component_id", "kept")
     links, labels = brute_force(matrix)
     assert result == list(zip(links, labels, labels == np.arange(900), strict=True))
 

@@ -20,14 +20,14 @@ DISGUISED = [
     ("email", "jo arroba ejemplo punto es"),
     ("email", "jо@еxample.org"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
-    ("email", "jo​@​example.org"),
+    ("email", "jo\u200b@\u200bexample.org"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("card", "four one one one 1111 1111 one-one-one-one"),
     ("card", "vier" + " eins" * 15),
     ("card", "٤" + "١" * 15),
     ("phone", "plus one (202) five five five-0143"),
-    ("phone", "+1 2​02 555 zеro one four three"),
+    ("phone", "+1 2\u200b02 555 zеro one four three"),
 ]
 CLEAN = [
     "We met at noon, at the one dot on the map.",
@@ -72,7 +72,7 @@ def test_query_equals_the_plain_patterns(spark, request, folder):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-PARTS = [*"a@._-+ (1é", "a@b.c", "0", "255", "256", "1.2", "4111 1111 ", " dot ", "one", "​"]
+PARTS = [*"a@._-+ (1é", "a@b.c", "0", "255", "256", "1.2", "4111 1111 ", " dot ", "one", "\u200b"]
 
 
 @settings(max_examples=2000, deadline=None, database=None, derandomize=True)
@@ -82,7 +82,8 @@ def test_plain_spans_always_stay(text):
 
 
 def test_disguises_map_back_to_their_source_characters(spark):
-    texts = [f"{lead}write {shown} today" for _, shown in DISGUISED for lead in ("", "😀 two​ ")]
+    leads = "", "😀 two\u200b "
+    texts = [f"{lead}write {shown} today" for _, shown in DISGUISED for lead in leads]
     found = by_id(find_pii(texts_frame(spark, texts)), "text", "pii")
     shown = [[(s.kind, text[s.start : s.end]) for s in spans] for text, spans in found]
     assert shown[::2] == shown[1::2] == [[case] for case in DISGUISED]

@@ -87,9 +87,8 @@ def test_a_unigram_model_with_normalisation_rules_and_unknown_characters():
 def test_decoding_of_control_pieces_stray_bytes_and_bad_ids(spark, library):
     valid = [[1, 272, 272, 2], [0, 272], [3 + 0xE2, 3 + 0x96, 272], [3 + 0x20, 272], [2], []]
     rows = list(enumerate([*valid, None, [None, -1, 10**6]]))
-    decoded = decode_documents(
-        frame(spark, rows, "doc_id int, token_ids array<int>"), standard_piece_model(spark)
-    )
+    model = standard_piece_model(spark, os.environ["TOKENIZER_DIR"])
+    decoded = decode_documents(frame(spark, rows, "doc_id int, token_ids array<int>"), model)
     assert by_id(decoded, "text") == library.decode([*valid, [], [0, 0, 0]])
 
 
