@@ -28,12 +28,12 @@ from faregate.llm.metric_join import MetricJoin
 from faregate.llm.shingles import shingle_sets
 from faregate.operators.components import connected_components
 from faregate.operators.skew import spread_join
-from faregate.scratch import checkpoint
+from faregate.scratch import checkpoint, stored
 from faregate.session import spare_name
 
-# To show that a set is alone, this many times as many shingles are probed as must be its own.
-_PROBE_FACTOR = 1.5
-_SPARE_PROBES = 8
+_LEAST_EXTRA_PROBES = 8
+# Probes are shuffled short. A collision only sends a document on to the join.
+_PROBED_BITS = (1 << 48) - 1
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,20 @@ class Similarity:
         numerator, denominator = self.ratio.as_integer_ratio()
         return F.expr(f"({size} * {numerator}L + {denominator - 1}) DIV {denominator}")
 
+    def probes(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many lowest hashes of each set are probed, and how many of them a link needs."""
+        numerator, denominator = self.ratio.as_integer_ratio()
+
+        def spare(size: np.ndarray) -> np.ndarray:
+            return size * (denominator - numerator) // denominator
+
+        def extra(size: np.ndarray) -> np.ndarray:
+            # Room for the shingles that any text shares with others by chance.
+            return np.maximum(spare(size) // 2, size // 10) + _LEAST_EXTRA_PROBES
+
+        least = sizes - spare(sizes)
+        return np.minimum(spare(sizes) + extra(sizes), sizes), np.minimum(extra(least), least)
+
 
 def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return each row's ``doc_id``, ``n_shingles``, and the smallest id its links lead to."""
@@ -78,19 +92,26 @@ def jaccard_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, unchanged, one row with the smallest id of each class, and all rows without an id."""
-    links = _links(docs, _summaries(docs, similarity), similarity, every_link=False)
-    later = connected_components(links).where("node != component").selectExpr("node AS doc_id")
-    number = spare_name(docs, "_number")
+    summaries = _summaries(docs, similarity)
+    labels = connected_components(_links(docs, summaries, similarity, every_link=False))
+    later = checkpoint(labels.where("node != component").selectExpr("node AS doc_id"))
+    repeated = stored(_repeated_ids(summaries).join(later, "doc_id", "left_anti"))
+    spare = spare_name(docs, "_id")
+
+    def among(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(ids.toDF(spare), F.col("doc_id") == F.col(spare), how)
+
+    singles = among(stored(later.union(repeated)), "left_anti")
+    if repeated.isEmpty():
+        return singles
     by_text = Window.partitionBy("doc_id").orderBy(F.col("text").isNull(), F.xxhash64("text"))
-    firsts = (
-        docs.where("doc_id IS NOT NULL")
-        .withColumn(number, F.row_number().over(by_text))
-        .where(F.col(number) == 1)
-        .drop(number)
-    )
-    later = checkpoint(later).toDF(number)
-    kept = firsts.join(later, F.col("doc_id") == F.col(number), "left_anti")
-    return kept.union(docs.where("doc_id IS NULL"))
+    numbered = among(repeated, "left_semi").withColumn(spare, F.row_number().over(by_text))
+    return singles.union(numbered.where(F.col(spare) == 1).drop(spare))
+
+
+def _repeated_ids(summaries: DataFrame) -> DataFrame:
+    counted = summaries.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    return counted.where("count > 1").select("doc_id")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -123,7 +144,7 @@ def _links(
         return [pa.ListArray.from_arrays(bounds_of(sizes), hashes)]
 
     alone = _alone(texts, summaries, similarity)
-    wanted = checkpoint(firsts.selectExpr("first AS doc_id").join(alone, "doc_id", "left_anti"))
+    wanted = stored(firsts.selectExpr("first AS doc_id").join(alone, "doc_id", "left_anti"))
     chosen = texts.join(wanted, "doc_id", "left_semi")
     sets = checkpoint(
         with_computed(chosen, F.col("text"), shingle, "shingles array<bigint>").select(
@@ -137,37 +158,34 @@ def _links(
 def _alone(texts: DataFrame, summaries: DataFrame, similarity: Similarity) -> DataFrame:
     """Return documents that are sure to have no link, judging by their lowest hashes only.
 
-    Take the lowest ``spare + extra`` hashes of a set that may lack ``spare`` in a partner. If
-    ``extra`` is no more than the partner's own, at least ``extra`` of them are among the partner's
-    lowest too. Most documents fail this, so most shingles are never shuffled.
+    A partner lacks at most ``spare`` of a set's shingles. So the set's ``spare + extra`` lowest
+    hashes hold the ``extra`` lowest that the two share, and the partner's do likewise. Most sets
+    have too many of theirs to themselves for that, and their other shingles are never shuffled.
     """
-    numerator, denominator = similarity.ratio.as_integer_ratio()
 
-    def spare(sizes: np.ndarray) -> np.ndarray:
-        return sizes * (denominator - numerator) // denominator
-
-    def extra(sizes: np.ndarray) -> np.ndarray:
-        return ((_PROBE_FACTOR - 1) * spare(sizes)).astype(np.int64) + _SPARE_PROBES
-
-    def probe(chunk: pa.Array) -> list:
+    def probe(chunk: pa.Array) -> list[pa.Array]:
         hashes, sizes = shingle_sets(chunk, similarity.width)
-        counts = np.minimum(spare(sizes) + extra(sizes), sizes)
-        smallest_partner = sizes - spare(sizes)
-        must_share = np.minimum(extra(smallest_partner), smallest_partner)
+        counts, _ = similarity.probes(sizes)
         lowest = hashes[ranges(bounds_of(sizes)[:-1], counts)]
-        return [pa.ListArray.from_arrays(bounds_of(counts), lowest), counts - must_share]
+        return [pa.ListArray.from_arrays(bounds_of(counts), lowest & _PROBED_BITS)]
+
+    def may_own(sizes: pa.Array) -> list[np.ndarray]:
+        counts, must_share = similarity.probes(sizes.to_numpy())
+        return [counts - must_share]
 
-    probed = with_computed(texts, F.col("text"), probe, "lowest array<bigint>, may_own bigint")
     owned = (
-        probed.select("doc_id", "may_own", F.explode("lowest").alias("shingle"))
+        with_computed(texts, F.col("text"), probe, "lowest array<bigint>")
+        .select("doc_id", F.explode("lowest").alias("shingle"))
         .groupBy("shingle")
-        .agg(*(F.min(name).alias(name) for name in ("doc_id", "may_own")), F.count("*").alias("n"))
-        .where("n = 1")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
         .groupBy("doc_id")
-        .agg((F.count("*") > F.max("may_own")).alias("alone"))
+        .agg(F.count("*").alias("owned"))
     )
-    single_rows = summaries.groupBy("doc_id").count().where("count = 1")
-    return owned.where("alone").join(single_rows, "doc_id", "left_semi").select("doc_id")
+    sizes = summaries.groupBy("doc_id").agg(F.expr("max(n_shingles) n"), F.expr("count(*) rows"))
+    single_rows = owned.join(sizes.where("rows = 1"), "doc_id")
+    judged = with_computed(single_rows, F.col("n"), may_own, "may_own bigint")
+    return judged.where("owned > may_own").select("doc_id")
 
 
 def _first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,9 +212,6 @@ def _first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
             F.slice("shared", 1, rare_count.cast("int")).alias("shingle"),
         )
     ).withColumn("shingle", F.explode("shingle"))
-    regions = (
-        rare.groupBy("shingle")
-        .agg(F.min(F.struct("oddness", "set_no"))["set_no"].alias("region"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    most_central = F.min(F.struct("oddness", "set_no"))["set_no"].alias("region")
+    regions = rare.groupBy("shingle").agg(most_central, F.count("*").alias("n")).where("n > 1")
     return spread_join(rare, regions, ["shingle"]).drop("shingle", "n").distinct()

@@ -22,7 +22,7 @@ from faregate.llm.arrays import bounds_of
 from faregate.llm.voronoi import PIVOTS, WORTHWHILE_SHARE, Region
 from faregate.operators.components import connected_components
 from faregate.operators.skew import scatter, spread_join
-from faregate.scratch import checkpoint
+from faregate.scratch import checkpoint, stored
 
 # A task takes about this many shingles, or else four sets that are huge by themselves.
 TASK_SHINGLES = 1 << 21
@@ -50,9 +50,9 @@ class MetricJoin:
         """
         tasks, crowds, pivot_links = [], [], []
         while True:
-            members = checkpoint(members)
+            members = stored(members)
             regions = members.groupBy("region").agg(self._tasks_for(F.lit(1)).alias("slices"))
-            large = checkpoint(regions.where("slices > 1"))
+            large = stored(regions.where("slices > 1"))
             if large.isEmpty():
                 tasks.append(members)
                 break
@@ -158,7 +158,7 @@ def _place_slice(table: pa.Table, threshold: Fraction) -> pa.Table:
 def _next_regions(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the cells of the regions that split well, and the members of those that do not."""
     copies = placed.select(*_MEMBER, F.posexplode("cells").alias("copy", "cell"))
-    split = checkpoint(
+    split = stored(
         copies.groupBy("region", "cell")
         .agg(F.count("*").alias("sets"), F.count_if(F.col("copy") == 0).alias("originals"))
         .groupBy("region")
