@@ -183,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help='keep running and look this often, as in "1 minute"')
     command(merge_delivery, "delivery", "table")
     command(apply_edits, "edits", "table")
+    command(take_delivery, "delivery", "edits", "table")
     command(summarize, "table").add_argument("--summary", default=summaries.TIMEBAND_SUMMARY)
 
     upload = command(upload_coordinates, "folder", "manifest", "jdbc_url")

@@ -6,8 +6,9 @@ import pytest
 
 from faregate import cli
 from faregate.scratch import unique_name
-from faregate.sources.jdbc import session_database
-from tests.building import HEADER, export_line, write_lines
+from faregate.sources.dataset import read_table
+from faregate.sources.jdbc import scratch_database_table, session_database
+from tests.building import HEADER, export_line, frame, write_lines
 
 
 @pytest.fixture
@@ -49,3 +50,21 @@ def test_queries_and_statements(run, spark, tmp_path, awkward_dir):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 20
     statement = "SELECT count(*) FROM places WHERE place_id < :below"
     assert " 42 " in run("sql", awkward_dir, statement, "--param", "below=42").replace("|", " ")
+
+
+def test_a_delivery_reaches_the_map_and_edits_the_database(
+    run, spark, tmp_path, table_name, awkward_dir
+):
+    delivery, edits = (f"{awkward_dir}/ridership_{name}.parquet" for name in ("staging", "edits"))
+    write_lines(tmp_path / "in" / "2015.csv", [HEADER, export_line("2015-01-01", "987", "끝")])
+    run("load-years", tmp_path / "in", table_name)
+    assert "2017" in run("take-delivery", delivery, edits, table_name)
+
+    point = frame(spark, "coordinates", [(1, 987, None, 1, 37.5, 127.0)])
+    with scratch_database_table(point) as (database, table):
+        arguments = f"{table_name}_timebands", database.url, tmp_path / "out", "--points", table
+        assert run("publish-feed", *arguments).count("끝") == 20
+    with scratch_database_table(read_table(spark, awkward_dir, "ridership")) as (database, table):
+        before = database.row_count(table)
+        run("commit-edits", edits, database.url, table)
+        assert database.row_count(table) < before
