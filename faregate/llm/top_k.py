@@ -20,6 +20,7 @@ from faregate.llm.vectors import as_matrix, directions, is_finite
 from faregate.operators.ordering import with_row_index
 from faregate.operators.skew import scatter
 from faregate.scratch import checkpoint
+from faregate.session import shuffle_partitions
 
 BUCKET_ROWS = 512
 # A bucket ends where lengths fall below this share of its first, but has at least STRIDE vectors.
@@ -44,8 +45,8 @@ def top_k_products(
     """Return each query's ``k`` highest inner products: ``query_id, rank, vec_id, score``.
 
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A task takes one
-    block of queries and one slab of vectors, of ``task_values`` components each. A query is not
-    sent to the slabs whose vectors are too short for it.
+    block of queries and one slab of vectors, of at most ``task_values`` components each. A query
+    is not sent to the slabs whose vectors are too short for it.
 
     Ties go to the smaller id, and no query finds a vector with its own id. Rows with a null id,
     a null vector or a null or non-finite component take no part. Shorter vectors, also empty
@@ -68,7 +69,9 @@ def top_k_products(
     queries = with_row_index(seeded.withColumn("shortest", shortest), ["shortest"], "place")
 
     blocks = queries.withColumn("block", F.expr(f"place DIV {rows}"))
-    slabs = vectors.withColumn("slab", F.expr(f"place DIV {rows}"))
+    even_share = vectors.count() // shuffle_partitions(vectors.sparkSession)
+    slab_rows = min(rows, max(even_share, BUCKET_ROWS))
+    slabs = vectors.withColumn("slab", F.expr(f"place DIV {slab_rows}"))
     tiles = checkpoint(_tiles(blocks, slabs))
     query_side = blocks.join(tiles, "block").select("block", "slab", "vec_id", "vector", "floor")
     slab_side = slabs.join(tiles, "slab").select("block", "slab", "vec_id", "vector", "length")
