@@ -8,15 +8,13 @@ The directory is a table, and has pages of eight bits: a slot names a bucket, or
 page for the next eight bits. One deep bucket therefore adds a page, and does not double it all.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.operators.ordering import with_row_index
 from faregate.operators.skew import spread_join
 from faregate.scratch import checkpoint, stored
-from faregate.session import spare_name
+from faregate.session import shuffle_partitions, spare_name
 from faregate.sources.dataset import write_parquet
 
 PAGE_BITS = 8
@@ -53,8 +51,16 @@ def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
-    """Write one Parquet file per shard into a new folder, and return the rows as read back."""
-    return write_parquet(assign_shards(docs, max_bytes).repartition("shard"), folder, "shard")
+    """Write one Parquet file per shard into a new folder, and return the rows as read back.
+
+    Each task takes the shards of an equal range of hashes, and so about the same number of bytes.
+    """
+    tasks = shuffle_partitions(docs.sparkSession)
+    prefix = F.conv(F.concat(F.lit("0"), F.regexp_extract("shard", "s([01]*)", 1)), 2, 10)
+    overflow = F.coalesce(F.regexp_extract("shard", "-(.*)", 1).try_cast("bigint"), F.lit(0))
+    task = F.floor(prefix.cast("double") / F.pow(2.0, "shard_depth") * tasks) + overflow
+    dealt = assign_shards(docs, max_bytes).repartitionById(tasks, (task % tasks).cast("int"))
+    return write_parquet(dealt, folder, "shard")
 
 
 def build_directory(sizes: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
