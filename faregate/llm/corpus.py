@@ -26,3 +26,12 @@ def word_count() -> Column:
 def in_fold(fold: int, folds: int) -> Column:
     """Whether ``doc_id`` falls in one of several stable folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def lowest_draws(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """Return, in order, the ``limit`` rows with the lowest values of an evenly spread 64-bit hash.
+
+    High draws are dropped first, since otherwise every task would hand in ``limit`` rows.
+    """
+    share = min(1, (2 * limit + 100) / max(rows.count(), 1))
+    return rows.where(draw <= (2 * share - 1) * 2.0**63).orderBy(draw).limit(limit)

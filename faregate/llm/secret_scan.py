@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.llm.arrays import with_computed
-from faregate.llm.corpus import valid_text
+from faregate.llm.corpus import lowest_draws, valid_text
 from faregate.scratch import checkpoint
 
 CONTEXT_CHARS = 48
@@ -53,13 +53,19 @@ class SecretModel:
 def corpus_dictionary(docs: DataFrame, size: int = 20_000) -> frozenset[str]:
     """Return the most frequent words of all texts, with ties in alphabetical order."""
     words = F.regexp_extract_all("text", F.lit(f"[A-Za-z]{{{WORD_LENGTHS[0]},}}"), 0)
-    counts = (
+    counts = checkpoint(
         docs.select(F.explode(words).alias("word"))
         .where(F.length("word") <= WORD_LENGTHS[-1])
         .groupBy(F.lower("word").alias("word"))
         .count()
     )
-    frequent = counts.orderBy(F.desc("count"), "word").limit(size)
+    # Rare words are dropped first, since otherwise every task would hand in its own best.
+    magnitudes = counts.groupBy(F.floor(F.log2("count"))).agg(F.min("count"), F.count("*"))
+    least = found = 0
+    for _, least, words_of_magnitude in sorted(magnitudes.collect(), reverse=True):
+        if (found := found + words_of_magnitude) >= size:
+            break
+    frequent = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size)
     return frozenset(row.word for row in frequent.collect())
 
 
@@ -93,16 +99,14 @@ def train_secret_filter(
     count once, those without a label or value are ignored, and other nulls are empty. Unless both
     labels occur there is nothing to learn, and all candidates get the one label, or else pass.
     """
-    draw = F.xxhash64(*FINDING, "label")
-    sample = checkpoint(
+    reviewed = checkpoint(
         findings.select(*FINDING, F.col("is_secret").cast("double").alias("label"))
         .where("label IS NOT NULL AND value != ''")
         .distinct()
-        .orderBy(draw)
-        .limit(max_findings)
-        # Bagging goes by a row's place, so fixed places make the forest the same on any cluster.
-        .repartition(_TRAINING_TASKS)
     )
+    drawn = lowest_draws(reviewed, F.xxhash64(*reviewed.columns), max_findings)
+    # Bagging goes by a row's place, so fixed places make the forest the same on any cluster.
+    sample = checkpoint(drawn.repartition(_TRAINING_TASKS))
     prior = sample.agg(F.coalesce(F.avg("label"), F.lit(1.0))).first()[0]
     if prior in (0, 1):
         return SecretModel(dictionary, None, prior)
