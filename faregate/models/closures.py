@@ -16,7 +16,7 @@ from faregate.operators.skew import scatter, spread_join
 from faregate.scratch import checkpoint
 
 # A day is compared with this many like days on either side of it.
-REFERENCE_DAYS = 10
+COMPARED_DAYS = 10
 # The network's mood on a date counts half if just this many stations show it.
 HALF_BELIEVED_STATIONS = 2
 
@@ -72,7 +72,7 @@ def closure_diversion(
             # The days' own errors average out, while that of their shared expectation does not.
             F.expr(
                 f"""try_divide(
-                    sqrt(sum(pow(lost * error, 2)) + pow(sum(lost * error), 2) / {REFERENCE_DAYS}),
+                    sqrt(sum(pow(lost * error, 2)) + pow(sum(lost * error), 2) / {COMPARED_DAYS}),
                     sum(lost)) AS standard_error"""
             ),
         )
@@ -153,6 +153,6 @@ def _with_expectation(days: DataFrame, exposures: DataFrame) -> DataFrame:
 def _with_median_around(days: DataFrame, name: str, value: Column) -> DataFrame:
     """Add the median of the nearest like days that have a value, however many lie in between."""
     like_days = Window.partitionBy("station_no", "weekend")
-    around = like_days.orderBy("seen").rangeBetween(1 - REFERENCE_DAYS, REFERENCE_DAYS)
+    around = like_days.orderBy("seen").rangeBetween(1 - COMPARED_DAYS, COMPARED_DAYS)
     numbered = days.withColumn("seen", F.count(value).over(like_days.orderBy("service_date")))
     return numbered.withColumn(name, F.percentile(value, 0.5).over(around))

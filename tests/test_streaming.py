@@ -1,5 +1,6 @@
 """Streaming jobs batch by batch: late rows, withdrawals and replays after a crash."""
 
+import re
 from functools import partial
 from itertools import count
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from faregate.schema import BOARDING, TABLE_SCHEMAS
+from faregate.sources.tables import StoredTable
 from faregate.streaming import ingest, lateness, sessions, totals
 from faregate.streaming.replay import watch_table
 from faregate.streaming.sink import Sink
@@ -67,6 +69,15 @@ def test_copies_are_recognized_across_restarts(send):
     assert_same_rows(stored.select("h05"), [(1,), (2,)])
 
 
+def test_a_late_row_does_not_shuffle_its_month(send, monkeypatch, capsys):
+    feed = partial(send, ingest.remove_repeats, "ridership")
+    feed([report(station, on) for station in range(20) for on in range(20)])
+    monkeypatch.setattr(StoredTable, "append", lambda _, rows: rows.explain())
+    feed([report(3, 4)])
+    before_the_stored_scan = capsys.readouterr().out.partition("FileScan")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", before_the_stored_scan.split("Exchange")[-1])
+
+
 def test_a_late_row_withdraws_an_alert(send):
     feed = partial(send, totals.surge_alerts, "ridership")
     assert_same_rows(feed([report(1, 0, [5]), report(1, 7, [10])]), [(1, day(7), 10, 5)])
