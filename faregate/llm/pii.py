@@ -38,7 +38,7 @@ LOOKALIKES = {
     "‐‑‒–—−。": "------.",
 }
 # Common top-level domains. A bare "at" or "point" is a disguise only ahead of one of them.
-DOMAIN_ENDINGS = "com org net edu gov info biz io co de fr es uk eu kr"
+DOMAIN_ENDINGS = "com org net edu gov info biz io co ai au br ca ch cn de es eu fr jp kr nl ru uk"
 
 
 class Span(NamedTuple):
@@ -197,7 +197,11 @@ def _homoglyphs() -> dict[int, str]:
 
 
 def _bracketed(words: str) -> str:
-    return rf" ?[(\[{{<] ?(?:{words}) ?[)\]}}>] ?"
+    return rf" {{0,3}}[(\[{{<] ?(?:{words}) ?[)\]}}>] {{0,3}}"
+
+
+def _spaced(words: str) -> str:
+    return rf" {{1,3}}(?:{words}) {{1,3}}"
 
 
 def _unspelled(words: str) -> str:
@@ -206,14 +210,26 @@ def _unspelled(words: str) -> str:
 
 _HOMOGLYPHS = _homoglyphs()
 _DIGIT_OF = {word: str(n) for words in DIGIT_WORDS for n, word in enumerate(words.split())}
+_DIGIT_OF["oh"] = "0"
 _DIGIT = f"(?:{'|'.join(_DIGIT_OF)})"
 _ENDING = rf"(?:{DOMAIN_ENDINGS.replace(' ', '|')})\b"
 _NOT_LATIN = "[^\\x00-\\x7fÀ-ž]"
 _DOT_WORD = "dot|punkt|punto"
 _AT_WORD = "arroba|arobase"
-_DOT = rf"{_bracketed(rf'{_DOT_WORD}|point|\.')}| (?:{_DOT_WORD}) | point (?=[0-9]|{_ENDING})"
-_SPELLED_DOMAIN = rf"(?:[\w.-]{{1,63}}+(?:{_DOT})){{1,8}}{_ENDING}"
-_AT = rf"{_bracketed(f'at|ät|{_AT_WORD}|@')}| (?:{_AT_WORD}|@) | at (?={_SPELLED_DOMAIN})"
+_DOT = "|".join(
+    [
+        _bracketed(rf"{_DOT_WORD}|point|\."),
+        _spaced(_DOT_WORD),
+        f"{_spaced('point')}(?=[0-9]|{_ENDING})",
+    ]
+)
+_AT = "|".join(
+    [
+        _bracketed(f"at|ät|{_AT_WORD}|@"),
+        _spaced(f"{_AT_WORD}|@"),
+        rf"{_spaced('at')}(?=(?:[\w.-]{{1,63}}+(?:{_DOT})){{1,8}}{_ENDING})",
+    ]
+)
 
 _TRANSDUCERS = (
     (re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]+"), lambda invisible: ""),

@@ -118,7 +118,7 @@ def train_secret_filter(
         CountVectorizerModel.from_vocabulary([row.word for row in frequent], "words", "context"),
         VectorAssembler(inputCols=["shape", "context"], outputCol="features"),
         RandomForestClassifier(
-            numTrees=trees, maxDepth=12, featureSubsetStrategy="onethird", seed=0
+            numTrees=trees, maxDepth=20, featureSubsetStrategy="onethird", seed=0
         ),
     ]
     return SecretModel(dictionary, Pipeline(stages=stages).fit(described), prior)
@@ -128,8 +128,10 @@ def score_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
     """Add to the rows of :func:`find_candidates` the forest's ``score`` from 0 to 1."""
     if model.forest is None:
         return findings.withColumn("score", F.lit(model.prior))
-    voted = model.forest.transform(describe_findings(findings, model.dictionary))
-    return voted.select(*findings.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    # The caller's columns travel in one struct, where they cannot clash with the forest's own.
+    packed = findings.drop("score").select(F.struct("*").alias("row"), *FINDING)
+    voted = model.forest.transform(describe_findings(packed, model.dictionary))
+    return voted.select("row.*", vector_to_array(F.col("probability"))[1].alias("score"))
 
 
 def scan_secrets(

@@ -17,6 +17,7 @@ DISGUISED = [
     ("email", "jo [at] example [dot] org"),
     ("email", "jo(AT)example.org"),
     ("email", "jo dot doe at mail dot example dot com"),
+    ("email", "jo  AT  example  DOT  nl"),
     ("email", "jo arroba ejemplo punto es"),
     ("email", "jо@еxample.org"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
@@ -27,6 +28,7 @@ DISGUISED = [
     ("card", "vier" + " eins" * 15),
     ("card", "٤" + "١" * 15),
     ("phone", "plus one (202) five five five-0143"),
+    ("phone", "plus one two oh two five five five oh one four three"),
     ("phone", "+1 2\u200b02 555 zеro one four three"),
 ]
 CLEAN = [
