@@ -24,7 +24,7 @@ from faregate.llm.arrays import (
     with_computed,
     word_spans,
 )
-from faregate.llm.corpus import valid_text
+from faregate.llm.corpus import lowest_draws, valid_text
 from faregate.scratch import stored
 
 NGRAM_LENGTHS = range(3, 7)
@@ -169,16 +169,15 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, how: Training) -> ToxicityM
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, how: Training) -> pa.Table:
     """Return ``text`` and ``toxic`` of the documents that come first in a seeded order."""
-    chosen = (
+    labelled = stored(
         labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .withColumn("draw", F.xxhash64(F.lit(how.seed), "doc_id"))
-        .orderBy("draw")
-        .limit(how.max_documents)
     )
+    chosen = lowest_draws(labelled, F.col("draw"), how.max_documents)
     sample = stored(
         docs.select("doc_id", F.coalesce(valid_text(), F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
