@@ -28,9 +28,11 @@ from faregate.llm.metric_join import MetricJoin
 from faregate.llm.shingles import shingle_sets
 from faregate.operators.components import connected_components
 from faregate.operators.skew import spread_join
-from faregate.scratch import checkpoint, stored
+from faregate.scratch import checkpoint
 from faregate.session import spare_name
 
+BROADCAST_IDS = 1_000_000
+
 _LEAST_EXTRA_PROBES = 8
 # Probes are shuffled short. A collision only sends a document on to the join.
 _PROBED_BITS = (1 << 48) - 1
@@ -95,18 +97,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     summaries = _summaries(docs, similarity)
     labels = connected_components(_links(docs, summaries, similarity, every_link=False))
     later = checkpoint(labels.where("node != component").selectExpr("node AS doc_id"))
-    repeated = stored(_repeated_ids(summaries).join(later, "doc_id", "left_anti"))
-    spare = spare_name(docs, "_id")
-
-    def among(ids: DataFrame, how: str) -> DataFrame:
-        return docs.join(ids.toDF(spare), F.col("doc_id") == F.col(spare), how)
-
-    singles = among(stored(later.union(repeated)), "left_anti")
+    repeated = checkpoint(_repeated_ids(summaries).join(later, "doc_id", "left_anti"))
+    singles = _among(docs, later.union(repeated), "left_anti")
     if repeated.isEmpty():
         return singles
+    number = spare_name(docs, "_number")
     by_text = Window.partitionBy("doc_id").orderBy(F.col("text").isNull(), F.xxhash64("text"))
-    numbered = among(repeated, "left_semi").withColumn(spare, F.row_number().over(by_text))
-    return singles.union(numbered.where(F.col(spare) == 1).drop(spare))
+    numbered = _among(docs, repeated, "left_semi").withColumn(number, F.row_number().over(by_text))
+    return singles.union(numbered.where(F.col(number) == 1).drop(number))
+
+
+def _among(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Keep or drop documents by a table of ids. Texts are shuffled only if the ids are many."""
+    ids = checkpoint(ids.toDF(spare_name(docs, "_id")))
+    lookup = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return docs.join(lookup, F.col("doc_id") == F.col(ids.columns[0]), how)
 
 
 def _repeated_ids(summaries: DataFrame) -> DataFrame:
@@ -144,8 +149,8 @@ def _links(
         return [pa.ListArray.from_arrays(bounds_of(sizes), hashes)]
 
     alone = _alone(texts, summaries, similarity)
-    wanted = stored(firsts.selectExpr("first AS doc_id").join(alone, "doc_id", "left_anti"))
-    chosen = texts.join(wanted, "doc_id", "left_semi")
+    wanted = firsts.selectExpr("first AS doc_id").join(alone, "doc_id", "left_anti")
+    chosen = _among(texts, wanted, "left_semi")
     sets = checkpoint(
         with_computed(chosen, F.col("text"), shingle, "shingles array<bigint>").select(
             F.monotonically_increasing_id().alias("set_no"), "doc_id", "shingles"
@@ -192,10 +197,11 @@ def _first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal sets to regions such that any two linked ones meet in at least one.
 
     Without its ``overlap - 1`` most frequent shingles, a set still holds the rarest shingle that it
-    shares with a partner. So boilerplate brings together only the sets that have little else.
+    shares with a partner. So boilerplate brings together only the sets that have little else. A set
+    also stays away if, without its rarer shingles, it could not link even to the smallest holder.
     """
     held = sets.select("set_no", F.explode("shingles").alias("shingle"))
-    frequencies = held.groupBy("shingle").count().where("count > 1")
+    frequencies = checkpoint(held.groupBy("shingle").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     rare_count = F.size("shared") - similarity.least_overlap("size") + 1
     rare = checkpoint(
@@ -209,9 +215,18 @@ def _first_regions(sets: DataFrame, similarity: Similarity) -> DataFrame:
             "doc_id",
             "size",
             (1 - F.size("shared") / F.col("size")).alias("oddness"),
-            F.slice("shared", 1, rare_count.cast("int")).alias("shingle"),
+            F.size("shared").alias("n_shared"),
+            F.slice("shared", 1, rare_count.cast("int")).alias("rare"),
         )
-    ).withColumn("shingle", F.explode("shingle"))
-    most_central = F.min(F.struct("oddness", "set_no"))["set_no"].alias("region")
-    regions = rare.groupBy("shingle").agg(most_central, F.count("*").alias("n")).where("n > 1")
-    return spread_join(rare, regions, ["shingle"]).drop("shingle", "n").distinct()
+    )
+    member = ("set_no", "doc_id", "size", "oddness")
+    rare = rare.select(*member, "n_shared", F.posexplode("rare").alias("rarer", "shingle"))
+    regions = rare.groupBy("shingle").agg(
+        F.min(F.struct("oddness", "set_no"))["set_no"].alias("region"),
+        F.min("size").alias("smallest"),
+        F.count("*").alias("holders"),
+    )
+    p, q = similarity.ratio.as_integer_ratio()
+    can_link = f"(n_shared - rarer) * {p + q}L >= (size + smallest) * {p}L"
+    joined = spread_join(rare, regions.where("holders > 1"), ["shingle"])
+    return joined.where(can_link).select("region", *member).distinct()

@@ -15,7 +15,7 @@ CLASHING = (
     "size source_size target repeats key draw weight score predicted lang_pred pii shard "
     "SHARD_DEPTH token_ids n_shingles component_id digest count length vector place point node "
     "first a b slot path start value _computed _mix _key _size _slot _entry _bucket _id _accepted "
-    "_salt _slice _serial _origin dotted.name"
+    "_number _salt _slice _serial _origin dotted.name"
 ).split()
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from faregate.llm import jaccard
 from faregate.llm.corpus import read_corpus
 from faregate.llm.jaccard import Similarity, drop_near_duplicates, jaccard_classes, jaccard_pairs
 from faregate.llm.queries import SHINGLE_CLASSES_SQL, shingle_classes
@@ -122,7 +123,9 @@ def test_query_equals_its_sql(spark, data_dir):
     assert sorted(map(tuple, shingle_classes(spark, data_dir).collect())) == sorted(expected)
 
 
-def test_odd_rows(spark, odd_dir):
+@pytest.mark.parametrize("broadcast_ids", [0, jaccard.BROADCAST_IDS])
+def test_odd_rows(spark, odd_dir, monkeypatch, broadcast_ids, as_if_large):
+    monkeypatch.setattr(jaccard, "BROADCAST_IDS", broadcast_ids)
     rows = shingle_classes(spark, odd_dir).collect()
     docs = read_corpus(spark, odd_dir)
     assert len(rows) == docs.count()
