@@ -1,9 +1,8 @@
-"""Near-duplicate embeddings by an inverted multi-index (Babenko and Lempitsky, 2012).
+"""An inverted multi-index over unit vectors (Babenko and Lempitsky, 2012).
 
-Each half of the unit vectors has its own codebook, and a pair of codewords is a cell. A vector
-lives in its nearest cell and visits its nearest few, in the order of the multi-sequence traversal.
-Their number is raised until the recall, measured against brute force, meets its target. Tasks
-verify the cosines of visitors and residents, and return counts and spanning links, never pairs.
+Each half of the vectors has its own codebook, and a pair of codewords is a cell. A vector lives in
+its nearest cell and visits its nearest few, in the order of the multi-sequence traversal. Their
+number is raised until the recall, measured against brute force, meets its target.
 """
 
 import logging
@@ -12,14 +11,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregate.llm.arrays import bounds_of, list_values, with_computed
-from faregate.llm.vectors import as_matrix, directions, is_finite
-from faregate.operators.components import connected_components, merge_roots
-from faregate.operators.skew import scatter, spread_join
-from faregate.scratch import checkpoint, stored
+from faregate.llm.arrays import with_computed
+from faregate.llm.corpus import lowest_draws
+from faregate.llm.vectors import as_matrix, directions
 
 _LLOYD_STEPS = 12
 _ROWS_AT_ONCE = 512
@@ -91,64 +88,23 @@ class MultiIndex:
         return cells
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, settings: IndexSettings = IndexSettings()
-) -> DataFrame:
-    """Return ``vec_id, n_links, component_id, kept`` for each row of ``vec_id`` and ``embedding``.
-
-    Two rows are linked if the index finds them and their cosine, in double precision, is at least
-    ``threshold``. A component is named by its smallest id, and that vector is kept. Equal vectors,
-    such as repeated rows, are indexed once and always linked. Rows with one id share a component.
-
-    Rows with a null id, a null, empty or zero vector, or a null or non-finite component link with
-    nothing and are kept. Shorter vectors are filled up with zeros. Other columns are ignored, and
-    no rows give no rows.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    vector = F.col("embedding").cast("array<double>")
-    usable = F.col("vec_id").isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0)
-    digest = F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))
-    rows = vectors.select(
-        F.col("vec_id").cast("bigint").alias("vec_id"),
-        vector.alias("vector"),
-        F.when(usable, digest).alias("digest"),
-    )
-    points = checkpoint(
-        rows.where("digest IS NOT NULL")
-        .groupBy("digest", "vector")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .withColumn("point", F.monotonically_increasing_id())
-    )
-    index = fit_index(points, threshold, settings)
-    found = checkpoint(_search(points, index, threshold, settings.task_rows))
-
-    links = found.groupBy("point").agg(F.sum("links").alias("links"))
-    per_point = points.join(links, "point", "left").selectExpr(
-        "digest", "node", "copies - 1 + coalesce(links, 0) AS n_links"
-    )
-    members = checkpoint(spread_join(rows.drop("vector"), per_point, ["digest"], "left"))
-    edges = found.select("node", "root").union(members.select("node", "vec_id"))
-    labels = connected_components(edges.where("node != root")).toDF("vec_id", "component")
-    return spread_join(members, labels, ["vec_id"], "left").selectExpr(
-        "vec_id",
-        "coalesce(n_links, 0) AS n_links",
-        "coalesce(component, vec_id) AS component_id",
-        "coalesce(component = vec_id, true) AS kept",
-    )
-
-
-def fit_index(points: DataFrame, threshold: float, settings: IndexSettings) -> MultiIndex:
-    """Fit codebooks to the column ``vector``, and find the probes that meet the target recall."""
+def draw_sample(points: DataFrame, settings: IndexSettings) -> tuple[np.ndarray, int]:
+    """Return a bounded sample of the column ``vector`` as unit rows, and the number of points."""
     count, dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    dimensions = max(dimensions or 0, 2)
+    rows = max(1, settings.sample_values // dimensions)
+    sample = lowest_draws(points.select("vector"), F.xxhash64("vector"), rows).toArrow()
+    return directions(as_matrix(sample["vector"], dimensions)), count
+
+
+def fit_index(
+    points: DataFrame, units: np.ndarray, count: int, threshold: float, settings: IndexSettings
+) -> MultiIndex:
+    """Fit codebooks to a sample of the points, and find the probes that meet the target recall."""
     if not count:
         return MultiIndex(np.zeros((1, 1)), np.zeros((1, 1)))
-    dimensions = max(dimensions, 2)
-    drawn = points.select("vector").orderBy(F.xxhash64("vector"))
-    sample = drawn.limit(max(1, settings.sample_values // dimensions)).toArrow()
-    units = directions(as_matrix(sample["vector"], dimensions))
     codewords = min(len(units), math.ceil(math.sqrt(count / settings.cell_rows)))
-    index = MultiIndex(*(_lloyd(half, codewords) for half in np.hsplit(units, [dimensions // 2])))
+    index = MultiIndex(*(_lloyd(half, codewords) for half in np.array_split(units, 2, axis=1)))
 
     # Links right at the threshold are the hardest to find, and the sample may happen to have none.
     queries = units[-settings.recall_queries :]
@@ -174,7 +130,7 @@ def measure_recall(
         units = index.unit_rows(vectors)
         cells = index.nearest_cells(units)
         linked = units @ queries.T >= threshold
-        met = _visits(cells, query_cells[:, 0]) | _visits(query_cells, cells[:, 0]).T
+        met = visits(cells, query_cells[:, 0]) | visits(query_cells, cells[:, 0]).T
         return [linked.sum(axis=1), (linked & met).sum(axis=1)]
 
     schema = "linked bigint, found bigint"
@@ -213,81 +169,10 @@ def _met(index: MultiIndex, left: np.ndarray, right: np.ndarray) -> float:
     return ((a == b[:, :1]) | (b == a[:, :1])).any(axis=1).mean()
 
 
-def _visits(cells: np.ndarray, homes: np.ndarray) -> np.ndarray:
+def visits(cells: np.ndarray, homes: np.ndarray) -> np.ndarray:
     """Tell for each list of cells (rows) whether it holds each home cell (columns)."""
     distinct, column = np.unique(homes, return_inverse=True)
     holds = np.zeros((len(cells), len(distinct)), bool)
     row, probe = np.nonzero(np.isin(cells, distinct))
     holds[row, np.searchsorted(distinct, cells[row, probe])] = True
     return holds[:, column]
-
-
-def _search(points: DataFrame, index: MultiIndex, threshold: float, task_rows: int) -> DataFrame:
-    """Bring each cell's visitors to its residents, those of a crowded cell in bounded blocks."""
-
-    def locate(vectors: pa.Array) -> list[pa.Array]:
-        cells = index.nearest_cells(index.unit_rows(vectors))
-        bounds = bounds_of(np.full(len(cells), index.probes))
-        return [pa.ListArray.from_arrays(bounds, cells.ravel())]
-
-    located = checkpoint(
-        with_computed(
-            points.drop("digest"), F.col("vector"), locate, "cells array<bigint>", _CHUNK_BYTES
-        )
-    )
-    visits = located.select("*", F.posexplode("cells").alias("probe", "cell"))
-    crowded = stored(
-        visits.groupBy("cell")
-        .agg(
-            F.ceil(F.count("*") / task_rows).alias("visitor_block"),
-            F.ceil(F.count_if(F.col("probe") == 0) / task_rows).alias("resident_block"),
-        )
-        .where("visitor_block > 1")
-    )
-    tile = ("cell", "visitor_block", "resident_block")
-
-    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
-        tiled = (
-            spread_join(side, crowded, ["cell"], "left")
-            .withColumn(own, F.pmod(F.xxhash64("point"), F.greatest(own, F.lit(1))))
-            .withColumn(other, F.explode(F.expr(f"sequence(0L, greatest({other}, 1) - 1)")))
-        )
-        # Both sides come from one table, and Spark can tell them apart only by fresh columns.
-        return scatter(tiled.toDF(*tiled.columns), *tile).groupBy(*tile)
-
-    return (
-        dealt(visits, "visitor_block", "resident_block")
-        .cogroup(dealt(visits.where("probe = 0"), "resident_block", "visitor_block"))
-        .applyInArrow(
-            lambda visitors, residents: _verify_tile(index, threshold, visitors, residents),
-            "point bigint, node bigint, links bigint, root bigint",
-        )
-    )
-
-
-def _verify_tile(
-    index: MultiIndex, threshold: float, visitors: pa.Table, residents: pa.Table
-) -> pa.Table:
-    """Return each linked point with its number of linked rows and a node that it is joined to.
-
-    Two points that visit each other meet twice, and count where the lower one is the visitor.
-    """
-    columns = ["point", "node", "copies", "vector", "cells"]
-    both = pa.concat_tables([side.select(columns) for side in (residents, visitors) if len(side)])
-    points, nodes, copies = (both[name].to_numpy() for name in columns[:3])
-    units = index.unit_rows(both["vector"])
-    cells = list_values(both["cells"])[0].reshape(len(both), -1)
-
-    home = slice(0, len(residents))
-    links, root = np.zeros(len(both), np.int64), np.arange(len(both))
-    for start in range(len(residents), len(both), _ROWS_AT_ONCE):
-        away = slice(start, start + _ROWS_AT_ONCE)
-        counted_here = ~_visits(cells[home], cells[away, 0]) | (points[away] < points[home, None])
-        linked = counted_here & (units[home] @ units[away].T >= threshold)
-        resident, visitor = np.nonzero(linked)
-        visitor += start
-        np.add.at(links, resident, copies[visitor])
-        np.add.at(links, visitor, copies[resident])
-        root = merge_roots(root, np.stack([resident, visitor]))
-    result = pa.table({"point": points, "node": nodes, "links": links, "root": nodes[root]})
-    return result.filter(links > 0)

@@ -10,13 +10,13 @@ from faregate.llm.corpus import in_fold, read_corpus
 from faregate.llm.jaccard import Similarity, jaccard_classes
 from faregate.llm.language import identify_language, learn_languages
 from faregate.llm.mixing import cyclic_weights, plan_mix
-from faregate.llm.multi_index import near_duplicate_vectors
 from faregate.llm.piece_model import PieceModel, parse_piece_model, read_piece_model
 from faregate.llm.pii import KINDS, find_pii
 from faregate.llm.sharding import write_shards
 from faregate.llm.tokenizing import encode_documents
 from faregate.llm.top_k import top_k_products
 from faregate.llm.toxicity import score_toxicity, train_toxicity
+from faregate.llm.vector_duplicates import near_duplicate_vectors
 from faregate.scratch import scratch_folder
 
 MIX_WEIGHTS = (3, 1, 2)

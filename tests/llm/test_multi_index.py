@@ -1,7 +1,9 @@
 import numpy as np
 
-from faregate.llm.multi_index import IndexSettings, MultiIndex, fit_index, near_duplicate_vectors
+from faregate.llm import vector_duplicates
+from faregate.llm.multi_index import IndexSettings, MultiIndex, draw_sample, fit_index
 from faregate.llm.queries import embedding_duplicates
+from faregate.llm.vector_duplicates import near_duplicate_vectors
 from faregate.llm.vectors import directions
 from tests.llm.building import EMBEDDINGS, by_id, frame
 
@@ -41,7 +43,8 @@ def test_recall_at_the_threshold_without_false_links(spark):
     assert (found <= links).all()
     assert found.sum() >= 0.95 * links.sum()
 
-    index = fit_index(vectors.selectExpr("embedding AS vector"), 0.95, settings)
+    points = vectors.selectExpr("embedding AS vector")
+    index = fit_index(points, *draw_sample(points, settings), 0.95, settings)
     assert index.probes < index.cells / 10
 
 
@@ -58,6 +61,23 @@ def test_a_crowd_is_split_and_each_link_counts_once(spark, as_if_large):
     assert result == list(zip(links, labels, labels == np.arange(900), strict=True))
 
 
+def test_the_members_of_a_tight_crowd_are_not_compared_with_each_other(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    matrix = random.standard_normal((3100, 16))
+    matrix[:3000] = matrix[0] + 0.05 * random.standard_normal((3000, 16))
+    compared, verify = spark.sparkContext.accumulator(0), vector_duplicates._verify_tile
+
+    def counting(index, threshold, visitors, residents):
+        compared.add(len(visitors) * len(residents))
+        return verify(index, threshold, visitors, residents)
+
+    monkeypatch.setattr(vector_duplicates, "_verify_tile", counting)
+    vectors = frame(spark, list(enumerate(matrix.tolist())), EMBEDDINGS)
+    found = near_duplicate_vectors(vectors, 0.95, IndexSettings(task_rows=100))
+    assert by_id(found, "n_links") == [2999] * 3000 + [0] * 100
+    assert 0 < compared.value < 3000**2 / 20
+
+
 def test_odd_rows(spark, odd_dir):
     result = embedding_duplicates(spark, odd_dir)
     assert by_id(result, *result.columns) == [
