@@ -42,6 +42,7 @@ def with_computed(
                 results = zip(compute(chunk), fields, strict=True)
                 columns = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Spark would copy a deterministic function into any filter on its result, and run it twice.
     computed = F.arrow_udf(run, struct).asNondeterministic()(source)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faregate.llm.arrays import bounds_of, ranges, run_sums, text_bytes, with_computed
+from faregate.llm.arrays import ranges, run_sums, text_bytes, with_computed
 from faregate.llm.corpus import valid_text
 from faregate.operators.skew import scatter
 from faregate.session import spare_name
@@ -189,9 +189,10 @@ def _identify(automata: Sequence[Automaton], texts: pa.Array) -> list[np.ndarray
         return [np.full(len(texts), UNDETERMINED), np.zeros(len(texts))]
     data, lengths = _letters(texts)
     lane_counts = -(-lengths // LANE_BYTES)
-    grid = np.zeros(lane_counts.sum() * LANE_BYTES, np.uint8)
-    grid[ranges(bounds_of(lane_counts)[:-1] * LANE_BYTES, lengths)] = data
-    lanes = np.ascontiguousarray(grid.reshape(-1, LANE_BYTES).T)
+    bytes_left = np.repeat(lengths, lane_counts) - LANE_BYTES * ranges(0, lane_counts)
+    grid = np.zeros((len(bytes_left), LANE_BYTES), np.uint8)
+    grid[np.arange(LANE_BYTES) < bytes_left[:, None]] = data
+    lanes = np.ascontiguousarray(grid.T)
     padding = lane_counts * LANE_BYTES - lengths
     phrases = np.stack([run_sums(a.count_phrases(lanes), lane_counts) - padding for a in automata])
 

@@ -31,7 +31,7 @@ from faregate.llm.corpus import valid_text
 from faregate.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 from faregate.llm.piece_pairs import PairAcceptor
 
-_CHUNK_BYTES = 6 << 20
+_CHUNK_BYTES = 3 << 20
 _LATTICE_BYTES = 1 << 18
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
@@ -157,10 +157,10 @@ class PieceTransducer:
 
     def _compose(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         """Return the lattice of the segments: the start, stop and piece of every arc."""
-        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)).astype(np.int32)
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[bounds] = True
-        fallback = np.zeros(len(data), np.int64)
+        fallback = np.zeros(len(data), np.int32)
         fallback[characters[:-1]] = characters[1:]
 
         arcs = []
@@ -177,7 +177,7 @@ class PieceTransducer:
 
         for starts, stops, _ in arcs[:4]:
             fallback[starts[fallback[starts] == stops]] = 0
-        strangers = np.flatnonzero(fallback)
+        strangers = np.flatnonzero(fallback).astype(np.int32)
         unknown = np.full(len(strangers), self._unknown, np.int32)
         arcs.insert(0, (strangers, fallback[strangers], unknown))
         return [np.concatenate(column) for column in zip(*arcs, strict=True)]
@@ -194,7 +194,7 @@ class PieceTransducer:
         order = np.argsort(depths, kind="stable")
         starts, stops, pieces = starts[order], stops[order], pieces[order]
         # Position 0 stands for the start of every segment, since its own is another one's end.
-        state_at = np.arange(len(depth_at))
+        state_at = np.arange(len(depth_at), dtype=np.int32)
         state_at[bounds] = 0
         origins, weights = state_at[starts], self._weights[pieces]
 
