@@ -94,9 +94,10 @@ class ResumableLoad:
 
     def pending_files(self) -> dict[str, list[str]]:
         """Return the parts of every delivered file that is not recorded as finished."""
-        finished = {row.file_name for row in self._ledger().collect()}
         delivered = files.delivered_files(self.spark, self.folder)
-        return {name: parts for name, parts in delivered.items() if name not in finished}
+        names = small_frame(self.spark, [(name,) for name in delivered], "file_name string")
+        pending = names.join(self._ledger(), "file_name", "left_anti").collect()
+        return {name: delivered[name] for (name,) in pending}
 
     def write(self, parts: Mapping[str, Sequence[str]]) -> None:
         """Store some files' rows, in place of any earlier attempt at the same files."""

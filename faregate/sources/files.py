@@ -114,7 +114,10 @@ def literal_paths(paths: Iterable[str]) -> list[str]:
 def from_openings(
     spark: SparkSession, paths: Sequence[str], pick: Callable[[bytes], bytes]
 ) -> list[bytes]:
-    """Return what ``pick`` makes of the first bytes of each file, compressed or not."""
+    """Return what ``pick`` makes of the first bytes of each file, compressed or not.
+
+    The parts of a ``file_name=`` folder all open alike, so only one of them is looked at.
+    """
     codec_factory = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codecs = codec_factory(spark._jsc.hadoopConfiguration())
 
@@ -126,8 +129,11 @@ def from_openings(
         with closing(stream):
             return pick(bytes(stream.readNBytes(_OPENING_BYTES)))
 
+    delivered = [(re.match(_NAME_FOLDER, path) or [path])[0] for path in paths]
+    one_part = dict(zip(reversed(delivered), reversed(paths), strict=True))
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        return list(pool.map(examine, paths))
+        picked = dict(zip(one_part, pool.map(examine, one_part.values()), strict=True))
+    return [picked[file] for file in delivered]
 
 
 def _prefix_pattern(spark: SparkSession, folder: str) -> str:
