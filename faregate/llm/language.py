@@ -5,6 +5,7 @@ is cut greedily into the longest phrases that an automaton accepts. The number o
 the logarithm of the labelled text's length, estimates the cross-entropy, and the lowest one wins.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +21,8 @@ from faregate.llm.corpus import valid_text
 from faregate.operators.skew import scatter
 from faregate.session import spare_name
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 PASSAGE_CHARS = 256
 MAX_LANGUAGES = 256
@@ -124,6 +127,8 @@ def keep_identified(
 
     By default every learned language is wanted. Texts that are ``und`` always go.
     """
+    if not automata:
+        logger.warning("No language was learned, so every document is rejected")
     wanted = [a.lang for a in automata] if languages is None else list(languages)
 
     def accept(texts: pa.Array) -> list[np.ndarray]:

@@ -22,7 +22,7 @@ _LLOYD_STEPS = 12
 _ROWS_AT_ONCE = 512
 _CHUNK_BYTES = 1 << 19
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ def fit_index(
         index = index.widened(1.2)
     while index.probes < index.cells:
         recall = measure_recall(points, index, queries, threshold)
-        log.info("Recall is %.4f with %d of %d cells.", recall, index.probes, index.cells)
+        logger.info("Recall is %.4f with %d of %d cells.", recall, index.probes, index.cells)
         if recall >= settings.target_recall:
             break
         index = index.widened(2)
