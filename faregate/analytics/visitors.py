@@ -69,7 +69,7 @@ def viewport_counts(actions: DataFrame, coordinates: DataFrame) -> DataFrame:
     )
     cut = met.where("station_no IS NOT NULL").select(*BOUNDS, "station_no")
     partly_inside = (
-        sums_in_views(cut, spots, ["points"], on=["station_no"])
+        sums_in_views(cut, spots.join(cut, "station_no", "left_semi"), ["points"], ["station_no"])
         .groupBy(*cut.columns)
         .agg(sums[0], F.lit(1).alias("stations"))
     )

@@ -8,8 +8,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -52,10 +51,7 @@ class Database:
 
     def commit(self, statements: Sequence[str]) -> int:
         """Run statements in one transaction, and return how many rows they changed."""
-        properties = getattr(self.spark._jvm, "java.util.Properties")()
-        properties.putAll(dict(self.options))
-        connect = getattr(self.spark._jvm, "java.sql.DriverManager").getConnection
-        with closing(connect(self.url, properties)) as connection:
+        with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
                 changed = sum(map(connection.createStatement().executeUpdate, statements))
@@ -112,12 +108,20 @@ class Database:
         return int(self.query(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0])
 
     def exists(self, table: str) -> bool:
-        """Tell whether the database has a table."""
-        try:
-            self.scan(table)
-        except (Py4JJavaError, PySparkException):
-            return False
-        return True
+        """Tell whether the database has a table, given by its unquoted name."""
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            if catalog.storesUpperCaseIdentifiers():
+                table = table.upper()
+            elif catalog.storesLowerCaseIdentifiers():
+                table = table.lower()
+            qualifier, _, name = table.rpartition(".")
+            place = [connection.getCatalog(), connection.getSchema()]
+            if qualifier:
+                place[0 if self.url.startswith(_MYSQL) else 1] = qualifier
+            # The name is taken as a pattern, in which an underscore matches any character.
+            found = catalog.getTables(*place, name, None)
+            return any(found.getString("TABLE_NAME") == name for _ in iter(found.next, False))
 
     def drop(self, table: str) -> None:
         """Remove a table from the database."""
@@ -158,6 +162,12 @@ class Database:
             if self.exists(table):
                 self.drop(table)
 
+    def _connect(self) -> closing[JavaObject]:
+        properties = getattr(self.spark._jvm, "java.util.Properties")()
+        properties.putAll(dict(self.options))
+        drivers = getattr(self.spark._jvm, "java.sql.DriverManager")
+        return closing(drivers.getConnection(self.url, properties))
+
     def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True, **self.options}
         return self.spark.read.format("jdbc").options(**options)

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faregate.operators.columns import quoted, same_keys
+from faregate.operators.skew import scatter
 from faregate.scratch import scratch_database, unique_name
+from faregate.session import shuffle_partitions
 from faregate.sources import files
 
 MONTH = "service_month"
@@ -182,7 +184,11 @@ class StoredTable:
         untouched = stored.join(changes, same_keys(stored, changes, keys), "left_anti")
         incoming = (changes if keep is None else changes.where(keep)).select(*stored.columns)
         merged = untouched.unionByName(incoming)
-        self.swap_partitions(partitions, merged.hint("rebalance", self.partition_column))
+        # Many partitions keep all tasks busy as they are. Of a few, large ones have to be split.
+        if len(partitions) >= shuffle_partitions(self.spark):
+            self.swap_partitions(partitions, scatter(merged, self.partition_column))
+        else:
+            self.swap_partitions(partitions, merged.hint("rebalance", self.partition_column))
 
     def swap_partitions(
         self, partitions: Sequence[Partition], rows: DataFrame, progress: str | None = None

@@ -13,6 +13,9 @@ from faregate.analytics.visitors import ACTION_ORDER, is_click, is_press
 from faregate.operators.skew import spread_join
 from faregate.streaming.sink import PART, Sink, cached, fold_batch
 
+# Sessions that are active together have neighbouring ids, so a batch touches few parts.
+SESSIONS_PER_PART = 256
+
 _MOMENT = "struct<acted_at: timestamp_ntz, action_id: bigint>"
 
 
@@ -47,7 +50,7 @@ def track_map_state(actions: DataFrame, sink: Sink) -> StreamingQuery:
 
     # An action's id is all that the stream's state has to keep of it.
     fresh = actions.dropDuplicates(["action_id"])
-    return sink.start(fresh.withColumn(PART, sink.part_of("session_id")), write)
+    return sink.start(fresh.withColumn(PART, sink.part_of("session_id", SESSIONS_PER_PART)), write)
 
 
 def _final_runs(presses: DataFrame) -> DataFrame:

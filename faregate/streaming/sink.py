@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from faregate.operators.skew import scatter
 from faregate.session import is_local, session_settings, shuffle_partitions
 from faregate.sources.tables import StoredTable, id_block
 
@@ -36,20 +37,20 @@ class Sink:
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without one it works off
     what has arrived and stops, and the next start goes on from there.
 
-    A table that is keyed by an id has ``ids_per_part`` consecutive ones in a part, and starts over
-    after ``max_parts``. Neither may change once the table has rows.
+    A table that is keyed by an id has ``ids_per_part`` consecutive ones in a part, or as many as
+    its job suggests, and starts over after ``max_parts``. Neither may change once it has rows.
     """
 
     spark: SparkSession
     table_name: str
     checkpoint_folder: str
     interval: str | None = None
-    ids_per_part: int = 64
+    ids_per_part: int | None = None
     max_parts: int = 4096
 
-    def part_of(self, column: str) -> Column:
+    def part_of(self, column: str, usual_ids: int = 64) -> Column:
         """Divide a table by an id. Ids issued around the same time share a part."""
-        return id_block(column, self.ids_per_part, self.max_parts)
+        return id_block(column, self.ids_per_part or usual_ids, self.max_parts)
 
     def table(self, suffix: str = "") -> StoredTable:
         """Return the job's table or, given a suffix, a working table beside it."""
@@ -108,4 +109,4 @@ def fold_batch(
     parts = table.partitions_of(rows)
     if not has_batch(table, batch_id):
         folded = fold(table.read(parts).unionByName(rows, allowMissingColumns=True))
-        table.swap_partitions(parts, folded.hint("rebalance", PART), progress=str(batch_id))
+        table.swap_partitions(parts, scatter(folded, PART), progress=str(batch_id))
