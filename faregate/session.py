@@ -2,14 +2,14 @@
 
 import threading
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTING_LOCKS: dict[str, threading.RLock] = {}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,9 +29,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the earlier values back after it.
 
-    Threads take turns, so that none undoes another's settings. Keep the block short.
+    Threads take turns at each setting, so that none undoes another's. Keep the block short.
     """
-    with _SETTINGS_LOCK:
+    with ExitStack() as locks:
+        for key in sorted(settings):
+            locks.enter_context(_SETTING_LOCKS.setdefault(key, threading.RLock()))
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
