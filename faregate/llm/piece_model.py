@@ -1,9 +1,12 @@
 """Reading a SentencePiece model file, and its normaliser."""
 
+import re
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -14,6 +17,8 @@ SPACE_MARK = "▁"
 # The numbers that the file format gives to kinds of pieces and of models.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
+# The bit masks of a unit of the normaliser's trie.
+_ENDS_RULE, _FAR_OFFSET, _LABEL, _VALUE = 0x100, 0x200, 0x800000FF, 0x7FFFFFFF
 
 
 @dataclass(frozen=True)
@@ -25,13 +30,16 @@ class Normaliser:
     replacements: bytes
     adds_prefix: bool
     squeezes_spaces: bool
+    # The user-defined pieces, which no rule rewrites.
+    protected: tuple[bytes, ...]
 
     def apply(self, texts: pa.Array) -> pa.Array:
         """Normalise texts. Null becomes empty."""
         texts = texts.cast(pa.string()).fill_null("")
         is_empty = pc.equal(texts, "")
         if self.rules:
-            texts = pa.array([self._rewrite(text.encode()) for text in texts.to_pylist()])
+            rewritten = [self._rewrite(text.encode()) for text in texts.to_pylist()]
+            texts = pa.array(rewritten, pa.string())
         if self.squeezes_spaces:
             texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), " {2,}", " ")
         if self.adds_prefix:
@@ -39,28 +47,55 @@ class Normaliser:
         marked = pc.replace_substring(texts, " ", SPACE_MARK)
         return pc.utf8_rtrim(marked, SPACE_MARK) if self.squeezes_spaces else marked
 
+    @cached_property
+    def protected_pattern(self) -> re.Pattern[bytes]:
+        """Matches the longest user-defined piece, and nothing if there are none."""
+        longest_first = sorted(self.protected, key=len, reverse=True)
+        return re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+
     def _rewrite(self, data: bytes) -> str:
         """Replace the longest rule at each position, and copy the bytes that no rule matches."""
-
-        def children(node: int) -> int:
-            unit = self.rules[node]
-            return node ^ ((unit >> 10) << (8 if unit & 0x200 else 0))
-
-        written, start = bytearray(), 0
-        while start < len(data):
-            base, output, stop = children(0), data[start : start + 1], start + 1
-            for position in range(start, len(data)):
-                node = base ^ data[position]
-                if self.rules[node] & 0x800000FF != data[position]:
-                    break
-                base = children(node)
-                if self.rules[node] & 0x100:
-                    offset = self.rules[base] & 0x7FFFFFFF
-                    output = self.replacements[offset : self.replacements.index(0, offset)]
-                    stop = position + 1
-            written += output
-            start = stop
-        return written.decode()
+        codes = np.frombuffer(data + b"\0", np.uint8)
+        written, done = bytearray(), 0
+        for start in np.flatnonzero(self._openings[codes[:-1], codes[1:]]).tolist():
+            if start >= done:
+                written += data[done:start]
+                output, done = self._longest_rule(data, start)
+                written += output
+        return (written + data[done:]).decode()
+
+    def _longest_rule(self, data: bytes, start: int) -> tuple[bytes, int]:
+        """Return what to write for the bytes from ``start`` on, and where those bytes stop."""
+        if match := self.protected_pattern.match(data, start):
+            return match[0], match.end()
+        node, output, stop = 0, data[start : start + 1], start + 1
+        for position in range(start, len(data)):
+            if (node := self._step(node, data[position])) is None:
+                break
+            if self.rules[node] & _ENDS_RULE:
+                offset = self.rules[self._children(node)] & _VALUE
+                output = self.replacements[offset : self.replacements.index(0, offset)]
+                stop = position + 1
+        return output, stop
+
+    @cached_property
+    def _openings(self) -> np.ndarray:
+        """Which two bytes can open a match. Most of a text has none, and is copied in bulk."""
+        openings = np.zeros((256, 256), bool)
+        for first in range(256):
+            if (node := self._step(0, first)) is not None:
+                openings[first] = [self._step(node, second) is not None for second in range(256)]
+                openings[first] |= bool(self.rules[node] & _ENDS_RULE)
+        openings[[piece[0] for piece in self.protected]] = True
+        return openings
+
+    def _step(self, node: int, byte: int) -> int | None:
+        child = self._children(node) ^ byte
+        return child if self.rules[child] & _LABEL == byte else None
+
+    def _children(self, node: int) -> int:
+        unit = self.rules[node]
+        return node ^ ((unit >> 10) << (8 if unit & _FAR_OFFSET else 0))
 
 
 @dataclass(frozen=True)
@@ -87,9 +122,11 @@ def parse_piece_model(content: bytes) -> PieceModel:
     entries = [_last_values(entry) for entry in model[1]]
     trainer, normaliser, denormaliser = (_last_values(b"".join(model[n])) for n in (2, 3, 5))
     kinds = [entry.get(3, NORMAL) for entry in entries]
+    protected = tuple(entry[1] for entry in entries if entry.get(3) == USER_DEFINED)
     unsupported = {
         "word or character models": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
-        "user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
+        "unused pieces in a BPE model": trainer.get(3) == BPE and UNUSED in kinds,
+        "unescaped spaces in user-defined pieces": any(b" " in piece for piece in protected),
         "spaces that are suffixes or unescaped": trainer.get(24, 0) or not normaliser.get(5, 1),
         "denormalisation rules": denormaliser.get(2),
     }
@@ -109,6 +146,7 @@ def parse_piece_model(content: bytes) -> PieceModel:
             replacements=character_map[trie_end:],
             adds_prefix=bool(normaliser.get(3, 1)),
             squeezes_spaces=bool(normaliser.get(4, 1)),
+            protected=protected,
         ),
     )
 

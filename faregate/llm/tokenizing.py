@@ -8,6 +8,9 @@ semiring, where weights add along a path and the least of several paths wins.
 In a unigram model a piece weighs its negated score. The scores of a BPE model are merge ranks and
 not costs. There every piece weighs 1, and the lattice is also composed with the acceptor of
 ``piece_pairs``, so that the path is the very one that merging gives.
+
+User-defined pieces, such as chat markers, pass the normaliser unchanged. A unigram model favours
+them by their weight. A BPE model cuts out their leftmost longest matches before anything merges.
 """
 
 from itertools import pairwise
@@ -28,11 +31,21 @@ from faregate.llm.arrays import (
     with_computed,
 )
 from faregate.llm.corpus import valid_text
-from faregate.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from faregate.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+)
 from faregate.llm.piece_pairs import PairAcceptor
 
 _CHUNK_BYTES = 3 << 20
 _LATTICE_BYTES = 1 << 18
+# What a unigram model scores each byte of a user-defined piece but the first.
+_DEFINED_BONUS = 0.1
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
@@ -76,10 +89,19 @@ class PieceTransducer:
         byte_pieces = sorted((piece, n) for n, (piece, kind) in enumerate(entries) if kind == BYTE)
         self._byte_ids = np.array([number for _, number in byte_pieces], np.int32)
 
-        self._pairs = PairAcceptor(ids, model.scores, self._unknown) if model.is_bpe else None
-        self._weights = np.ones(len(entries)) if model.is_bpe else -np.array(model.scores)
+        defined = {piece: n for n, (piece, kind) in enumerate(entries) if kind == USER_DEFINED}
+        if model.is_bpe:
+            holds_defined = self._normaliser.protected_pattern.search
+            mergeable = {piece: n for piece, n in ids.items() if not holds_defined(piece.encode())}
+            self._pairs = PairAcceptor(mergeable, model.scores, self._unknown)
+            self._weights = np.ones(len(entries))
+        else:
+            self._pairs = None
+            self._weights = -np.array(model.scores)
+            for piece, number in defined.items():
+                self._weights[number] = -_DEFINED_BONUS * (len(piece.encode()) - 1)
         self._weights[self._unknown] = self._weights[list(ids.values())].max(initial=0) + 10
-        self._compile_lexicon(self._pairs.producible if self._pairs else ids)
+        self._compile_lexicon((self._pairs.producible if self._pairs else ids) | defined)
 
         surfaces = [_surface(piece, kind, model.unknown_text) for piece, kind in entries]
         self._surfaces = pa.array(surfaces, pa.large_binary())
@@ -112,6 +134,8 @@ class PieceTransducer:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._is_joint.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
+        if self._pairs and self._normaliser.protected:
+            is_cut[self._defined_edges(data, bounds)] = True
         cuts = np.flatnonzero(is_cut)
         segments = byte_strings(data, cuts).dictionary_encode()
 
@@ -146,6 +170,12 @@ class PieceTransducer:
         spans = zip(starts.tolist(), stops.tolist(), strict=True)
         return pa.array([_as_text(data[a:b].tobytes()) for a, b in spans], pa.string())
 
+    def _defined_edges(self, data: np.ndarray, bounds: np.ndarray) -> list[int]:
+        """Return where the user-defined pieces of each text start and stop."""
+        find, content = self._normaliser.protected_pattern.finditer, data.tobytes()
+        matches = (match for a, b in pairwise(bounds.tolist()) for match in find(content, a, b))
+        return [edge for match in matches for edge in match.span()]
+
     def _encode_segments(self, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
         starts, stops, pieces = self._shortest_paths(bounds, *self._compose(data, bounds))
         unknown = pieces == self._unknown

@@ -10,7 +10,15 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from faregate.llm.corpus import read_corpus
-from faregate.llm.piece_model import NORMAL, UNKNOWN, USER_DEFINED, parse_piece_model
+from faregate.llm.piece_model import (
+    BPE,
+    NORMAL,
+    UNIGRAM,
+    UNKNOWN,
+    UNUSED,
+    USER_DEFINED,
+    parse_piece_model,
+)
 from faregate.llm.queries import PIECE_MODEL, sentencepiece_tokens, standard_piece_model
 from faregate.llm.tokenizing import PieceTransducer, decode_documents
 from tests.llm.building import by_id, frame
@@ -31,9 +39,9 @@ def transducer(content):
     return PieceTransducer(parse_piece_model(content))
 
 
-def written_model(pieces):
-    """A unigram model file with the given short ``(text, score, kind)`` pieces."""
-    content = b""
+def written_model(pieces, algorithm=UNIGRAM):
+    """A model file with the given short ``(text, score, kind)`` pieces."""
+    content = bytes([18, 2, 24, algorithm])
     for text, score, kind in [("<unk>", 0, UNKNOWN), *pieces]:
         data = text.encode()
         entry = bytes([10, len(data), *data, 21, *struct.pack("<f", score), 24, kind])
@@ -65,25 +73,62 @@ def test_runs_of_spaces_whose_merges_tie(transducer, library):
     assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_a_unigram_model_with_normalisation_rules_and_unknown_characters():
-    generator = random.Random(1)
+def normal_pieces(generator):
     texts = "▁ a b c f i ▁a ▁ab ab bc abc ca cab fi ▁fi".split()
-    content = written_model([(text, -generator.uniform(1, 9), NORMAL) for text in texts])
+    return [(text, -generator.uniform(1, 9), NORMAL) for text in texts]
+
+
+def with_rules(content, name="nmt_nfkc"):
     rules = SentencePieceNormalizer(
-        rule_name="nmt_nfkc",
+        rule_name=name,
         add_dummy_prefix=True,
         escape_whitespaces=True,
         remove_extra_whitespaces=True,
     )
-    content += rules.serialized_model_proto()
+    return content + rules.serialized_model_proto()
+
+
+def assert_coded_like_the_library(content, samples):
     library = SentencePieceProcessor(model_proto=content)
     transducer = PieceTransducer(parse_piece_model(content))
-    samples = ["".join(generator.choices("aabbcc  \tａﬁz한é", k=n % 25)) for n in range(500)]
     ids = transducer.encode(pa.array(samples))
     assert ids.to_pylist() == library.encode(samples)
     assert transducer.decode(ids).to_pylist() == library.decode(ids.to_pylist())
 
 
+def test_a_unigram_model_with_normalisation_rules_and_unknown_characters():
+    generator = random.Random(1)
+    content = with_rules(written_model(normal_pieces(generator)))
+    samples = ["".join(generator.choices("aabbcc  \tａﬁz한é", k=n % 25)) for n in range(500)]
+    assert_coded_like_the_library(content, samples)
+
+
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+@pytest.mark.parametrize("seed", range(3))
+def test_user_defined_pieces_stay_whole_and_are_not_normalised(algorithm, seed):
+    generator = random.Random(seed)
+    defined = [(text, 0, USER_DEFINED) for text in ("<x>", "<x>>", "ａb", "bca", "i", "▁<y>")]
+    normal = [piece for piece in normal_pieces(generator) if piece[0] != "i"]
+    content = with_rules(written_model(normal + defined, algorithm))
+    parts = [*"aabbcc  ａﬁz<>", "<x>", "<x", "x>", "<y>", "＜x>"]
+    samples = ["".join(generator.choices(parts, k=n % 20)) for n in range(1000)]
+    assert_coded_like_the_library(content, samples)
+
+
+def test_a_unigram_model_never_emits_its_unused_pieces():
+    content = written_model([*normal_pieces(random.Random(0)), ("aa", 0, UNUSED)])
+    assert_coded_like_the_library(content, ["aa", "baaab aa"])
+
+
+@pytest.mark.parametrize("name", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_every_character_is_normalised_like_the_library(name):
+    content = with_rules(written_model([("a", -1, NORMAL)]), name)
+    characters = [chr(code) for code in range(1, 0x10000) if not 0xD800 <= code < 0xE000]
+    texts = [f"{c}\u0301 E{c}" for c in characters]
+    normalised = parse_piece_model(content).normaliser.apply(pa.array(texts))
+    assert normalised.to_pylist() == SentencePieceProcessor(model_proto=content).normalize(texts)
+
+
 def test_decoding_of_control_pieces_stray_bytes_and_bad_ids(spark, library):
     valid = [[1, 272, 272, 2], [0, 272], [3 + 0xE2, 3 + 0x96, 272], [3 + 0x20, 272], [2], []]
     rows = list(enumerate([*valid, None, [None, -1, 10**6]]))
@@ -92,7 +137,14 @@ def test_decoding_of_control_pieces_stray_bytes_and_bad_ids(spark, library):
     assert by_id(decoded, "text") == library.decode([*valid, [], [0, 0, 0]])
 
 
-@pytest.mark.parametrize("content", [written_model([("<x>", 0, USER_DEFINED)]), b"no model"])
+@pytest.mark.parametrize(
+    "content",
+    [
+        written_model([("a", 0, UNUSED)], BPE),
+        written_model([("a b", 0, USER_DEFINED)]),
+        b"no model",
+    ],
+)
 def test_models_that_would_encode_wrongly_are_refused(content):
     with pytest.raises(ValueError):
         parse_piece_model(content)
