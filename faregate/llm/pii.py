@@ -1,10 +1,11 @@
 """Finding and redacting personal data, also where it is disguised.
 
-Detectors run on the text as it is, and again after a cascade of transducers has undone homoglyphs,
-spelled digits and written-out "at" and "dot". Each transducer records where its output and its
-input differ in length, so a span of the normalised text maps back to the characters of the source.
+Detectors run on the text as it is, and again after a cascade of transducers has undone escapes,
+homoglyphs, spelled digits and written-out "at" and "dot". Each transducer records where its output
+and its input differ in length, so a span of the normalised text maps back to the source characters.
 """
 
+import html
 import re
 import string
 import unicodedata
@@ -12,6 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +31,8 @@ DIGIT_WORDS = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+# The words that repeat the digit after them, as in "double five".
+REPEAT_WORDS = {"double": 2, "triple": 3}
 # Cyrillic and Greek letters and punctuation, and the ASCII characters that they look like.
 LOOKALIKES = {
     "аеорсухѕіј": "aeopcyxsij",
@@ -204,8 +208,21 @@ def _spaced(words: str) -> str:
     return rf" {{1,3}}(?:{words}) {{1,3}}"
 
 
+def _joined(words: str) -> str:
+    return rf"_(?:{words})_|-(?:{words})-"
+
+
+def _unescaped(escape: str) -> str:
+    return unquote(escape) if escape.startswith("%") else html.unescape(escape)
+
+
 def _unspelled(words: str) -> str:
-    return "".join(_DIGIT_OF.get(word, word) for word in re.split("[ -]", words.lower()))
+    digits, times = [], 1
+    for word in re.split("[ -]", words.lower()):
+        if word not in REPEAT_WORDS:
+            digits.append(_DIGIT_OF.get(word, word) * times)
+        times = REPEAT_WORDS.get(word, 1)
+    return "".join(digits)
 
 
 _HOMOGLYPHS = _homoglyphs()
@@ -213,6 +230,10 @@ _DIGIT_OF = {word: str(n) for words in DIGIT_WORDS for n, word in enumerate(word
 _DIGIT_OF["oh"] = "0"
 _DIGIT = f"(?:{'|'.join(_DIGIT_OF)})"
 _ENDING = rf"(?:{DOMAIN_ENDINGS.replace(' ', '|')})\b"
+_REPEAT = f"(?:{'|'.join(REPEAT_WORDS)})[ -]"
+_DIGITS = f"(?:{_REPEAT})?{_DIGIT}"
+# HTML character references, and the percent escapes of "+", "." and "@".
+_ESCAPE = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus|nbsp|shy);|%(?:2[BbEe]|40)"
 _NOT_LATIN = "[^\\x00-\\x7fÀ-ž]"
 _DOT_WORD = "dot|punkt|punto"
 _AT_WORD = "arroba|arobase"
@@ -220,6 +241,7 @@ _DOT = "|".join(
     [
         _bracketed(rf"{_DOT_WORD}|point|\."),
         _spaced(_DOT_WORD),
+        _joined(_DOT_WORD),
         f"{_spaced('point')}(?=[0-9]|{_ENDING})",
     ]
 )
@@ -228,13 +250,15 @@ _AT = "|".join(
         _bracketed(f"at|ät|{_AT_WORD}|@"),
         _spaced(f"{_AT_WORD}|@"),
         rf"{_spaced('at')}(?=(?:[\w.-]{{1,63}}+(?:{_DOT})){{1,8}}{_ENDING})",
+        rf"(?:{_joined('at')})(?=[\w.-]{{1,63}}?(?:{_DOT}){_ENDING})",
     ]
 )
 
 _TRANSDUCERS = (
+    (re.compile(_ESCAPE), _unescaped),
     (re.compile(r"[\u00ad\u200b-\u200f\u2060\ufeff]+"), lambda invisible: ""),
     (re.compile(f"{_NOT_LATIN}+"), lambda run: run.translate(_HOMOGLYPHS)),
-    (re.compile(rf"\b{_DIGIT}(?:[ -]{_DIGIT})*\b", re.IGNORECASE), _unspelled),
+    (re.compile(rf"\b{_DIGITS}(?:[ -]{_DIGITS})*\b", re.IGNORECASE), _unspelled),
     (re.compile(r"\bplus ?(?=[0-9])", re.IGNORECASE), lambda word: "+"),
     (re.compile(_AT, re.IGNORECASE), lambda word: "@"),
     (re.compile(_DOT, re.IGNORECASE), lambda word: "."),
@@ -242,7 +266,8 @@ _TRANSDUCERS = (
 # Every identifier, plain or disguised, shows at least one of these.
 _CUES = (
     rf"[0-9@(\[{{<]|{_NOT_LATIN}"
-    rf"|(?i: (?:{_DOT_WORD}|{_AT_WORD}|point) |{_DIGIT}(?:[ ().-]+{_DIGIT}){{3}})"
+    rf"|{_ESCAPE}|(?i: (?:{_DOT_WORD}|{_AT_WORD}|point) |{_joined(_DOT_WORD)}"
+    rf"|{_REPEAT}{_DIGIT}|{_DIGIT}(?:[ ().-]+{_DIGIT}){{3}})"
 )
 
 

@@ -22,11 +22,19 @@ DISGUISED = [
     ("email", "jо@еxample.org"),
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
     ("email", "jo\u200b@\u200bexample.org"),
+    ("email", "&#106;o&#64;example&#x2E;or&#103;"),
+    ("email", "jo&commat;example&period;org"),
+    ("email", "jo%40example.org"),
+    ("email", "jo_at_example_dot_org"),
+    ("email", "jo-AT-my-mail-DOT-example-DOT-com"),
     ("ip", "192[.]0[.]2[.]17"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("card", "four one one one 1111 1111 one-one-one-one"),
+    ("card", "four" + " triple one" * 5),
     ("card", "vier" + " eins" * 15),
     ("card", "٤" + "١" * 15),
+    ("phone", "%2B1&nbsp;202&nbsp;555&nbsp;0143"),
+    ("phone", "plus one two oh two double five five oh one four three"),
     ("phone", "plus one (202) five five five-0143"),
     ("phone", "plus one two oh two five five five oh one four three"),
     ("phone", "+1 2\u200b02 555 zеro one four three"),
@@ -35,6 +43,8 @@ CLEAN = [
     "We met at noon, at the one dot on the map.",
     "Look at this point in time: one, two, three.",
     "Version 1.2.3 costs 5 @ 3.50 each; see 300.1.1.1 or 4111 1111 1111 1112.",
+    "See work-at-home.com, made_at_noon.io or the polka-dot-dress: 30%40 off, a double one.",
+    "Tom&nbsp;&#38;&nbsp;Jo &#0; &#1; &#xD800; &#9999999; met at 5.",
     "Обычный русский текст без адреса.",
 ]
 
@@ -75,6 +85,7 @@ def test_query_equals_the_plain_patterns(spark, request, folder):
 
 
 PARTS = [*"a@._-+ (1é", "a@b.c", "0", "255", "256", "1.2", "4111 1111 ", " dot ", "one", "\u200b"]
+PARTS += ["%40", "&#46;", "&#1;", "_at_", "_dot_", "com", "double "]
 
 
 @settings(max_examples=2000, deadline=None, database=None, derandomize=True)
@@ -103,7 +114,10 @@ def test_redaction_covers_every_span_and_leaves_the_rest(spark):
     ]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "@a.b ", "+1 ", "one ", " at a dot", "[ "])
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "1", "1.", "a@", "@a.b ", "+1 ", "one ", " at a dot", "[ ", "_at", "&#64;", "double "],
+)
 def test_long_runs_take_linear_time(unit):
     start = time.process_time()
     find_spans(unit * 200_000)
