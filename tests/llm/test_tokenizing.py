@@ -115,6 +115,12 @@ def test_user_defined_pieces_stay_whole_and_are_not_normalised(algorithm, seed):
     assert_coded_like_the_library(content, samples)
 
 
+def test_overlapping_user_defined_pieces_compete_by_their_length():
+    normal = [(text, -1, NORMAL) for text in ("▁", "한", "ab")]
+    defined = [(text, 0, USER_DEFINED) for text in ("한한", "한ab")]
+    assert_coded_like_the_library(written_model(normal + defined), ["한한ab"])
+
+
 def test_a_unigram_model_never_emits_its_unused_pieces():
     content = written_model([*normal_pieces(random.Random(0)), ("aa", 0, UNUSED)])
     assert_coded_like_the_library(content, ["aa", "baaab aa"])
