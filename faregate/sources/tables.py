@@ -101,9 +101,15 @@ class StoredTable:
         """Remove the table with its data, if it exists."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """Return the committed rows, optionally of some partitions only."""
-        self.spark.catalog.refreshTable(self._sql_name)
+    def read(
+        self, partitions: Iterable[Partition] | None = None, refresh: bool = True
+    ) -> DataFrame:
+        """Return the committed rows, optionally of some partitions only.
+
+        A writer that has just read the table can skip the ``refresh``, which lists all files anew.
+        """
+        if refresh:
+            self.spark.catalog.refreshTable(self._sql_name)
         rows = self.spark.table(self._sql_name)
         properties = self._properties()
         if _TO_ADOPT in properties:
@@ -166,12 +172,13 @@ class StoredTable:
         may_change_month = "service_date" in map(str.lower, assignments)
         touched = self.partitions_of if may_change_month else self.leaves_of
         partitions = touched(self.read().where(hit))
-        self.swap_partitions(partitions, self.read(partitions).withColumns(changed))
+        self.swap_partitions(partitions, self.read(partitions, refresh=False).withColumns(changed))
 
     def delete(self, where: Column) -> None:
         """Remove the rows for which ``where`` is true. Rows for which it is null stay."""
         partitions = self.leaves_of(self.read().where(where))
-        self.swap_partitions(partitions, self.read(partitions).where(~where.eqNullSafe(True)))
+        kept = self.read(partitions, refresh=False).where(~where.eqNullSafe(True))
+        self.swap_partitions(partitions, kept)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Put each row of ``changes`` in the place of the stored row with its key.

@@ -1,8 +1,10 @@
 """Changing stored tables: what a change touches, and what a stop in the middle leaves."""
 
+import shutil
 from contextlib import suppress
 from itertools import count
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +73,14 @@ def test_a_stop_anywhere_in_a_swap_leaves_all_or_nothing(spark, table, monkeypat
     assert_same_rows(spark.table(table.name), [*expected, (9, 2016)])
 
 
+def test_only_a_refresh_lists_the_files_again(table):
+    assert table.read().count() == len(ROWS)
+    path = next(urlparse(uri).path for uri in table.read().inputFiles() if "file_year=2017" in uri)
+    shutil.copy(path, f"{path}.copy")
+    assert table.read([2017], refresh=False).count() == 1
+    assert table.read([2017]).count() == 2
+
+
 def test_a_swap_of_many_partitions_keeps_every_row_in_its_own(spark):
     years = range(2000, 2013)
     many = scratch_table(small_frame(spark, [(y, y) for y in years], "n int, file_year int"))
