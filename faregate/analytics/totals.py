@@ -1,6 +1,6 @@
 """The small base tables that most reports start from.
 
-Each is a partial aggregation, so a hub that reports gate by gate shrinks before the shuffle.
+Most are partial aggregations, so a hub that reports gate by gate shrinks before the shuffle.
 Afterwards a station has at most one row per date, and a window over a station is bounded by the
 calendar.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.bands import band_total, per_band
 from faregate.functions.geo import is_valid_point
+from faregate.operators.skew import tasks_for
 from faregate.schema import ALIGHTING, BOARDING, DIRECTIONS, STATION_DAY
 
 
@@ -30,9 +31,15 @@ def day_totals(ridership: DataFrame) -> DataFrame:
 
 
 def gate_day_totals(gate_days: DataFrame) -> DataFrame:
-    """Like :func:`day_totals`, from daily gate counts. A row that came twice counts once."""
-    counted = having(gate_days, *STATION_DAY, "passengers").distinct()
-    return counted.groupBy(*STATION_DAY).agg(F.sum("passengers").alias("passengers"))
+    """Like :func:`day_totals`, from daily gate counts. A row that came twice counts once.
+
+    Most days have one row, so aggregating before the shuffle would only fill a task's memory.
+    """
+    counted = having(gate_days, *STATION_DAY, "passengers")
+    tasks = tasks_for(counted)
+    once = counted.repartition(tasks, *STATION_DAY, "gate_id").distinct()
+    by_day = once.repartition(tasks, *STATION_DAY).groupBy(*STATION_DAY)
+    return by_day.agg(F.sum("passengers").alias("passengers"))
 
 
 def station_totals(ridership: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from faregate.analytics.totals import station_points
 from faregate.functions.dates import is_weekend
 from faregate.models.flows import route_sections
 from faregate.operators.proximity import pairs_within
-from faregate.operators.skew import scatter, spread_join
-from faregate.scratch import checkpoint
+from faregate.operators.skew import scatter, spread_join, tasks_for
+from faregate.schema import STATION_DAY
+from faregate.scratch import checkpoint, stored
 
 # A day is compared with this many like days on either side of it.
 COMPARED_DAYS = 10
@@ -40,22 +41,26 @@ def closure_diversion(
     ``diverted_share`` is never negative, and the shares of a closed station add up to 1 at most.
     An estimate is ``significant`` if it exceeds twice its ``standard_error``.
     """
-    days = checkpoint(_with_closed(totals, closed_below))
+    totals = stored(totals)
+    tasks = tasks_for(totals)
+    days = checkpoint(_with_closed(totals.repartition(tasks, "station_no"), closed_below))
     closed_days = days.where("closed").selectExpr("station_no AS closed_no", "service_date")
     closed = closed_days.select("closed_no").distinct()
     neighbours = _neighbours(closed, coordinates, route_stops, metres)
     exposures = checkpoint(spread_join(scatter(closed_days), neighbours, ["closed_no"]))
-    days = checkpoint(_with_expectation(days, exposures))
+    days = checkpoint(_with_expectation(days, exposures, tasks))
 
     losses = days.where("closed").selectExpr(
         "station_no AS closed_no", "service_date", "greatest(expected - passengers, 0) AS lost"
     )
     claims = checkpoint(spread_join(exposures, losses, ["closed_no", "service_date"]))
+    open_days = days.where("NOT closed").withColumnRenamed("station_no", _PAIR[1])
     # A day's excess counts only up to what was lost nearby, which tames absurd counts.
-    uptake = (
+    uptake = checkpoint(
         claims.groupBy(*_NEIGHBOUR_DAY)
         .agg(F.sum("lost").alias("lost_nearby"))
-        .join(days.where("NOT closed").withColumnRenamed("station_no", _PAIR[1]), _NEIGHBOUR_DAY)
+        .repartition(tasks, *_NEIGHBOUR_DAY)
+        .join(open_days.repartition(tasks, *_NEIGHBOUR_DAY).hint("merge"), _NEIGHBOUR_DAY)
         .selectExpr(
             *_NEIGHBOUR_DAY,
             "greatest(least(try_divide(passengers - expected, lost_nearby), 1), -1) AS share",
@@ -118,16 +123,19 @@ def _neighbours(
     return pairs.union(next_stops).groupBy(*_PAIR[:2]).agg(F.max(_PAIR[2]).alias(_PAIR[2]))
 
 
-def _with_expectation(days: DataFrame, exposures: DataFrame) -> DataFrame:
+def _with_expectation(days: DataFrame, exposures: DataFrame, tasks: int) -> DataFrame:
     """Add the ``expected`` passengers without any closure, and their relative ``noise``.
 
     The network's mood on a date is the typical undisturbed station's ratio to its median. It takes
     out seasons, holidays and weather, and shrinks towards 1 where few stations show it.
     """
     exposed = exposures.selectExpr("neighbour_no AS station_no", "service_date", "true AS exposed")
+    exposed = exposed.distinct().repartition(tasks, *STATION_DAY)
     like_days = Window.partitionBy("station_no", "weekend")
     days = checkpoint(
-        days.join(exposed.distinct(), ["station_no", "service_date"], "left")
+        days.repartition(tasks, *STATION_DAY)
+        .join(exposed.hint("merge"), list(STATION_DAY), "left")
+        .repartition(tasks, "station_no")
         .withColumn("quiet", F.expr("if(NOT closed AND exposed IS NULL, passengers, NULL)"))
         .withColumn("ratio", F.try_divide("quiet", F.median("quiet").over(like_days)))
     )
@@ -137,13 +145,15 @@ def _with_expectation(days: DataFrame, exposures: DataFrame) -> DataFrame:
     )
     quiet, is_open = F.expr("quiet / mood"), F.expr("if(closed, NULL, passengers / mood)")
     station = Window.partitionBy("station_no")
-    level = F.coalesce("quiet_level", "open_level", F.median(is_open).over(station))
+    learned_from = F.when(F.count(quiet).over(like_days) > 0, quiet).otherwise(is_open)
+    level = F.coalesce("like_level", F.median(is_open).over(station))
     misses = F.expr("abs(try_divide(if(closed, NULL, passengers), expected) - 1)")
     return (
         days.join(F.broadcast(one_row_per_date), "service_date")
-        .repartition("station_no")
-        .transform(_with_median_around, "quiet_level", quiet)
-        .transform(_with_median_around, "open_level", is_open)
+        .repartition(tasks, "station_no")
+        .sortWithinPartitions("station_no", "weekend", "service_date")
+        .withColumn("learned_from", learned_from)
+        .transform(_with_median_around, "like_level", F.col("learned_from"))
         .withColumn("expected", level * F.col("mood"))
         .withColumn("noise", 1.4826 * F.median(misses).over(station))
         .select("station_no", "service_date", "passengers", "closed", "expected", "noise")

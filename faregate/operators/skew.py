@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from faregate.session import shuffle_partitions, spare_name
 
+# A task that sorts or groups this many narrow rows holds some tens of MB for each such step.
+ROWS_PER_TASK = 400_000
+
 # The sketch tracks this many keys per task, up to the most that Spark allows.
 _TRACKED_PER_TASK = 50
 _MOST_TRACKED = 1_000_000
@@ -27,6 +30,14 @@ def scatter(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
+def tasks_for(df: DataFrame) -> int:
+    """Count ``df``, and return over how many tasks to deal it so that none holds too many rows.
+
+    Adaptive execution goes by compressed bytes, and gives a task millions of narrow rows.
+    """
+    return max(shuffle_partitions(df.sparkSession), math.ceil(df.count() / ROWS_PER_TASK))
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

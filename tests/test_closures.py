@@ -4,10 +4,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from faregate.analytics.totals import gate_day_totals
+from faregate.models import closures
 from faregate.models.closures import closure_diversion
 from faregate.plans import models
-from faregate.session import small_frame
+from faregate.scratch import checkpoint
+from faregate.session import session_settings, small_frame
 from tests import brute_force
 from tests.building import METRE, day, frame
 
@@ -59,6 +63,38 @@ def test_the_next_stop_counts_however_far_it_is(spark):
     assert (found[9].diverted_share, found[9].distance_m) == (pytest.approx(0.3), None)
 
 
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_more_station_days_get_more_tasks_and_the_same_shares(spark, monkeypatch):
+    steps = []
+
+    def watched(rows):
+        steps.append(checkpoint(rows))
+        return steps[-1]
+
+    monkeypatch.setattr(closures, "checkpoint", watched)
+    monkeypatch.setattr("faregate.operators.skew.ROWS_PER_TASK", 400, raising=False)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = diversions(spark, range(30, 40), {2: 600, 3: 200})
+    assert [found[station].diverted_share for station in (2, 3, 4)] == pytest.approx([0.6, 0.2, 0])
+    assert max(map(largest_task, steps)) < 1000
+
+
+def test_many_gate_counts_are_not_summed_in_one_task(spark):
+    gates = spark.range(900_000).selectExpr(
+        "date_from_unix_date(int(id % 300)) AS service_date",
+        "id div 300 AS station_no",
+        "id div 300 AS gate_id",
+        "1L AS passengers",
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        totals = checkpoint(gate_day_totals(gates.union(gates.where("station_no = 0"))))
+    assert totals.selectExpr("count(*)", "sum(passengers)").first() == (900_000, 900_000)
+    assert largest_task(totals) <= 400_000
+
+
 def check_shares(found):
     assert len({row[:2] for row in found}) == len(found) > 0
     summed = Counter()
