@@ -17,7 +17,6 @@ from faregate.scratch import checkpoint
 from faregate.sources.tables import StoredTable, id_block
 
 STATIONS_PER_BLOCK = 64
-MAX_BLOCKS = 4096
 
 _BLOCK = "station_block"
 _SUMMARY_SCHEMA = (
@@ -53,7 +52,7 @@ def take_delivery(
     else:
         _rebuild(summary, table)
 
-    in_table = table.read().agg(F.sum(band_total())).first()[0] or 0
+    in_table = table.read_evenly().agg(F.sum(band_total())).first()[0] or 0
     in_summary = summary.read().agg(F.sum("passengers")).first()[0] or 0
     if in_table != in_summary:
         summary.swap_partitions([], summary.read(), progress=_BEHIND)
@@ -61,18 +60,19 @@ def take_delivery(
 
 
 def _refresh(summary: StoredTable, table: StoredTable, stations: DataFrame) -> None:
-    blocks = summary.partitions_of(_in_blocks(stations))
+    blocks = summary.partitions_of(_in_blocks(stations, summary))
     others = spread_join(summary.read(blocks), stations, ["station_no"], "left_anti").drop(_BLOCK)
-    fresh = timeband_summary(spread_join(table.read(), stations, ["station_no"], "left_semi"))
-    summary.swap_partitions(blocks, _in_blocks(others.unionByName(fresh)), progress=_CURRENT)
+    named = spread_join(table.read_evenly(), stations, ["station_no"], "left_semi")
+    rows = _in_blocks(others.unionByName(timeband_summary(named)), summary)
+    summary.swap_partitions(blocks, rows, progress=_CURRENT)
 
 
 def _rebuild(summary: StoredTable, table: StoredTable) -> None:
-    fresh = checkpoint(_in_blocks(timeband_summary(table.read())))
+    fresh = checkpoint(_in_blocks(timeband_summary(table.read_evenly()), summary))
     blocks = summary.partitions_of(fresh.unionByName(summary.read()))
     summary.swap_partitions(blocks, fresh, progress=_CURRENT)
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    block = id_block("station_no", STATIONS_PER_BLOCK, MAX_BLOCKS)
+def _in_blocks(rows: DataFrame, summary: StoredTable) -> DataFrame:
+    block = id_block("station_no", STATIONS_PER_BLOCK, summary.blocks())
     return rows.withColumn(_BLOCK, block).hint("rebalance", _BLOCK)

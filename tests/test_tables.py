@@ -221,3 +221,32 @@ def test_a_summary_catches_up_after_a_stop_behind_its_table(spark, monkeypatch,
         delivery_intake.take_delivery(*again, table, summary)
         first_band = summary.read().where("band = '05~06'").select("station_name", "passengers")
         assert_same_rows(first_band, [("가", 7), ("역2", 1)])
+
+
+def test_the_summary_of_many_stations_lies_in_few_files(spark):
+    table = scratch_table(frame(spark, "ridership", [report(64 * n) for n in range(200)]))
+    summary = delivery_intake.summary_table(table, f"{table.name}_summary").read()
+    assert summary.count() == 200 * 20
+    assert len(summary.inputFiles()) <= 64
+
+
+def test_a_finely_divided_summary_keeps_its_blocks(spark, monkeypatch):
+    table = scratch_table(frame(spark, "ridership", map(report, (1, 5000))), monthly=True)
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredTable, "blocks", lambda _: 4096)
+        summary = delivery_intake.summary_table(table, f"{table.name}_summary")
+    edits = frame(spark, "ridership_edits", [(1, "set", day(0), 5000, BOARDING, "05~06", 8)])
+    delivery_intake.take_delivery(frame(spark, "ridership_staging", []), edits, table, summary)
+    first_band = summary.read().where("band = '05~06'").select("station_block", "passengers")
+    assert_same_rows(first_band, [(0, 1), (78, 8)])
+
+
+def test_a_large_partition_is_rewritten_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("faregate.sources.tables.TASK_BYTES", 1 << 17, raising=False)
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "xxhash64(id) AS n")
+    table = scratch_table(rows.withColumn("file_year", F.lit(2017)))
+    for gone in (1, 2):
+        table.delete(F.col("id") == gone)
+        per_file = [pq.read_metadata(urlparse(p).path).num_rows for p in table.read().inputFiles()]
+        assert sum(per_file) == 100_000 - gone
+        assert max(per_file) < 25_000
