@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faregate.analytics.totals import having
 from faregate.operators.ordering import cut_into_slices, with_preceding
-from faregate.operators.skew import spread_join
+from faregate.operators.skew import scatter, spread_join
 from faregate.schema import STATION_DAY
 from faregate.scratch import checkpoint
 from faregate.streaming.sink import PART, Sink, cached, has_batch
 
 _LOAD = ["station_no", "loaded_at"]
+_LAST_LOADS = "_last_loads"
 
 
 def report_late_rows(ridership: DataFrame, sink: Sink) -> StreamingQuery:
@@ -25,7 +26,7 @@ def report_late_rows(ridership: DataFrame, sink: Sink) -> StreamingQuery:
         "station_no bigint, service_date date, direction string, loaded_at timestamp_ntz, "
         f"newest_date date, days_behind int, {PART} int"
     )
-    last_loads = sink.table("_last_loads").create(
+    last_loads = sink.table(_LAST_LOADS).create(
         f"station_no bigint, loaded_at timestamp_ntz, within date, before date, {PART} int"
     )
 
@@ -47,10 +48,11 @@ def report_late_rows(ridership: DataFrame, sink: Sink) -> StreamingQuery:
             F.max_by("within", "loaded_at").alias("within"),
             F.max("before").alias("before"),
         )
-        last_loads.swap_partitions(parts, latest, progress=str(batch_id))
+        last_loads.swap_partitions(parts, scatter(latest, PART), progress=str(batch_id))
 
     rows = having(ridership, *STATION_DAY).select(*STATION_DAY, "direction", "loaded_at")
-    return sink.start(rows.withColumn(PART, sink.part_of("station_no")), write)
+    part = sink.part_of("station_no", suffixes=[_LAST_LOADS])
+    return sink.start(rows.withColumn(PART, part), write)
 
 
 def _newest_dates(entries: DataFrame) -> DataFrame:

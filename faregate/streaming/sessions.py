@@ -16,12 +16,13 @@ from faregate.streaming.sink import PART, Sink, cached, fold_batch
 # Sessions that are active together have neighbouring ids, so a batch touches few parts.
 SESSIONS_PER_PART = 256
 
+_FINAL_RUNS = "_final_runs"
 _MOMENT = "struct<acted_at: timestamp_ntz, action_id: bigint>"
 
 
 def track_map_state(actions: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each session's ``selected`` category, ``open_place_id`` and activity current."""
-    final_runs = sink.table("_final_runs").create(
+    final_runs = sink.table(_FINAL_RUNS).create(
         f"session_id bigint, category string, moment {_MOMENT}, {PART} int"
     )
     sessions = sink.table().create(
@@ -50,7 +51,8 @@ def track_map_state(actions: DataFrame, sink: Sink) -> StreamingQuery:
 
     # An action's id is all that the stream's state has to keep of it.
     fresh = actions.dropDuplicates(["action_id"])
-    return sink.start(fresh.withColumn(PART, sink.part_of("session_id", SESSIONS_PER_PART)), write)
+    part = sink.part_of("session_id", SESSIONS_PER_PART, suffixes=["", _FINAL_RUNS])
+    return sink.start(fresh.withColumn(PART, part), write)
 
 
 def _final_runs(presses: DataFrame) -> DataFrame:

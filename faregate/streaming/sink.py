@@ -38,7 +38,8 @@ class Sink:
     what has arrived and stops, and the next start goes on from there.
 
     A table that is keyed by an id has ``ids_per_part`` consecutive ones in a part, or as many as
-    its job suggests, and starts over after ``max_parts``. Neither may change once it has rows.
+    its job suggests, and starts over after ``max_parts``, or as many as the table suggests.
+    Neither may change once it has rows.
     """
 
     spark: SparkSession
@@ -46,11 +47,12 @@ class Sink:
     checkpoint_folder: str
     interval: str | None = None
     ids_per_part: int | None = None
-    max_parts: int = 4096
+    max_parts: int | None = None
 
-    def part_of(self, column: str, usual_ids: int = 64) -> Column:
-        """Divide a table by an id. Ids issued around the same time share a part."""
-        return id_block(column, self.ids_per_part or usual_ids, self.max_parts)
+    def part_of(self, column: str, usual_ids: int = 64, suffixes: Sequence[str] = ("",)) -> Column:
+        """Divide some of the job's tables by an id. Ids issued around one time share a part."""
+        parts = self.max_parts or max(self.table(suffix).blocks() for suffix in suffixes)
+        return id_block(column, self.ids_per_part or usual_ids, parts)
 
     def table(self, suffix: str = "") -> StoredTable:
         """Return the job's table or, given a suffix, a working table beside it."""

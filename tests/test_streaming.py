@@ -1,6 +1,7 @@
 """Streaming jobs batch by batch: late rows, withdrawals and replays after a crash."""
 
 import re
+from dataclasses import replace
 from functools import partial
 from itertools import count
 
@@ -133,3 +134,24 @@ def test_a_batch_of_one_station_leaves_most_stored_files_untouched(send):
     before = set(feed([report(station) for station in range(600)]).inputFiles())
     after = set(feed([report(300)]).inputFiles())
     assert len(before - after) == 1 and len(before) >= 10
+
+
+def test_the_last_loads_of_many_stations_lie_in_few_files(spark, table_name, send):
+    feed = partial(send, lateness.report_late_rows, "ridership")
+    feed([report(64 * n, n) for n in range(200)])
+    late = feed([report(64 * n, 100, loaded_at=moment(1)) for n in (70, 134)])
+    assert_same_rows(late.select("station_no", "days_behind"), [(64 * 134, 34)])
+    stored = StoredTable(spark, f"{table_name}_last_loads").read().inputFiles()
+    writers = {re.search(r"/part-(\d+)-", path)[1] for path in stored}
+    assert len(stored) <= 64
+    assert len(writers) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_stream_resumes_on_its_finely_divided_table(send):
+    def finely_divided(rows, sink):
+        return totals.timeband_summary(rows, replace(sink, max_parts=4096))
+
+    send(finely_divided, "ridership", [report(1), report(5000)])
+    stored = send(totals.timeband_summary, "ridership", [report(5000)])
+    first_band = stored.where("band = '05~06'").select("station_no", "passengers")
+    assert_same_rows(first_band, [(1, 1), (5000, 2)])
