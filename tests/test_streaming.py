@@ -147,6 +147,15 @@ def test_the_last_loads_of_many_stations_lie_in_few_files(spark, table_name, sen
     assert len(writers) >= min(2, spark.sparkContext.defaultParallelism)
 
 
+def test_a_batch_of_many_stations_writes_few_files(send):
+    feed = partial(send, totals.timeband_summary, "ridership")
+    feed([report(64 * n) for n in range(200)])
+    stored = feed([report(64 * n, counts=n) for n in range(200)])
+    first_band = stored.where("band = '05~06'").select("station_no", "passengers", "readings")
+    assert_same_rows(first_band, [(64 * n, n + 1, 2) for n in range(200)])
+    assert len(stored.inputFiles()) <= 64
+
+
 def test_a_stream_resumes_on_its_finely_divided_table(send):
     def finely_divided(rows, sink):
         return totals.timeband_summary(rows, replace(sink, max_parts=4096))
