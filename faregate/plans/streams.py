@@ -23,7 +23,7 @@ from faregate.plans.visitors import PRESSES_REPLAYED
 from faregate.schema import BAND_LABELS, EXPORT_FIELDS
 from faregate.scratch import scratch_folder
 from faregate.sources import files
-from faregate.sources.dataset import read_table
+from faregate.sources.dataset import read_table, table_path
 from faregate.sources.tables import scratch_table_name
 from faregate.streaming import ingest, lateness, sessions, totals
 from faregate.streaming.replay import DELIVERIES, deliver, replay_table
@@ -44,7 +44,8 @@ def _replayed(
     spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, Sink], StreamingQuery]
 ) -> DataFrame:
     sink = _scratch_sink(spark)
-    replay_table(read_table(spark, data_dir, table), _ARRIVAL[table], lambda rows: job(rows, sink))
+    history, path = read_table(spark, data_dir, table), table_path(data_dir, table)
+    replay_table(history, _ARRIVAL[table], lambda rows: job(rows, sink), stored_at=path)
     return sink.result()
 
 

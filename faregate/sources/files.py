@@ -44,6 +44,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(resolved)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names a single file."""
+    filesystem, resolved = resolve(spark, path)
+    return filesystem.isFile(resolved)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     filesystem, resolved = resolve(spark, path)

@@ -1,19 +1,24 @@
 """Playing stored history into a streaming job, to backfill it or to try it out."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from faregate.functions.dates import local_time
+from faregate.operators.columns import union_layouts
 from faregate.scratch import scratch_folder
 from faregate.sources import files
 
 DELIVERIES = 3
 
+_FILE_KEY = "xxhash64(_metadata.file_path)"
+# A pattern that the name of no file can match.
+_NO_FILE = "/"
+
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read the Parquet files that arrive anywhere below a folder as a stream."""
@@ -33,21 +38,53 @@ def replay_table(
     arrival: str,
     job: Callable[[DataFrame], StreamingQuery],
     deliveries: int = DELIVERIES,
+    stored_at: str | None = None,
 ) -> None:
     """Deliver a table in the order of the timestamp ``arrival``, running ``job`` after each piece.
 
     The job is started anew each time, so it resumes from its checkpoint as it would after a stop.
+    If ``rows`` are just the contents of a Parquet file or folder, name it in ``stored_at``. The
+    pieces are then streamed from there instead of from a copy, and it must not change meanwhile.
     """
     spark = rows.sparkSession
-    waiting, inbox = scratch_folder(spark, "waiting"), scratch_folder(spark, "inbox")
     cuts = arrival_cuts(rows, arrival, deliveries)
     delivery = sum(((F.col(arrival) > local_time(cut)).cast("int") for cut in cuts), F.lit(0))
+    if stored_at:
+        for stream in _streams_in_place(rows, stored_at, delivery, deliveries):
+            job(stream).awaitTermination()
+        return
+    waiting, inbox = scratch_folder(spark, "waiting"), scratch_folder(spark, "inbox")
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     written = files.subfolders(spark, waiting)
     pieces = ({f"delivery={number}"}.intersection(written) for number in range(deliveries))
     deliver(spark, waiting, inbox, pieces, lambda: job(watch_table(spark, inbox, rows.schema)))
 
 
+def _streams_in_place(
+    rows: DataFrame, path: str, delivery: Column, deliveries: int
+) -> Iterator[DataFrame]:
+    """Yield the stream of a stored table as it stands after each delivery.
+
+    A source reads a file only once, but a file can hold rows of several deliveries. So each
+    delivery has a source of its own, which sees no files until it is due, and then skips those
+    that have none of its rows.
+    """
+    spark = rows.sparkSession
+    # A stream takes a folder or a pattern. Empty braces make a pattern of a single file's path.
+    watched = path + "{}" if files.is_file(spark, path) else path
+    contents = rows.groupBy(F.expr(_FILE_KEY)).agg(F.collect_set(delivery)).collect()
+
+    def source(number: int, is_due: bool) -> DataFrame:
+        skipped = [f"{key}L" for key, numbers in contents if number not in numbers]
+        visible = "*" if is_due and len(skipped) < len(contents) else _NO_FILE
+        reader = spark.readStream.schema(rows.schema).option("pathGlobFilter", visible)
+        piece = reader.parquet(watched).where(delivery == number)
+        return piece.where(f"{_FILE_KEY} NOT IN ({', '.join(skipped)})") if skipped else piece
+
+    for latest in range(deliveries):
+        yield union_layouts(source(number, number <= latest) for number in range(deliveries))
+
+
 def deliver(
     spark: SparkSession,
     waiting: str,

@@ -6,7 +6,8 @@ shrinks before the shuffle, or to single actions.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,8 @@ PART = "part"
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# A cluster may not have all its cores yet when a job first starts.
+_FEWEST_CORES = 16
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": (
@@ -27,6 +30,8 @@ _STATE_SETTINGS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each store reserves megabytes of disk at every start, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -40,6 +45,9 @@ class Sink:
     A table that is keyed by an id has ``ids_per_part`` consecutive ones in a part, or as many as
     its job suggests, and starts over after ``max_parts``, or as many as the table suggests.
     Neither may change once it has rows.
+
+    A job has a state store per shuffle partition, up to ``max_stores`` or as many as it suggests.
+    Its checkpoint keeps the number of the first start.
     """
 
     spark: SparkSession
@@ -48,6 +56,12 @@ class Sink:
     interval: str | None = None
     ids_per_part: int | None = None
     max_parts: int | None = None
+    max_stores: int | None = None
+
+    def for_small_state(self) -> Self:
+        """Suggest a state store per core, for a job whose state is far smaller than its input."""
+        cores = max(self.spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+        return replace(self, max_stores=self.max_stores or cores)
 
     def part_of(self, column: str, usual_ids: int = 64, suffixes: Sequence[str] = ("",)) -> Column:
         """Divide some of the job's tables by an id. Ids issued around one time share a part."""
@@ -67,7 +81,8 @@ class Sink:
         """Hand the new or changed rows of every batch, and the batch's id, to ``write``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-        with session_settings(self.spark, _STATE_SETTINGS | _local_state_partitions(self.spark)):
+        settings = _STATE_SETTINGS | _state_partitions(self.spark, self.max_stores)
+        with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=self.checkpoint_folder)
 
     def upsert(
@@ -79,12 +94,14 @@ class Sink:
         return self.start(divided, cached(lambda batch, _: table.upsert(batch, keys, keep)))
 
 
-def _local_state_partitions(spark: SparkSession) -> dict[str, str]:
-    """On one machine, keep no more state stores than cores. Each costs a commit in every batch."""
-    if not is_local(spark):
+def _state_partitions(spark: SparkSession, max_stores: int | None) -> dict[str, str]:
+    """Limit the state stores, on one machine to its cores. Each costs a commit in every batch."""
+    limits = [max_stores] if max_stores else []
+    if is_local(spark):
+        limits.append(spark.sparkContext.defaultParallelism)
+    if not limits:
         return {}
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), *limits))}
 
 
 def cached(write: BatchWriter) -> BatchWriter:

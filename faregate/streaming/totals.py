@@ -22,7 +22,8 @@ def timeband_summary(ridership: DataFrame, sink: Sink) -> StreamingQuery:
     keys = ["station_no", "direction"]
     wide = ridership.groupBy(*keys).agg(*band_sums(), *per_band("count({band})", "readings_"))
     summary = unpivot_bands(wide, keys, passengers="{band}", readings="readings_{band}")
-    return sink.upsert(summary.drop("band_no"), [*keys, "band"], sink.part_of("station_no"))
+    part = sink.part_of("station_no")
+    return sink.for_small_state().upsert(summary.drop("band_no"), [*keys, "band"], part)
 
 
 def sliding_week(ridership: DataFrame, sink: Sink) -> StreamingQuery:

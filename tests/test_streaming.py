@@ -9,13 +9,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from faregate.plans.streams import STREAM_TIMEBAND_SUMMARY_SQL, stream_timeband_summary
 from faregate.schema import BOARDING, TABLE_SCHEMAS
+from faregate.session import session_settings
 from faregate.sources.tables import StoredTable
 from faregate.streaming import ingest, lateness, sessions, totals
-from faregate.streaming.replay import watch_table
+from faregate.streaming.replay import replay_table, watch_table
 from faregate.streaming.sink import Sink
-from tests.building import HEADER, arrow_table, day, export_line, frame, moment, report, write_lines
-from tests.comparing import assert_same_rows
+from tests.building import (
+    HEADER,
+    arrow_table,
+    day,
+    export_line,
+    frame,
+    moment,
+    report,
+    write_data_set,
+    write_lines,
+)
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 class CrashingSink(Sink):
@@ -164,3 +176,70 @@ def test_a_stream_resumes_on_its_finely_divided_table(send):
     stored = send(totals.timeband_summary, "ridership", [report(5000)])
     first_band = stored.where("band = '05~06'").select("station_no", "passengers")
     assert_same_rows(first_band, [(1, 1), (5000, 2)])
+
+
+def test_the_summary_streams_from_the_table_itself_and_resumes_twice(spark, tmp_path, monkeypatch):
+    reports = [report(n % 4, counts=n, loaded_at=moment(n)) for n in range(9)]
+    data_dir = write_data_set(tmp_path, ridership=reports)
+    summary, runs = totals.timeband_summary, []
+
+    def noted_summary(rows, sink):
+        runs.append(summary(rows, sink))
+        return runs[-1]
+
+    monkeypatch.setattr(totals, "timeband_summary", noted_summary)
+    result = stream_timeband_summary(spark, data_dir)
+    assert_matches_sql(result, STREAM_TIMEBAND_SUMMARY_SQL, data_dir)
+    batches = [run.lastProgress for run in runs]
+    assert [batch.batchId for batch in batches] == [0, 1, 2]
+    assert all(data_dir in source.description for batch in batches for source in batch.sources)
+
+
+@pytest.mark.parametrize("layout", ["one file", "in order", "mixed", "by year"])
+def test_a_replay_in_place_has_the_batches_of_a_copied_one(spark, tmp_path, layout):
+    minutes = [0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9, 9]
+    reports = [report(at or None, loaded_at=moment(at), file_year=2015 + at % 2) for at in minutes]
+    table, path = arrow_table("ridership", reports), tmp_path / "승차 100% a+b"
+    if layout == "one file":
+        pq.write_table(table, path)
+    elif layout == "by year":
+        pq.write_to_dataset(table, path, partition_cols=["file_year"])
+    else:
+        path.mkdir()
+        for n in range(4):
+            part = reports[3 * n : 3 * n + 3] if layout == "in order" else reports[n::4]
+            pq.write_table(arrow_table("ridership", part), path / f"{n}.parquet")
+    rows = spark.read.schema(TABLE_SCHEMAS["ridership"]).parquet(str(path))
+
+    def batches(checkpoint, stored_at):
+        found, sink = [], Sink(spark, "unused", str(tmp_path / checkpoint))
+        job = partial(sink.start, write=lambda batch, _: found.append(batch.collect()))
+        replay_table(rows, "loaded_at", job, stored_at=stored_at)
+        return found
+
+    in_place = batches("in_place", str(path))
+    assert list(map(len, in_place)) == [4, 4, 4]
+    for batch, copied in zip(in_place, batches("copied", None), strict=True):
+        assert_same_rows(batch, copied)
+
+
+def test_the_summary_has_few_state_stores_however_wide_a_cluster_shuffles(
+    spark, tmp_path, send, monkeypatch
+):
+    monkeypatch.setattr("faregate.streaming.sink.is_local", lambda _: False)
+    stores = max(16, spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 * stores)}):
+        stored = send(totals.timeband_summary, "ridership", [report(1), report(1)])
+    assert_same_rows(stored.select("passengers", "readings"), [(2, 2)] * 20)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == stores
+
+
+def test_a_stream_resumes_with_the_state_stores_of_its_first_start(tmp_path, send):
+    def in_one_store(rows, sink):
+        return totals.timeband_summary(rows, replace(sink, max_stores=1))
+
+    send(in_one_store, "ridership", [report(n) for n in range(9)])
+    stored = send(totals.timeband_summary, "ridership", [report(n) for n in range(9)])
+    first_band = stored.where("band = '05~06'").select("station_no", "passengers")
+    assert_same_rows(first_band, [(n, 2) for n in range(9)])
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 1
