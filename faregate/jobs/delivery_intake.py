Rewrite the table once in delivery_to_summary

Symptom: Taking a delivery searched, shuffled and rewrote the same months twice, once for the merge and once for its edits.
Evidence: On 2.2 million stored rows, these two steps made 8 of the 13 passes over the table and two shuffles of 200 MB each.
Fix: The merge hands its rows to the edits, and both share one join, one rewrite and one commit. Months that are rewritten anyway are no longer searched for keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1268 -> 1330 s, shuffle 0.92 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.50 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6385 -> 4342 s, shuffle 43.75 -> 26.10 GB, spill 0.00 -> 0.00 GB, read 39.21 -> 21.16 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1306 -> 1441 s, shuffle 1.51 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.57 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -44,8 +44,8 @@ def take_delivery(
     """
     was_current = summary.progress() == _CURRENT
     summary.swap_partitions([], summary.read(), progress=_BEHIND)
-    merge_delivery(table, staging, f"{table.name}_rejected")
-    apply_edits(table, edits)
+    merge = merge_delivery(table, staging, f"{table.name}_rejected", commit=False)
+    apply_edits(table, edits, after=merge)
     if was_current:
         named = clean_fields(staging.select("station_no")).union(edits.select("station_no"))
         _refresh(summary, table, checkpoint(named.distinct()))

@@ -111,9 +111,12 @@ class StoredTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
 
     def read(
-        self, partitions: Iterable[Partition] | None = None, refresh: bool = True
+        self,
+        partitions: Iterable[Partition] | None = None,
+        refresh: bool = True,
+        excluding: Sequence[Partition] = (),
     ) -> DataFrame:
-        """Return the committed rows, optionally of some partitions only.
+        """Return the committed rows, optionally of some partitions only or ``excluding`` some.
 
         A writer that has just read the table can skip the ``refresh``, which lists all files anew.
         """
@@ -125,6 +128,8 @@ class StoredTable:
             swap = json.loads(properties[_TO_ADOPT])
             staged = self.spark.read.schema(rows.schema).parquet(swap["folder"])
             rows = rows.where(~self._within(swap["partitions"])).unionByName(staged)
+        if excluding:
+            rows = rows.where(~self._within(excluding))
         return (rows if partitions is None else rows.where(self._within(partitions))).drop(MONTH)
 
     def read_evenly(self, partitions: Iterable[Partition] | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faregate.jobs import delivery_intake, maintenance, summaries
 from faregate.jobs.yearly_load import YEARLY_COLUMNS
 from faregate.schema import BOARDING, TABLE_SCHEMAS
-from faregate.session import small_frame
+from faregate.session import session_settings, small_frame
 from faregate.sources.tables import StoredTable, scratch_table
 from tests.building import arrow_table, day, frame, moment, report
 from tests.comparing import assert_same_rows
@@ -223,6 +223,57 @@ def test_a_summary_catches_up_after_a_stop_behind_its_table(spark, monkeypatch,
         assert_same_rows(first_band, [("가", 7), ("역2", 1)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("monthly", [True, False])
+def test_a_delivery_and_its_edits_share_one_rewrite(spark, monkeypatch, monthly, broadcast_limit):
+    resent = [report(1), report(1), report(1, file_year=2016), report(2)]
+    others = [report(3), report(3), report(4, 62), report(5, 62), report(None), report(6, None)]
+    table = scratch_table(frame(spark, "ridership", resent + others), monthly)
+    summary = delivery_intake.summary_table(table, f"{table.name}_summary")
+    sent = [("1", "7"), ("1", "7"), ("1", "8"), ("2", "7"), ("7", None), (None, "7")]
+    delivery = [(n, 2017, str(day(0)), no, None, BOARDING, h05) for n, (no, h05) in enumerate(sent)]
+    edits = [
+        (1, "set", day(0), 1, BOARDING, "06~07", 9),
+        (2, "delete", day(0), 2, BOARDING),
+        (3, "set", day(0), 3, BOARDING, "05~06", None),
+        (3, "set", day(0), 3, BOARDING, "05~06", None),
+        (4, "delete", day(62), 4, BOARDING),
+        (5, "delete", day(0), None, BOARDING),
+        (6, "delete", None, 6, BOARDING),
+    ]
+    stage, rewritten = StoredTable._stage, []
+
+    def noting(self, *args):
+        rewritten.append(self.name)
+        return stage(self, *args)
+
+    monkeypatch.setattr(StoredTable, "_stage", noting)
+    inputs = frame(spark, "ridership_staging", delivery), frame(spark, "ridership_edits", edits)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        delivery_intake.take_delivery(*inputs, table, summary)
+    delivered = [(1, 7, 9), (1, 8, 9), (7, None, None)]
+    kept = [(3, None, 1), (3, None, 1), (5, 1, 1), (None, 1, 1), (6, 1, 1)]
+    assert_same_rows(table.read().select("station_no", "h05", "h06"), delivered + kept)
+    assert_same_rows(spark.table(f"{table.name}_rejected").select("row_id"), [(5,)])
+    assert rewritten == [table.name, summary.name]
+
+
+def test_a_merge_does_not_search_the_months_that_it_adds_to(spark, monkeypatch):
+    rows = [report(1), report(2), report(1, file_year=2016)]
+    table = scratch_table(frame(spark, "ridership", rows), monthly=True)
+    reports_among, searched = maintenance._reports_among, []
+
+    def noting(ridership, keys):
+        searched.extend(ridership.inputFiles())
+        return reports_among(ridership, keys)
+
+    monkeypatch.setattr(maintenance, "_reports_among", noting)
+    delivery = frame(spark, "ridership_staging", [(1, 2017, str(day(0)), "1", "가", BOARDING, "7")])
+    maintenance.merge_delivery(table, delivery, f"{table.name}_rejected")
+    assert_same_rows(table.read().select("file_year", "h05"), [(2017, 7), (2017, 1)])
+    assert searched and all("file_year=2016" in path for path in searched)
+
+
 def test_the_summary_of_many_stations_lies_in_few_files(spark):
     table = scratch_table(frame(spark, "ridership", [report(64 * n) for n in range(200)]))
     summary = delivery_intake.summary_table(table, f"{table.name}_summary").read()
