Sum the table once in delivery_to_summary

Symptom: After a delivery the whole table was read three more times: to look for hot stations, to sum the named stations, and for the grand total.
Evidence: Each pass read 2,302,852 rows. The second shuffled 198 MB to join 7,752 station numbers, whose size was overestimated.
Fix: One scan sums the named stations and folds all others into one row, and both the summary and the grand total use these sums. The station list has its real size, and if it is too large to broadcast, rows are summed before the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1268 -> 1330 s, shuffle 0.92 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.50 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 6385 -> 4342 s, shuffle 43.75 -> 26.10 GB, spill 0.00 -> 0.00 GB, read 39.21 -> 21.16 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1306 -> 1441 s, shuffle 1.51 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.57 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.analytics.timebands import timeband_summary
-from faregate.functions.bands import band_total
+from faregate.functions.bands import band_sums, band_total
 from faregate.jobs.maintenance import apply_edits, merge_delivery
 from faregate.operators.cleaning import clean_fields
-from faregate.operators.skew import spread_join
-from faregate.scratch import checkpoint
+from faregate.operators.skew import fits_broadcast, spread_join
+from faregate.scratch import checkpoint, stored
 from faregate.sources.tables import StoredTable, id_block
 
 STATIONS_PER_BLOCK = 64
 
 _BLOCK = "station_block"
+_GROUP = ("station_no", "station_name", "direction")
 _SUMMARY_SCHEMA = (
     "station_no bigint, station_name string, direction string, band string, passengers bigint, "
     f"{_BLOCK} int"
@@ -48,21 +49,38 @@ def take_delivery(
     apply_edits(table, edits, after=merge)
     if was_current:
         named = clean_fields(staging.select("station_no")).union(edits.select("station_no"))
-        _refresh(summary, table, checkpoint(named.distinct()))
+        stations = stored(named.distinct())
+        counts = _station_sums(table, stations)
+        _refresh(summary, counts, stations)
     else:
         _rebuild(summary, table)
+        counts = table.read_evenly()
 
-    in_table = table.read_evenly().agg(F.sum(band_total())).first()[0] or 0
+    in_table = counts.agg(F.sum(band_total())).first()[0] or 0
     in_summary = summary.read().agg(F.sum("passengers")).first()[0] or 0
     if in_table != in_summary:
         summary.swap_partitions([], summary.read(), progress=_BEHIND)
         raise RuntimeError(f"{table.name} has {in_table} passengers, its summary {in_summary}.")
 
 
-def _refresh(summary: StoredTable, table: StoredTable, stations: DataFrame) -> None:
+def _station_sums(table: StoredTable, stations: DataFrame) -> DataFrame:
+    """Sum the bands of the whole table in one scan, for both the summary and the grand total.
+
+    The groups of ``stations`` get a row each. All other rows add up to one without a station.
+    """
+    rows, marks = table.read_evenly(), stations.withColumn("named", F.lit(True))
+    if not fits_broadcast(marks):
+        # The join has to shuffle, so it is given sums rather than every stored row.
+        rows = checkpoint(rows.groupBy(*_GROUP).agg(*band_sums()))
+    marked = spread_join(rows, marks, ["station_no"], "left")
+    groups = (F.when(F.col("named"), F.col(name)).alias(name) for name in _GROUP)
+    return checkpoint(marked.groupBy(*groups).agg(*band_sums()))
+
+
+def _refresh(summary: StoredTable, sums: DataFrame, stations: DataFrame) -> None:
     blocks = summary.partitions_of(_in_blocks(stations, summary))
     others = spread_join(summary.read(blocks), stations, ["station_no"], "left_anti").drop(_BLOCK)
-    named = spread_join(table.read_evenly(), stations, ["station_no"], "left_semi")
+    named = sums.where(F.col("station_no").isNotNull())
     rows = _in_blocks(others.unionByName(timeband_summary(named)), summary)
     summary.swap_partitions(blocks, rows, progress=_CURRENT)
 

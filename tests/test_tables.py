@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from faregate.analytics.timebands import timeband_summary
 from faregate.jobs import delivery_intake, maintenance, summaries
 from faregate.jobs.yearly_load import YEARLY_COLUMNS
 from faregate.schema import BOARDING, TABLE_SCHEMAS
@@ -274,6 +275,38 @@ def test_a_merge_does_not_search_the_months_that_it_adds_to(spark, monkeypatch):
     assert searched and all("file_year=2016" in path for path in searched)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_summary_and_the_grand_total_share_one_scan(spark, monkeypatch, broadcast_limit):
+    rows = [report(1), report(1), report(1, 1, None, station_name=None, direction=None)]
+    rows += [report(2), report(500), report(None), report(None, None, -3)]
+    table = scratch_table(frame(spark, "ridership", rows), monthly=True)
+    summary = delivery_intake.summary_table(table, f"{table.name}_summary")
+    edits = [(1, "set", day(0), 1, BOARDING, "05~06", 8), (2, "delete", day(0), None, BOARDING)]
+    read_evenly, scanned = StoredTable.read_evenly, spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: scanned.add(1) or True, "boolean").asNondeterministic()
+
+    def edit_and_start_counting(*args, **options):
+        maintenance.apply_edits(*args, **options)
+        monkeypatch.setattr(StoredTable, "read_evenly", lambda t: read_evenly(t).where(counting()))
+
+    monkeypatch.setattr(delivery_intake, "apply_edits", edit_and_start_counting)
+    inputs = frame(spark, "ridership_staging", []), frame(spark, "ridership_edits", edits)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        delivery_intake.take_delivery(*inputs, table, summary)
+    assert_same_rows(summary.read().drop("station_block"), timeband_summary(table.read()).collect())
+    assert scanned.value == len(rows)
+
+
+@pytest.mark.parametrize("station", [2, None])
+def test_the_grand_total_covers_stations_that_no_delivery_names(spark, station):
+    table = scratch_table(frame(spark, "ridership", map(report, (1, 2))), monthly=True)
+    summary = delivery_intake.summary_table(table, f"{table.name}_summary")
+    table.append(frame(spark, "ridership", [report(station, 1)]))
+    edits = frame(spark, "ridership_edits", [(1, "set", day(0), 1, BOARDING, "05~06", 8)])
+    with pytest.raises(RuntimeError, match="67 passengers, its summary 47"):
+        delivery_intake.take_delivery(frame(spark, "ridership_staging", []), edits, table, summary)
+
+
 def test_the_summary_of_many_stations_lies_in_few_files(spark):
     table = scratch_table(frame(spark, "ridership", [report(64 * n) for n in range(200)]))
     summary = delivery_intake.summary_table(table, f"{table.name}_summary").read()
