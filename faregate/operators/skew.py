@@ -39,7 +39,11 @@ def tasks_for(df: DataFrame) -> int:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    balanced: bool = False,
 ) -> DataFrame:
     """Join like ``rows.join(lookup, on, how)`` without sending a hot key to one task.
 
@@ -50,6 +54,8 @@ def spread_join(
 
     The salt is a row's input partition. That splits even exact copies, and unlike a random
     number it comes out the same when a lost task runs again.
+
+    The sketch costs a pass over ``rows``. Say ``balanced`` to save it where no key can be hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copied lookup rows would show in a {how} join.")
@@ -58,7 +64,7 @@ def spread_join(
         return rows.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_keys = {} if fits_broadcast(rows) else _hot_keys(rows, key_hash)
+    hot_keys = {} if balanced or fits_broadcast(rows) else _hot_keys(rows, key_hash)
     if not hot_keys:
         return rows.join(lookup, keys, how)
 

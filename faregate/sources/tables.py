@@ -170,6 +170,12 @@ class StoredTable:
         """Return the partitions that some rows belong to."""
         return [row[0] for row in rows.select(self.partition_column).distinct().collect()]
 
+    def existing(self, partitions: Iterable[int]) -> list[int]:
+        """Tell a writer which of some partitions the table already has."""
+        self._finish_swap()
+        leaves = self._listed()
+        return [partition for partition in partitions if self._among(leaves, [partition])]
+
     def leaves_of(self, rows: DataFrame) -> list[Partition]:
         """Like :meth:`partitions_of`, but down to single months if the table is a monthly one."""
         if MONTH not in self.spark.table(self._sql_name).columns:

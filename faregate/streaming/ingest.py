@@ -10,7 +10,7 @@ from faregate.functions.dates import month_number
 from faregate.operators.cleaning import clean_fields
 from faregate.operators.columns import same_keys
 from faregate.operators.skew import spread_join
-from faregate.schema import REPORT_KEY, STATION_DAY
+from faregate.schema import REPORT_KEY
 from faregate.sources import files
 from faregate.sources.exports import read_exports
 from faregate.sources.tables import StoredTable
@@ -40,22 +40,26 @@ def remove_repeats(ridership: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each row when it is first seen. Copies differ in ``loaded_at`` at most.
 
     A copy can come at any time, so stream state would have to hold the whole table a second time.
-    The table itself serves instead: a batch is checked against the stored rows of its own stations
-    and dates. A replayed batch finds its rows there and adds nothing.
+    The table itself serves instead: a row is compared with the stored ones of its month that have
+    its hash, and with none if the month is new. A replayed batch finds its rows and adds nothing.
     """
     rows = ridership.drop("loaded_at").withColumn(PART, month_number("service_date"))
     table = sink.table().create(rows.schema)
 
-    station_day = F.xxhash64(*STATION_DAY).alias("station_day")
+    row_hash = F.xxhash64(*rows.columns).alias("row_hash")
 
     @cached
     def write(batch: DataFrame, _: int) -> None:
-        months = table.read(table.partitions_of(batch)).select("*", station_day)
-        days = batch.select(station_day).distinct()
-        alike = spread_join(months, days, ["station_day"], "left_semi")
-        fresh = batch.distinct()
+        months = table.existing(table.partitions_of(batch))
+        in_stored_month = F.col(PART).isin(months)
+        stored = table.read(months).select("*", row_hash)
+        hashes = batch.where(in_stored_month).select(row_hash).distinct()
+        # The table holds each row once, so no hash is hot.
+        alike = spread_join(stored, hashes, ["row_hash"], "left_semi", balanced=True)
+        fresh = batch.where(in_stored_month).distinct()
         unseen = fresh.join(alike, same_keys(fresh, alike, batch.columns), "left_anti")
-        table.append(unseen.hint("rebalance", PART))
+        of_new_months = batch.where(~in_stored_month).distinct()
+        table.append(unseen.unionByName(of_new_months).hint("rebalance", PART))
 
     return sink.start(rows, write)
 

@@ -4,6 +4,7 @@ import re
 from dataclasses import replace
 from functools import partial
 from itertools import count
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -91,6 +92,42 @@ def test_a_late_row_does_not_shuffle_its_month(send, monkeypatch, capsys):
     assert re.search("BroadcastHashJoin.*LeftSemi", before_the_stored_scan.split("Exchange")[-1])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_batch_reads_the_stored_months_once(send, monkeypatch, capsys):
+    feed = partial(send, ingest.remove_repeats, "ridership")
+    feed([report(station, on) for station in range(20) for on in range(20)])
+    sketch = Mock(return_value={})
+    monkeypatch.setattr("faregate.operators.skew._hot_keys", sketch)
+    monkeypatch.setattr(StoredTable, "append", lambda _, rows: rows.explain())
+    feed([report(3, 4)])
+    plan = capsys.readouterr().out.rpartition("== Physical Plan ==")[2]
+    assert plan.count("FileScan") == 1
+    sketch.assert_not_called()
+
+
+def test_the_rows_of_a_new_month_are_not_joined(send, monkeypatch, capsys):
+    feed = partial(send, ingest.remove_repeats, "ridership")
+    feed([report(1, 0)])
+    monkeypatch.setattr(StoredTable, "append", lambda _, rows: rows.explain())
+    feed([report(1, 40)])
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and not re.search("Join|FileScan", plan)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_rows_that_are_equal_in_every_field_are_copies(spark, send, broadcast_limit):
+    feed = partial(send, ingest.remove_repeats, "ridership")
+    # A hash skips nulls, so the first row of each list has the same one.
+    first = [report(counts=[None, 5]), report(station_name=None), report(None, None, None)]
+    later = [report(counts=[5, None]), report(station_name=""), report(None), report(1, 40)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        feed(first * 2)
+        feed([])
+        stored = feed([row | {"loaded_at": moment(9)} for row in (first + later) * 2])
+    expected = frame(spark, "ridership", first + later).drop("loaded_at")
+    assert_same_rows(stored, expected.collect())
+
+
 def test_a_late_row_withdraws_an_alert(send):
     feed = partial(send, totals.surge_alerts, "ridership")
     assert_same_rows(feed([report(1, 0, [5]), report(1, 7, [10])]), [(1, day(7), 10, 5)])
